@@ -15,8 +15,8 @@ from lakeward.operators.relational import aggregate, latest, sort_rows, stack
 from lakeward.plans.datasets import CUSTOMER_SUMMARY
 from lakeward.plans.security import ZONE_POLICIES, store_policy
 from lakeward.sources.dataset import Dataset, Zone
-from lakeward.sources.journal import new_record_id
 from lakeward.sources.lake import Lake
+from lakeward.sources.storage import unique_name
 from lakeward.workspace import as_work_table, cached, run_together, small_frame
 
 
@@ -108,7 +108,7 @@ def export_quality_runs(lake: Lake, runs: DataFrame, file_per_run: bool = False)
     Each line of a file is one document. ``file_per_run`` is for tools that can't read such
     bundles; it makes as many small files as there are runs.
     """
-    folder = lake.storage.uri(f"{Zone.METADATA}/quality/export-{new_record_id()}")
+    folder = lake.storage.uri(f"{Zone.METADATA}/quality/export-{unique_name()}")
     exported = documents.quality_documents(runs)
     if file_per_run:
         exported.select("run_id", "body").write.partitionBy("run_id").text(folder)

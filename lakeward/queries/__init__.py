@@ -6,3 +6,16 @@ also take ``lake_root``, and use a new lake in the shared folder if it isn't giv
 Beside each module, a ``_sql`` module states the same results in plain DuckDB SQL. The tests compare
 the two.
 """
+
+JOB_MODULES = (
+    "zones",
+    "marts",
+    "reports",
+    "analyses",
+    "deliveries",
+    "incremental",
+    "catalog",
+    "lineage",
+    "quality",
+    "security",
+)

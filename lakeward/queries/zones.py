@@ -11,8 +11,8 @@ from lakeward.operators.relational import aggregate, stack
 from lakeward.plans import datasets, govern, reporting, zones
 from lakeward.plans.datasets import source_reader
 from lakeward.queries.common import open_lake, read_policy
-from lakeward.sources.journal import new_record_id
 from lakeward.sources.lake import Lake
+from lakeward.sources.storage import unique_name
 from lakeward.sources.tables import read_table
 from lakeward.workspace import small_frame
 
@@ -104,7 +104,7 @@ def run_lake_end_to_end(
 ) -> DataFrame:
     """Run all stages, with a stop and restart; return the lineage and the size of each source."""
     lake, extracts = open_lake(spark, lake_root), source_reader(spark, source_dir)
-    run_id = new_record_id()
+    run_id = unique_name()
     zones.run_lake(lake, extracts, run_id, until=pause_after)
     zones.run_lake(Lake(spark, lake.storage.root), extracts, run_id)
 

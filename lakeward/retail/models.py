@@ -19,6 +19,11 @@ from lakeward.functions.numbers import array_median, money_total, ratio
 from lakeward.operators.relational import aggregate, summarize
 from lakeward.workspace import checkpoint_and_measure
 
+# Days added to a buyer's active period, so that a single visit doesn't look like a daily habit.
+_PACE_SMOOTHING_DAYS = 90
+# Missed purchases beyond this number say nothing more, and would let giant accounts skew the fit.
+_CERTAINLY_LAPSED = 20
+
 
 def customer_clusters(buyer_totals: DataFrame, clusters: int = 5, seed: int = 1) -> DataFrame:
     """Group the buyers who have a dated purchase by k-means on recency, frequency and spend.
@@ -97,22 +102,22 @@ def _sold() -> Column:
 
 
 def _buyers_at(transactions: DataFrame, moment: datetime, horizon: timedelta) -> DataFrame:
-    """Each buyer's ``features`` from before ``moment``, and whether it bought in the horizon after."""
-    before = _sold() < timestamp_literal(moment)
-
-    def purchases_within(period: timedelta) -> Column:
-        return F.count_if(before & (_sold() >= timestamp_literal(moment - period)))
+    """Each buyer's ``features`` from before ``moment``, and whether it bought soon after.
 
-    recency = days_since(F.max(F.when(before, _sold())), moment)
-    # Counts over fixed periods mean the same when learning and when predicting; lifetime counts
-    # would grow with the length of the history.
-    features = (recency, purchases_within(horizon), purchases_within(2 * horizon))
+    A month of silence means little for an occasional buyer and much for a daily one. The features
+    are therefore the silence, the buyer's usual pace, and the purchases missed at that pace.
+    """
+    before = _sold() < timestamp_literal(moment)
+    silent_days = days_since(F.max(F.when(before, _sold())), moment)
+    active_days = days_since(F.min(_sold()), moment) - silent_days
+    pace = F.count_if(before) / (active_days + _PACE_SMOOTHING_DAYS)
+    missed = F.least(silent_days * pace, F.lit(_CERTAINLY_LAPSED))
     return summarize(
         transactions.where(_sold() < timestamp_literal(moment + horizon)),
         ["customer_id"],
-        recency_days=recency,
+        recency_days=silent_days,
         bought_again=F.bool_or(~before),
-        features=F.array(*map(F.log1p, features)),
+        features=F.array(silent_days, F.log(pace), missed),
     ).where(F.isnotnull("recency_days"))
 
 

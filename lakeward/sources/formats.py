@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,8 @@ FORMATS = ("csv", "json", "parquet", "xml")
 # records in each file keeps those tasks short, whatever the size of the dataset.
 UNSPLITTABLE_FILE_RECORDS = 1_000_000
 
-_CSV_DIALECT = {"header": "true", "escape": '"', "lineSep": "\n"}
+# Quotes are doubled. Without the second escape setting, a NUL next to a quote is lost on reading.
+_CSV_DIALECT = {"header": "true", "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
 _ISO_TIMESTAMPS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -76,11 +78,20 @@ def scan_files(
 ) -> DataFrame:
     """Read files that another tool wrote. NaN, their usual spelling of a gap, becomes null.
 
-    Without a ``schema`` the types are inferred, which costs an extra pass. ``options`` go to
-    Spark's reader, for example ``rowTag`` for XML or ``mode`` to tolerate bad records.
+    The ``schema`` of CSV is matched to the header by name. Without one the types are inferred,
+    which costs an extra pass. ``options`` go to Spark's reader, for example ``rowTag`` for XML or
+    ``mode`` to tolerate bad records.
     """
-    settings = {**outside_options(file_format), **options}
-    frame = spark.read.load(path, format_name(file_format), schema, **settings)
+    file_format = format_name(file_format)
+    load = partial(spark.read.load, path, file_format, **{**outside_options(file_format), **options})
+    if schema is None:
+        frame = load(inferSchema=True)
+    elif file_format == "csv":
+        declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        header = load().schema
+        frame = load(StructType([declared[f.name] if f.name in declared.names else f for f in header]))
+    else:
+        frame = load(schema)
     floats = [f for f in frame.schema if isinstance(f.dataType, FloatType | DoubleType)]
     return frame.withColumns(
         {f.name: F.nanvl(column_named(f.name), F.lit(None).cast(f.dataType)) for f in floats}

@@ -8,14 +8,13 @@ from __future__ import annotations
 
 import json
 import re
-import uuid
 from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
 from typing import Any
 from urllib.parse import quote
 
 from lakeward.sources.dataset import Dataset, Zone
-from lakeward.sources.storage import Storage
+from lakeward.sources.storage import Storage, unique_name
 from lakeward.sources.versions import Version
 
 
@@ -24,11 +23,6 @@ def utc_now() -> str:
     return datetime.now(UTC).replace(tzinfo=None).isoformat(timespec="microseconds")
 
 
-def new_record_id() -> str:
-    """A unique name that sorts by time."""
-    return f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:12]}"
-
-
 class Journal:
     """Writes catalog entries, lineage edges, quality runs, audit records and run progress."""
 
@@ -67,7 +61,7 @@ class Journal:
             "row_count": row_count,
             "checks": checks,
         }
-        self._store(f"{Zone.METADATA}/quality/{_file_stem(dataset_name)}-{new_record_id()}", run)
+        self._store(f"{Zone.METADATA}/quality/{_file_stem(dataset_name)}-{unique_name()}", run)
 
     def record_access(self, dataset: Dataset, user_name: str, **details: Any) -> None:
         """Add an audit record that ``user_name`` read a dataset."""
@@ -77,7 +71,7 @@ class Journal:
             "user_name": user_name,
             "dataset": _address(dataset),
         }
-        self._store(f"{Zone.SECURITY}/access_records/{new_record_id()}", access)
+        self._store(f"{Zone.SECURITY}/access_records/{unique_name()}", access)
 
     def record_finished(self, run_id: str, stage: str) -> None:
         """Note that a stage of a run has stored and recorded all of its datasets."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Mapping, Sequence
+from contextlib import AbstractContextManager, ExitStack
 from dataclasses import replace
 from functools import partial
 
@@ -13,7 +14,7 @@ from pyspark.sql.types import StructType
 from lakeward.sources.dataset import Dataset, Zone
 from lakeward.sources.folders import read_documents
 from lakeward.sources.formats import READ_OPTIONS, WRITE_OPTIONS, column_named, scan_files
-from lakeward.sources.journal import Journal, new_record_id, utc_now
+from lakeward.sources.journal import Journal, utc_now
 from lakeward.sources.storage import Storage
 from lakeward.sources.versions import (
     Load,
@@ -26,6 +27,9 @@ from lakeward.workspace import run_together
 
 Partitions = Collection[str | None]
 
+# Folders are named like partitions, so that Spark reads any choice of them as one table.
+_WRITE_PREFIX = "write="
+
 
 def partitions_in(frame: DataFrame, dataset: Dataset) -> set[str | None]:
     """The partitions of ``dataset``, as text, that the rows of ``frame`` belong to."""
@@ -79,19 +83,20 @@ class Lake:
     def write(self, frame: DataFrame, dataset: Dataset, load: Load | None = None) -> Version:
         """Replace the dataset with ``frame``, creating its zone if need be."""
         base = self.version(dataset)
-        if load and base.includes(load):
+        if base.includes(load):
             return self._record(dataset, base)
         self._refuse_own_input(frame, dataset)
         return self._publish(dataset, self._stage(frame, dataset, base, load))
 
     def write_all(self, frames: Mapping[Dataset, DataFrame]) -> list[Version]:
-        """Replace several datasets at once. If any of them fails, none is published."""
-
-        def stage(dataset: Dataset) -> Version:
-            self._refuse_own_input(frames[dataset], dataset)
-            return self._stage(frames[dataset], dataset, self.version(dataset))
-
-        staged = run_together(self.spark, *[partial(stage, dataset) for dataset in frames])
+        """Replace several datasets at once. If writing any of them fails, none is kept."""
+        with ExitStack() as folders:
+            writes = []
+            for dataset, frame in frames.items():
+                self._refuse_own_input(frame, dataset)
+                folder = folders.enter_context(self._new_folder(dataset))
+                writes.append(partial(self._fill, folder, frame, dataset, self.version(dataset)))
+            staged = run_together(self.spark, *writes)
         publishing = [partial(self._publish, *pair) for pair in zip(frames, staged)]
         return run_together(self.spark, *publishing)
 
@@ -122,7 +127,7 @@ class Lake:
         if ``combine`` ignores repeated rows anyway.
         """
         base = self.version(dataset)
-        if load and base.includes(load):
+        if base.includes(load):
             return self._record(dataset, base)
         touched = partitions_in(changes, dataset) if base.number and dataset.partition_by else None
         rows = self._scan(dataset, base, touched).unionByName(changes) if base.number else changes
@@ -136,7 +141,8 @@ class Lake:
 
         The folder of a write that is still running is listed too.
         """
-        folders = [name for name in self.storage.subfolders(dataset.path) if "=" in name]
+        names = self.storage.subfolders(dataset.path)
+        folders = [name for name in names if name.startswith(_WRITE_PREFIX)]
         if dataset.partition_by:
             folders = [part for name in folders for part in self._partition_folders(dataset, name)]
         in_use = set(self.version(dataset).folders)
@@ -154,14 +160,17 @@ class Lake:
         rows = self.spark.read.load(paths, dataset.file_format, schema, **options)
         return rows.select(*map(column_named, schema.names))
 
-    def _stage(
-        self, frame: DataFrame, dataset: Dataset, base: Version, load: Load | None = None
-    ) -> Version:
-        """Write ``frame`` to a new folder and describe the version that would hold just that."""
+    def _new_folder(self, dataset: Dataset) -> AbstractContextManager[str]:
         if self.storage.is_file(dataset.path):
             raise FileExistsError(f"{dataset.path} is a file from another tool; it isn't replaced")
-        write_id = new_record_id()
-        folder = f"write={write_id}"
+        return self.storage.new_folder(dataset.path, _WRITE_PREFIX)
+
+    def _stage(self, frame: DataFrame, dataset: Dataset, base: Version, load: Load | None) -> Version:
+        with self._new_folder(dataset) as folder:
+            return self._fill(folder, frame, dataset, base).with_load(load)
+
+    def _fill(self, folder: str, frame: DataFrame, dataset: Dataset, base: Version) -> Version:
+        """Write ``frame`` and describe the version after ``base`` that would hold just that."""
         written = Observation()
         frame.observe(written, F.count("*").alias("rows")).write.save(
             self.storage.uri(f"{dataset.path}/{folder}"),
@@ -171,12 +180,12 @@ class Lake:
         )
         return Version(
             number=base.number + 1,
-            write_id=write_id,
+            write_id=folder.removeprefix(_WRITE_PREFIX),
             written_at=utc_now(),
             row_count=written.get["rows"],
             schema_json=frame.schema.jsonValue(),
             folders=self._partition_folders(dataset, folder) if dataset.partition_by else [folder],
-            loads={**base.loads, load.name: load.sequence} if load else base.loads,
+            loads=base.loads,
         )
 
     def _amend(

@@ -7,12 +7,20 @@ by Spark itself.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import UTC, datetime
 from urllib.parse import unquote, urlsplit
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def unique_name() -> str:
+    """A name that is never given twice and sorts by time."""
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:12]}"
+
+
 class Storage:
     """The files under one root, addressed by relative paths."""
 
@@ -70,7 +78,7 @@ class Storage:
         if self.exists(path):
             return False
         folder, _, _ = path.rpartition("/")
-        draft = self._resolve(f"{folder}/_{uuid.uuid4().hex}.draft")
+        draft = self._resolve(f"{folder}/_{unique_name()}.draft")
         stream = self._files.create(draft, False)
         try:
             stream.write(text.encode())
@@ -80,5 +88,18 @@ class Storage:
             raise OSError(f"Could not create {self.uri(path)}")
         return True
 
+    @contextmanager
+    def new_folder(self, parent: str, prefix: str) -> Iterator[str]:
+        """The name of a folder that doesn't exist yet, for the block to fill.
+
+        If the block fails, that folder and nothing else is removed again.
+        """
+        name = prefix + unique_name()
+        try:
+            yield name
+        except Exception:
+            self._files.delete(self._resolve(f"{parent}/{name}"), True)
+            raise
+
     def _resolve(self, path: str) -> JavaObject:
         return self._path_type(self.uri(path))

@@ -7,7 +7,7 @@ Spark writes each load to a new folder. The load takes effect only when a number
 from __future__ import annotations
 
 import json
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 from urllib.parse import unquote
 
@@ -48,9 +48,13 @@ class Version:
         """The columns that were written."""
         return StructType.fromJson(self.schema_json)
 
-    def includes(self, load: Load) -> bool:
+    def includes(self, load: Load | None) -> bool:
         """Whether ``load`` has been applied."""
-        return load.name in self.loads and self.loads[load.name] >= load.sequence
+        return load is not None and self.loads.get(load.name, -1) >= load.sequence
+
+    def with_load(self, load: Load | None) -> Version:
+        """The same version, noting that ``load`` has been applied."""
+        return replace(self, loads={**self.loads, load.name: load.sequence}) if load else self
 
 
 def partition_of(folder: str) -> str | None:
