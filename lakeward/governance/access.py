@@ -15,7 +15,7 @@ from lakeward.governance.catalog import WRITE_ORDER
 from lakeward.governance.policy import ACTIONS, Policy
 from lakeward.operators.history import as_of_join
 from lakeward.operators.ranking import share_of_total
-from lakeward.operators.relational import aggregate, all_present, enrich, summarize
+from lakeward.operators.relational import aggregate, all_present, enrich, prefilter, summarize
 
 
 def effective_permissions(policy: Policy) -> DataFrame:
@@ -89,15 +89,11 @@ def restricted_access(requests: DataFrame, entries: DataFrame) -> DataFrame:
         *WRITE_ORDER,
         (F.lower("tags.data_classification") == "restricted").alias("is_restricted"),
     )
-    ever_restricted = history.where("is_restricted").select(*dataset).distinct()
     columns = ("requested_at", "user_name", *dataset, "action_name")
-    candidates = _each_once(requests.join(ever_restricted, dataset, "semi"), *columns)
-    versions = history.join(ever_restricted, dataset, "semi")
-    return (
-        as_of_join(candidates, versions, dataset, "requested_at", WRITE_ORDER)
-        .where("is_restricted")
-        .select(*candidates.columns, "entry_id")
-    )
+    ever_restricted = history.where("is_restricted").select(*dataset)
+    candidates = prefilter(requests.select("request_id", *columns), ever_restricted)
+    matched = as_of_join(candidates, history, dataset, "requested_at", WRITE_ORDER)
+    return _each_once(matched.where("is_restricted"), *columns, "entry_id")
 
 
 def zone_usage(requests: DataFrame) -> DataFrame:

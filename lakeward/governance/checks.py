@@ -12,6 +12,7 @@ from lakeward.functions.labels import labels_where
 from lakeward.functions.sketches import distinct_sketch
 from lakeward.operators.relational import aggregate, stack, summarize
 from lakeward.sources.formats import column_named
+from lakeward.workspace import as_work_table
 
 Rules = Mapping[str, Sequence[str]]
 """The columns that each kind of check applies to, such as ``{"unique": ["email"]}``."""
@@ -79,6 +80,9 @@ def with_broken_rules(
 
     Every row that shares a non-null value breaks a unique rule, the first one too. ``read_as``
     gives expressions to check in place of some columns, which themselves stay as they are.
+
+    The repeated values are found by aggregation and stored, so Spark knows their true size. If
+    they are few, the rows aren't shuffled at all; if not, Spark splits any hot value in the join.
     """
     flagged, broken = rows, {}
     for position, (kind, name) in enumerate(_listed(rules)):
@@ -88,7 +92,7 @@ def with_broken_rules(
             continue
         marker = f"_repeated_{position}"
         counts = summarize(rows.select(value.alias(marker)), [marker], rows=F.count("*"))
-        repeated = counts.where(F.col("rows") > 1).select(marker)
+        repeated = as_work_table(counts.where(F.col("rows") > 1).select(marker))
         flagged = flagged.join(repeated, value == F.col(marker), "left")
         broken[f"{kind}:{name}"] = F.isnotnull(marker)
     return flagged.select(*map(column_named, rows.columns), labels_where(broken).alias("broken_rules"))

@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeward.functions.dates import month_key, timestamp_literal
+from lakeward.functions.dates import month_key, month_start, timestamp_literal
 from lakeward.governance.catalog import DATASET, last_writes
 from lakeward.governance.policy import ROW_RETENTION_DAYS
 from lakeward.operators.relational import aggregate, enrich
@@ -56,7 +56,7 @@ def row_retention(
         expired = limit < timestamp_literal(as_of)
         return F.struct(
             F.lit(zone).alias("bucket_name"),
-            F.col("received_month"),
+            month_key(F.col("month")).alias("received_month"),
             F.count_if(expired).alias("expired_rows"),
             F.count_if(~expired).alias("retained_rows"),
             (F.count_if(~expired) == 0).alias("fully_expired"),
@@ -64,8 +64,8 @@ def row_retention(
         )
 
     months = aggregate(
-        rows.withColumn("received_month", month_key(F.col("received_at"))),
-        ["received_month"],
+        rows.withColumn("month", month_start(F.col("received_at"))),
+        ["month"],
         zones=F.array(*[in_zone(zone, days) for zone, days in zone_days.items()]),
     )
     return months.select(F.inline("zones"))

@@ -3,6 +3,9 @@
 Histories are cut into slices of time, and the main window is partitioned by key and slice. What a
 slice must know of earlier ones passes through a second window that sees only a few rows per
 slice, so its size follows the length of the period and not the number of rows.
+
+The rows are repartitioned explicitly. Input that is already partitioned by key alone, as it is
+after a join, would satisfy the main window too, and a hot key would then stay in one task.
 """
 
 from __future__ import annotations
@@ -10,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lakeward.functions.dates import time_slice
@@ -32,24 +35,24 @@ def with_preceding(
     ``order`` is a timestamp followed by columns that break its ties. Neither the timestamp nor
     ``value`` may be null.
     """
+
+    def values_before(window: WindowSpec) -> Column:
+        return F.array(*[F.lag(value, back).over(window) for back in range(count, 0, -1)])
+
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    in_key = Window.partitionBy(*keys).orderBy(*order)
-    placed = rows.withColumn("_slice", time_slice(F.col(order[0]), slice_width)).withColumns(
+    found_in_slice = F.row_number().over(in_slice) > count
+    is_inner = found_in_slice & F.lead(order[0], count).over(in_slice).isNotNull()
+    sliced = rows.withColumn("_slice", time_slice(F.col(order[0]), slice_width))
+    placed = sliced.repartition(*keys, "_slice").withColumns(
         {
-            "_near_start": F.row_number().over(in_slice) <= count,
-            "_near_end": F.lead(order[0], count).over(in_slice).isNull(),
+            "_found": F.when(found_in_slice, values_before(in_slice)),
+            "_inner_slice": F.when(is_inner, F.col("_slice")),
         }
     )
-    values = F.collect_list(value)
-    settled_in_slice = placed.withColumn(
-        "preceding", values.over(in_slice.rowsBetween(-count, -1))
-    ).where(~F.col("_near_start"))
-    reaching_back = (
-        placed.where(F.col("_near_start") | F.col("_near_end"))
-        .withColumn("preceding", values.over(in_key.rowsBetween(-count, -1)))
-        .where("_near_start")
-    )
-    return settled_in_slice.unionByName(reaching_back).select(*rows.columns, "preceding")
+    # The first and last few rows of all of a key's slices meet in one partition; the rest stay apart.
+    across_slices = Window.partitionBy(*keys, "_inner_slice").orderBy(*order)
+    preceding = F.array_compact(F.coalesce("_found", values_before(across_slices)))
+    return placed.select(*rows.columns, preceding.alias("preceding"))
 
 
 def as_of_join(
@@ -95,6 +98,7 @@ def as_of_join(
     )
     return (
         timeline.unionByName(carried_in, allowMissingColumns=True)
+        .repartition(*keys, "_slice")
         .withColumn("_version", F.max("_version").over(so_far))
         .where(all_present("_event"))
         .select("_event.*", "_version.*")

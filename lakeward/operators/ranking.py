@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeward.functions.numbers import percent
-from lakeward.operators.relational import enrich, summarize
+from lakeward.operators.relational import summarize
 from lakeward.workspace import checkpoint
 
 
@@ -20,30 +20,31 @@ def share_of_total(value: str, *within: str) -> Column:
     """``value`` as a percentage of its total, overall or ``within`` groups; null if that is 0.
 
     This is a window, meant for the few rows of a finished report. For rows that grow with the
-    data, use ``with_share_of_group``.
+    data, use ``with_rank_and_share``.
     """
     return percent(F.col(value), F.sum(value).over(Window.partitionBy(*within)))
 
 
-def with_share_of_group(rows: DataFrame, group: str, value: str, name: str) -> DataFrame:
-    """Add ``value`` as a percentage of its group's total; null for a null group or a total of 0.
+def with_rank_and_share(rows: DataFrame, group: str, rank_by: str, share_of: str) -> DataFrame:
+    """Add each row's descending ``rank`` in its group, and its ``share`` of the group's total.
 
-    ``rows`` is read twice, so checkpoint it if it is costly.
-    """
-    totals = summarize(rows, [group], _total=F.sum(value))
-    shares = enrich(rows, totals, group, ["_total"])
-    return shares.select(*rows.columns, percent(F.col(value), F.col("_total")).alias(name))
-
-
-def average_ranks(rows: DataFrame, group: str, value: str, name: str) -> DataFrame:
-    """The descending rank of each distinct ``value`` in each group, to be joined back on both.
+    Tied rows get the mean of their positions: 9, 7, 7, 3 rank 1, 2.5, 2.5, 4. The share is a
+    percentage, null if the total is 0. Both are null for a null group. ``rank_by`` may not be null.
 
-    Tied rows share the mean of their positions: 9, 7, 7, 3 rank 1, 2.5, 2.5, 4. The window runs
-    over a histogram. For counts that add up to n, that has at most ``sqrt(2n) + 1`` rows.
+    The windows run over a histogram of ``rank_by``, which for counts that add up to n has at most
+    ``sqrt(2n) + 1`` rows. ``rows`` is read twice, so checkpoint it if it is costly.
     """
-    histogram = summarize(rows, [group, value], ties=F.count("*"))
-    last_position = F.sum("ties").over(Window.partitionBy(group).orderBy(F.desc(value)))
-    return histogram.select(group, value, (last_position - (F.col("ties") - 1) / 2).alias(name))
+    histogram = summarize(rows, [group, rank_by], ties=F.count("*"), subtotal=F.sum(share_of))
+    whole_group = Window.partitionBy(group)
+    last_position = F.sum("ties").over(whole_group.orderBy(F.desc(rank_by)))
+    standings = histogram.select(
+        group,
+        rank_by,
+        (last_position - (F.col("ties") - 1) / 2).alias("rank"),
+        F.sum("subtotal").over(whole_group).alias("_total"),
+    )
+    share = percent(F.col(share_of), F.col("_total")).alias("share")
+    return rows.join(standings, [group, rank_by], "left").select(*rows.columns, "rank", share)
 
 
 def with_row_number(

@@ -9,6 +9,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeward.workspace import checkpoint_and_measure
+
 
 def all_present(*columns: str) -> Column:
     """Whether none of ``columns`` is null. Unlike ``dropna``, this reaches the Parquet scan."""
@@ -29,6 +31,19 @@ def enrich(facts: DataFrame, dimension: DataFrame, key: str, columns: Sequence[s
     return facts.join(dimension.select(key, *columns), key, "left").select(*facts.columns, *columns)
 
 
+def prefilter(rows: DataFrame, keys: DataFrame, max_bytes: int = 32 * 2**20) -> DataFrame:
+    """Drop the rows that match none of ``keys`` early, if that can be done without a shuffle.
+
+    The keys are measured first. If they are too large to broadcast, all rows are returned, so the
+    caller must be right either way.
+    """
+    key_bytes = F.sum(F.octet_length(F.to_json(F.struct(*keys.columns))))
+    distinct_keys, measured = checkpoint_and_measure(keys.distinct(), size=key_bytes)
+    if (measured["size"] or 0) > max_bytes:
+        return rows
+    return rows.join(F.broadcast(distinct_keys), keys.columns, "semi")
+
+
 def summarize(rows: DataFrame, keys: Sequence[str], /, **measures: Column) -> DataFrame:
     """One row of named aggregates per ``keys``. Rows with a null key are left out."""
     return aggregate(rows.where(all_present(*keys)), keys, **measures)

@@ -77,7 +77,8 @@ def refresh_sales_by_category(
         .select(*marts.CATEGORY_MONTH, "transaction_id", "amount", "copies")
     )
     lake.append(_stamped(lines, load_number), CATEGORY_LINES_BY_MONTH, load)
-    months = partitions_in(lines, CATEGORY_LINES_BY_MONTH)
+    stored_load = lake.read(CATEGORY_LINES_BY_MONTH).where(F.col("load_number") == load_number)
+    months = partitions_in(stored_load, CATEGORY_LINES_BY_MONTH)
     restated = marts.sales_by_category(
         lake.read(CATEGORY_LINES_BY_MONTH, months), last_load=F.max("load_number")
     )

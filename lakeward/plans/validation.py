@@ -14,7 +14,7 @@ from lakeward.plans.datasets import CUSTOMERS, PRODUCTS, RAW_TRANSACTIONS, TRANS
 from lakeward.retail.rules import CUSTOMER_RULES, PAYMENT_METHODS, PRODUCT_RULES, TRANSACTION_RULES
 from lakeward.sources.dataset import Dataset, Zone
 from lakeward.sources.lake import Lake
-from lakeward.workspace import cached, run_together
+from lakeward.workspace import run_together
 
 # The name that each cleaned dataset has in the quality history, and its rules.
 VALIDATIONS: dict[Dataset, tuple[str, Rules]] = {
@@ -77,10 +77,10 @@ def quarantine_transactions(
     """Split raw transactions, unchanged, into those that break a rule and those that pass."""
     read_as = {"payment_method": lookup(F.col("payment_method"), PAYMENT_METHODS)}
     passes = F.size("broken_rules") == 0
-    with cached(with_broken_rules(transactions, rules, read_as)) as flagged:
-        lake.write_all(
-            {
-                QUARANTINED_TRANSACTIONS: flagged.where(~passes),
-                PASSING_TRANSACTIONS: flagged.where(passes).drop("broken_rules"),
-            }
-        )
+    flagged = with_broken_rules(transactions, rules, read_as)
+    lake.write_all(
+        {
+            QUARANTINED_TRANSACTIONS: flagged.where(~passes),
+            PASSING_TRANSACTIONS: flagged.where(passes).drop("broken_rules"),
+        }
+    )

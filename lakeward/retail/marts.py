@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from lakeward.functions.dates import days_since
 from lakeward.functions.labels import band, segment_code
 from lakeward.functions.numbers import as_total, count_total, money_total, ratio
-from lakeward.operators.ranking import average_ranks, with_share_of_group
-from lakeward.operators.relational import enrich, summarize
+from lakeward.operators.ranking import with_rank_and_share
+from lakeward.operators.relational import aggregate, enrich, summarize
 from lakeward.retail.cleaning import with_month
 from lakeward.retail.rules import RECENCY_AS_OF, RFM_BANDS, RfmBands
 from lakeward.workspace import checkpoint
@@ -47,29 +47,40 @@ def category_lines_of_view(view: DataFrame) -> DataFrame:
     return view.withColumnRenamed("category", "product_category").withColumn("copies", F.lit(1))
 
 
-def weighted_sales() -> Column:
-    """Aggregate over category lines: the total amount."""
-    return money_total(F.col("amount") * F.col("copies"))
-
-
-def weighted_sale_count() -> Column:
-    """Aggregate over category lines: the number of sales that have an amount."""
-    return count_total(F.when(F.col("amount").isNotNull(), F.col("copies")))
-
-
 def sales_by_category(lines: DataFrame, **more_measures: Column) -> DataFrame:
     """Total, mean and number of sales, and distinct transactions, per category and month."""
+    total = money_total(F.col("amount") * F.col("copies"))
+    count = count_total(F.when(F.isnotnull("amount"), F.col("copies")))
     return summarize(
         lines,
         CATEGORY_MONTH,
-        total_sales=weighted_sales(),
-        average_sale=ratio(weighted_sales(), weighted_sale_count()),
-        transaction_count=weighted_sale_count(),
+        total_sales=total,
+        average_sale=ratio(total, count),
+        transaction_count=count,
         unique_transaction_count=F.count_distinct("transaction_id"),
         **more_measures,
     )
 
 
+def category_totals(transactions: DataFrame, products: DataFrame, period: Column) -> DataFrame:
+    """The total and number of sales per ``period`` and category.
+
+    Without a distinct count, sales can be added up per product before they meet the catalog.
+    """
+    per_product = summarize(
+        transactions.withColumn("period", period),
+        ["period", "product_id"],
+        total=F.sum("amount"),
+        sales=F.count("amount"),
+    )
+    return aggregate(
+        per_product.join(product_categories(products), "product_id"),
+        ["period", "product_category"],
+        total_sales=money_total(F.col("total") * F.col("copies")),
+        transaction_count=F.sum(F.col("sales") * F.col("copies")),
+    )
+
+
 def buyer_totals(transactions: DataFrame, as_of: datetime = RECENCY_AS_OF) -> DataFrame:
     """Purchases, spend and recency per buyer. Recency is negative for a sale after ``as_of``."""
     return summarize(
@@ -144,11 +155,7 @@ def product_sales(transactions: DataFrame, products: DataFrame) -> DataFrame:
 
 def product_performance(sales: DataFrame) -> DataFrame:
     """Add to product sales their rank by count and share of revenue within the category."""
-    sales = checkpoint(sales)
-    rank, share = "sales_rank_in_category", "percent_of_category_sales"
-    ranks = average_ranks(sales, "category", "sales_count", rank)
-    return (
-        with_share_of_group(sales, "category", "total_revenue", share)
-        .join(ranks, ["category", "sales_count"], "left")
-        .select(*sales.columns, rank, share)
+    ranked = with_rank_and_share(checkpoint(sales), "category", "sales_count", "total_revenue")
+    return ranked.withColumnsRenamed(
+        {"rank": "sales_rank_in_category", "share": "percent_of_category_sales"}
     )

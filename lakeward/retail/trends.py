@@ -18,17 +18,16 @@ from lakeward.functions.numbers import as_total, money_total, percent, ratio
 from lakeward.operators.ranking import with_row_number
 from lakeward.operators.relational import aggregate, all_present, summarize
 from lakeward.retail import marts
-from lakeward.retail.cleaning import with_month
 from lakeward.retail.rules import RECENCY_AS_OF
 
 
 def monthly_category_sales(transactions: DataFrame, products: DataFrame) -> DataFrame:
-    """Just ``total_sales`` per category and month, added up per product before the join."""
-    per_product = summarize(
-        with_month(transactions), ["product_id", "month_year"], amount=F.sum("amount")
+    """Just ``total_sales`` per category and month, which is cheaper than the whole mart."""
+    month = month_start(F.col("transaction_date"))
+    totals = marts.category_totals(transactions, products, month)
+    return totals.select(
+        "product_category", month_key(F.col("period")).alias("month_year"), "total_sales"
     )
-    lines = per_product.join(marts.product_categories(products), "product_id")
-    return aggregate(lines, marts.CATEGORY_MONTH, total_sales=marts.weighted_sales())
 
 
 def category_growth(monthly_sales: DataFrame) -> DataFrame:

@@ -29,6 +29,7 @@ Partitions = Collection[str | None]
 
 # Folders are named like partitions, so that Spark reads any choice of them as one table.
 _WRITE_PREFIX = "write="
+_SHARES_PER_PARTITION = 32
 
 
 def partitions_in(frame: DataFrame, dataset: Dataset) -> set[str | None]:
@@ -41,7 +42,7 @@ class Lake:
     """Reads and writes the datasets under ``root``, which is any address that Spark can reach.
 
     A write stores its rows first, then publishes them, and last records them in the govern zone.
-    Nothing is changed in place or deleted. A dataset may have one writer at a time.
+    Nothing published is changed or deleted. A dataset may have one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -131,7 +132,7 @@ class Lake:
             return self._record(dataset, base)
         touched = partitions_in(changes, dataset) if base.number and dataset.partition_by else None
         rows = self._scan(dataset, base, touched).unionByName(changes) if base.number else changes
-        merged = self._cluster(combine(rows), dataset)
+        merged = _clustered(combine(rows), dataset)
         if touched is None:
             return self._publish(dataset, self._stage(merged, dataset, base, load))
         return self._amend(merged, dataset, base, touched, load)
@@ -203,10 +204,14 @@ class Lake:
                 f"but the load has {frame.schema.simpleString()}"
             )
         kept = [folder for folder in base.folders if partition_of(folder) not in replaced]
-        kept_rows = base.row_count if kept else 0
-        if 0 < len(kept) < len(base.folders):
-            kept_rows -= self._scan(dataset, base, replaced).count()
-        new = self._stage(frame, dataset, base, load)
+
+        def count_kept() -> int:
+            if 0 < len(kept) < len(base.folders):
+                return base.row_count - self._scan(dataset, base, replaced).count()
+            return base.row_count if kept else 0
+
+        stage = partial(self._stage, frame, dataset, base, load)
+        new, kept_rows = run_together(self.spark, stage, count_kept)
         whole = replace(new, folders=kept + new.folders, row_count=kept_rows + new.row_count)
         return self._publish(dataset, whole)
 
@@ -227,10 +232,17 @@ class Lake:
         if any(self.storage.is_under(uri, dataset.path) for uri in frame.inputFiles()):
             raise ValueError(f"Refusing to overwrite {dataset.path}, which the same write reads")
 
-    @staticmethod
-    def _cluster(frame: DataFrame, dataset: Dataset) -> DataFrame:
-        """Gather each partition's rows into a few full files; Spark splits the large ones."""
-        return frame.hint("rebalance", dataset.partition_by) if dataset.partition_by else frame
+
+def _clustered(frame: DataFrame, dataset: Dataset) -> DataFrame:
+    """Bring each partition's rows to a few tasks, so that not every task writes to every folder.
+
+    Adaptive execution splits the shares that are too large and joins those that are small.
+    """
+    if not dataset.partition_by:
+        return frame
+    share = F.pmod(F.xxhash64(*map(column_named, frame.columns)), F.lit(_SHARES_PER_PARTITION))
+    shared_out = frame.withColumn("_share", share).hint("rebalance", dataset.partition_by, "_share")
+    return shared_out.drop("_share")
 
 
 def _column_types(schema: StructType) -> dict[str, str]:

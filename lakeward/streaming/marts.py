@@ -1,7 +1,7 @@
 """Category totals and RFM segments that stay current while transactions stream in.
 
-The running totals are streaming aggregations. Spark combines each batch per task before it meets
-the state, so a hot buyer or category adds only one row per task.
+Each batch is combined per task before anything is shuffled, so a hot buyer or product adds only one
+row per task.
 """
 
 from __future__ import annotations
@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lakeward.operators.relational import latest, summarize
+from lakeward.functions.numbers import money_total
+from lakeward.operators.relational import aggregate, latest
 from lakeward.retail import marts
 from lakeward.retail.rules import RECENCY_AS_OF
 from lakeward.sources.dataset import Dataset, Zone
@@ -37,22 +38,27 @@ _RFM_COLUMNS = ("last_purchase_date", "transaction_count", "total_spend", "rfm_s
 def track_category_sales(
     lake: Lake, stream: DataFrame, products: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep the sales per day and category of the cleaned ``products``. A late sale restates its day.
+    """Keep the sales per day and category of the cleaned ``products``; late sales restate a day.
 
-    There is one total per day and category, so each batch simply publishes them all.
+    Each batch is added up per product and only then joined. A join on the stream itself would send
+    all sales of a best seller to one task, since Spark doesn't split hot keys there.
     """
-    lines = marts.category_lines(stream, products)
-    totals = summarize(
-        lines.withColumn("sale_date", F.col("transaction_date").cast("date")),
-        ["sale_date", "product_category"],
-        total_sales=marts.weighted_sales(),
-        transaction_count=marts.weighted_sale_count(),
-    )
+    keys = ["sale_date", "product_category"]
 
-    def apply_batch(all_totals: DataFrame, load: Load) -> None:
-        lake.write(all_totals, DAILY_CATEGORY_SALES)
+    def add_up(totals: DataFrame) -> DataFrame:
+        return aggregate(
+            totals,
+            keys,
+            total_sales=money_total("total_sales"),
+            transaction_count=F.sum("transaction_count"),
+        )
 
-    return start_job(lake, DAILY_CATEGORY_SALES, totals, apply_batch, interval, "complete")
+    def apply_batch(batch: DataFrame, load: Load) -> None:
+        totals = marts.category_totals(batch, products, F.col("transaction_date").cast("date"))
+        by_day = totals.withColumnRenamed("period", "sale_date")
+        lake.merge(by_day, DAILY_CATEGORY_SALES, add_up, load)
+
+    return start_job(lake, DAILY_CATEGORY_SALES, stream, apply_batch, interval)
 
 
 def track_customer_rfm(
@@ -60,7 +66,8 @@ def track_customer_rfm(
 ) -> StreamingQuery:
     """After each batch, publish the buyers whose totals it changed, with their segment at ``as_of``.
 
-    The state has a row per buyer. For many buyers, use Spark's RocksDB state store.
+    The running totals are a streaming aggregation with a row of state per buyer. For many buyers,
+    use Spark's RocksDB state store.
     """
     buyers = marts.with_rfm_scores(marts.buyer_totals(stream, as_of))
 

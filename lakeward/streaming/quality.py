@@ -7,16 +7,18 @@ on it; if an earlier row turns up late, its id moves from one day to the other.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakeward.functions.labels import lookup
 from lakeward.functions.numbers import count_total
-from lakeward.operators.relational import aggregate, stack, summarize
+from lakeward.operators.relational import aggregate, summarize
 from lakeward.retail.rules import PAYMENT_METHODS, TRANSACTION_RULES
 from lakeward.sources.dataset import Dataset, Zone
-from lakeward.sources.lake import Lake, partitions_in
+from lakeward.sources.lake import Lake
 from lakeward.sources.versions import Load
 from lakeward.streaming.runner import start_job
 from lakeward.streaming.transactions import id_block
@@ -49,11 +51,16 @@ def monitor_quality(lake: Lake, stream: DataFrame, interval: str | None = None)
     )
 
     def apply_batch(batch: DataFrame, load: Load) -> None:
-        ids = batch.where(F.isnotnull("transaction_id")).select(*_ID, "received_date")
-        changes = _daily_counts(batch).unionByName(_first_day_moves(lake, ids), True)
-        # The days go first: their changes depend on the first days from before this batch.
+        sightings = batch.where(F.isnotnull("transaction_id")).select(
+            *_ID,
+            F.col("received_date").alias("first_day"),
+            F.lit(None).cast("date").alias("former_first_day"),
+            F.lit(load.sequence).cast("bigint").alias("batch"),
+        )
+        lake.merge(sightings, FIRST_DELIVERIES, partial(_first_days, batch=load.sequence), load)
+        moved = lake.read(FIRST_DELIVERIES).where(F.col("batch") == load.sequence)
+        changes = _daily_counts(batch).unionByName(_corrections(moved), allowMissingColumns=True)
         lake.merge(changes, DAILY_QUALITY, _add_up_days, load)
-        lake.merge(ids, FIRST_DELIVERIES, _first_days, load)
 
     return start_job(lake, DAILY_QUALITY, deliveries, apply_batch, interval)
 
@@ -69,29 +76,32 @@ def _daily_counts(batch: DataFrame) -> DataFrame:
     ).withColumn("passed", _passed())
 
 
-def _first_day_moves(lake: Lake, ids: DataFrame) -> DataFrame:
-    """One repeat less on each id's new first day, and one more on the day it had before."""
-    sightings = ids.withColumn("is_stored", F.lit(False))
-    if lake.exists(FIRST_DELIVERIES):
-        stored = lake.read(FIRST_DELIVERIES, partitions_in(ids, FIRST_DELIVERIES))
-        sightings = stack(stored.withColumn("is_stored", F.lit(True)), sightings)
-    moved = aggregate(
+def _first_days(sightings: DataFrame, batch: int) -> DataFrame:
+    """Each id's first day. Where ``batch`` has changed it, also that number and the day before.
+
+    Keeping the change with the row lets a batch that is run again find it without the old table.
+    """
+    first_day = F.min("first_day")
+    former = F.min(F.when(~F.col("batch").eqNullSafe(batch), F.col("first_day")))
+    moved = ~first_day.eqNullSafe(former)
+    return aggregate(
         sightings,
-        ["transaction_id"],
-        before=F.min(F.when(F.col("is_stored"), F.col("received_date"))),
-        after=F.min("received_date"),
-    ).where(~F.col("after").eqNullSafe(F.col("before")))
+        _ID,
+        first_day=first_day,
+        former_first_day=F.when(moved, former),
+        batch=F.when(moved, F.lit(batch).cast("bigint")),
+    )
+
+
+def _corrections(moved: DataFrame) -> DataFrame:
+    """One repeat less on each id's new first day, and one more on the day it had before."""
     corrections = [
         F.struct(F.col(day).alias("received_date"), F.lit(change).alias("repeated_ids"))
-        for day, change in (("after", -1), ("before", 1))
+        for day, change in (("first_day", -1), ("former_first_day", 1))
     ]
     return moved.select(F.inline(F.array(*corrections)))
 
 
-def _first_days(ids: DataFrame) -> DataFrame:
-    return aggregate(ids, _ID, received_date=F.min("received_date"))
-
-
 def _add_up_days(days: DataFrame) -> DataFrame:
     totals = {name: count_total(name) for name in ("row_count", *_VIOLATIONS)}
     return summarize(days, ["received_date"], **totals).withColumn("passed", _passed())

@@ -48,15 +48,23 @@ def test_ties_go_to_the_smallest_label_and_nulls_come_last(spark):
 
 
 def test_tied_rows_share_their_mean_position(spark):
-    rows = [("g", 9), ("g", 7), ("g", 7), ("g", 3), ("g", None), (None, 9), ("h", 1)]
-    ranks = ranking.average_ranks(small_frame(spark, rows, "g string, n int"), "g", "n", "rank")
-    assert_rows(ranks, [("g", 9, 1.0), ("g", 7, 2.5), ("g", 3, 4.0), ("h", 1, 1.0)])
+    rows = [("g", 9), ("g", 7), ("g", 7), ("g", 3), (None, 9), ("h", 1)]
+    ranked = ranking.with_rank_and_share(small_frame(spark, rows, "g string, n int"), "g", "n", "n")
+    ranks = [1.0, 2.5, 2.5, 4.0, None, 1.0]
+    assert_rows(ranked.drop("share"), [(*row, rank) for row, rank in zip(rows, ranks)])
 
 
 def test_shares_are_null_without_a_group_or_a_total(spark):
     rows = [("g", 1), ("g", 3), ("zero", 2), ("zero", -2), (None, 5)]
-    shares = ranking.with_share_of_group(small_frame(spark, rows, "g string, n int"), "g", "n", "s")
-    assert_rows(shares, [(*row, share) for row, share in zip(rows, [25.0, 75.0, None, None, None])])
+    ranked = ranking.with_rank_and_share(small_frame(spark, rows, "g string, n int"), "g", "n", "n")
+    shares = [25.0, 75.0, None, None, None]
+    assert_rows(ranked.drop("rank"), [(*row, share) for row, share in zip(rows, shares)])
+
+
+@pytest.mark.parametrize(("max_bytes", "kept"), [(1000, ["a", "a"]), (1, ["a", "a", "b"])])
+def test_a_prefilter_is_skipped_if_its_keys_are_too_large_to_broadcast(spark, max_bytes, kept):
+    rows, keys = (small_frame(spark, zip(texts), "key string") for texts in ("aab", "aac"))
+    assert_rows(relational.prefilter(rows, keys, max_bytes), zip(kept))
 
 
 def test_row_numbers_run_on_across_slices(spark):
