@@ -9,12 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampNTZType
+from pyspark.sql.types import StructType, TimestampNTZType
 
 from lakeward.functions.evaluation import evaluated_once
 from lakeward.functions.json_text import decode_object, encode_object
 from lakeward.functions.text import DATE_FORM, FRACTION_FORM, TIME_FORM, parse_value
+from lakeward.governance.quality import checks_of
 from lakeward.operators.relational import all_present, latest
+from lakeward.sources import schemas
 
 SECTIONS = ("metadata", "lineage", "quality")
 UNKNOWN = "unknown"
@@ -41,16 +43,18 @@ _SYSTEM_KEYS = (
 )
 
 
-def parse_documents(documents: DataFrame) -> DataFrame:
+def parse_documents(documents: DataFrame, *sections: str) -> DataFrame:
     """Add each document's ``section`` and its decoded ``content``, which is null if unreadable.
 
-    Documents outside the three sections are left out.
+    Documents outside ``sections``, by default all three, are left out. Only metadata documents
+    keep their ``body``, for their free-form tags.
     """
-    section = F.regexp_extract("doc_path", f"^({'|'.join(SECTIONS)})/", 1)
+    section = F.regexp_extract("doc_path", f"^({'|'.join(sections or SECTIONS)})/", 1)
     return (
         documents.withColumn("section", section)
         .where(F.col("section") != "")
         .withColumn("content", evaluated_once(decode_object(F.col("body"), _KEYS)))
+        .withColumn("body", F.when(F.col("section") == "metadata", F.col("body")))
     )
 
 
@@ -89,6 +93,26 @@ def current_catalog(records: DataFrame) -> DataFrame:
     return latest(records, ["source_bucket", "object_name"], ["stored_at", "document_id"])
 
 
+def catalog_entries(parsed: DataFrame) -> DataFrame:
+    """Metadata documents with the columns of the table ``catalog_entries``.
+
+    A document without a readable time of upload is dated by when it was stored.
+    """
+    tags = StructType.fromDDL(schemas.CATALOG_ENTRIES)["tags"].dataType
+    details = F.from_json("body", "uploaded_at string, column_types string")
+    columns = F.map_entries(F.from_json(details["column_types"], "map<string,string>"))
+    return _readable(parsed, "metadata").select(
+        F.col("document_id").alias("entry_id"),
+        "content.source_bucket",
+        "content.object_name",
+        F.coalesce(_time(details["uploaded_at"]), "stored_at").alias("uploaded_at"),
+        F.col("content.format").alias("file_format"),
+        _integer(F.col("content.rows")).alias("row_count"),
+        columns.cast("array<struct<column_name string, data_type string>>").alias("column_types"),
+        F.from_json("body", tags).alias("tags"),
+    )
+
+
 def lineage_records(parsed: DataFrame) -> DataFrame:
     """One row per lineage document that names both of its ends in full."""
     return (
@@ -103,32 +127,19 @@ def lineage_records(parsed: DataFrame) -> DataFrame:
     )
 
 
+def quality_runs(parsed: DataFrame) -> DataFrame:
+    """Complete quality documents with the columns of the table ``quality_runs``.
+
+    A document whose time is unreadable is dated by when it was stored.
+    """
+    dated = _runs_as_written(parsed).withColumn("checked_at", F.coalesce("checked_at", "stored_at"))
+    return dated.drop("stored_at")
+
+
 def quality_report(parsed: DataFrame) -> DataFrame:
     """One row per complete check in the quality documents of all past runs."""
-    time_form = f"{DATE_FORM}T{TIME_FORM}{FRACTION_FORM}"
-    runs = _readable(parsed, "quality").where(all_present("content.dataset", "content.timestamp"))
-    return (
-        runs.select(
-            "document_id",
-            "content.dataset",
-            parse_value(F.col("content.timestamp"), TimestampNTZType(), time_form).alias("at"),
-            _integer(F.col("content.row_count")).alias("row_count"),
-            "content.checks",
-        )
-        .select("*", F.posexplode(F.from_json("checks", _CHECKS)).alias("place", "item"))
-        .where(all_present("item.check", "item.column", "item.passed", "item.details"))
-        .select(
-            "document_id",
-            (F.col("place") + 1).alias("check_position"),
-            "dataset",
-            F.col("at").alias("checked_at"),
-            F.col("item.check").alias("check_type"),
-            F.col("item.column").alias("column_name"),
-            "row_count",
-            "item.passed",
-            "item.details",
-        )
-    )
+    checks = checks_of(_runs_as_written(parsed)).withColumnRenamed("run_id", "document_id")
+    return checks.where(all_present("check_type", "column_name", "passed", "details"))
 
 
 def quality_documents(runs: DataFrame) -> DataFrame:
@@ -157,6 +168,26 @@ def _readable(parsed: DataFrame, section: str) -> DataFrame:
     return parsed.where((F.col("section") == section) & all_present("content"))
 
 
+def _runs_as_written(parsed: DataFrame) -> DataFrame:
+    checks_type = StructType.fromDDL(schemas.QUALITY_RUNS)["checks"].dataType
+    return (
+        _readable(parsed, "quality")
+        .where(all_present("content.dataset", "content.timestamp"))
+        .select(
+            F.col("document_id").alias("run_id"),
+            "content.dataset",
+            _time(F.col("content.timestamp")).alias("checked_at"),
+            _integer(F.col("content.row_count")).alias("row_count"),
+            F.from_json("content.checks", _CHECKS).cast(checks_type).alias("checks"),
+            "stored_at",
+        )
+    )
+
+
+def _time(text: Column) -> Column:
+    return parse_value(text, TimestampNTZType(), f"{DATE_FORM}T{TIME_FORM}{FRACTION_FORM}")
+
+
 def _edge_names() -> list[Column]:
     return [
         F.from_json(f"content.{end}", "bucket string, object string")[part].alias(f"{end}_{part}")

@@ -35,25 +35,21 @@ def spread(
     """Pass values along the edges until each node holds the best of its own and its ancestors'.
 
     ``seeds`` has a ``node``, a non-null ``value``, and any other columns as labels; each label
-    spreads separately. ``best`` is ``F.min`` or ``F.max``, and ``step`` is added at each edge. Only
-    values that have just improved are passed on.
+    spreads separately. ``best`` is ``F.min`` or ``F.max``, and ``step`` is added at each edge. A pass
+    starts from only those values that the pass before improved and didn't get to send on.
     """
-    labels = [name for name in seeds.columns if name not in ("node", "value")]
+    keys = ["node", *[name for name in seeds.columns if name not in ("node", "value")]]
     value, unsent = F.col("value"), F.col("unsent")
     arriving = best(value) + step if step else best(value)
+    only_from_last_hop = ~best(value).eqNullSafe(best(F.when(~unsent, value)))
     state = seeds.withColumn("unsent", F.lit(True))
     while True:
         front = state.where(unsent)
         offers = [state.withColumn("unsent", F.lit(False))]
         for hop in range(1, HOPS_PER_PASS + 1):
-            front = aggregate(_follow(front, edges), ["node", *labels], value=arriving)
+            front = aggregate(_follow(front, edges), keys, value=arriving)
             offers.append(front.withColumn("unsent", F.lit(hop == HOPS_PER_PASS)))
-        merged = aggregate(
-            stack(*offers),
-            ["node", *labels],
-            value=best(value),
-            unsent=~best(value).eqNullSafe(best(F.when(~unsent, value))),
-        )
+        merged = aggregate(stack(*offers), keys, value=best(value), unsent=only_from_last_hop)
         state, measured = checkpoint_and_measure(merged, unsent=F.count_if(unsent))
         if not measured["unsent"]:
             return state.drop("unsent")
@@ -118,8 +114,7 @@ def strong_components(edges: DataFrame) -> DataFrame:
 def _follow(front: DataFrame, edges: DataFrame) -> DataFrame:
     """Move each row of ``front`` from its ``node`` to every node that an edge leads to."""
     carried = [name for name in front.columns if name != "node"]
-    hops = front.join(edges.select("src", "dst"), F.col("node") == F.col("src"))
-    return hops.select(F.col("dst").alias("node"), *carried)
+    return front.join(edges, F.expr("node = src")).selectExpr("dst AS node", *carried)
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:

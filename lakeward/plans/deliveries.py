@@ -18,7 +18,7 @@ from lakeward.sources.dataset import Dataset, Zone
 from lakeward.sources.folders import read_uploads
 from lakeward.sources.lake import Lake
 from lakeward.sources.listing import list_uploads
-from lakeward.workspace import cached
+from lakeward.workspace import across_all_cores, cached
 
 FILE_MANIFEST = Dataset(
     Zone.METADATA,
@@ -78,7 +78,7 @@ def load_drops(lake: Lake, feed: Feed, uploads: DataFrame | str) -> None:
     """Parse the feed's files once, and replace its accepted and rejected datasets."""
     if not isinstance(uploads, DataFrame):
         uploads = read_uploads(lake.spark, uploads, f"*.{feed.extension}", feed.one_record_per_line)
-    with cached(feed.records(uploads)) as records:
+    with cached(feed.records(across_all_cores(uploads))) as records:
         accepted = records.where(F.isnull("problem")).drop("problem", "raw_text")
         lake.write_all({feed.accepted: accepted, feed.rejected: rejected_records(records)})
 

@@ -1,4 +1,7 @@
-"""The govern stage, and the jobs that keep the govern zone's own tables current."""
+"""The govern stage: reports on the catalog, lineage and quality documents of a govern zone.
+
+The jobs take the documents as a table or as the path of a folder, and by default the lake's own.
+"""
 
 from __future__ import annotations
 
@@ -8,55 +11,82 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeward.functions.numbers import count_total
-from lakeward.governance import catalog, documents, lineage, quality
+from lakeward.governance import documents, lineage, quality
+from lakeward.governance.catalog import DATASET
 from lakeward.governance.policy import Policy, standard_policy
-from lakeward.operators.relational import aggregate, latest, sort_rows, stack
+from lakeward.operators.relational import aggregate, stack
 from lakeward.plans.datasets import CUSTOMER_SUMMARY
 from lakeward.plans.security import ZONE_POLICIES, store_policy
 from lakeward.sources.dataset import Dataset, Zone
+from lakeward.sources.folders import read_documents
 from lakeward.sources.lake import Lake
-from lakeward.sources.storage import unique_name
-from lakeward.workspace import as_work_table, cached, run_together, small_frame
+from lakeward.workspace import across_all_cores, as_work_table, cached, run_together, small_frame
+
+Documents = DataFrame | str | None
 
 
-def _govern_table(name: str, description: str) -> Dataset:
-    return Dataset(Zone.METADATA, f"{name}.parquet", tags={"description": description})
+def _report(name: str, description: str) -> Dataset:
+    return Dataset(Zone.METADATA, f"reports/{name}.parquet", tags={"description": description})
 
 
-CATALOG_LISTING = _govern_table("reports/catalog", "The current datasets of each bucket")
-LINEAGE_TRACE = _govern_table("reports/lineage_trace", "One dataset's lineage, origins first")
-PASS_RATES = _govern_table("reports/pass_rates", "Pass rates per dataset and kind of check")
-FAILED_CHECKS = _govern_table("reports/failed_checks", "Every check that has failed")
-REJECTED_DOCUMENTS = _govern_table("reports/rejected_documents", "Documents that gave no record")
-REPORTS = (CATALOG_LISTING, LINEAGE_TRACE, PASS_RATES, FAILED_CHECKS, REJECTED_DOCUMENTS)
+CATALOG_LISTING = _report("catalog", "The current datasets of each bucket")
+LINEAGE_TRACE = _report("lineage_trace", "One dataset's lineage, origins first")
+PASS_RATES = _report("pass_rates", "Pass rates per dataset and kind of check")
+FAILED_CHECKS = _report("failed_checks", "Every check that has failed")
+REJECTED_DOCUMENTS = _report("rejected_documents", "Documents that gave no record")
+STAGE_REPORTS = (CATALOG_LISTING, LINEAGE_TRACE, PASS_RATES, FAILED_CHECKS, REJECTED_DOCUMENTS)
 
-CURRENT_CATALOG = _govern_table("tables/current_catalog", "Each dataset's current catalog entry")
-CURRENT_EDGES = _govern_table("tables/current_edges", "The latest record of each lineage edge")
-REJECTED_LINEAGE = _govern_table("tables/rejected_lineage", "Lineage documents that gave no edge")
+QUALITY_REPORT = _report("checks", "Every check of every past run")
+REJECTED_METADATA = _report("rejected_metadata", "Metadata documents that gave no record")
+REJECTED_QUALITY = _report("rejected_quality", "Quality documents that gave no run")
 
 _COUNTS = ("document_count", "unreadable_count", "record_count", "finding_count")
 
 
+def parsed_documents(lake: Lake, stored: Documents, *sections: str) -> DataFrame:
+    """The documents of some or all sections, decoded."""
+    if stored is None:
+        stored = lake.documents()
+    elif not isinstance(stored, DataFrame):
+        stored = read_documents(lake.spark, stored, documents.SECTIONS)
+    return documents.parse_documents(across_all_cores(stored), *sections)
+
+
+def catalog_of(lake: Lake) -> DataFrame:
+    """The current catalog record of every dataset in the lake."""
+    return _current_catalog(documents.parse_documents(lake.documents(), "metadata"))
+
+
+def publish_catalog(lake: Lake, stored: Documents = None) -> None:
+    """Store each dataset's current record with its tags, and the paths of unreadable documents."""
+    with cached(parsed_documents(lake, stored, "metadata")) as parsed:
+        rejected = documents.rejected_documents(parsed)
+        lake.write_all({CATALOG_LISTING: _current_catalog(parsed), REJECTED_METADATA: rejected})
+
+
+def publish_quality_report(lake: Lake, stored: Documents = None) -> None:
+    """Store one row per past check, and the paths of unreadable or incomplete documents."""
+    with cached(parsed_documents(lake, stored, "quality")) as parsed:
+        checks, rejected = documents.quality_report(parsed), documents.rejected_documents(parsed)
+        lake.write_all({QUALITY_REPORT: checks, REJECTED_QUALITY: rejected})
+
+
 def run_govern_stage(
     lake: Lake,
-    stored_documents: DataFrame | None = None,
+    stored: Documents = None,
     policy: Policy | None = None,
     traced: Dataset = CUSTOMER_SUMMARY,
 ) -> DataFrame:
-    """Publish ``REPORTS`` from the govern documents, by default the lake's own, and store the policy.
+    """Publish ``STAGE_REPORTS`` and store the policy.
 
     Without a ``policy``, the stored one stays, and a lake that has none gets the standard one.
     Returns the documents, records and findings per section. A finding is a catalog record with an
     unknown name, an edge that leads to ``traced``, or a failed check.
     """
-    stored = lake.documents() if stored_documents is None else stored_documents
-    parsed = as_work_table(documents.parse_documents(stored))
-    current = documents.current_catalog(documents.catalog_records(parsed))
-    edges = documents.lineage_records(parsed)
-    checks = documents.quality_report(parsed)
+    parsed = as_work_table(parsed_documents(lake, stored))
+    edges, checks = documents.lineage_records(parsed), documents.quality_report(parsed)
     reports: dict[Dataset, Callable[[], DataFrame]] = {
-        CATALOG_LISTING: lambda: sort_rows(current, *catalog.DATASET),
+        CATALOG_LISTING: lambda: _current_catalog(parsed),
         LINEAGE_TRACE: lambda: lineage.trace(edges, traced.zone, traced.name),
         PASS_RATES: lambda: quality.pass_rates(checks),
         FAILED_CHECKS: lambda: quality.failed_checks(checks),
@@ -70,75 +100,32 @@ def run_govern_stage(
     if policy or not lake.exists(ZONE_POLICIES):
         jobs.append(partial(store_policy, lake, policy or standard_policy(lake.spark)))
     run_together(lake.spark, *jobs)
-    return _section_summary(lake, parsed)
+    return _section_summary(lake, parsed, edges, checks)
 
 
-def catalog_of(lake: Lake) -> DataFrame:
-    """The current catalog record of every dataset in the lake."""
-    parsed = documents.parse_documents(lake.documents())
+def _current_catalog(parsed: DataFrame) -> DataFrame:
     return documents.current_catalog(documents.catalog_records(parsed))
 
 
-def upsert_catalog(lake: Lake, entries: DataFrame) -> None:
-    """Merge new entries into the current catalog. An older or repeated entry replaces nothing."""
-    newest = partial(latest, keys=catalog.DATASET, order=catalog.WRITE_ORDER)
-    lake.merge(catalog.entry_summaries(entries), CURRENT_CATALOG, newest)
-
-
-def upsert_logged_edges(lake: Lake, edge_log: DataFrame) -> None:
-    """Merge rows of the edge log into the current edges."""
-    _upsert_edges(lake, lineage.edge_records(edge_log), from_document=False)
-
-
-def upsert_lineage_documents(lake: Lake, stored_documents: DataFrame) -> None:
-    """Merge lineage documents into the current edges, and list those that can't be used."""
-    in_section = stored_documents.where(F.col("doc_path").startswith("lineage/"))
-    with cached(documents.parse_documents(in_section).drop("body")) as parsed:
-        rejected = documents.rejected_documents(parsed)
-        run_together(
-            lake.spark,
-            lambda: _upsert_edges(lake, documents.lineage_records(parsed), from_document=True),
-            lambda: lake.merge(rejected, REJECTED_LINEAGE, lambda rows: rows.distinct()),
-        )
-
+def _section_summary(
+    lake: Lake, parsed: DataFrame, edges: DataFrame, checks: DataFrame
+) -> DataFrame:
+    each, own_section = F.lit(True), F.col("section")
+    sections = small_frame(lake.spark, zip(documents.SECTIONS), "section string")
+    datasets, pairs = lake.read(CATALOG_LISTING), edges.select(*documents.EDGE_NAMES).distinct()
+    has_unknown_name = F.array_contains(F.array(*DATASET), documents.UNKNOWN)
+    marks = stack(
+        _marks(sections, own_section),
+        _marks(parsed, own_section, document_count=each, unreadable_count=F.isnull("content")),
+        _marks(datasets, F.lit("metadata"), record_count=each, finding_count=has_unknown_name),
+        _marks(pairs, F.lit("lineage"), record_count=each),
+        _marks(lake.read(LINEAGE_TRACE), F.lit("lineage"), finding_count=each),
+        _marks(checks, F.lit("quality"), record_count=each, finding_count=~F.col("passed")),
+    )
+    return aggregate(marks, ["section"], **{name: F.count_if(name) for name in _COUNTS})
 
-def export_quality_runs(lake: Lake, runs: DataFrame, file_per_run: bool = False) -> str:
-    """Write runs as JSON documents to a new folder under ``quality/``, and return the folder.
 
-    Each line of a file is one document. ``file_per_run`` is for tools that can't read such
-    bundles; it makes as many small files as there are runs.
-    """
-    folder = lake.storage.uri(f"{Zone.METADATA}/quality/export-{unique_name()}")
-    exported = documents.quality_documents(runs)
-    if file_per_run:
-        exported.select("run_id", "body").write.partitionBy("run_id").text(folder)
-    else:
-        exported.select("body").write.text(folder)
-    return folder
-
-
-def _upsert_edges(lake: Lake, records: DataFrame, from_document: bool) -> None:
-    """The latest record of a pair wins. At equal times a document beats a row of the log."""
-    order = ["logged_at", "from_document", "record_id"]
-    marked = records.withColumn("from_document", F.lit(from_document))
-    lake.merge(marked, CURRENT_EDGES, partial(latest, keys=documents.EDGE_NAMES, order=order))
-
-
-def _section_summary(lake: Lake, parsed: DataFrame) -> DataFrame:
-    def tally(rows: DataFrame, section: str | None = None, **counted: Column) -> DataFrame:
-        flags = [counted.get(name, F.lit(False)).cast("bigint").alias(name) for name in _COUNTS]
-        return rows.select((F.lit(section) if section else F.col("section")).alias("section"), *flags)
-
-    each = F.lit(True)
-    has_unknown_name = F.array_contains(F.array(*catalog.DATASET), documents.UNKNOWN)
-    edges = documents.lineage_records(parsed).select(*documents.EDGE_NAMES).distinct()
-    checks = documents.quality_report(parsed)
-    tallies = stack(
-        tally(small_frame(lake.spark, zip(documents.SECTIONS), "section string")),
-        tally(parsed, document_count=each, unreadable_count=F.isnull("content")),
-        tally(lake.read(CATALOG_LISTING), "metadata", record_count=each, finding_count=has_unknown_name),
-        tally(edges, "lineage", record_count=each),
-        tally(lake.read(LINEAGE_TRACE), "lineage", finding_count=each),
-        tally(checks, "quality", record_count=each, finding_count=~F.col("passed")),
-    )
-    return aggregate(tallies, ["section"], **{name: count_total(name) for name in _COUNTS})
+def _marks(rows: DataFrame, section: Column, **counts_towards: Column) -> DataFrame:
+    """For each row, its section and whether it adds to each of the counts."""
+    flags = [counts_towards.get(name, F.lit(False)) for name in _COUNTS]
+    return rows.select(section, *flags).toDF("section", *_COUNTS)

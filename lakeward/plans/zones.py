@@ -19,14 +19,14 @@ from lakeward.plans.validation import validate_datasets
 from lakeward.sources.dataset import Dataset, Zone
 from lakeward.sources.inventory import EXPECTED_PREFIXES
 from lakeward.sources.lake import Lake
-from lakeward.workspace import run_together
+from lakeward.workspace import across_all_cores, run_together
 
 STAGES = ("raw", "process", "access")
 
 
 def ingest_raw_zone(lake: Lake, extracts: Reader) -> None:
     """Land the three extracts unchanged as CSV, in place of the earlier ones."""
-    lake.write_all({dataset: extracts(dataset) for dataset in RAW_DATASETS})
+    lake.write_all({dataset: across_all_cores(extracts(dataset)) for dataset in RAW_DATASETS})
     for prefix in EXPECTED_PREFIXES:
         if not lake.storage.holds_files(f"{Zone.RAW}/{prefix}"):
             raise OSError(f"Nothing was landed under {Zone.RAW}/{prefix}")

@@ -8,16 +8,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakeward.governance import catalog, documents, gaps
 from lakeward.governance.lineage import edge_records
-from lakeward.plans import govern
+from lakeward.plans import govern, records
 from lakeward.queries.common import GOVERNANCE_AS_OF, in_two_loads, open_lake
 from lakeward.sources.tables import read_table
 
 
-def metadata_catalog(spark: SparkSession, source_dir: str, with_tags: bool = False) -> DataFrame:
-    """The current record of each dataset. ``rejected_documents`` lists what had to be skipped."""
-    parsed = documents.parse_documents(read_table(spark, source_dir, "govern_documents"))
-    records = documents.catalog_records(parsed)
-    return documents.current_catalog(records if with_tags else records.drop("tags"))
+def metadata_catalog(
+    spark: SparkSession, source_dir: str, lake_root: str | None = None
+) -> DataFrame:
+    """Publish the current catalog with its tags and skipped documents; return its fixed columns."""
+    lake = open_lake(spark, lake_root)
+    govern.publish_catalog(lake, read_table(spark, source_dir, "govern_documents"))
+    return lake.read(govern.CATALOG_LISTING).drop("tags")
+
+
+def load_catalog_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The metadata documents as rows of ``catalog_entries``, for the monitors that take those."""
+    stored_documents = read_table(spark, source_dir, "govern_documents")
+    return documents.catalog_entries(documents.parse_documents(stored_documents, "metadata"))
 
 
 def rejected_documents(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -30,8 +38,8 @@ def upsert_catalog(spark: SparkSession, source_dir: str, lake_root: str | None =
     """Merge the catalog entries into the stored catalog as they arrived, and return it."""
     lake = open_lake(spark, lake_root)
     for entries in in_two_loads(read_table(spark, source_dir, "catalog_entries"), "entry_id"):
-        govern.upsert_catalog(lake, entries)
-    return lake.read(govern.CURRENT_CATALOG)
+        records.upsert_catalog(lake, entries)
+    return lake.read(records.CURRENT_CATALOG)
 
 
 def schema_drift(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -2,6 +2,20 @@
 
 from lakeward.queries.marts_sql import floored_days
 
+
+def integer_at(key: str) -> str:
+    """SQL for a key of the document ``content`` if it holds a JSON integer."""
+    is_integer = f"json_type(content, '$.{key}') IN ('BIGINT', 'UBIGINT')"
+    return f"CASE WHEN {is_integer} THEN TRY_CAST(content ->> '{key}' AS BIGINT) END"
+
+
+def time_at(key: str) -> str:
+    """SQL for a key of the document ``content`` if it holds an ISO time."""
+    form = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?"
+    text = f"(content ->> '{key}')"
+    return f"CASE WHEN regexp_full_match({text}, '{form}') THEN TRY_CAST({text} AS TIMESTAMP) END"
+
+
 DOCUMENTS = """
 SELECT document_id, doc_path, stored_at, split_part(doc_path, '/', 1) AS section,
        CASE WHEN json_valid(body) AND regexp_matches(body, '^\\s*\\{') THEN body END AS content
@@ -35,9 +49,7 @@ SELECT coalesce(content ->> 'source_bucket', 'unknown') AS source_bucket,
        content ->> 'description' AS description,
        content ->> 'data_classification' AS data_classification,
        content ->> 'format' AS file_format,
-       CASE WHEN json_type(content, '$.rows') IN ('BIGINT', 'UBIGINT')
-            THEN TRY_CAST(content ->> 'rows' AS BIGINT)
-       END AS row_count,
+       {integer_at("rows")} AS row_count,
        TRY_CAST(json_extract(content, '$.columns') AS VARCHAR[]) AS column_names
 FROM ({DOCUMENTS})
 WHERE section = 'metadata' AND content IS NOT NULL
@@ -46,6 +58,28 @@ QUALIFY row_number() OVER (
 ) = 1
 """
 
+LOAD_CATALOG_DOCUMENTS = f"""
+SELECT document_id AS entry_id,
+       content ->> 'source_bucket' AS source_bucket,
+       content ->> 'object_name' AS object_name,
+       coalesce({time_at("uploaded_at")}, stored_at) AS uploaded_at,
+       content ->> 'format' AS file_format,
+       {integer_at("rows")} AS row_count,
+       [
+           struct_pack(column_name := item.key, data_type := item.value)
+           FOR item IN map_entries(json_extract(content, '$.column_types')::MAP(VARCHAR, VARCHAR))
+       ] AS column_types,
+       struct_pack(
+           description := content ->> 'description',
+           data_owner := content ->> 'data_owner',
+           data_classification := content ->> 'data_classification',
+           update_frequency := content ->> 'update_frequency',
+           refresh_frequency := content ->> 'refresh_frequency'
+       ) AS tags
+FROM ({DOCUMENTS})
+WHERE section = 'metadata' AND content IS NOT NULL
+"""
+
 DOCUMENT_EDGES = f"""
 SELECT content ->> '$.source.bucket' AS source_bucket, content ->> '$.source.object' AS source_object,
        content ->> '$.target.bucket' AS target_bucket, content ->> '$.target.object' AS target_object,

@@ -31,7 +31,7 @@ def stream_ingest_transactions(
 ) -> DataFrame:
     """Stream the transactions into the raw zone, each row exactly once."""
     lake = open_lake(spark, lake_root)
-    _replay_transactions(lake, source_dir, transactions.land_transactions)
+    _replay_transactions(lake, source_dir, "landing", transactions.land_transactions)
     return lake.read(transactions.STREAMED_TRANSACTIONS)
 
 
@@ -40,7 +40,7 @@ def stream_upsert_transactions(
 ) -> DataFrame:
     """Stream the transactions into a table with the current version of each."""
     lake = open_lake(spark, lake_root)
-    _replay_transactions(lake, source_dir, transactions.upsert_transactions)
+    _replay_transactions(lake, source_dir, "upserts", transactions.upsert_transactions)
     return lake.read(transactions.CURRENT_TRANSACTIONS).drop("id_block")
 
 
@@ -49,7 +49,8 @@ def stream_sales_by_category(
 ) -> DataFrame:
     """Stream the transactions into daily totals per product category."""
     lake, products = open_lake(spark, lake_root), clean_products(spark, source_dir)
-    _replay_transactions(lake, source_dir, partial(marts.track_category_sales, products=products))
+    job = partial(marts.track_category_sales, products=products)
+    _replay_transactions(lake, source_dir, "category_sales", job)
     return lake.read(marts.DAILY_CATEGORY_SALES)
 
 
@@ -58,7 +59,7 @@ def stream_customer_rfm(
 ) -> DataFrame:
     """Stream the transactions into each buyer's running totals and RFM segment."""
     lake = open_lake(spark, lake_root)
-    _replay_transactions(lake, source_dir, marts.track_customer_rfm)
+    _replay_transactions(lake, source_dir, "customer_rfm", marts.track_customer_rfm)
     return marts.current_rfm(lake)
 
 
@@ -67,7 +68,7 @@ def stream_quality_monitor(
 ) -> DataFrame:
     """Stream the transactions through the quality rules, into a result per delivery day."""
     lake = open_lake(spark, lake_root)
-    _replay_transactions(lake, source_dir, quality.monitor_quality)
+    _replay_transactions(lake, source_dir, "quality_monitor", quality.monitor_quality)
     return lake.read(quality.DAILY_QUALITY)
 
 
@@ -77,7 +78,7 @@ def stream_denied_access_alerts(
     """Stream the request log into alerts on bursts of denied requests."""
     lake, requests = open_lake(spark, lake_root), read_table(spark, source_dir, "access_requests")
     job = partial(alerts.alert_on_denied_bursts, policy=read_policy(spark, source_dir))
-    replay(lake, job, in_two_loads(requests, "request_id"))
+    replay(lake, "access_alerts", job, in_two_loads(requests, "request_id"))
     return lake.read(alerts.ALERTS)
 
 
@@ -126,7 +127,7 @@ def upsert_customers(spark: SparkSession, source_dir: str, lake_root: str | None
 
 
 def _replay_transactions(
-    lake: Lake, source_dir: str, job: Callable[[Lake, DataFrame], StreamingQuery]
+    lake: Lake, source_dir: str, inbox: str, job: Callable[[Lake, DataFrame], StreamingQuery]
 ) -> None:
     history = read_table(lake.spark, source_dir, "raw_transactions")
-    replay(lake, job, in_two_loads(history, "received_at"))
+    replay(lake, inbox, job, in_two_loads(history, "received_at"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakeward.governance import lineage
 from lakeward.governance.quality import failing_datasets
-from lakeward.plans import govern
+from lakeward.plans import records
 from lakeward.plans.datasets import CUSTOMER_SUMMARY, RAW_CUSTOMERS
 from lakeward.queries.common import open_lake
 from lakeward.sources.tables import read_table
@@ -15,9 +15,9 @@ from lakeward.sources.tables import read_table
 def record_lineage(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
     """Merge the edge log and then the lineage documents into the current edges, and return those."""
     lake = open_lake(spark, lake_root)
-    govern.upsert_logged_edges(lake, read_table(spark, source_dir, "lineage_edges"))
-    govern.upsert_lineage_documents(lake, read_table(spark, source_dir, "govern_documents"))
-    return lake.read(govern.CURRENT_EDGES).drop("record_id", "from_document")
+    records.upsert_logged_edges(lake, read_table(spark, source_dir, "lineage_edges"))
+    records.upsert_lineage_documents(lake, read_table(spark, source_dir, "govern_documents"))
+    return lake.read(records.CURRENT_EDGES).drop("record_id", "from_document")
 
 
 def trace_lineage(

@@ -8,21 +8,32 @@ from pyspark.sql import functions as F
 from lakeward.functions.numbers import money_total
 from lakeward.governance import checks, documents, quality
 from lakeward.operators.relational import stack
-from lakeward.plans import govern, validation
+from lakeward.plans import govern, records, validation
 from lakeward.plans.datasets import CLEANED_DATASETS, SOURCE_TABLES, source_reader
 from lakeward.queries.common import open_lake
 from lakeward.retail import marts, reconciliation
 from lakeward.sources.tables import read_table
+from lakeward.workspace import small_frame
+
+_OUTCOME_COLUMNS = (
+    "dataset string, check_type string, column_name string, "
+    "row_count bigint, passed boolean, details string"
+)
 
 
 def validate_datasets(
     spark: SparkSession, source_dir: str, lake_root: str | None = None
 ) -> DataFrame:
-    """Validate the three cleaned datasets; return the checks that the lake has on record."""
+    """Validate the three cleaned datasets and record each run; return all of their checks."""
     lake = open_lake(spark, lake_root)
-    validation.validate_datasets(lake, source_reader(spark, source_dir))
-    recorded = documents.quality_report(documents.parse_documents(lake.documents()))
-    return recorded.select(*quality.RULE, "row_count", "passed", "details")
+    runs = validation.validate_datasets(lake, source_reader(spark, source_dir))
+    names = {dataset: name for dataset, (name, _) in validation.VALIDATIONS.items()}
+    outcomes = [
+        (names[dataset], check.check, check.column, run.row_count, check.passed, check.details)
+        for dataset, run in runs.items()
+        for check in run.checks
+    ]
+    return small_frame(spark, outcomes, _OUTCOME_COLUMNS)
 
 
 def quarantine_transactions(
@@ -73,10 +84,17 @@ def approx_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return stack(*profiles)
 
 
-def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every check in the quality documents. ``rejected_documents`` lists what had to be skipped."""
-    parsed = documents.parse_documents(read_table(spark, source_dir, "govern_documents"))
-    return documents.quality_report(parsed).drop("row_count")
+def quality_report(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Publish and return every check in the quality documents, and list the skipped documents."""
+    lake = open_lake(spark, lake_root)
+    govern.publish_quality_report(lake, read_table(spark, source_dir, "govern_documents"))
+    return lake.read(govern.QUALITY_REPORT)
+
+
+def load_quality_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The quality documents as rows of ``quality_runs``, for the reports that take that table."""
+    parsed = documents.parse_documents(read_table(spark, source_dir, "govern_documents"), "quality")
+    return documents.quality_runs(parsed)
 
 
 def quality_pass_rate(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -99,5 +117,5 @@ def export_quality_documents(
 ) -> DataFrame:
     """Write every quality run as a JSON document in the govern zone, and return the documents."""
     runs = read_table(spark, source_dir, "quality_runs")
-    govern.export_quality_runs(open_lake(spark, lake_root), runs)
+    records.export_quality_runs(open_lake(spark, lake_root), runs)
     return documents.quality_documents(runs)

@@ -1,6 +1,6 @@
 """The quality jobs in plain DuckDB SQL."""
 
-from lakeward.queries.catalog_sql import DOCUMENTS
+from lakeward.queries.catalog_sql import DOCUMENTS, integer_at, time_at
 from lakeward.queries.marts_sql import (
     CLEAN_TRANSACTIONS,
     CUSTOMER_SUMMARY,
@@ -110,15 +110,31 @@ FROM published LEFT JOIN weighted USING (mart)
 GROUP BY mart
 """
 
-QUALITY_REPORT = rf"""
-SELECT document_id, place::INTEGER AS check_position, dataset,
-       CASE WHEN regexp_full_match(stamp, '\d{{4}}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{{1,6}})?')
-            THEN TRY_CAST(stamp AS TIMESTAMP)
-       END AS checked_at,
+LOAD_QUALITY_DOCUMENTS = f"""
+SELECT document_id AS run_id,
+       content ->> 'dataset' AS dataset,
+       coalesce({time_at("timestamp")}, stored_at) AS checked_at,
+       {integer_at("row_count")} AS row_count,
+       [
+           CASE WHEN json_type(item) = 'OBJECT' THEN struct_pack(
+               check_type := item ->> 'check',
+               column_name := item ->> 'column',
+               passed := (item ->> 'passed')::BOOLEAN,
+               details := item ->> 'details'
+           ) END
+           FOR item IN json_extract(content, '$.checks')::JSON[]
+       ] AS checks
+FROM ({DOCUMENTS})
+WHERE section = 'quality' AND dataset || (content ->> 'timestamp') IS NOT NULL
+"""
+
+QUALITY_REPORT = f"""
+SELECT document_id, place::INTEGER AS check_position, dataset, checked_at,
        item ->> 'check' AS check_type, item ->> 'column' AS column_name,
        (item ->> 'passed')::BOOLEAN AS passed, item ->> 'details' AS details
 FROM (
     SELECT document_id, content ->> 'dataset' AS dataset, content ->> 'timestamp' AS stamp,
+           {time_at("timestamp")} AS checked_at,
            unnest(json_extract(content, '$.checks[*]')) AS item,
            generate_subscripts(json_extract(content, '$.checks[*]'), 1) AS place
     FROM ({DOCUMENTS})

@@ -8,17 +8,17 @@ from pyspark.sql import functions as F
 from lakeward.functions.numbers import MONEY_TOTAL, money_total, ratio
 from lakeward.operators.pivot import matrix_cells, pivot_fill
 from lakeward.operators.ranking import share_of_total
-from lakeward.operators.relational import aggregate, arg_max, summarize, top_k
+from lakeward.operators.relational import aggregate, arg_max, sort_rows, summarize, top_k
 
 
 def category_matrix(monthly_sales: DataFrame) -> DataFrame:
     """Sales with a row per month and a column per category; 0 where nothing was sold."""
-    return pivot_fill(monthly_sales, "month_year", "product_category", "total_sales")
+    return sort_rows(_unsorted_matrix(monthly_sales), "month_year")
 
 
 def category_trends(monthly_sales: DataFrame) -> DataFrame:
     """The category matrix cell by cell, for readers that need a fixed set of columns."""
-    matrix = category_matrix(monthly_sales)
+    matrix = _unsorted_matrix(monthly_sales)
     return matrix_cells(matrix, "product_category", "total_sales", MONEY_TOTAL)
 
 
@@ -113,3 +113,7 @@ def recommendations(efficiency: DataFrame, segment_values: DataFrame) -> DataFra
         valuable_segment=arg_max("customer_segment", "avg_customer_value"),
         efficient_category=arg_max("category", "revenue_per_product"),
     )
+
+
+def _unsorted_matrix(monthly_sales: DataFrame) -> DataFrame:
+    return pivot_fill(monthly_sales, "month_year", "product_category", "total_sales")

@@ -13,12 +13,29 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Graph traversals checkpoint after each pass; Spark drops the files that are no longer used.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Noting the Python call site of every column expression makes plans several times slower to build.
+    # Micro-batches and traversal passes repeat their plans, and can then reuse the compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    # Noting the Python call site of every expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
 
+def single_machine_settings(cores: int) -> dict[str, str]:
+    """Settings for running on small data on one machine."""
+    return {
+        "spark.master": f"local[{cores}]",
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.files.openCostInBytes": "1m",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "8g",
+        "spark.driver.extraJavaOptions": "-Xms2g -XX:+UseParallelGC -XX:+UseTransparentHugePages",
+    }
+
+
 def build_session(
     app_name: str = "lakeward", settings: Mapping[str, str] | None = None
 ) -> SparkSession:

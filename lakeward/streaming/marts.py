@@ -32,6 +32,9 @@ RFM_CHANGES = Dataset(
     tags={"description": "For each batch, the totals and RFM segment of the buyers it changed"},
 )
 
+# After this many batches, the published changes are reduced to the latest row of each buyer.
+RFM_BATCHES_KEPT = 100
+
 _RFM_COLUMNS = ("last_purchase_date", "transaction_count", "total_spend", "rfm_segment")
 
 
@@ -75,7 +78,11 @@ def track_customer_rfm(
         if lake.version(RFM_CHANGES).includes(load):
             # Spark saves a batch's state while its rows are read, so a repeated one is still read.
             changed.write.format("noop").mode("append").save()
-        lake.append(changed.withColumn("batch", F.lit(load.sequence).cast("bigint")), RFM_CHANGES, load)
+        stamped = changed.withColumn("batch", F.lit(load.sequence).cast("bigint"))
+        if (load.sequence + 1) % RFM_BATCHES_KEPT:
+            lake.append(stamped, RFM_CHANGES, load)
+        else:
+            lake.merge(stamped, RFM_CHANGES, _last_published, load)
 
     changes = buyers.select("customer_id", *_RFM_COLUMNS)
     return start_job(lake, RFM_CHANGES, changes, apply_batch, interval, "update")
@@ -83,4 +90,8 @@ def track_customer_rfm(
 
 def current_rfm(lake: Lake) -> DataFrame:
     """Each buyer as it was last published."""
-    return latest(lake.read(RFM_CHANGES), ["customer_id"], ["batch"]).drop("batch")
+    return _last_published(lake.read(RFM_CHANGES)).drop("batch")
+
+
+def _last_published(changes: DataFrame) -> DataFrame:
+    return latest(changes, ["customer_id"], ["batch"])

@@ -14,11 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from lakeward.sources.dataset import Dataset
+from lakeward.sources.dataset import Dataset, Zone
 from lakeward.sources.formats import format_name, outside_options
 from lakeward.sources.lake import Lake
 from lakeward.sources.versions import Load
-from lakeward.workspace import new_work_folder
 
 
 def arriving_files(
@@ -56,10 +55,19 @@ def start_job(
 
 
 def replay(
-    lake: Lake, job: Callable[[Lake, DataFrame], StreamingQuery], deliveries: Iterable[DataFrame]
+    lake: Lake,
+    name: str,
+    job: Callable[[Lake, DataFrame], StreamingQuery],
+    deliveries: Iterable[DataFrame],
 ) -> None:
-    """Backfill a job from stored history, running it to a stop after each delivery."""
-    inbox = new_work_folder(lake.spark, "inbox")
-    for delivery in deliveries:
-        delivery.write.mode("append").parquet(inbox)
-        job(lake, arriving_files(lake.spark, inbox, delivery.schema)).awaitTermination()
+    """Backfill a job from stored history, running it to a stop after each delivery.
+
+    The deliveries go to the inbox ``name`` in the lake. Those that are already there aren't
+    delivered again, so a backfill can be repeated or resumed.
+    """
+    inbox = f"{Zone.RAW}/inbox/{name}"
+    for number, delivery in enumerate(deliveries, start=1):
+        if not lake.storage.exists(f"{inbox}/{number}/_SUCCESS"):
+            delivery.write.mode("append").parquet(lake.storage.uri(f"{inbox}/{number}"))
+        stream = arriving_files(lake.spark, lake.storage.uri(f"{inbox}/*"), delivery.schema)
+        job(lake, stream).awaitTermination()

@@ -70,6 +70,15 @@ def as_work_table(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+def across_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread a file scan with too few splits before costly work on each row.
+
+    A scan that can keep half of the cores busy is left alone, so large inputs are never shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 < cores else scan
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` on the executors for a few actions. Spark recomputes any part that is lost."""

@@ -73,8 +73,8 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
 
 def assert_rows(actual: DataFrame | Iterable, expected: Iterable, ordered: bool = False) -> None:
     """Check that rows are the same, repeats included. Only doubles may differ, in their last bits."""
-    found = rows_of(actual) if isinstance(actual, DataFrame) else list(actual)
-    wanted = list(expected)
+    found = [_plain(row) for row in (actual.collect() if isinstance(actual, DataFrame) else actual)]
+    wanted = [_plain(row) for row in expected]
     if not ordered:
         found, wanted = sorted(found, key=_sort_key), sorted(wanted, key=_sort_key)
     for row, other in zip(found, wanted):
@@ -108,6 +108,13 @@ def settings(spark: SparkSession, changes: Mapping[str, str]):
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
+def _plain(value):
+    """Structs, which Spark gives as rows and DuckDB as dictionaries, as tuples."""
+    if isinstance(value, tuple | dict):
+        return tuple(map(_plain, value.values() if isinstance(value, dict) else value))
+    return [_plain(item) for item in value] if isinstance(value, list) else value
+
+
 def _same(value, other) -> bool:
     if isinstance(value, float) and isinstance(other, float):
         return math.isclose(value, other, rel_tol=1e-9, abs_tol=1e-9)

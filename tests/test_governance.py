@@ -8,13 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from lakeward import Dataset, Zone
-from lakeward.governance import documents
+from lakeward.governance import catalog, documents
 from lakeward.governance.checks import CheckResult, run_checks, with_broken_rules
 from lakeward.governance.masking import mask_columns
-from lakeward.plans import govern, security, validation
+from lakeward.plans import govern, records, security, validation
 from lakeward.queries.quality import export_quality_documents
 from lakeward.queries.security import SECRET_SETTING, mask_restricted
-from lakeward.sources.folders import read_documents
 from lakeward.workspace import small_frame
 from tests.awkward_tables import AWKWARD_TABLES
 from tests.support import assert_rows, at, rows_of, settings, table, write_tables
@@ -149,12 +148,12 @@ def test_exported_documents_decode_to_their_runs(spark, lake, source_dir):
 
 def test_runs_can_be_exported_to_a_file_each(spark, lake):
     runs = [(run_id, "sales", at("2024-01-01"), 5, []) for run_id in (1, 2)]
-    govern.export_quality_runs(lake, table(spark, "quality_runs", runs), file_per_run=True)
+    records.export_quality_runs(lake, table(spark, "quality_runs", runs), file_per_run=True)
     files = Path(lake.storage.root_path, Zone.METADATA, "quality").rglob("part-*")
     assert [json.loads(file.read_text())["row_count"] for file in files] == [5, 5]
 
 
-def test_a_folder_of_documents_is_read_at_any_depth(spark, tmp_path):
+def test_a_folder_of_documents_is_read_at_any_depth(lake, tmp_path):
     files = {
         "metadata/a/b/c é+%41.json": json.dumps({"object_name": "x", "owner": {"team": 1}}, indent=2),
         # Deliberately cut off, made up for this test.
@@ -165,9 +164,34 @@ def test_a_folder_of_documents_is_read_at_any_depth(spark, tmp_path):
     for name, text in files.items():
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / name).write_text(text)
-    parsed = documents.parse_documents(read_documents(spark, str(tmp_path)))
-    assert_rows(parsed.select("doc_path"), zip(list(files)[:2]))
-    assert rows_of(documents.rejected_documents(parsed), "doc_path") == [("metadata/cut.json",)]
-    assert rows_of(documents.catalog_records(parsed), "source_bucket", "object_name", "tags") == [
+    govern.publish_catalog(lake, str(tmp_path))
+    assert_rows(govern.parsed_documents(lake, str(tmp_path)).select("doc_path"), zip([*files][:2]))
+    assert rows_of(lake.read(govern.REJECTED_METADATA), "doc_path") == [("metadata/cut.json",)]
+    assert rows_of(lake.read(govern.CATALOG_LISTING), "source_bucket", "object_name", "tags") == [
         ("unknown", "x", {"owner": '{"team":1}'})
     ]
+
+
+def test_exported_runs_load_back_unchanged(spark, lake):
+    runs = table(spark, "quality_runs", AWKWARD_TABLES["quality_runs"])
+    records.export_quality_runs(lake, runs)
+    loaded = documents.quality_runs(govern.parsed_documents(lake, None))
+    assert loaded.dtypes == runs.dtypes
+    assert_rows(loaded.drop("run_id"), rows_of(runs.where("dataset IS NOT NULL").drop("run_id")))
+
+
+def test_the_monitors_run_on_a_lakes_own_records(spark, lake):
+    people = Dataset(Zone.PROCESS, "crm/people.parquet", tags={"data_classification": "Internal"})
+    person = small_frame(spark, [PERSON], PERSON_COLUMNS)
+    lake.write(person.select("id", "phone", "name"), people)
+    lake.write(person.selectExpr("id", "string(phone)", "EMAIL"), people)
+
+    entries = documents.catalog_entries(govern.parsed_documents(lake, None))
+    assert entries.dtypes == table(spark, "catalog_entries", []).dtypes
+    assert_rows(
+        catalog.schema_drift(entries).select("column_name", "change_type"),
+        [("EMAIL", "added"), ("name", "removed"), ("phone", "retyped")],
+    )
+    assert rows_of(catalog.sensitive_column_scan(entries)) == [
+        (people.zone, people.name, ["email", "phone"], "internal", True)
+    ]

@@ -7,7 +7,7 @@ from random import Random
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from lakeward.plans import govern, refresh
+from lakeward.plans import govern, records, refresh
 from lakeward.queries import catalog_sql, incremental_sql, lineage_sql
 from lakeward.queries.common import loads_between, read_policy
 from lakeward.queries.marts import clean_products
@@ -103,7 +103,9 @@ def test_streamed_category_totals(spark, lake, source_dir, run_stream):
     assert_matches_sql(totals, incremental_sql.STREAM_SALES_BY_CATEGORY, source_dir)
 
 
-def test_streamed_rfm_segments(lake, source_dir, run_stream):
+@pytest.mark.parametrize("batches_kept", [2, 100])
+def test_streamed_rfm_segments(lake, source_dir, run_stream, monkeypatch, batches_kept):
+    monkeypatch.setattr(marts, "RFM_BATCHES_KEPT", batches_kept)
     run_stream(marts.track_customer_rfm)
     assert_matches_sql(marts.current_rfm(lake), incremental_sql.STREAM_CUSTOMER_RFM, source_dir)
 
@@ -130,13 +132,15 @@ def test_a_late_request_joins_two_bursts_across_a_month_end(spark, lake, source_
     short_bursts = denied("2024-01-31 23:41", "2024-01-31 23:51", "2024-02-01 00:11", "2024-02-01 00:21")
     late = denied("2024-02-01 00:01", "2024-02-01 00:21", "2024-02-01 00:31:01")
     job = partial(alerts.alert_on_denied_bursts, policy=read_policy(spark, str(source_dir)))
-    replay(lake, job, [short_bursts, late])
+    replay(lake, "requests", job, [short_bursts, late])
     assert rows_of(lake.read(alerts.ALERTS)) == [("ann", at("2024-01-31 23:41"), at("2024-02-01 00:21"), 5)]
 
 
 def test_a_batch_publishes_only_the_buyers_it_changed(spark, lake):
     first, second = [sale(1, "ann"), sale(2, "bo")], [sale(3, "bo")]
-    replay(lake, marts.track_customer_rfm, [table(spark, "raw_transactions", r) for r in (first, second)])
+    deliveries = [table(spark, "raw_transactions", rows) for rows in (first, second)]
+    for _ in range(2):
+        replay(lake, "sales", marts.track_customer_rfm, deliveries)
     published = lake.read(marts.RFM_CHANGES).select("batch", "customer_id", "transaction_count")
     assert_rows(published, [(0, "ann", 1), (0, "bo", 1), (1, "bo", 2)])
 
@@ -197,17 +201,17 @@ def test_customer_changes_in_any_order(spark, lake, source_dir, monkeypatch):
 def test_catalog_entries_in_any_order(spark, lake, source_dir):
     loads = shuffled_loads(spark, "catalog_entries")
     for entries in (*loads, loads[1]):
-        govern.upsert_catalog(lake, entries)
-    assert_matches_sql(lake.read(govern.CURRENT_CATALOG), catalog_sql.UPSERT_CATALOG, source_dir)
+        records.upsert_catalog(lake, entries)
+    assert_matches_sql(lake.read(records.CURRENT_CATALOG), catalog_sql.UPSERT_CATALOG, source_dir)
 
 
 def test_lineage_documents_in_any_order(spark, lake, source_dir):
     first, second = shuffled_loads(spark, "govern_documents", parts=2)
-    govern.upsert_lineage_documents(lake, first)
-    govern.upsert_logged_edges(lake, read_table(spark, str(source_dir), "lineage_edges"))
+    records.upsert_lineage_documents(lake, first)
+    records.upsert_logged_edges(lake, read_table(spark, str(source_dir), "lineage_edges"))
     for stored_documents in (second, first):
-        govern.upsert_lineage_documents(lake, stored_documents)
-    edges = lake.read(govern.CURRENT_EDGES).drop("record_id", "from_document")
+        records.upsert_lineage_documents(lake, stored_documents)
+    edges = lake.read(records.CURRENT_EDGES).drop("record_id", "from_document")
     assert_matches_sql(edges, lineage_sql.RECORD_LINEAGE, source_dir)
     rejected = f"SELECT * FROM ({catalog_sql.REJECTED_DOCUMENTS}) WHERE section = 'lineage'"
-    assert_matches_sql(lake.read(govern.REJECTED_LINEAGE), rejected, source_dir)
+    assert_matches_sql(lake.read(records.REJECTED_LINEAGE), rejected, source_dir)

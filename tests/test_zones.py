@@ -145,7 +145,7 @@ def test_govern_stage_reads_the_lakes_own_documents(spark, lake, shop_dir):
 def test_govern_stage_on_an_absent_store_gives_empty_reports(lake):
     sections = ("metadata", "lineage", "quality")
     assert_rows(govern.run_govern_stage(lake), [(section, 0, 0, 0, 0) for section in sections])
-    assert all(lake.read(report).isEmpty() for report in govern.REPORTS)
+    assert all(lake.read(report).isEmpty() for report in govern.STAGE_REPORTS)
 
 
 def test_reporting_stage(shop):
