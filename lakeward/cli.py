@@ -11,13 +11,14 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeward.plans import deliveries, govern, reporting, sql, zones
+from lakeward.plans import deliveries, govern, reporting, security, sql, zones
 from lakeward.plans.datasets import CORE_DATASETS, source_reader
 from lakeward.queries import JOB_MODULES
 from lakeward.session import build_session
-from lakeward.sources.dataset import Zone
+from lakeward.sources.dataset import Dataset, Zone
 from lakeward.sources.lake import Lake
 from lakeward.sources.storage import unique_name
+from lakeward.sources.tables import read_table
 
 Arguments = argparse.Namespace
 
@@ -90,6 +91,21 @@ def _load_drops(spark: SparkSession, arguments: Arguments) -> None:
     deliveries.store_file_manifest(lake, arguments.folder)
 
 
+def _audit(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Check the request log against the lake's policy and count the denials."""
+    lake = Lake(spark, arguments.lake)
+    requests = read_table(spark, arguments.sources, "access_requests")
+    security.audit_access(lake, requests, security.policy_of(lake))
+    return lake.read(security.AUDITED_REQUESTS).groupBy("allowed", "denial_reason").count()
+
+
+def _superseded(spark: SparkSession, arguments: Arguments) -> None:
+    """Print the folders of a dataset that its current version no longer uses."""
+    dataset = Dataset(arguments.zone, arguments.name)
+    for folder in Lake(spark, arguments.lake).superseded_folders(dataset):
+        print(folder)
+
+
 def _sql(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Run a SQL statement over the stored datasets."""
     lake = Lake(spark, arguments.lake)
@@ -136,6 +152,8 @@ def _parser() -> argparse.ArgumentParser:
     add("report", _report, "lake")
     add("inventory", _inventory, "lake").add_argument("--zone", default=Zone.RAW)
     add("load-drops", _load_drops, "lake", "folder")
+    add("audit", _audit, "lake", "sources")
+    add("superseded", _superseded, "lake", "zone", "name")
     add("sql", _sql, "lake", "statement")
     job = add("job", _job)
     job.add_argument("name", choices=sorted(ready_made_jobs()), metavar="name", help="%(choices)s")

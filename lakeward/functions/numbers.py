@@ -10,7 +10,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType
 
-MONEY = DecimalType(18, 2)
 MONEY_TOTAL = DecimalType(38, 2)
 
 
@@ -34,6 +33,11 @@ def ratio(numerator: Column, denominator: Column) -> Column:
     return F.try_divide(numerator.cast(DoubleType()), denominator.cast(DoubleType()))
 
 
+def money_mean(total: Column, count: Column) -> Column:
+    """A total divided by a count. Dividing whole cents makes equal means compare as equal."""
+    return ratio(total * 100, count * 100)
+
+
 def percent(part: Column, whole: Column) -> Column:
     """``part`` as a percentage of ``whole``, null if that is 0."""
     return ratio(part, whole) * 100

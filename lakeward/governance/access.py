@@ -100,6 +100,7 @@ def zone_usage(requests: DataFrame) -> DataFrame:
     """Requests, users, datasets and bytes per month, zone and member group."""
     month = month_key(F.col("requested_at")).alias("month_year")
     columns = ("bucket_name", "member_name", "user_name", "object_name", "byte_count")
+    share = share_of_total("total_bytes", "month_year", "bucket_name")
     return aggregate(
         _each_once(requests, month, *columns),
         ["month_year", "bucket_name", "member_name"],
@@ -107,7 +108,7 @@ def zone_usage(requests: DataFrame) -> DataFrame:
         user_count=F.count_distinct("user_name"),
         dataset_count=F.count_distinct("object_name"),
         total_bytes=count_total("byte_count"),
-    ).withColumn("percent_of_zone_bytes", share_of_total("total_bytes", "month_year", "bucket_name"))
+    ).withColumn("percent_of_zone_bytes", share)
 
 
 def _each_once(requests: DataFrame, *columns: Column | str) -> DataFrame:
@@ -120,8 +121,9 @@ def _roles_by_action() -> Column:
 
 
 def _grants(policy: Policy) -> DataFrame:
+    actions = F.explode(_roles_by_action()).alias("action_name", "roles")
     return (
-        policy.zones.select("bucket_name", F.explode(_roles_by_action()).alias("action_name", "roles"))
+        policy.zones.select("bucket_name", actions)
         .select("bucket_name", "action_name", F.explode("roles").alias("role_name"))
         .where(all_present("role_name"))
     )
@@ -137,6 +139,8 @@ def _with_policy(requests: DataFrame, policy: Policy) -> DataFrame:
     Both lookups have one row per key, so a request is never repeated for several roles.
     """
     zones = policy.zones.withColumn("roles_by_action", _roles_by_action())
-    members = summarize(_memberships(policy), ["member_name"], member_roles=F.collect_set("role_name"))
+    members = summarize(
+        _memberships(policy), ["member_name"], member_roles=F.collect_set("role_name")
+    )
     with_zone = enrich(requests, zones, "bucket_name", ["roles_by_action"])
     return enrich(with_zone, members, "member_name", ["member_roles"])

@@ -95,7 +95,8 @@ def with_broken_rules(
         repeated = as_work_table(counts.where(F.col("rows") > 1).select(marker))
         flagged = flagged.join(repeated, value == F.col(marker), "left")
         broken[f"{kind}:{name}"] = F.isnotnull(marker)
-    return flagged.select(*map(column_named, rows.columns), labels_where(broken).alias("broken_rules"))
+    broken_rules = labels_where(broken).alias("broken_rules")
+    return flagged.select(*map(column_named, rows.columns), broken_rules)
 
 
 def orphan_keys(
@@ -104,7 +105,8 @@ def orphan_keys(
     """The non-null foreign key values that match no row, with ``measures`` of their facts.
 
     ``dimensions`` maps each key column to the table that should hold its values. Facts are added
-    up per value first, so a hot key is looked up once.
+    up per value first, so a hot key is looked up once. The lookup is an outer join because Spark
+    would move an anti join ahead of the aggregation.
     """
     per_key = [
         summarize(facts, [key], **measures)

@@ -39,7 +39,8 @@ def current_edges(records: DataFrame) -> DataFrame:
 
 def trace(records: DataFrame, bucket: str, name: str) -> DataFrame:
     """Every edge on any path into a dataset, origins first. Its direct sources have ``depth`` 1."""
-    edges = graph.store_edges(current_edges(records).select(*_ends(), "logged_at", "transformation"))
+    described = current_edges(records).select(*_ends(), "logged_at", "transformation")
+    edges = graph.store_edges(described)
     upstream = graph.distances(graph.reverse(edges), _start_at(records.sparkSession, bucket, name))
     return (
         edges.join(upstream, F.col("dst") == F.col("node"))
@@ -62,10 +63,9 @@ def impact(records: DataFrame, entries: DataFrame, bucket: str, name: str) -> Da
 
 def origins(records: DataFrame, zone: str = Zone.ACCESS) -> DataFrame:
     """Each dataset of ``zone`` with every origin it derives from: a dataset that nothing feeds."""
-    edges = _graph_of(records).where(~_is_self_loop())
-    fed = edges.select(F.col("dst").alias("node")).distinct()
-    roots = edges.select(F.col("src").alias("node")).distinct().join(fed, "node", "anti")
-    reached = graph.distances(edges, roots.withColumn("origin", F.col("node")))
+    edges = _graph_of(records)
+    roots = _source_counts(edges).where(F.col("source_count") == 0)
+    reached = graph.distances(edges, roots.select("node", F.col("node").alias("origin")))
     return reached.where(_reached_in(zone)).select(
         "node.object_name",
         F.col("origin.bucket_name").alias("origin_bucket"),
@@ -78,7 +78,7 @@ def cycles(records: DataFrame) -> DataFrame:
     """The datasets that depend on themselves, in groups named after their smallest member."""
     members = graph.strong_components(_graph_of(records))
     groups = aggregate(members, ["component"], first=F.min("node"), group_size=F.count("*"))
-    return members.join(groups, "component").select(
+    return members.join(checkpoint(groups), "component").select(
         "node.*",
         F.col("first.bucket_name").alias("group_bucket"),
         F.col("first.object_name").alias("group_object"),
@@ -92,9 +92,8 @@ def rebuild_order(records: DataFrame) -> DataFrame:
     Datasets on or below a cycle have no wave. A dataset that reads itself isn't its own source.
     """
     edges = _graph_of(records)
-    ends = edges.select(F.posexplode(F.array_distinct(F.array("src", "dst"))).alias("is_fed", "node"))
-    datasets = aggregate(ends, ["node"], source_count=F.sum("is_fed"))
-    paths = graph.longest_paths(edges.where(~_is_self_loop()))
+    datasets = _source_counts(edges)
+    paths = graph.longest_paths(edges.where(F.col("src") != F.col("dst")))
     wave = F.when(F.col("source_count") == 0, 0).otherwise(F.col("length"))
     return datasets.join(paths, "node", "left").select("node.*", "source_count", wave.alias("wave"))
 
@@ -103,27 +102,26 @@ def inherited_classification(records: DataFrame, entries: DataFrame) -> DataFram
     """Each catalogued dataset's own class, and the strictest one of itself and all its sources."""
     classes = F.lit(list(CLASSIFICATIONS))
     level = F.array_position(classes, F.lower("tags.data_classification")).cast("int")
-    own = checkpoint(
-        current_entries(entries, F.nullifzero(level).alias("level")).select(_node(*DATASET), "level")
-    )
-    classified = own.where(all_present("level")).toDF("node", "value")
-    required = graph.spread(_graph_of(records), classified, F.max)
+    current = current_entries(entries, F.nullifzero(level).alias("level"))
+    own = checkpoint(current.select(_node(*DATASET), "level"))
+    classified = own.where(all_present("level")).toDF("node", "required")
+    required = graph.spread(_graph_of(records), classified, {"required": F.max})
     return own.join(required, "node", "left").select(
         *_catalog_names(),
         F.try_element_at(classes, F.col("level")).alias("own_class"),
-        F.try_element_at(classes, F.col("value")).alias("required_class"),
-        (F.zeroifnull("value") > F.zeroifnull("level")).alias("needs_upgrade"),
+        F.try_element_at(classes, F.col("required")).alias("required_class"),
+        (F.zeroifnull("required") > F.zeroifnull("level")).alias("needs_upgrade"),
     )
 
 
-def failure_impact(records: DataFrame, failing: DataFrame, zone: str = Zone.ACCESS) -> DataFrame:
-    """The datasets of ``zone`` that derive from ``failing``, process-zone names in ``dataset``."""
-    starts = failing.select(_node(F.lit(Zone.PROCESS), "dataset"), "dataset")
-    return aggregate(
-        graph.distances(_graph_of(records), starts).where(_reached_in(zone)),
-        ["node.object_name"],
-        failing_sources=F.count("*"),
-        nearest_distance=F.min("distance"),
+def failure_impact(records: DataFrame, failing: DataFrame) -> DataFrame:
+    """The published datasets that derive from ``failing``, process-zone names in ``dataset``."""
+    starts = failing.select(_node(F.lit(Zone.PROCESS), "dataset"))
+    return (
+        graph.count_reaching(_graph_of(records), starts)
+        .where(_reached_in(Zone.ACCESS))
+        .select("node.object_name", "start_count", "distance")
+        .toDF("object_name", "failing_sources", "nearest_distance")
     )
 
 
@@ -132,18 +130,18 @@ def stale_datasets(records: DataFrame, entries: DataFrame) -> DataFrame:
     edges = _graph_of(records)
     written = checkpoint(last_writes(entries).select(_node(*DATASET), "uploaded_at"))
     # A dataset's own time takes part, but can never be later than itself.
-    newest = graph.spread(edges, written.toDF("node", "value"), F.max)
+    newest = graph.spread(edges, written.toDF("node", "newest_at"), {"newest_at": F.max})
     sources = edges.join(written.toDF("src", "source_at"), "src")
     direct = aggregate(sources, [F.col("dst").alias("node")], direct_at=F.max("source_at"))
     own_time = F.col("uploaded_at")
     return (
         written.join(newest, "node")
-        .where(F.col("value") > own_time)
+        .where(F.col("newest_at") > own_time)
         .join(direct, "node", "left")
         .select(
             *_catalog_names(),
             own_time,
-            F.col("value").alias("newest_upstream_at"),
+            F.col("newest_at").alias("newest_upstream_at"),
             F.coalesce(F.col("direct_at") > own_time, F.lit(False)).alias("is_direct"),
         )
     )
@@ -169,8 +167,12 @@ def _start_at(spark: SparkSession, bucket: str, name: str) -> DataFrame:
     return spark.range(1, numPartitions=1).select(_node(F.lit(bucket), F.lit(name)))
 
 
-def _is_self_loop() -> Column:
-    return F.col("src") == F.col("dst")
+def _source_counts(edges: DataFrame) -> DataFrame:
+    """Every ``node`` with the number of other datasets that feed it."""
+    # A source is at place 0 and a target at place 1. A self-loop has only the first.
+    both_ends = F.array_distinct(F.array("src", "dst"))
+    ends = edges.select(F.posexplode(both_ends).alias("is_fed", "node"))
+    return aggregate(ends, ["node"], source_count=F.sum("is_fed"))
 
 
 def _reached_in(zone: str) -> Column:

@@ -7,7 +7,9 @@ withheld outright: a mask that keeps a value's length or domain still gives part
 from __future__ import annotations
 
 import hashlib
+import secrets
 from collections.abc import Mapping
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +31,12 @@ def classification_named(name: str) -> Classification:
     return CLASSIFICATIONS[name.lower()]
 
 
+@cache
+def process_secret() -> str:
+    """A random secret that is never stored and lasts as long as this process."""
+    return secrets.token_hex(32)
+
+
 def mask_columns(
     rows: DataFrame,
     classification: str,
@@ -57,7 +65,7 @@ def mask_columns(
 def keyed_token(spark: SparkSession, value: Column, secret: bytes) -> Column:
     """The HMAC-SHA256 of the value's text in hex, null for null.
 
-    The key reaches the executors as data and not as a literal, so query plans and logs don't show it.
+    The key travels as data and not as a literal, so query plans and logs don't show it.
     """
     key = hashlib.sha256(secret).digest() if len(secret) > _BLOCK_SIZE else secret
     block = key.ljust(_BLOCK_SIZE, b"\0")

@@ -24,7 +24,7 @@ def checks_of(runs: DataFrame) -> DataFrame:
 
 
 def pass_rates(checks: DataFrame) -> DataFrame:
-    """The share of checks that passed, per dataset and type. Those without an outcome don't count."""
+    """The share of checks that passed, of those with an outcome, per dataset and type."""
     passed, total = F.count_if("passed"), F.count("passed")
     return summarize(
         checks,
@@ -72,7 +72,7 @@ def open_failures(runs: DataFrame) -> DataFrame:
         .where(all_present(*RULE))
     )
     return (
-        _since_last_pass(_since_last_pass(outcomes, [*RULE, "slice"]), RULE)
+        _since_last_pass(_since_last_pass(outcomes, ["slice", *RULE]), RULE)
         .where(F.col("failed_runs") > 0)
         .select(
             *RULE,

@@ -30,6 +30,7 @@ def dataset_retention(entries: DataFrame, zone_policies: DataFrame, as_of: datet
         (F.col("retention_policy") == "permanent").alias("is_permanent"),
     )
     written, expires = F.col("uploaded_at"), F.col("expires_at")
+    period_end = F.coalesce(written + F.col("in_days"), written + F.col("in_years"))
     status = (
         F.when(expires < timestamp_literal(as_of), "expired")
         .when(expires.isNotNull(), "retained")
@@ -38,7 +39,7 @@ def dataset_retention(entries: DataFrame, zone_policies: DataFrame, as_of: datet
     )
     return (
         enrich(last_writes(entries), periods, "source_bucket", periods.columns[1:])
-        .withColumn("expires_at", F.coalesce(written + F.col("in_days"), written + F.col("in_years")))
+        .withColumn("expires_at", period_end)
         .select(*DATASET, written, expires, status.alias("status"))
     )
 

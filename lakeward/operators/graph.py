@@ -7,7 +7,7 @@ the state is checkpointed, which keeps plans short and lets a traversal outlive
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,9 @@ from lakeward.workspace import as_work_table, checkpoint, checkpoint_and_measure
 # More hops between checkpoints rewrite the state less often, but revisit more settled nodes.
 HOPS_PER_PASS = 4
 
+Combine = Callable[[Column], Column]
+"""An aggregate that ignores order and repeats, such as ``F.min``, ``F.max`` or ``F.bit_or``."""
+
 
 def store_edges(edges: DataFrame) -> DataFrame:
     """Compute the edges once, since a traversal reads them at every hop."""
@@ -29,27 +32,41 @@ def reverse(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
 
 
+def follow(front: DataFrame, edges: DataFrame) -> DataFrame:
+    """Move each row of ``front`` from its ``node`` to every node that an edge leads to.
+
+    Matching on a hash as well gives the join a cheap sort key. It also makes Spark shuffle a front
+    that has just been grouped by node, without which it couldn't split the edges of a hub.
+    """
+    carried = [name for name in front.columns if name != "node"]
+    leaves_node = F.expr("xxhash64(node) = xxhash64(src) AND node = src")
+    return front.join(edges, leaves_node).selectExpr("dst AS node", *carried)
+
+
 def spread(
-    edges: DataFrame, seeds: DataFrame, best: Callable[[Column], Column], step: int = 0
+    edges: DataFrame, seeds: DataFrame, combine: Mapping[str, Combine], hop_count: str | None = None
 ) -> DataFrame:
-    """Pass values along the edges until each node holds the best of its own and its ancestors'.
+    """Pass values along the edges until each node has combined its own with all its ancestors'.
 
-    ``seeds`` has a ``node``, a non-null ``value``, and any other columns as labels; each label
-    spreads separately. ``best`` is ``F.min`` or ``F.max``, and ``step`` is added at each edge. A pass
-    starts from only those values that the pass before improved and didn't get to send on.
+    ``seeds`` has a ``node`` and the non-null value columns named in ``combine``, of which
+    ``hop_count`` grows by one at each edge. Any other columns are labels, and each label spreads
+    separately. A pass starts from only those rows that the one before changed in its last hop.
     """
-    keys = ["node", *[name for name in seeds.columns if name not in ("node", "value")]]
-    value, unsent = F.col("value"), F.col("unsent")
-    arriving = best(value) + step if step else best(value)
-    only_from_last_hop = ~best(value).eqNullSafe(best(F.when(~unsent, value)))
+    keys = [name for name in seeds.columns if name not in combine]
+    unsent = F.col("unsent")
+    combined = {name: rule(F.col(name)) for name, rule in combine.items()}
+    already_sent = [rule(F.when(~unsent, F.col(name))) for name, rule in combine.items()]
+    has_news = ~F.struct(*combined.values()).eqNullSafe(F.struct(*already_sent))
+    arriving = {**combined, hop_count: combined[hop_count] + 1} if hop_count else combined
+
     state = seeds.withColumn("unsent", F.lit(True))
     while True:
         front = state.where(unsent)
         offers = [state.withColumn("unsent", F.lit(False))]
         for hop in range(1, HOPS_PER_PASS + 1):
-            front = aggregate(_follow(front, edges), keys, value=arriving)
+            front = aggregate(follow(front, edges), keys, **arriving)
             offers.append(front.withColumn("unsent", F.lit(hop == HOPS_PER_PASS)))
-        merged = aggregate(stack(*offers), keys, value=best(value), unsent=only_from_last_hop)
+        merged = aggregate(stack(*offers), keys, **combined, unsent=has_news)
         state, measured = checkpoint_and_measure(merged, unsent=F.count_if(unsent))
         if not measured["unsent"]:
             return state.drop("unsent")
@@ -60,8 +77,23 @@ def distances(edges: DataFrame, starts: DataFrame) -> DataFrame:
 
     Other columns of ``starts`` are labels, each of which is measured separately.
     """
-    reached = spread(edges, starts.withColumn("value", F.lit(0)), F.min, step=1)
-    return reached.withColumnRenamed("value", "distance")
+    return spread(edges, starts.withColumn("distance", F.lit(0)), {"distance": F.min}, "distance")
+
+
+def count_reaching(edges: DataFrame, starts: DataFrame) -> DataFrame:
+    """For each ``node``, the exact ``start_count`` that reach it and the nearest's ``distance``.
+
+    ``starts`` are distinct nodes, and each reaches itself. They travel as bits, 64 to a row, so a
+    hub with many starts above it doesn't send a row for each of them to every node below.
+    """
+    numbered = checkpoint(starts.select("node", F.monotonically_increasing_id().alias("number")))
+    seeds = numbered.selectExpr(
+        "node", "number div 64 AS word", "shiftleft(1L, int(number % 64)) AS bits", "0 AS distance"
+    )
+    reached = spread(edges, seeds, {"bits": F.bit_or, "distance": F.min}, "distance")
+    return aggregate(
+        reached, ["node"], start_count=F.sum(F.bit_count("bits")), distance=F.min("distance")
+    )
 
 
 def longest_paths(edges: DataFrame) -> DataFrame:
@@ -75,7 +107,7 @@ def longest_paths(edges: DataFrame) -> DataFrame:
     while True:
         levels = []
         for _ in range(HOPS_PER_PASS):
-            front, depth = _follow(front, edges).distinct(), depth + 1
+            front, depth = follow(front, edges).distinct(), depth + 1
             levels.append(front.withColumn("length", F.lit(depth)))
         deepest, measured = checkpoint_and_measure(
             aggregate(stack(*levels), ["node"], length=F.max(length)),
@@ -111,12 +143,6 @@ def strong_components(edges: DataFrame) -> DataFrame:
             return stack(*found).distinct()
 
 
-def _follow(front: DataFrame, edges: DataFrame) -> DataFrame:
-    """Move each row of ``front`` from its ``node`` to every node that an edge leads to."""
-    carried = [name for name in front.columns if name != "node"]
-    return front.join(edges, F.expr("node = src")).selectExpr("dst AS node", *carried)
-
-
 def _both_ways(edges: DataFrame) -> DataFrame:
     """The graph beside its reverse, so that one traversal covers both directions."""
 
@@ -133,7 +159,7 @@ def _without_loose_ends(edges: DataFrame) -> DataFrame:
     two_way = _both_ways(edges)
     front = two_way.select(F.col("dst").alias("node")).distinct()
     for _ in range(2 * HOPS_PER_PASS):
-        front = _follow(front, two_way).distinct()
+        front = follow(front, two_way).distinct()
     inner = checkpoint(front.groupBy("node.id").count().where(F.col("count") == 2))
     return store_edges(
         edges.select("src", "dst")
@@ -147,7 +173,7 @@ def _with_lowest_ranks(edges: DataFrame) -> DataFrame:
     two_way = _both_ways(edges)
     nodes = two_way.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
     rank = F.struct(F.xxhash64("node.id").alias("scramble"), F.col("node.id").alias("node"))
-    lowest = spread(two_way, nodes.withColumn("value", rank), F.min)
+    lowest = spread(two_way, nodes.withColumn("value", rank), {"value": F.min})
     forward, value = F.col("node.forward"), F.col("value")
     ranks = aggregate(
         lowest,

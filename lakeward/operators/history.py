@@ -39,7 +39,7 @@ def with_preceding(
     def values_before(window: WindowSpec) -> Column:
         return F.array(*[F.lag(value, back).over(window) for back in range(count, 0, -1)])
 
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
+    in_slice = Window.partitionBy("_slice", *keys).orderBy(*order)
     found_in_slice = F.row_number().over(in_slice) > count
     is_inner = found_in_slice & F.lead(order[0], count).over(in_slice).isNotNull()
     sliced = rows.withColumn("_slice", time_slice(F.col(order[0]), slice_width))
@@ -49,7 +49,7 @@ def with_preceding(
             "_inner_slice": F.when(is_inner, F.col("_slice")),
         }
     )
-    # The first and last few rows of all of a key's slices meet in one partition; the rest stay apart.
+    # The first and last few rows of a key's slices meet in one partition; the rest stay apart.
     across_slices = Window.partitionBy(*keys, "_inner_slice").orderBy(*order)
     preceding = F.array_compact(F.coalesce("_found", values_before(across_slices)))
     return placed.select(*rows.columns, preceding.alias("preceding"))
@@ -87,12 +87,12 @@ def as_of_join(
         Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     )
     carried_in = (
-        aggregate(timeline, [*keys, "_slice"], _version=F.max("_version"))
+        aggregate(timeline, ["_slice", *keys], _version=F.max("_version"))
         .withColumn("_version", F.max("_version").over(earlier_slices))
         .where(all_present("_version"))
     )
     so_far = (
-        Window.partitionBy(*keys, "_slice")
+        Window.partitionBy("_slice", *keys)
         .orderBy("_time", F.col("_event").isNotNull())
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )

@@ -6,14 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType
 
-from lakeward.operators.relational import all_present, summarize
+from lakeward.operators.relational import all_present, sort_rows, summarize
 
 
-def pivot_fill(rows: DataFrame, index: str, heading: str, value: str, fill: int = 0) -> DataFrame:
-    """A matrix with a row per ``index`` and a column per ``heading``, in sorted order.
+def pivot_fill(
+    rows: DataFrame, index: str, heading: str, value: str, fill: int = 0, sort: bool = True
+) -> DataFrame:
+    """A matrix with a row per ``index`` and a column per ``heading``.
 
-    Empty cells hold ``fill``. Two rows for one cell fail the job instead of being added up
-    unnoticed. ``rows`` is read twice, so checkpoint it if it is costly.
+    The columns are sorted, and so are the rows unless ``sort`` is off. Empty cells hold ``fill``.
+    Two rows for one cell fail the job instead of being added up unnoticed. ``rows`` is read twice,
+    so checkpoint it if it is costly.
     """
     headings = _distinct_headings(rows.where(all_present(index, heading)), heading)
     cells = {
@@ -22,7 +25,7 @@ def pivot_fill(rows: DataFrame, index: str, heading: str, value: str, fill: int
     }
     matrix = summarize(rows, [index], **cells) if cells else rows.select(index).limit(0)
     # The headings come from the data and may be any text, so they become names only at the end.
-    return matrix.toDF(index, *map(str, headings))
+    return (sort_rows(matrix, index) if sort else matrix).toDF(index, *map(str, headings))
 
 
 def matrix_cells(matrix: DataFrame, heading: str, value: str, value_type: DataType) -> DataFrame:

@@ -21,6 +21,7 @@ from lakeward.sources.tables import read_table
 Reader = Callable[[Dataset], DataFrame]
 """Where a job gets its inputs: ``Lake.read``, or the result of ``source_reader``."""
 
+# The extracts, tagged with the system they come from, their owner, frequency and data class.
 RAW_TRANSACTIONS = Dataset(
     Zone.RAW,
     "sales/transactions.csv",
@@ -58,6 +59,7 @@ RAW_PRODUCTS = Dataset(
     },
 )
 
+# The cleaned and integrated datasets, tagged with their keys.
 TRANSACTIONS = Dataset(
     Zone.PROCESS,
     "sales/transactions.parquet",
@@ -105,6 +107,7 @@ TRANSACTION_PRODUCT_VIEW = Dataset(
     },
 )
 
+# The marts, tagged with their purpose, refresh frequency and users.
 SALES_BY_CATEGORY = Dataset(
     Zone.ACCESS,
     "analytics/sales_by_category.parquet",

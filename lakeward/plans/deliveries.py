@@ -85,7 +85,8 @@ def load_drops(lake: Lake, feed: Feed, uploads: DataFrame | str) -> None:
 
 def inventory_of_zone(lake: Lake, zone: str = Zone.RAW) -> DataFrame:
     """What lies under each expected prefix of a zone's folder, which may be empty or absent."""
-    return inventory.zone_inventory(list_uploads(lake.spark, lake.storage.uri(zone)), buckets=[zone])
+    files = list_uploads(lake.spark, lake.storage.uri(zone))
+    return inventory.zone_inventory(files, buckets=[zone])
 
 
 def store_file_manifest(lake: Lake, uploads: DataFrame | str) -> None:

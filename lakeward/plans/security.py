@@ -66,7 +66,10 @@ def publish_masked(
         f"masked/{PurePosixPath(source.path).with_suffix('.parquet')}",
         sources=(source,),
         transformation=f"Masked the columns that the {classification.lower()} class protects",
-        tags={"description": f"Masked copy of {source.path}", "data_classification": classification},
+        tags={
+            "description": f"Masked copy of {source.path}",
+            "data_classification": classification,
+        },
     )
     if classification_named(classification).audited:
         user_name = lake.spark.sparkContext.sparkUser()

@@ -126,7 +126,8 @@ def stored_table(spark: SparkSession, read: Reader, name: str, query: str) -> It
     """
     database = f"lakeward_{uuid.uuid4().hex}"
     table = f"{database}.`{name}`"
-    spark.sql(f"CREATE DATABASE {database} LOCATION :folder", {"folder": new_work_folder(spark, "sql")})
+    folder = new_work_folder(spark, "sql")
+    spark.sql(f"CREATE DATABASE {database} LOCATION :folder", {"folder": folder})
     try:
         run_sql(spark, read, f"CREATE TABLE {table} USING parquet AS {query}")
         yield spark.table(table)

@@ -43,7 +43,9 @@ class QualityError(Exception):
     """A dataset failed its checks in a strict validation."""
 
 
-def validate(lake: Lake, rows: DataFrame, name: str, rules: Rules, strict: bool = False) -> QualityRun:
+def validate(
+    lake: Lake, rows: DataFrame, name: str, rules: Rules, strict: bool = False
+) -> QualityRun:
     """Run the rules and add the outcome to the quality history.
 
     Failed checks stop the job only if ``strict``, and then after they have been recorded.

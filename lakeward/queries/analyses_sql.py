@@ -55,7 +55,9 @@ WITH activity AS (
     WHERE customer_id IS NOT NULL AND transaction_date IS NOT NULL
     WINDOW buyer AS (PARTITION BY customer_id)
 ),
-sizes AS (SELECT cohort_month, count(DISTINCT customer_id) AS cohort_size FROM activity GROUP BY ALL)
+sizes AS (
+    SELECT cohort_month, count(DISTINCT customer_id) AS cohort_size FROM activity GROUP BY ALL
+)
 SELECT cohort_month, months_since, cohort_size,
        count(DISTINCT customer_id) AS active_customers,
        count(DISTINCT customer_id) / cohort_size * 100 AS retention_percent,
@@ -85,7 +87,8 @@ SELECT category, product_id,
        count(*) AS sales_count,
        coalesce(sum(amount), 0) AS recent_revenue,
        max(transaction_date) AS last_sold_at,
-       row_number() OVER (PARTITION BY category ORDER BY recent_revenue DESC, product_id) AS priority
+       row_number() OVER (PARTITION BY category ORDER BY recent_revenue DESC, product_id)
+           AS priority
 FROM (
     SELECT DISTINCT category, product_id FROM ({CLEAN_PRODUCTS})
     WHERE NOT in_stock AND category IS NOT NULL

@@ -81,8 +81,10 @@ WHERE section = 'metadata' AND content IS NOT NULL
 """
 
 DOCUMENT_EDGES = f"""
-SELECT content ->> '$.source.bucket' AS source_bucket, content ->> '$.source.object' AS source_object,
-       content ->> '$.target.bucket' AS target_bucket, content ->> '$.target.object' AS target_object,
+SELECT content ->> '$.source.bucket' AS source_bucket,
+       content ->> '$.source.object' AS source_object,
+       content ->> '$.target.bucket' AS target_bucket,
+       content ->> '$.target.object' AS target_object,
        stored_at AS logged_at, content ->> 'transformation' AS transformation,
        document_id AS record_id
 FROM ({DOCUMENTS})
@@ -104,7 +106,8 @@ SELECT *
 FROM (
     SELECT coalesce(source_bucket, 'unknown') AS source_bucket,
            coalesce(object_name, 'unknown') AS object_name,
-           entry_id, uploaded_at, file_format, row_count, len(column_types)::INTEGER AS column_count,
+           entry_id, uploaded_at, file_format, row_count,
+           len(column_types)::INTEGER AS column_count,
            tags.data_owner, tags.data_classification
     FROM catalog_entries
 )
@@ -172,7 +175,9 @@ WHERE row_count < baseline / 2 OR row_count > baseline * 2
 """
 
 GOVERNANCE_GAPS = f"""
-WITH catalogued AS (SELECT source_bucket AS bucket_name, object_name, tags FROM ({CURRENT_ENTRIES})),
+WITH catalogued AS (
+    SELECT source_bucket AS bucket_name, object_name, tags FROM ({CURRENT_ENTRIES})
+),
 edges AS ({EDGE_RECORDS}),
 targets AS (SELECT target_bucket AS bucket_name, target_object AS object_name FROM edges),
 ends AS (FROM targets UNION SELECT source_bucket, source_object FROM edges)

@@ -1,4 +1,4 @@
-"""What the ready-made jobs share: their lake, their policy and the cutting of history into loads."""
+"""What the ready-made jobs share: their lake, their policy and cutting history into loads."""
 
 from __future__ import annotations
 
@@ -31,7 +31,7 @@ def read_policy(spark: SparkSession, source_dir: str) -> Policy:
 
 
 def loads_between(rows: DataFrame, arrival: str, *starts: datetime | int) -> list[DataFrame]:
-    """All rows as consecutive loads, by a non-null column. A new load begins at each of ``starts``."""
+    """All rows as consecutive loads by a non-null column, with a new one at each of ``starts``."""
     column, data_type = F.col(arrival), rows.schema[arrival].dataType
     borders = [F.lit(str(start)).cast(data_type) for start in starts]
     inner = [(column >= start) & (column < end) for start, end in pairwise(borders)]

@@ -32,7 +32,9 @@ def load_xml_drops(spark: SparkSession, source_dir: str, lake_root: str | None =
     return _load(open_lake(spark, lake_root), source_dir, deliveries.PRODUCTS_XML)
 
 
-def load_json_drops(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+def load_json_drops(
+    spark: SparkSession, source_dir: str, lake_root: str | None = None
+) -> DataFrame:
     """Load the delivered CRM files; return every line, with the corrupt ones flagged."""
     lake, feed = open_lake(spark, lake_root), deliveries.CUSTOMERS_JSON
     sound = _load(lake, source_dir, feed).withColumn("is_corrupt", F.lit(False))

@@ -1,18 +1,17 @@
 """Backfilling the streaming and incremental jobs from the history in the source tables.
 
-The history is applied in order of arrival, in several loads with a stop between them, exactly as
-live deliveries would be. Each function returns what the job has stored at the end.
+The history is applied in several loads, as live deliveries would be. Each function returns what the
+job has stored at the end.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import datetime, timedelta
 from functools import partial
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from lakeward.functions.numbers import money_total
 from lakeward.operators.relational import aggregate
@@ -21,17 +20,19 @@ from lakeward.queries.common import in_two_loads, loads_between, open_lake, read
 from lakeward.queries.marts import clean_products
 from lakeward.retail import crm
 from lakeward.sources.lake import Lake
-from lakeward.sources.tables import read_table
+from lakeward.sources.tables import read_table, table_path
 from lakeward.streaming import alerts, marts, quality, transactions
-from lakeward.streaming.runner import replay
+from lakeward.streaming.runner import Job, arriving_files, replay
+
+_MAX_FILES_PER_BATCH = 50_000
 
 
 def stream_ingest_transactions(
     spark: SparkSession, source_dir: str, lake_root: str | None = None
 ) -> DataFrame:
-    """Stream the transactions into the raw zone, each row exactly once."""
-    lake = open_lake(spark, lake_root)
-    _replay_transactions(lake, source_dir, "landing", transactions.land_transactions)
+    """Stream the transactions into the raw zone exactly once, with a stop and restart halfway."""
+    lake, history = open_lake(spark, lake_root), read_table(spark, source_dir, "raw_transactions")
+    replay(lake, "landing", transactions.land_transactions, in_two_loads(history, "received_at"))
     return lake.read(transactions.STREAMED_TRANSACTIONS)
 
 
@@ -40,7 +41,7 @@ def stream_upsert_transactions(
 ) -> DataFrame:
     """Stream the transactions into a table with the current version of each."""
     lake = open_lake(spark, lake_root)
-    _replay_transactions(lake, source_dir, "upserts", transactions.upsert_transactions)
+    _stream_table(lake, source_dir, "upserts", transactions.upsert_transactions)
     return lake.read(transactions.CURRENT_TRANSACTIONS).drop("id_block")
 
 
@@ -50,7 +51,7 @@ def stream_sales_by_category(
     """Stream the transactions into daily totals per product category."""
     lake, products = open_lake(spark, lake_root), clean_products(spark, source_dir)
     job = partial(marts.track_category_sales, products=products)
-    _replay_transactions(lake, source_dir, "category_sales", job)
+    _stream_table(lake, source_dir, "category_sales", job)
     return lake.read(marts.DAILY_CATEGORY_SALES)
 
 
@@ -59,7 +60,7 @@ def stream_customer_rfm(
 ) -> DataFrame:
     """Stream the transactions into each buyer's running totals and RFM segment."""
     lake = open_lake(spark, lake_root)
-    _replay_transactions(lake, source_dir, "customer_rfm", marts.track_customer_rfm)
+    _stream_table(lake, source_dir, "customer_rfm", marts.track_customer_rfm)
     return marts.current_rfm(lake)
 
 
@@ -68,7 +69,7 @@ def stream_quality_monitor(
 ) -> DataFrame:
     """Stream the transactions through the quality rules, into a result per delivery day."""
     lake = open_lake(spark, lake_root)
-    _replay_transactions(lake, source_dir, "quality_monitor", quality.monitor_quality)
+    _stream_table(lake, source_dir, "quality_monitor", quality.monitor_quality)
     return lake.read(quality.DAILY_QUALITY)
 
 
@@ -76,9 +77,9 @@ def stream_denied_access_alerts(
     spark: SparkSession, source_dir: str, lake_root: str | None = None
 ) -> DataFrame:
     """Stream the request log into alerts on bursts of denied requests."""
-    lake, requests = open_lake(spark, lake_root), read_table(spark, source_dir, "access_requests")
+    lake = open_lake(spark, lake_root)
     job = partial(alerts.alert_on_denied_bursts, policy=read_policy(spark, source_dir))
-    replay(lake, "access_alerts", job, in_two_loads(requests, "request_id"))
+    _stream_table(lake, source_dir, "access_alerts", job, "access_requests", "request_id")
     return lake.read(alerts.ALERTS)
 
 
@@ -117,8 +118,10 @@ def refresh_sales_by_category(
     return lake.read(refresh.SALES_BY_CATEGORY_BY_MONTH)
 
 
-def upsert_customers(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
-    """Apply the CRM's changes and erasures to the stored customers, and return those that remain."""
+def upsert_customers(
+    spark: SparkSession, source_dir: str, lake_root: str | None = None
+) -> DataFrame:
+    """Apply the CRM's changes and erasures to the stored customers; return those that remain."""
     lake = open_lake(spark, lake_root)
     refresh.start_customers(lake, read_table(spark, source_dir, "raw_customers"))
     for updates in in_two_loads(read_table(spark, source_dir, "crm_updates"), "received_at"):
@@ -126,8 +129,25 @@ def upsert_customers(spark: SparkSession, source_dir: str, lake_root: str | None
     return crm.current_customers(lake.read(refresh.MAINTAINED_CUSTOMERS))
 
 
-def _replay_transactions(
-    lake: Lake, source_dir: str, inbox: str, job: Callable[[Lake, DataFrame], StreamingQuery]
+def _stream_table(
+    lake: Lake,
+    source_dir: str,
+    inbox: str,
+    job: Job,
+    table: str = "raw_transactions",
+    arrival: str = "received_at",
 ) -> None:
-    history = read_table(lake.spark, source_dir, "raw_transactions")
-    replay(lake, inbox, job, in_two_loads(history, "received_at"))
+    """Run a job over a table in two or more batches.
+
+    A table of several files is streamed where it lies. Only a single file, which a stream can't
+    divide, is first copied to ``inbox`` in two deliveries.
+    """
+    history = read_table(lake.spark, source_dir, table)
+    file_count = len(history.inputFiles())
+    if file_count < 2:
+        replay(lake, inbox, job, in_two_loads(history, arrival))
+        return
+    batch_files = str(min(ceil(file_count / 2), _MAX_FILES_PER_BATCH))
+    path = table_path(source_dir, table)
+    stream = arriving_files(lake.spark, path, history.schema, maxFilesPerTrigger=batch_files)
+    job(lake, stream).awaitTermination()

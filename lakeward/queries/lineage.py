@@ -13,7 +13,7 @@ from lakeward.sources.tables import read_table
 
 
 def record_lineage(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
-    """Merge the edge log and then the lineage documents into the current edges, and return those."""
+    """Merge the edge log and then the lineage documents into the current edges; return those."""
     lake = open_lake(spark, lake_root)
     records.upsert_logged_edges(lake, read_table(spark, source_dir, "lineage_edges"))
     records.upsert_lineage_documents(lake, read_table(spark, source_dir, "govern_documents"))

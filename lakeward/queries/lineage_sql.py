@@ -4,7 +4,7 @@ from lakeward.queries.catalog_sql import CURRENT_ENTRIES, DOCUMENT_EDGES, EDGE_R
 
 
 def paths_through(records: str) -> str:
-    """A WITH clause that defines ``edges`` and ``paths`` (of one edge or more) from edge records."""
+    """A WITH clause that defines ``edges`` and ``paths``, of one edge or more, from records."""
     return f"""
     WITH RECURSIVE edges AS (
         SELECT DISTINCT [source_bucket, source_object] AS src, [target_bucket, target_object] AS dst

@@ -82,7 +82,8 @@ REVENUE_RECONCILIATION = f"""
 WITH matched AS (
     SELECT *,
            (SELECT count(*) FROM raw_products WHERE product_id = sale.product_id) AS products,
-           (SELECT count(category) FROM raw_products WHERE product_id = sale.product_id) AS labelled,
+           (SELECT count(category) FROM raw_products WHERE product_id = sale.product_id)
+               AS labelled,
            (SELECT count(*) FROM raw_customers WHERE customer_id = sale.customer_id) AS customers
     FROM raw_transactions AS sale
 ),
@@ -93,7 +94,8 @@ weighted AS (
     SELECT 'customer_summary', amount, if(customer_id IS NULL, 0, greatest(customers, 1))
     FROM matched
     UNION ALL
-    SELECT 'product_performance', amount, if(product_id IS NULL, 0, greatest(products * products, 1))
+    SELECT 'product_performance', amount,
+           if(product_id IS NULL, 0, greatest(products * products, 1))
     FROM matched
 ),
 published AS (

@@ -13,7 +13,8 @@ from lakeward.queries.marts_sql import (
 CATEGORY_TRENDS = f"""
 WITH sales AS ({SALES_BY_CATEGORY}),
 cells AS (
-    SELECT month_year, unnest((SELECT list(DISTINCT product_category) FROM sales)) AS product_category
+    SELECT month_year,
+           unnest((SELECT list(DISTINCT product_category) FROM sales)) AS product_category
     FROM (SELECT DISTINCT month_year FROM sales)
 )
 SELECT month_year, product_category,

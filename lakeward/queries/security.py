@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import secrets
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeward.governance import access, retention
+from lakeward.governance.masking import process_secret
 from lakeward.plans import security
 from lakeward.plans.datasets import RAW_CUSTOMERS, RAW_TRANSACTIONS, source_reader
 from lakeward.queries.common import GOVERNANCE_AS_OF, open_lake, read_policy
@@ -27,17 +27,17 @@ def mask_confidential(
 
 
 def mask_restricted(
-    spark: SparkSession, source_dir: str, lake_root: str | None = None, secret: bytes | None = None
+    spark: SparkSession, source_dir: str, lake_root: str | None = None, secret: str | None = None
 ) -> DataFrame:
     """Publish and return the transactions without financial data and with tokens for buyers.
 
-    The secret is ``secret``, or else the session's ``SECRET_SETTING``. With neither, a random one is
-    used and forgotten, so the tokens can't be linked to those of any other run.
+    The secret is ``secret``, or else the session's ``SECRET_SETTING``. With neither, a random one
+    is used that ends with this process, so the tokens can't be linked to any made later.
     """
     lake, read = open_lake(spark, lake_root), source_reader(spark, source_dir)
-    secret = secret or spark.conf.get(SECRET_SETTING, "").encode() or secrets.token_bytes(32)
+    key = (secret or spark.conf.get(SECRET_SETTING, "") or process_secret()).encode()
     copy = security.publish_masked(
-        lake, RAW_TRANSACTIONS, "Restricted", TRANSACTION_COLUMN_TAGS, secret, read
+        lake, RAW_TRANSACTIONS, "Restricted", TRANSACTION_COLUMN_TAGS, key, read
     )
     return lake.read(copy).drop("received_at")
 
@@ -47,7 +47,8 @@ def dataset_retention(
 ) -> DataFrame:
     """Each catalogued dataset against the retention period of its zone."""
     entries = read_table(spark, source_dir, "catalog_entries")
-    return retention.dataset_retention(entries, read_table(spark, source_dir, "zone_policies"), as_of)
+    zone_policies = read_table(spark, source_dir, "zone_policies")
+    return retention.dataset_retention(entries, zone_policies, as_of)
 
 
 def row_retention(

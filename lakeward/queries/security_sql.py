@@ -54,7 +54,8 @@ FROM (
     SELECT 'undefined_role' AS finding, role_name AS subject, NULL::BIGINT AS request_count
     FROM ({_GRANTS}) ANTI JOIN policy_roles USING (role_name)
     UNION
-    SELECT 'empty_role', role_name, NULL FROM policy_roles WHERE coalesce(list_count(members), 0) = 0
+    SELECT 'empty_role', role_name, NULL
+    FROM policy_roles WHERE coalesce(list_count(members), 0) = 0
     UNION
     SELECT 'unused_role', role_name, NULL FROM policy_roles ANTI JOIN ({_GRANTS}) USING (role_name)
     UNION

@@ -25,7 +25,9 @@ _REVENUE_COLUMNS = {
 }
 
 
-def ingest_raw_zone(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+def ingest_raw_zone(
+    spark: SparkSession, source_dir: str, lake_root: str | None = None
+) -> DataFrame:
     """Land the extracts; return each one's catalog entry and the rows and nulls read back."""
     lake = open_lake(spark, lake_root)
     zones.ingest_raw_zone(lake, source_reader(spark, source_dir))
@@ -83,7 +85,9 @@ def build_access_zone(
     return stack(*published)
 
 
-def run_govern_zone(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+def run_govern_zone(
+    spark: SparkSession, source_dir: str, lake_root: str | None = None
+) -> DataFrame:
     """Publish the governance reports and store the policy; return the findings per section."""
     stored_documents = read_table(spark, source_dir, "govern_documents")
     policy = read_policy(spark, source_dir)

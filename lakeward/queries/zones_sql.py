@@ -59,11 +59,14 @@ GROUP BY ALL
 
 BUILD_ACCESS_ZONE = f"""
 WITH published(object_name, row_count, revenue, refresh_frequency) AS (
-    SELECT 'sales_by_category.parquet', count(*), sum(total_sales), 'Daily' FROM ({SALES_BY_CATEGORY})
+    SELECT 'sales_by_category.parquet', count(*), sum(total_sales), 'Daily'
+    FROM ({SALES_BY_CATEGORY})
     UNION ALL
-    SELECT 'sales_by_category.csv', count(*), sum(total_sales), 'Daily' FROM ({SALES_BY_CATEGORY})
+    SELECT 'sales_by_category.csv', count(*), sum(total_sales), 'Daily'
+    FROM ({SALES_BY_CATEGORY})
     UNION ALL
-    SELECT 'customer_summary.parquet', count(*), sum(total_spend), 'Weekly' FROM ({CUSTOMER_SUMMARY})
+    SELECT 'customer_summary.parquet', count(*), sum(total_spend), 'Weekly'
+    FROM ({CUSTOMER_SUMMARY})
     UNION ALL
     SELECT 'product_performance.parquet', count(*), sum(total_revenue), 'Weekly'
     FROM ({PRODUCT_PERFORMANCE})

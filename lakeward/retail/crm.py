@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeward.operators.relational import all_present, latest
+from lakeward.workspace import checkpoint
 
 PERSONAL_COLUMNS = ("first_name", "last_name", "email", "signup_date", "country")
 CHANGE_ORDER = ("changed_at", "update_id")
@@ -27,7 +28,7 @@ def initial_state(customers: DataFrame) -> DataFrame:
 
 
 def changes(updates: DataFrame) -> DataFrame:
-    """The updates that name a customer, as rows of the state. An erasure carries no personal data."""
+    """The updates that name a customer, as rows of the state. Erasures carry no personal data."""
     personal = [F.when(~F.col("is_deleted"), F.col(name)).alias(name) for name in PERSONAL_COLUMNS]
     return updates.where(all_present("customer_id")).select(
         "customer_id", *personal, *CHANGE_ORDER, "is_deleted"
@@ -39,10 +40,10 @@ def apply_changes(rows: DataFrame) -> DataFrame:
 
     A customer's latest change replaces all of its rows. Rows without one stay, repeats included.
     """
-    changed = rows.where(F.isnotnull("update_id"))
-    changed_ids = changed.select("customer_id").distinct()
-    untouched = rows.where(F.isnull("update_id")).join(changed_ids, "customer_id", "anti")
-    return untouched.unionByName(latest(changed, ["customer_id"], CHANGE_ORDER))
+    tracked = rows.where(F.isnotnull("update_id"))
+    changed = checkpoint(latest(tracked, ["customer_id"], CHANGE_ORDER))
+    untouched = rows.where(F.isnull("update_id")).join(changed, "customer_id", "anti")
+    return untouched.unionByName(changed)
 
 
 def current_customers(state: DataFrame) -> DataFrame:

@@ -59,5 +59,6 @@ def rfm_quantiles(
         aggregate(buyers, [], summaries=F.array(*summaries))
         .select(F.inline("summaries"))
         .select("*", F.posexplode(F.lit(list(percentiles))).alias("place", "percentile"))
-        .select("measure", "percentile", "buyer_count", F.get("found", "place").alias("approx_value"))
+        .withColumn("approx_value", F.get("found", "place"))
+        .select("measure", "percentile", "buyer_count", "approx_value")
     )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lakeward.functions.dates import days_since
 from lakeward.functions.labels import band, segment_code
-from lakeward.functions.numbers import as_total, count_total, money_total, ratio
+from lakeward.functions.numbers import as_total, count_total, money_mean, money_total
 from lakeward.operators.ranking import with_rank_and_share
 from lakeward.operators.relational import aggregate, enrich, summarize
 from lakeward.retail.cleaning import with_month
@@ -55,7 +55,7 @@ def sales_by_category(lines: DataFrame, **more_measures: Column) -> DataFrame:
         lines,
         CATEGORY_MONTH,
         total_sales=total,
-        average_sale=ratio(total, count),
+        average_sale=money_mean(total, count),
         transaction_count=count,
         unique_transaction_count=F.count_distinct("transaction_id"),
         **more_measures,
@@ -88,7 +88,7 @@ def buyer_totals(transactions: DataFrame, as_of: datetime = RECENCY_AS_OF) -> Da
         ["customer_id"],
         transaction_count=F.count("transaction_id"),
         total_spend=money_total("amount"),
-        average_spend=ratio(F.sum("amount"), F.count("amount")),
+        average_spend=money_mean(F.sum("amount"), F.count("amount")),
         min_spend=F.min("amount"),
         max_spend=F.max("amount"),
         first_purchase_date=F.min("transaction_date"),
@@ -128,7 +128,7 @@ def product_totals(sales: DataFrame) -> DataFrame:
         ["product_id"],
         sales_count=F.count("transaction_id"),
         total_revenue=money_total("amount"),
-        average_price=ratio(F.sum("amount"), F.count("amount")),
+        average_price=money_mean(F.sum("amount"), F.count("amount")),
     )
 
 

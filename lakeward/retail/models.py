@@ -7,10 +7,11 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +30,8 @@ def customer_clusters(buyer_totals: DataFrame, clusters: int = 5, seed: int = 1)
     """Group the buyers who have a dated purchase by k-means on recency, frequency and spend.
 
     Frequency and spend are taken as logarithms, so that a few giant accounts don't get the clusters
-    to themselves. All three features are then standardised.
+    to themselves. All three features are then standardised. Clusters are numbered from 0, the most
+    recently active first.
     """
     spend = F.greatest(F.col("total_spend").cast("double"), F.lit(0.0))
     measures = F.array("recency_days", F.log1p("transaction_count"), F.log1p(spend))
@@ -45,8 +47,11 @@ def customer_clusters(buyer_totals: DataFrame, clusters: int = 5, seed: int = 1)
     points = buyers.withColumn("measures", array_to_vector(measures))
     scaler = StandardScaler(inputCol="measures", outputCol="features", withMean=True)
     scaled = scaler.fit(points).transform(points)
-    k_means = KMeans(k=clusters, seed=seed, maxIter=40, tol=0.01, predictionCol="cluster_id")
-    return k_means.fit(scaled).transform(scaled).drop("measures", "features")
+    model = KMeans(k=clusters, seed=seed, maxIter=40, tol=0.01).fit(scaled)
+    recencies = [centre[0] for centre in model.clusterCenters()]
+    places = F.lit(np.argsort(np.argsort(recencies)).tolist())
+    cluster_id = F.get(places, "prediction").alias("cluster_id")
+    return model.transform(scaled).select(*buyers.columns, cluster_id)
 
 
 def repeat_purchase_model(
@@ -64,7 +69,9 @@ def repeat_purchase_model(
     )
 
 
-def category_sales_forecast(monthly_sales: DataFrame, month: datetime, recent: int = 3) -> DataFrame:
+def category_sales_forecast(
+    monthly_sales: DataFrame, month: datetime, recent: int = 3
+) -> DataFrame:
     """Each category's forecast for ``month`` from earlier months only, beside its actual sales.
 
     The level is the median daily rate of the last ``recent`` months, which one peak month doesn't

@@ -5,20 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeward.functions.numbers import MONEY_TOTAL, money_total, ratio
+from lakeward.functions.numbers import MONEY_TOTAL, money_mean, money_total, ratio
 from lakeward.operators.pivot import matrix_cells, pivot_fill
 from lakeward.operators.ranking import share_of_total
-from lakeward.operators.relational import aggregate, arg_max, sort_rows, summarize, top_k
+from lakeward.operators.relational import aggregate, arg_max, summarize, top_k
 
 
 def category_matrix(monthly_sales: DataFrame) -> DataFrame:
     """Sales with a row per month and a column per category; 0 where nothing was sold."""
-    return sort_rows(_unsorted_matrix(monthly_sales), "month_year")
+    return pivot_fill(monthly_sales, "month_year", "product_category", "total_sales")
 
 
 def category_trends(monthly_sales: DataFrame) -> DataFrame:
     """The category matrix cell by cell, for readers that need a fixed set of columns."""
-    matrix = _unsorted_matrix(monthly_sales)
+    matrix = pivot_fill(monthly_sales, "month_year", "product_category", "total_sales", sort=False)
     return matrix_cells(matrix, "product_category", "total_sales", MONEY_TOTAL)
 
 
@@ -59,9 +59,9 @@ def lifetime_value(customer_summary: DataFrame) -> DataFrame:
         ["customer_segment"],
         customer_count=customers,
         total_revenue=revenue,
-        avg_customer_value=ratio(revenue, customers),
+        avg_customer_value=money_mean(revenue, customers),
         avg_transactions=ratio(purchases, customers),
-        avg_transaction_value=ratio(revenue, purchases),
+        avg_transaction_value=money_mean(revenue, purchases),
     )
 
 
@@ -76,7 +76,7 @@ def category_efficiency(product_sales: DataFrame) -> DataFrame:
     )
     return totals.withColumns(
         {
-            "revenue_per_product": ratio(F.col("total_revenue"), F.col("product_count")),
+            "revenue_per_product": money_mean(F.col("total_revenue"), F.col("product_count")),
             "sales_per_product": ratio(F.col("total_sales"), F.col("product_count")),
         }
     ).orderBy(F.desc("revenue_per_product"), "category")
@@ -113,7 +113,3 @@ def recommendations(efficiency: DataFrame, segment_values: DataFrame) -> DataFra
         valuable_segment=arg_max("customer_segment", "avg_customer_value"),
         efficient_category=arg_max("category", "revenue_per_product"),
     )
-
-
-def _unsorted_matrix(monthly_sales: DataFrame) -> DataFrame:
-    return pivot_fill(monthly_sales, "month_year", "product_category", "total_sales")

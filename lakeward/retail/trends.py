@@ -111,7 +111,7 @@ def category_cross_sell(transactions: DataFrame, products: DataFrame) -> DataFra
         leading=F.sum(F.when(F.col("place") == 0, F.col("buyers"))),
     )
 
-    # A category paired with itself counts its own buyers, and every basket has one leading category.
+    # A category paired with itself counts its own buyers, and each basket has one leading category.
     diagonal = F.col("category_a") == F.col("category_b")
     own_buyers = F.max(F.when(diagonal, F.col("buyers_both")))
     with_margins = cells.withColumns(
@@ -144,7 +144,8 @@ def restock_priorities(
         last_sold_at=F.max("transaction_date"),
     )
     sold_out = products.where(~F.col("in_stock") & all_present("category"))
-    candidates = sold_out.select("category", "product_id").distinct().join(recent_sales, "product_id")
+    listed = sold_out.select("category", "product_id").distinct()
+    candidates = listed.join(recent_sales, "product_id")
     return with_row_number(
         candidates.select("category", *recent_sales.columns),
         "category",

@@ -13,6 +13,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Graph traversals checkpoint after each pass; Spark drops the files that are no longer used.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A task holds a sketch per category and month; by default it starts sorting beyond 128.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Micro-batches and traversal passes repeat their plans, and can then reuse the compiled code.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",

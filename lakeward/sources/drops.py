@@ -58,8 +58,9 @@ def parse_csv(uploads: DataFrame, schema: str) -> DataFrame:
     for position, field in enumerate(fields):
         text = F.get("texts", position)
         gaps = ("", NOT_A_NUMBER) if isinstance(field.dataType, FractionalType) else ("",)
-        values.append(F.when(~text.isin(*gaps), parse_value(text, field.dataType)).alias(field.name))
-        problem = problem.when(~text.isin(*gaps) & F.isnull(field.name), f"invalid {field.name}")
+        is_filled = ~text.isin(*gaps)
+        values.append(F.when(is_filled, parse_value(text, field.dataType)).alias(field.name))
+        problem = problem.when(is_filled & F.isnull(field.name), f"invalid {field.name}")
     return _with_problem(records.select("*", *values), fields, problem)
 
 
@@ -79,7 +80,9 @@ def parse_json_lines(uploads: DataFrame, schema: str) -> DataFrame:
     return _with_problem(lines.select("*", *_typed(F.col("texts"), fields)), fields, problem)
 
 
-def parse_xml(uploads: DataFrame, schema: str, row_tag: str, key_attribute: str = "id") -> DataFrame:
+def parse_xml(
+    uploads: DataFrame, schema: str, row_tag: str, key_attribute: str = "id"
+) -> DataFrame:
     """One row per ``row_tag`` element under the root, or one problem row for a broken document.
 
     The first column of ``schema`` is the element's ``key_attribute``; the others are its children.
@@ -116,7 +119,8 @@ def infer_csv_schema(uploads: DataFrame) -> DataFrame:
     is_missing = text.isin("", NOT_A_NUMBER)
     value = F.when(~in_header & ~is_missing, text)
     fitting_types = [
-        F.when(F.bool_and(has_form(value, form)), name) for name, form in INFERRED_TYPE_FORMS.items()
+        F.when(F.bool_and(has_form(value, form)), name)
+        for name, form in INFERRED_TYPE_FORMS.items()
     ]
     return aggregate(
         cells,
@@ -145,7 +149,9 @@ def _with_problem(records: DataFrame, fields: Sequence[StructField], problem: Co
     )
 
 
-def _element_reader(row_tag: str, key_attribute: str, names: Sequence[str]) -> Callable[..., Column]:
+def _element_reader(
+    row_tag: str, key_attribute: str, names: Sequence[str]
+) -> Callable[..., Column]:
     """A function from a document to the texts of its rows, or to null if it isn't well-formed.
 
     ``from_xml`` can't be used: it stops at the end of the root element without checking what

@@ -20,8 +20,8 @@ def read_uploads(
 ) -> DataFrame:
     """The files of a bucket folder whose names match a glob, one row for each.
 
-    With ``by_line`` every line is a row of its own, which lets Spark split a large file over many
-    tasks. That suits formats whose records never span lines.
+    With ``by_line`` every line, with its line end, is a row of its own. That lets Spark split a
+    large file over many tasks, and suits formats whose records never span lines.
     """
     storage = Storage(spark, folder)
     return _scan_text(spark, storage, [""], name_pattern, by_line).select(
@@ -29,7 +29,7 @@ def read_uploads(
         F.lit(storage.root.rpartition("/")[2]).alias("bucket_name"),
         F.col("path").alias("object_name"),
         F.col("modified_at").alias("uploaded_at"),
-        "body",
+        F.concat("body", F.lit("\n" if by_line else "")).alias("body"),
     )
 
 
@@ -58,6 +58,7 @@ def _scan_text(
     texts = spark.read.text(
         [storage.uri(folder) for folder in folders],
         wholetext=not by_line,
+        lineSep="\n",
         pathGlobFilter=pattern,
         recursiveFileLookup=True,
     )

@@ -83,13 +83,14 @@ def scan_files(
     ``mode`` to tolerate bad records.
     """
     file_format = format_name(file_format)
-    load = partial(spark.read.load, path, file_format, **{**outside_options(file_format), **options})
+    settings = {**outside_options(file_format), **options}
+    load = partial(spark.read.load, path, file_format, **settings)
     if schema is None:
         frame = load(inferSchema=True)
     elif file_format == "csv":
         declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        header = load().schema
-        frame = load(StructType([declared[f.name] if f.name in declared.names else f for f in header]))
+        in_file_order = [declared[f.name] if f.name in declared.names else f for f in load().schema]
+        frame = load(StructType(in_file_order))
     else:
         frame = load(schema)
     floats = [f for f in frame.schema if isinstance(f.dataType, FloatType | DoubleType)]

@@ -19,6 +19,7 @@ EXPECTED_PREFIXES = ("sales/", "crm/", "inventory/")
 
 _OBJECT = ["bucket_name", "object_name"]
 _UPLOAD_ORDER = ["uploaded_at", "file_id"]
+_MANIFEST_FACTS = ["uploaded_at", "file_size", "file_hash", "upload_count", "content_changed"]
 
 
 def describe_uploads(uploads: DataFrame) -> DataFrame:
@@ -65,6 +66,6 @@ def file_manifest(uploads: DataFrame) -> DataFrame:
         last_two.withColumn("content_changed", changed)
         .where(age == 1)
         .join(aggregate(uploads, _OBJECT, upload_count=F.count("*")), _OBJECT)
-        .select(*_OBJECT, "uploaded_at", "file_size", "file_hash", "upload_count", "content_changed")
+        .select(*_OBJECT, *_MANIFEST_FACTS)
         .withColumnRenamed("bucket_name", "source_bucket")
     )

@@ -29,7 +29,10 @@ Partitions = Collection[str | None]
 
 # Folders are named like partitions, so that Spark reads any choice of them as one table.
 _WRITE_PREFIX = "write="
-_SHARES_PER_PARTITION = 32
+
+# After a merge, every task holds rows of every partition. Beyond this many, the rows are regrouped
+# before writing; Spark splits the partitions that are large.
+_MAX_FILES_PER_TASK = 8
 
 
 def partitions_in(frame: DataFrame, dataset: Dataset) -> set[str | None]:
@@ -130,11 +133,13 @@ class Lake:
         base = self.version(dataset)
         if base.includes(load):
             return self._record(dataset, base)
-        touched = partitions_in(changes, dataset) if base.number and dataset.partition_by else None
+        touched = partitions_in(changes, dataset) if dataset.partition_by else None
         rows = self._scan(dataset, base, touched).unionByName(changes) if base.number else changes
-        merged = _clustered(combine(rows), dataset)
+        merged = combine(rows)
         if touched is None:
             return self._publish(dataset, self._stage(merged, dataset, base, load))
+        if len(touched) > _MAX_FILES_PER_TASK:
+            merged = merged.hint("rebalance", dataset.partition_by)
         return self._amend(merged, dataset, base, touched, load)
 
     def superseded_folders(self, dataset: Dataset) -> list[str]:
@@ -166,7 +171,9 @@ class Lake:
             raise FileExistsError(f"{dataset.path} is a file from another tool; it isn't replaced")
         return self.storage.new_folder(dataset.path, _WRITE_PREFIX)
 
-    def _stage(self, frame: DataFrame, dataset: Dataset, base: Version, load: Load | None) -> Version:
+    def _stage(
+        self, frame: DataFrame, dataset: Dataset, base: Version, load: Load | None
+    ) -> Version:
         with self._new_folder(dataset) as folder:
             return self._fill(folder, frame, dataset, base).with_load(load)
 
@@ -233,17 +240,5 @@ class Lake:
             raise ValueError(f"Refusing to overwrite {dataset.path}, which the same write reads")
 
 
-def _clustered(frame: DataFrame, dataset: Dataset) -> DataFrame:
-    """Bring each partition's rows to a few tasks, so that not every task writes to every folder.
-
-    Adaptive execution splits the shares that are too large and joins those that are small.
-    """
-    if not dataset.partition_by:
-        return frame
-    share = F.pmod(F.xxhash64(*map(column_named, frame.columns)), F.lit(_SHARES_PER_PARTITION))
-    shared_out = frame.withColumn("_share", share).hint("rebalance", dataset.partition_by, "_share")
-    return shared_out.drop("_share")
-
-
 def _column_types(schema: StructType) -> dict[str, str]:
     return {field.name: field.dataType.simpleString() for field in schema}

@@ -21,7 +21,7 @@ from lakeward.operators.relational import stack
 from lakeward.sources.storage import Storage
 from lakeward.workspace import checkpoint_and_measure, small_frame
 
-_ENTRY = "path string, is_folder boolean, file_size bigint, modified_micros bigint"
+_ENTRY = "path string, is_folder boolean, file_size bigint, modified_nanos bigint"
 _BATCH_ROWS = 10_000
 _READ_BYTES = 8 * 1024 * 1024
 
@@ -41,6 +41,7 @@ def list_uploads(spark: SparkSession, folder: str) -> DataFrame:
                 digest.update(block)
         return digest.hexdigest()
 
+    modified = F.timestamp_micros(F.expr("modified_nanos div 1000"))
     return (
         _walk(spark, files, root)
         .repartition(spark.sparkContext.defaultParallelism)
@@ -48,7 +49,7 @@ def list_uploads(spark: SparkSession, folder: str) -> DataFrame:
             F.xxhash64("path").alias("file_id"),
             F.lit(root.rpartition("/")[2]).alias("bucket_name"),
             F.substr("path", F.lit(len(root) + 2)).alias("object_name"),
-            utc_clock_time(F.timestamp_micros("modified_micros")).alias("uploaded_at"),
+            utc_clock_time(modified).alias("uploaded_at"),
             "file_size",
             F.udf(checksum, "string", useArrow=True)("path").alias("file_hash"),
         )
@@ -71,7 +72,7 @@ def _walk(spark: SparkSession, files: FileSystem, root: str) -> DataFrame:
                 "path": pa.array([e.path for e in entries], pa.string()),
                 "is_folder": pa.array([e.type == FileType.Directory for e in entries], pa.bool_()),
                 "file_size": pa.array([e.size for e in entries], pa.int64()),
-                "modified_micros": pa.array([(e.mtime_ns or 0) // 1000 for e in entries], pa.int64()),
+                "modified_nanos": pa.array([e.mtime_ns for e in entries], pa.int64()),
             }
             yield from pa.table(columns).to_batches(_BATCH_ROWS)
 

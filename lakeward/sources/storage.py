@@ -56,8 +56,8 @@ class Storage:
         return inside and address.netloc == self._authority
 
     def subfolders(self, folder: str) -> list[str]:
-        """The names of the folders directly in ``folder``, sorted."""
-        entries = self._files.listStatus(self._resolve(folder))
+        """The names of the folders directly in ``folder``, sorted; none if it doesn't exist."""
+        entries = self._files.listStatus(self._resolve(folder)) if self.exists(folder) else []
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
     def last_match(self, pattern: str) -> str | None:

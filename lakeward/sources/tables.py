@@ -22,6 +22,11 @@ TABLE_SCHEMAS = {
 }
 
 
+def table_path(source_dir: str, name: str) -> str:
+    """Where the source table ``name`` lies."""
+    return f"{source_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """The source table ``name`` with its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{source_dir}/{name}.parquet")
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(source_dir, name))

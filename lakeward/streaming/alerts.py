@@ -80,7 +80,9 @@ def alert_on_denied_bursts(
     return start_job(lake, ALERTS, denied, apply_batch, interval)
 
 
-def _not_counted_before(lake: Lake, requests: DataFrame, months: Partitions, load: Load) -> DataFrame:
+def _not_counted_before(
+    lake: Lake, requests: DataFrame, months: Partitions, load: Load
+) -> DataFrame:
     """Leave out copies of requests from earlier batches. A copy lies in its original's month."""
     if not lake.exists(COUNTED_REQUESTS):
         return requests

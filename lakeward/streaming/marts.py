@@ -67,7 +67,7 @@ def track_category_sales(
 def track_customer_rfm(
     lake: Lake, stream: DataFrame, as_of: datetime = RECENCY_AS_OF, interval: str | None = None
 ) -> StreamingQuery:
-    """After each batch, publish the buyers whose totals it changed, with their segment at ``as_of``.
+    """After each batch, publish the buyers that it changed, with their segment at ``as_of``.
 
     The running totals are a streaming aggregation with a row of state per buyer. For many buyers,
     use Spark's RocksDB state store.

@@ -37,11 +37,11 @@ FIRST_DELIVERIES = Dataset(
 
 _NULL_COUNTS = {f"null_{name}s": name for name in TRANSACTION_RULES["no_nulls"]}
 _VIOLATIONS = (*_NULL_COUNTS, "repeated_ids")
-_ID = ("id_block", "transaction_id")
+_ID = ("transaction_id", "id_block")
 
 
 def monitor_quality(lake: Lake, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Keep a row per delivery day with its counts of nulls and repeated ids, and whether it passed."""
+    """Keep a row per delivery day with its nulls and repeated ids, and whether it passed."""
     deliveries = stream.withColumns(
         {
             "received_date": F.col("received_at").cast("date"),

@@ -19,6 +19,11 @@ from lakeward.sources.formats import format_name, outside_options
 from lakeward.sources.lake import Lake
 from lakeward.sources.versions import Load
 
+_LOAD_NAME = "stream"
+
+Job = Callable[[Lake, DataFrame], StreamingQuery]
+"""A function that starts a streaming job on a lake, given its input stream."""
+
 
 def arriving_files(
     spark: SparkSession,
@@ -43,23 +48,25 @@ def start_job(
     """Start or resume the job that maintains ``dataset``.
 
     With an ``interval`` such as ``"5 minutes"`` it runs until it is stopped. Without one, it works
-    off what has arrived and then ends.
+    off what has arrived and then ends. A job whose progress was lost fails, since it would
+    otherwise take its new batches for old ones and skip them.
     """
+
+    def handle(batch: DataFrame, number: int) -> None:
+        if lake.version(dataset).includes(Load(_LOAD_NAME, number + 1)):
+            raise RuntimeError(f"{dataset.path} holds later batches than its job has progress for")
+        apply_batch(batch, Load(_LOAD_NAME, number))
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.outputMode(output_mode)
-        .foreachBatch(lambda batch, number: apply_batch(batch, Load("stream", number)))
+        .foreachBatch(handle)
         .trigger(**trigger)
         .start(checkpointLocation=lake.storage.uri(f"{dataset.path}/_progress"))
     )
 
 
-def replay(
-    lake: Lake,
-    name: str,
-    job: Callable[[Lake, DataFrame], StreamingQuery],
-    deliveries: Iterable[DataFrame],
-) -> None:
+def replay(lake: Lake, name: str, job: Job, deliveries: Iterable[DataFrame]) -> None:
     """Backfill a job from stored history, running it to a stop after each delivery.
 
     The deliveries go to the inbox ``name`` in the lake. Those that are already there aren't

@@ -82,7 +82,7 @@ def upsert_transactions(
 def _current_versions(versions: DataFrame) -> DataFrame:
     winners = aggregate(
         versions,
-        ["id_block", "transaction_id"],
+        ["transaction_id", "id_block"],
         version=F.max(F.struct(*VERSION_ORDER)),
         delivery_count=F.sum("delivery_count"),
     )

@@ -42,7 +42,7 @@ AMOUNTS = [None, *map(Decimal, ["-50.00", "0.00", "19.99", "20.00", "49.99", "50
 TEXTS = [None, "", " ", "NA", "null", 'say "hi"', "a,b", "two\r\nlines", "back\\", " é😀 "]
 CUSTOMER_IDS = [None, "", "c1", "C1 ", *["C1"] * 6, *[f"C{n}" for n in range(2, 16)]]
 PRODUCT_IDS = [None, "", "p1", *["P1"] * 3, *[f"P{n}" for n in range(2, 22)]]
-CATEGORIES = [None, "", "toys", "TOYS", "toys ", "men's 3d", "CAFÉ-bar", "посуда", "a.b`c", "😀", "ｚ"]
+CATEGORIES = [None, *"|toys|TOYS|toys |men's 3d|CAFÉ-bar|посуда|a.b`c|😀|ｚ".split("|")]
 PAYMENTS = [None, "", "cash", "Cash", "credit card", "creditcard", "debit_card", "digital_wallet"]
 COUNTRIES = [None, "", "NA", "US", "us", "U.K.", "Canada", "France", " France"]
 BUCKETS = ["raw-ingestion-zone", "process-zone", "access-zone"]
@@ -164,7 +164,8 @@ def govern_documents():
         return {"source": source, "target": target, "transformation": pick(TEXTS)}
 
     def quality():
-        stamps = [None, "", "2023-02-30T00:00:00", "2023-03-12", *(t.isoformat() for t in TIMES[:4])]
+        stamps = [None, "", "2023-02-30T00:00:00", "2023-03-12"]
+        stamps += [time.isoformat() for time in TIMES[:4]]
         checks = some(lambda: dict(zip(("check", "column", "passed", "details"), check())))
         return {"dataset": pick(TEXTS), "timestamp": pick(stamps), "checks": checks}
 

@@ -72,7 +72,7 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
 
 
 def assert_rows(actual: DataFrame | Iterable, expected: Iterable, ordered: bool = False) -> None:
-    """Check that rows are the same, repeats included. Only doubles may differ, in their last bits."""
+    """Check that rows are the same, repeats included. Doubles may differ in their last bits."""
     found = [_plain(row) for row in (actual.collect() if isinstance(actual, DataFrame) else actual)]
     wanted = [_plain(row) for row in expected]
     if not ordered:

@@ -117,7 +117,8 @@ def test_repeat_purchases_are_predicted_better_than_by_simple_rules(spark, sourc
 
 
 def test_later_sales_do_not_bear_on_a_probability(spark, data_dir):
-    sales, cutoff = read_table(spark, str(data_dir / "sf0.001"), "raw_transactions"), at("2023-11-01")
+    sales = read_table(spark, str(data_dir / "sf0.001"), "raw_transactions")
+    cutoff = at("2023-11-01")
     earlier = sales.where(F.col("transaction_date") < str(cutoff))
     with_later, without = (
         rows_of(models.repeat_purchase_model(rows, cutoff), "customer_id", "probability")

@@ -1,4 +1,4 @@
-"""Delivered files against Python's own parsers. The files in this module are made up for the tests."""
+"""Delivered files against Python's own parsers. The files here are made up for the tests."""
 
 import csv
 import hashlib
@@ -23,7 +23,9 @@ from tests.support import assert_rows, at, rows_of, write_tables
 
 HEADER = "transaction_id,customer_id,transaction_date,product_id,amount,payment_method"
 FILES = {
-    "sales/sound.csv": f'\n{HEADER}\r\n1,"C,1",2024-01-02, P1 ,NaN,NA\r\n\r\n-2,"",,"a\n""b""",5.5,\r\n',
+    "sales/sound.csv": (
+        f'\n{HEADER}\r\n1,"C,1",2024-01-02, P1 ,NaN,NA\r\n\r\n-2,"",,"a\n""b""",5.5,\r\n'
+    ),
     "sales/deep/more.csv": f"{HEADER}\n,,,,,\n7,C,2024-02-29 23:59:59.123456,P,-1,cash",
     "sales/faulty.csv": "\n".join(
         [
@@ -47,7 +49,8 @@ FILES = {
     "inventory/p.csv": "id,name,category,price,in_stock\nP,Kite,toys,5,True\nP,Kite,toys,5,yes\n",
     "crm/lines.jsonl": "\n".join(
         [
-            '{"customer_id": " C\\u00e9 ", "signup_date": "2024-01-02T03:04:05", "x": {"email": "n"}}\r',
+            '{"customer_id": " C\\u00e9 ", "signup_date": "2024-01-02T03:04:05"}\r',
+            '{"nested": {"email": "n"}}',
             " \t",
             '{"customer_id": "cut',
             '{"Customer_Id": "C", "first_name": "", "email": null, "signup_date": "2024-02-30"}',
@@ -71,6 +74,11 @@ FILES = {
     "inventory/entity.xml": '<products><product id="&nbsp;"/></products>',
 }
 MONEY = r"-?[0-9]{1,16}(\.[0-9]{1,2})?"
+TYPE_FORMS = {
+    "bigint": r"-?[0-9]{1,18}",
+    "double": r"-?[0-9]+(\.[0-9]+)?",
+    "boolean": "(?i)true|false",
+}
 DAY = r"\d{4}-\d\d-\d\d"
 
 
@@ -186,7 +194,8 @@ def files_in(folder, pattern):
 
 
 def parsed(folder, pattern):
-    return [(n, record) for n, body in files_in(folder, pattern) for record in READERS[pattern](body)]
+    read = READERS[pattern]
+    return [(n, record) for n, body in files_in(folder, pattern) for record in read(body)]
 
 
 @pytest.fixture(scope="module")
@@ -236,15 +245,17 @@ def test_every_other_record_is_reported_with_its_file(spark, source_dir):
 
 
 def test_types_are_inferred_from_all_records(spark, source_dir):
-    forms = {"bigint": r"-?[0-9]{1,18}", "double": r"-?[0-9]+(\.[0-9]+)?", "boolean": "(?i)true|false"}
+    def narrowest(values):
+        fits = (t for t, form in TYPE_FORMS.items() if all(re.fullmatch(form, v) for v in values))
+        return next(fits, "string") if values else "string"
+
     expected = []
     for file_id, body in files_in(source_dir, r".*\.csv"):
         records = records_of(body)
         columns = zip(*[record for record in records if len(record) == len(records[0])])
         for position, (name, *texts) in enumerate(columns, start=1):
             values = [text for text in texts if text not in ("", "NaN")]
-            fitting = [t for t in forms if values and all(re.fullmatch(forms[t], v) for v in values)]
-            expected.append((file_id, position, name, [*fitting, "string"][0], len(texts) - len(values)))
+            expected.append((file_id, position, name, narrowest(values), len(texts) - len(values)))
     assert_rows(jobs.infer_csv_schema(spark, str(source_dir)), expected)
 
 

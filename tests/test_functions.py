@@ -13,7 +13,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType, DoubleType, LongType, TimestampNTZType
+from pyspark.sql.types import (
+    BooleanType,
+    DateType,
+    DecimalType,
+    DoubleType,
+    LongType,
+    TimestampNTZType,
+)
 
 from lakeward.functions import dates, numbers
 from lakeward.functions.csv_text import csv_fields, csv_records
@@ -43,7 +50,10 @@ def apply(spark):
             rules.AMOUNT_CATEGORIES,
             {"-1": "Low", "19.99": "Low", "20": "Medium", "49.99": "Medium", "50": "High"},
         ),
-        (rules.PRICE_TIERS, {"19.99": "Budget", "20": "Standard", "50": "Premium", None: "Premium"}),
+        (
+            rules.PRICE_TIERS,
+            {"19.99": "Budget", "20": "Standard", "50": "Premium", None: "Premium"},
+        ),
         (
             rules.TENURE_SEGMENTS,
             {"89": "New", "90": "Regular", "364": "Regular", "365": "Loyal", None: "Loyal"},
@@ -77,7 +87,8 @@ def test_lookup_is_exact_and_may_keep_unknown_values(apply):
 
 
 def test_title_case_starts_a_word_after_any_other_character(apply):
-    texts = ["home-GARDEN", "men's wear", "3d tv", "CAFÉ & tea", "посУДА", "文具", " a\tb ", "ΟΔΟΣ", ""]
+    texts = ["home-GARDEN", "men's wear", "3d tv", " a\tb ", ""]
+    texts += ["CAFÉ & tea", "посУДА", "文具", "ΟΔΟΣ"]
     assert apply(title_case, [*texts, None]) == [*map(str.title, texts), None]
 
 
@@ -114,7 +125,15 @@ def test_an_unreadable_timestamp_fails_unless_lenient(apply):
 
 
 def test_division_by_zero_is_null(apply):
-    assert apply(lambda whole: numbers.percent(F.lit(1), whole), [0, 4, None], "int") == [None, 25, None]
+    found = apply(lambda whole: numbers.percent(F.lit(1), whole), [0, 4, None], "int")
+    assert found == [None, 25, None]
+
+
+def test_equal_means_of_money_are_equal_doubles(apply):
+    def mean_of_equal_sales(count):
+        return numbers.money_mean(count * Decimal("0.10"), count)
+
+    assert set(apply(mean_of_equal_sales, range(1, 100), "bigint")) == {0.1}
 
 
 @pytest.mark.parametrize(
@@ -126,7 +145,7 @@ def test_division_by_zero_is_null(apply):
             ["9223372036854775808", " 1", "1\n", "1.0", "1e3", "٣", ""],
         ),
         (
-            numbers.MONEY,
+            DecimalType(18, 2),
             {"5": Decimal(5), "-0.5": Decimal("-0.5"), "9" * 16 + ".99": Decimal("9" * 16 + ".99")},
             ["1.234", "1.", ".5", "+1", "1" * 17, "1,50", "NaN"],
         ),
@@ -159,7 +178,8 @@ def test_csv_text_splits_into_what_was_written(apply):
     bodies = []
     for records in files:
         text = io.StringIO()
-        csv.writer(text, quoting=random.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])).writerows(records)
+        quoting = random.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])
+        csv.writer(text, quoting=quoting).writerows(records)
         bodies.append(random.choice(["", "\n"]) + text.getvalue()[: random.choice([None, -2])])
     assert apply(split_csv, bodies) == files
 
@@ -171,7 +191,7 @@ def test_csv_text_of_any_length_needs_no_stack(apply):
 
 
 def test_only_exactly_one_valid_json_object_is_decoded(apply):
-    sound = ['{"a": "x"}', ' {\n"a": "\\u00e9\\ud83d\\ude00"}\r\n', "{}", '{"A": "x", "b": [1, {}]}']
+    sound = ['{"a": "x"}', ' {\n"a": "\\u00e9\\ud83d\\ude00"}\r\n', "{}", '{"A":"x","b":[1,{}]}']
     # Deliberately corrupted text, made up for this test.
     corrupt = [
         *('{"a": "x"} x', '{"a": "x"}{}', '{"a": "x"},{}', '{"a": "x"}]}', '[{"a": "x"}]'),

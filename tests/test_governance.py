@@ -10,7 +10,7 @@ import pytest
 from lakeward import Dataset, Zone
 from lakeward.governance import catalog, documents
 from lakeward.governance.checks import CheckResult, run_checks, with_broken_rules
-from lakeward.governance.masking import mask_columns
+from lakeward.governance.masking import mask_columns, process_secret
 from lakeward.plans import govern, records, security, validation
 from lakeward.queries.quality import export_quality_documents
 from lakeward.queries.security import SECRET_SETTING, mask_restricted
@@ -108,8 +108,14 @@ def test_restricted_sales_carry_keyed_tokens_and_leave_a_record(spark, lake, sou
     assert json.loads(record.read_text())["dataset"]["object"] == "sales/transactions.csv"
 
 
-def test_tokens_made_without_a_secret_cannot_be_linked(spark, source_dir):
-    first, second = (set(rows_of(mask_restricted(spark, str(source_dir)), "customer_id")) for _ in "12")
+def test_tokens_made_without_a_secret_match_only_within_the_process(spark, source_dir):
+    def tokens():
+        return set(rows_of(mask_restricted(spark, str(source_dir)), "customer_id"))
+
+    first = tokens()
+    assert tokens() == first
+    process_secret.cache_clear()
+    second = tokens()
     assert len(first) == len({row[1] for row in AWKWARD_TABLES["raw_transactions"]})
     assert first & second == {(None,)}
 
@@ -154,8 +160,9 @@ def test_runs_can_be_exported_to_a_file_each(spark, lake):
 
 
 def test_a_folder_of_documents_is_read_at_any_depth(lake, tmp_path):
+    sound = json.dumps({"object_name": "x", "owner": {"team": 1}}, indent=2)
     files = {
-        "metadata/a/b/c é+%41.json": json.dumps({"object_name": "x", "owner": {"team": 1}}, indent=2),
+        "metadata/a/b/c é+%41.json": sound,
         # Deliberately cut off, made up for this test.
         "metadata/cut.json": '{"object_name": "x"',
         "metadata/readme.md": "not a document",

@@ -1,6 +1,7 @@
 """Graph traversals against breadth-first search in plain Python."""
 
-from functools import cache
+from collections import defaultdict
+from functools import cache, partial
 from itertools import pairwise
 from random import Random
 
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeward.operators import graph
-from lakeward.workspace import small_frame
+from lakeward.workspace import run_together, small_frame
 from tests.support import assert_rows
 
 
@@ -16,6 +17,11 @@ def ring(*nodes):
     return list(pairwise([*nodes, nodes[0]]))
 
 
+def repeated(pattern, times):
+    """Copies of a pattern on the nodes 0 to 3, where each begins at the end of the one before."""
+    return [(src + 3 * n, dst + 3 * n) for n in range(times) for src, dst in pattern]
+
+
 def random_graph(seed, nodes, edges):
     random = Random(seed)
     return sorted({(random.randrange(nodes), random.randrange(nodes)) for _ in range(edges)})
@@ -23,9 +29,9 @@ def random_graph(seed, nodes, edges):
 
 GRAPHS = {
     "long chain with a shortcut": [*pairwise(range(30)), (0, 20)],
-    "diamonds": [edge for n in range(0, 30, 3) for edge in ring(n, n + 1, n + 3)[:2] + [(n, n + 3)]],
+    "diamonds": repeated([(0, 1), (0, 2), (1, 3), (2, 3), (0, 3)], times=10),
     "long ring with a tail": [*ring(*range(1, 20)), (0, 5), (7, 20), (20, 21)],
-    "chain of rings": [edge for n in range(0, 24, 3) for edge in [*ring(n, n + 1), (n, n + 2), (n + 2, n + 3)]],
+    "chain of rings": repeated([*ring(0, 1), (0, 2), (2, 3)], times=8),
     "hub": [*((n, 0) for n in range(1, 40)), *((0, n) for n in range(35, 80)), (90, 90)],
     "sparse": random_graph(1, 60, 75),
     "dense": random_graph(2, 40, 90),
@@ -50,48 +56,77 @@ def cycle_groups(edges):
     return {frozenset(other for other in reach[node] if node in reach[other]) for node in circular}
 
 
-@pytest.fixture(params=GRAPHS)
-def edges(request):
-    return GRAPHS[request.param]
+@pytest.fixture(scope="module")
+def on_each_graph(spark):
+    """Run ``check(edges, stored)`` on all graphs at once, as each alone leaves most cores idle."""
+
+    def run(check):
+        def check_graph(name):
+            frame = small_frame(spark, GRAPHS[name], "src int, dst int").coalesce(1)
+            try:
+                check(GRAPHS[name], graph.store_edges(frame))
+            except AssertionError as failure:
+                failure.add_note(f"on the graph {name!r}")
+                raise
+
+        run_together(spark, *[partial(check_graph, name) for name in GRAPHS])
+
+    return run
+
+
+def test_distances_from_every_node(spark, on_each_graph):
+    def check(edges, stored):
+        nodes = nodes_of(edges)
+        starts = small_frame(spark, zip(nodes, nodes), "node int, start int")
+        expected = [(n, start, d) for start in nodes for n, d in hops_from(edges, start).items()]
+        assert_rows(graph.distances(stored, starts), expected)
+
+    on_each_graph(check)
+
+
+def test_starts_are_counted_once_however_many_paths_they_have(spark, on_each_graph):
+    def check(edges, stored):
+        starts, hops = [node for node in nodes_of(edges) if node % 7], defaultdict(list)
+        for start in starts:
+            for node, distance in hops_from(edges, start).items():
+                hops[node].append(distance)
+        frame = small_frame(spark, zip(starts), "node int").coalesce(1)
+        expected = [(node, len(found), min(found)) for node, found in hops.items()]
+        assert_rows(graph.count_reaching(stored, frame), expected)
 
+    on_each_graph(check)
 
-@pytest.fixture
-def stored(spark, edges):
-    return graph.store_edges(small_frame(spark, edges, "src int, dst int").coalesce(1))
 
+def test_the_greatest_value_spreads_downstream(spark, on_each_graph):
+    def check(edges, stored):
+        seeds, expected = {node: node * 37 % 11 for node in nodes_of(edges) if node % 4 == 0}, {}
+        for seed, value in seeds.items():
+            expected |= {node: max(value, expected.get(node, 0)) for node in hops_from(edges, seed)}
+        frame = small_frame(spark, seeds.items(), "node int, value int")
+        assert_rows(graph.spread(stored, frame, {"value": F.max}), expected.items())
 
-def test_distances_from_every_node(spark, edges, stored):
-    starts = small_frame(spark, [(node, node) for node in nodes_of(edges)], "node int, start int")
-    expected = [
-        (node, start, hops)
-        for start in nodes_of(edges)
-        for node, hops in hops_from(edges, start).items()
-    ]
-    assert_rows(graph.distances(stored, starts), expected)
+    on_each_graph(check)
 
 
-def test_the_greatest_value_spreads_downstream(spark, edges, stored):
-    seeds = {node: node * 37 % 11 for node in nodes_of(edges) if node % 4 == 0}
-    expected = {}
-    for seed, value in seeds.items():
-        expected |= {node: max(value, expected.get(node, 0)) for node in hops_from(edges, seed)}
-    found = graph.spread(stored, small_frame(spark, seeds.items(), "node int, value int"), F.max)
-    assert_rows(found, expected.items())
+def test_longest_paths_end_at_cycles(on_each_graph):
+    def check(edges, stored):
+        circular = {node for group in cycle_groups(edges) for node in group}
+        endless = {node for start in circular for node in hops_from(edges, start)}
 
+        @cache
+        def longest(node):
+            return max((longest(src) + 1 for src, dst in edges if dst == node), default=0)
 
-def test_longest_paths_end_at_cycles(edges, stored):
-    circular = {node for group in cycle_groups(edges) for node in group}
-    endless = {node for start in circular for node in hops_from(edges, start)}
+        expected = {dst: None if dst in endless else longest(dst) for _, dst in edges}
+        assert_rows(graph.longest_paths(stored), expected.items())
 
-    @cache
-    def longest(node):
-        return max((longest(src) + 1 for src, dst in edges if dst == node), default=0)
+    on_each_graph(check)
 
-    expected = {dst: None if dst in endless else longest(dst) for _, dst in edges}
-    assert_rows(graph.longest_paths(stored), expected.items())
 
+def test_strong_components(on_each_graph):
+    def check(edges, stored):
+        groups = graph.strong_components(stored).groupBy("component").agg(F.collect_list("node"))
+        found = sorted(sorted(nodes) for _, nodes in groups.collect())
+        assert found == sorted(map(sorted, cycle_groups(edges)))
 
-def test_strong_components(edges, stored):
-    groups = graph.strong_components(stored).groupBy("component").agg(F.collect_list("node"))
-    found = sorted(sorted(nodes) for _, nodes in groups.collect())
-    assert found == sorted(map(sorted, cycle_groups(edges)))
+    on_each_graph(check)

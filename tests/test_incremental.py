@@ -7,14 +7,16 @@ from random import Random
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from lakeward import Load, Zone
 from lakeward.plans import govern, records, refresh
 from lakeward.queries import catalog_sql, incremental_sql, lineage_sql
 from lakeward.queries.common import loads_between, read_policy
+from lakeward.queries.incremental import stream_upsert_transactions
 from lakeward.queries.marts import clean_products
 from lakeward.retail import cleaning, crm
 from lakeward.sources import lake as lake_module
 from lakeward.sources import schemas
-from lakeward.sources.tables import read_table
+from lakeward.sources.tables import read_table, table_path
 from lakeward.streaming import alerts, marts, quality, transactions
 from lakeward.streaming.runner import arriving_files, replay
 from tests.awkward_tables import AWKWARD_TABLES
@@ -129,11 +131,12 @@ def test_a_late_request_joins_two_bursts_across_a_month_end(spark, lake, source_
         rows = [(int(at(t).timestamp()), at(t), "ann", None, None, None, "read", 0) for t in times]
         return table(spark, "access_requests", rows)
 
-    short_bursts = denied("2024-01-31 23:41", "2024-01-31 23:51", "2024-02-01 00:11", "2024-02-01 00:21")
-    late = denied("2024-02-01 00:01", "2024-02-01 00:21", "2024-02-01 00:31:01")
+    start, end = "2024-01-31 23:41", "2024-02-01 00:21"
+    short_bursts = denied(start, "2024-01-31 23:51", "2024-02-01 00:11", end)
+    late = denied("2024-02-01 00:01", end, "2024-02-01 00:31:01")
     job = partial(alerts.alert_on_denied_bursts, policy=read_policy(spark, str(source_dir)))
     replay(lake, "requests", job, [short_bursts, late])
-    assert rows_of(lake.read(alerts.ALERTS)) == [("ann", at("2024-01-31 23:41"), at("2024-02-01 00:21"), 5)]
+    assert rows_of(lake.read(alerts.ALERTS)) == [("ann", at(start), at(end), 5)]
 
 
 def test_a_batch_publishes_only_the_buyers_it_changed(spark, lake):
@@ -145,11 +148,19 @@ def test_a_batch_publishes_only_the_buyers_it_changed(spark, lake):
     assert_rows(published, [(0, "ann", 1), (0, "bo", 1), (1, "bo", 2)])
 
 
+def test_a_job_that_lost_its_progress_fails_instead_of_skipping_rows(spark, lake):
+    delivery = table(spark, "raw_transactions", [sale()])
+    lake.append(delivery, transactions.STREAMED_TRANSACTIONS, Load("stream", 7))
+    with pytest.raises(StreamingQueryException, match="later batches"):
+        replay(lake, "sales", transactions.land_transactions, [delivery])
+
+
 def test_a_job_can_keep_running_on_csv_files(spark, lake, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     stream = arriving_files(spark, str(inbox), schemas.TRANSACTIONS, "CSV")
-    (inbox / "a.csv").write_text(",".join(stream.columns) + "\n1,C1,2024-01-15,P1,10,cash,2024-01-16\n")
+    header = ",".join(stream.columns)
+    (inbox / "a.csv").write_text(f"{header}\n1,C1,2024-01-15,P1,10,cash,2024-01-16\n")
     query = transactions.land_transactions(lake, stream, interval="100 milliseconds")
     query.processAllAvailable()
     assert query.isActive
@@ -157,6 +168,16 @@ def test_a_job_can_keep_running_on_csv_files(spark, lake, tmp_path):
     assert rows_of(lake.read(transactions.STREAMED_TRANSACTIONS)) == [sale()]
 
 
+def test_a_table_of_several_files_is_streamed_where_it_lies(spark, lake, source_dir, tmp_path):
+    for load in shuffled_loads(spark, "raw_transactions"):
+        load.write.mode("append").parquet(table_path(str(tmp_path), "raw_transactions"))
+    for _ in range(2):
+        current = stream_upsert_transactions(spark, str(tmp_path), lake.storage.root)
+    assert_matches_sql(current, incremental_sql.STREAM_UPSERT_TRANSACTIONS, source_dir)
+    assert lake.version(transactions.CURRENT_TRANSACTIONS).number == 2
+    assert not lake.storage.exists(Zone.RAW)
+
+
 def test_a_delivery_touches_only_its_months(spark, lake, monkeypatch):
     history = [sale(1, sold="2023-11-05"), sale(2, sold="2023-12-05")]
     delivery = [sale(3, sold="2023-12-31"), sale(3, sold="2023-12-31"), sale(4, sold=None)]

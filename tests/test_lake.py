@@ -44,7 +44,7 @@ def data_files(lake, dataset):
 
 def test_csv_keeps_every_value(spark, lake):
     random = Random(11)
-    pieces = ["a", " ", ",", '"', "\\", "\n", "\r", "\t", "#", "\0", "\ufeff", "😀", "NA", "null", "NaN"]
+    pieces = [*'a ,"\\\n\r\t#\0﻿😀', "NA", "null", "NaN"]
 
     def text():
         return random.choice([None, "".join(random.choices(pieces, k=random.randrange(4)))])
@@ -55,20 +55,24 @@ def test_csv_keeps_every_value(spark, lake):
         for _ in range(3000)
     ]
     dataset = Dataset(Zone.RAW, "crm/anything.csv")
-    lake.write(small_frame(spark, rows, "a string, t timestamp_ntz, m decimal(18,2), z string"), dataset)
+    schema = "first string, time timestamp_ntz, money decimal(18,2), last string"
+    lake.write(small_frame(spark, rows, schema), dataset)
     assert_rows(lake.read(dataset), rows)
 
 
 def test_csv_is_headed_and_doubles_its_quotes(spark, lake):
     dataset = Dataset(Zone.RAW, "crm/quoted.csv")
-    lake.write(small_frame(spark, [('say "hi" \\', " a ")], "x string, y string").coalesce(1), dataset)
+    frame = small_frame(spark, [('say "hi" \\', " a ")], "x string, y string")
+    lake.write(frame.coalesce(1), dataset)
     (file,) = data_files(lake, dataset)
     assert '""hi""' in file.read_text()
     assert list(csv.reader(file.read_text().splitlines())) == [["x", "y"], ['say "hi" \\', " a "]]
 
 
 @pytest.mark.parametrize("file_format", ["CSV", "Parquet", "json", "xml"])
-@pytest.mark.parametrize("rows", [[], [(1, " <é&> ", at("2024-01-01 10:00:00.123456")), (2, None, None)]])
+@pytest.mark.parametrize(
+    "rows", [[], [(1, " <é&> ", at("2024-01-01 10:00:00.123456")), (2, None, None)]]
+)
 def test_each_format_reads_back(spark, lake, file_format, rows):
     dataset = Dataset(Zone.RAW, "sales/data", file_format=file_format)
     lake.write(small_frame(spark, rows, "id int, text string, time timestamp_ntz"), dataset)
@@ -154,6 +158,13 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(lake, sales):
     assert len(lake.superseded_folders(BY_MONTH)) == 2
 
 
+def test_a_merge_into_many_partitions_makes_few_files(lake, sales):
+    rows = [(str(number % 12), number) for number in range(240)]
+    lake.merge(sales(*rows), BY_MONTH, lambda merged: merged.repartition(8))
+    assert_rows(lake.read(BY_MONTH), rows)
+    assert len(data_files(lake, BY_MONTH)) == 12
+
+
 def test_a_repeated_load_makes_up_for_a_lost_catalog_record(lake, sales, monkeypatch):
     with monkeypatch.context() as patch:
         patch.setattr(lake.journal, "record_write", lambda *_: None)

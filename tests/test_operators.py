@@ -26,7 +26,8 @@ def timeline(seed, size, minutes=600):
 
 def test_enrich_repeats_for_repeated_keys_and_never_matches_null(spark):
     facts = small_frame(spark, [(1, "a"), (2, None), (3, "z")], "id int, key string")
-    dimension = small_frame(spark, [("a", "x"), ("a", "y"), (None, "n")], "key string, label string")
+    labels = [("a", "x"), ("a", "y"), (None, "n")]
+    dimension = small_frame(spark, labels, "key string, label string")
     assert_rows(
         relational.enrich(facts, dimension, "key", ["label"]),
         [(1, "a", "x"), (1, "a", "y"), (2, None, None), (3, "z", None)],
@@ -140,12 +141,14 @@ def test_a_matrix_has_sorted_columns_of_any_name_and_no_holes(spark):
     assert matrix.columns == ["month", "", "B", "b.`c"]
     assert rows_of(matrix) == [("01", 2, 3, 0), ("02", 0, 0, 1)]
     cells = pivot.matrix_cells(matrix, "heading", "sales", IntegerType())
-    assert_rows(cells.where("month = '02'"), [("02", "", 1, 0), ("02", "B", 2, 0), ("02", "b.`c", 3, 1)])
+    february = [("02", "", 1, 0), ("02", "B", 2, 0), ("02", "b.`c", 3, 1)]
+    assert_rows(cells.where("month = '02'"), february)
 
 
 def test_a_matrix_refuses_a_repeated_cell_and_too_many_columns(spark):
     frame = small_frame(spark, [("01", "a", 1), ("01", "a", 2), ("01", "b", 3)], CELLS)
     with pytest.raises(PySparkException, match="one cell"):
         pivot.pivot_fill(frame, "month", "heading", "sales").collect()
-    with settings(spark, {"spark.sql.pivotMaxValues": "1"}), pytest.raises(ValueError, match="more"):
+    one_column = settings(spark, {"spark.sql.pivotMaxValues": "1"})
+    with one_column, pytest.raises(ValueError, match="more"):
         pivot.pivot_fill(frame, "month", "heading", "sales")

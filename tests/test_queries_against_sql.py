@@ -1,5 +1,6 @@
 """Every job whose result plain SQL can state is compared with that SQL, run by DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from inspect import getmembers, isfunction
 from pkgutil import iter_modules
@@ -41,7 +42,21 @@ def source_dir(request, spark, data_dir, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp(request.param), tables)
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, source_dir):
+    """The selected comparisons by job. Several run at once, as each leaves most cores idle."""
+
+    def compare(job, sql):
+        ordered = job.__name__ in SORTED_RESULTS
+        assert_matches_sql(job(spark, str(source_dir)), sql, source_dir, ordered)
+
+    tests = [item.callspec.params for item in request.session.items if item.path == request.path]
+    selected = {params["job"]: params["sql"] for params in tests}
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {job: pool.submit(compare, job, sql) for job, sql in selected.items()}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize(("job", "sql"), list(jobs_with_sql()))
-def test_job_gives_what_its_sql_gives(spark, source_dir, job, sql):
-    ordered = job.__name__ in SORTED_RESULTS
-    assert_matches_sql(job(spark, str(source_dir)), sql, source_dir, ordered)
+def test_job_gives_what_its_sql_gives(comparisons, job, sql):
+    comparisons[job].result()

@@ -10,7 +10,8 @@ from lakeward import workspace
 from lakeward.cli import ready_made_jobs
 from lakeward.functions.dates import timestamp_literal
 from lakeward.governance.checks import with_broken_rules
-from lakeward.operators import history, ranking, relational
+from lakeward.operators import graph, history, ranking, relational
+from lakeward.retail import marts
 from tests.support import at, plan_of, settings
 
 ROWS = 120_000
@@ -45,11 +46,12 @@ TRANSACTION_COLUMNS_READ = {
 def skewed(spark):
     """Rows spread over a year, where key 0 holds a third of them."""
     number = F.col("id")
+    time = timestamp_literal(at("2023-01-01")) + F.lit(timedelta(minutes=4)) * number
     with settings(spark, LIKE_A_LARGE_CLUSTER):
         yield spark.range(ROWS, numPartitions=24).select(
             number,
             F.when(number % 3 == 0, 0).otherwise(number % 5000).alias("key"),
-            (timestamp_literal(at("2023-01-01")) + F.lit(timedelta(minutes=4)) * number).alias("time"),
+            time.alias("time"),
         )
 
 
@@ -75,6 +77,17 @@ def test_a_hot_history_is_split_even_if_it_arrives_in_one_partition(skewed):
     assert_balanced(history.as_of_join(by_key, versions, ["key"], "time", ["since"]))
 
 
+def test_the_edges_of_a_hub_are_split(spark, skewed):
+    front = spark.range(ROWS).select((F.col("id") % 5000).alias("node")).distinct()
+    assert_balanced(graph.follow(front, skewed.selectExpr("key AS src", "id AS dst")))
+
+
+def test_the_sales_of_a_best_seller_are_split(spark, skewed):
+    sales = skewed.toDF("transaction_id", "product_id", "transaction_date")
+    products = spark.range(5000).selectExpr("id AS product_id", "id % 7 AS category")
+    assert_balanced(marts.category_lines(sales, products))
+
+
 def test_a_large_group_is_numbered_by_many_tasks(skewed):
     assert_balanced(ranking.with_row_number(skewed, "key", ["id"], "number"))
 

@@ -105,7 +105,8 @@ def test_category_mart_and_its_csv_copy(shop):
     mart = rows_of(shop.read(datasets.SALES_BY_CATEGORY))
     assert len(mart) == 165
     assert ("Electronics", "2024-01", Decimal("80.08"), pytest.approx(11.44), 7, 7) in mart
-    assert rows_of(shop.read(datasets.SALES_BY_CATEGORY_CSV)) == sorted(mart, key=lambda r: r[1::-1])
+    in_order = sorted(mart, key=lambda row: (row[1], row[0]))
+    assert rows_of(shop.read(datasets.SALES_BY_CATEGORY_CSV)) == in_order
 
 
 def test_customer_mart(shop):
@@ -159,7 +160,8 @@ def test_sql_reaches_every_stored_dataset(spark, shop):
     for dataset in datasets.CORE_DATASETS:
         counted = sql.run_sql(spark, shop.read, f"SELECT count(*) FROM {sql.table_name(dataset)}")
         assert counted.first()[0] == shop.version(dataset).row_count
-    totals = rows_of(sql.run_sql(spark, shop.read, sql.SALES_BY_PAYMENT), "payment_method", "total_sales")
+    by_payment = sql.run_sql(spark, shop.read, sql.SALES_BY_PAYMENT)
+    totals = rows_of(by_payment, "payment_method", "total_sales")
     assert totals[0] == ("Digital Wallet", 13795) and totals[-1] == ("Credit Card", 13727.5)
 
 
@@ -172,13 +174,14 @@ def test_sql_takes_parameters_and_statements_without_a_result(spark, shop):
 
 def test_a_stored_table_is_dropped_even_after_a_failure(spark, shop):
     databases = spark.catalog.listDatabases()
-    with pytest.raises(KeyError), sql.stored_table(spark, shop.read, "t", sql.MONTHLY_SUMMARY) as rows:
+    summary = sql.stored_table(spark, shop.read, "summary", sql.MONTHLY_SUMMARY)
+    with pytest.raises(KeyError), summary as rows:
         assert rows.count() == 33
         raise KeyError
     assert spark.catalog.listDatabases() == databases
 
 
-def test_a_restart_goes_on_from_the_first_unfinished_stage(spark, lake, shop, shop_dir, monkeypatch):
+def test_a_restart_begins_at_the_first_unfinished_stage(spark, lake, shop, shop_dir, monkeypatch):
     extracts = source_reader(spark, shop_dir)
     with monkeypatch.context() as patch, pytest.raises(KeyError):
         patch.delitem(datasets.RECIPES, datasets.TRANSACTION_PRODUCT_VIEW)
@@ -194,7 +197,8 @@ def test_extracts_left_by_another_tool_are_processed(lake):
     put_extracts(lake)
     zones.build_process_zone(lake)
     view = lake.read(datasets.TRANSACTION_PRODUCT_VIEW)
-    assert rows_of(view, "amount", "category", "month_year") == [(Decimal("10.90"), "Toys", "2024-01")]
+    expected = (Decimal("10.90"), "Toys", "2024-01")
+    assert rows_of(view, "amount", "category", "month_year") == [expected]
 
 
 def test_nothing_is_written_if_an_input_is_missing(lake):
