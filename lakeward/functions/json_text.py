@@ -4,8 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+# By default the parser takes very long texts, long numbers and deep nesting for broken JSON.
+_ANY_SIZE = dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1))
 _STRICT = {
+    **_ANY_SIZE,
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "unparsed",
@@ -28,6 +32,11 @@ def decode_object(text: Column, fields: str) -> Column:
     return F.transform(F.array(F.from_json(enveloped, schema, _STRICT)), _sole_object)[0]
 
 
+def decode_value(text: Column | str, schema: StructType | str) -> Column:
+    """JSON text that is known to be valid, as ``schema``. Values that don't fit it are null."""
+    return F.from_json(text, schema, _ANY_SIZE)
+
+
 def encode_object(*fields: Column | str) -> Column:
     """A JSON object of ``fields`` that spells out nulls and keeps microseconds."""
     return F.to_json(F.struct(*fields), _LOSSLESS)

@@ -49,19 +49,26 @@ def entry_summaries(entries: DataFrame) -> DataFrame:
 
 
 def schema_drift(entries: DataFrame) -> DataFrame:
-    """The columns that each write added, removed or retyped, compared with the write before."""
+    """The columns that each write added, removed or retyped, compared with the write before.
+
+    If a list names a column twice, its first mention counts.
+    """
     writes = entries.where(all_present(*DATASET, "column_types")).select(
         *DATASET, *WRITE_ORDER, "column_types"
     )
     before, after = F.get("preceding", 0), F.col("column_types")
-    changed_writes = (
+    listed_in_changed_writes = (
         with_preceding(writes, DATASET, WRITE_ORDER, "column_types", count=1)
         .where(before != after)
-        .select(*DATASET, *WRITE_ORDER, before.alias("before"), after.alias("after"))
+        .select("*", F.posexplode(F.array(before, after)).alias("side", "items"))
+        .select("*", F.posexplode("items").alias("place", "item"))
     )
-    names = F.array_compact(F.array_union("before.column_name", "after.column_name"))
-    compared = changed_writes.withColumn("column_name", F.explode(names)).withColumns(
-        {"old": _first_named("before"), "new": _first_named("after")}
+    mention = F.struct("place", "item.data_type")
+    compared = summarize(
+        listed_in_changed_writes,
+        [*WRITE_ORDER, *DATASET, "item.column_name"],
+        old=F.min(F.when(F.col("side") == 0, mention)),
+        new=F.min(F.when(F.col("side") == 1, mention)),
     )
     old_type, new_type = F.col("old.data_type"), F.col("new.data_type")
     change = (
@@ -136,8 +143,3 @@ def sensitive_column_scan(entries: DataFrame) -> DataFrame:
     return current.where(F.array_size("sensitive_columns") > 0).select(
         *DATASET, "sensitive_columns", "classification", (~is_protected).alias("is_underclassified")
     )
-
-
-def _first_named(columns: str) -> Column:
-    """The first element of a column list that has this row's ``column_name``."""
-    return F.get(F.filter(columns, lambda item: item["column_name"] == F.col("column_name")), 0)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampNTZType
 
 from lakeward.functions.evaluation import evaluated_once
-from lakeward.functions.json_text import decode_object, encode_object
+from lakeward.functions.json_text import decode_object, decode_value, encode_object
 from lakeward.functions.text import DATE_FORM, FRACTION_FORM, TIME_FORM, parse_value
 from lakeward.governance.quality import checks_of
 from lakeward.operators.relational import all_present, latest
@@ -73,7 +73,7 @@ def rejected_documents(parsed: DataFrame) -> DataFrame:
 
 def catalog_records(parsed: DataFrame) -> DataFrame:
     """One row per metadata document, with its free-form ``tags``. A missing name reads unknown."""
-    every_key = F.from_json("body", "map<string,string>")
+    every_key = decode_value("body", "map<string,string>")
     return _readable(parsed, "metadata").select(
         F.coalesce("content.source_bucket", F.lit(UNKNOWN)).alias("source_bucket"),
         F.coalesce("content.object_name", F.lit(UNKNOWN)).alias("object_name"),
@@ -83,7 +83,7 @@ def catalog_records(parsed: DataFrame) -> DataFrame:
         "content.data_classification",
         F.col("content.format").alias("file_format"),
         _integer(F.col("content.rows")).alias("row_count"),
-        F.from_json("content.columns", "array<string>").alias("column_names"),
+        decode_value("content.columns", "array<string>").alias("column_names"),
         F.map_filter(every_key, lambda key, _: ~key.isin(*_SYSTEM_KEYS)).alias("tags"),
     )
 
@@ -99,8 +99,8 @@ def catalog_entries(parsed: DataFrame) -> DataFrame:
     A document without a readable time of upload is dated by when it was stored.
     """
     tags = StructType.fromDDL(schemas.CATALOG_ENTRIES)["tags"].dataType
-    details = F.from_json("body", "uploaded_at string, column_types string")
-    columns = F.map_entries(F.from_json(details["column_types"], "map<string,string>"))
+    details = decode_value("body", "uploaded_at string, column_types string")
+    columns = F.map_entries(decode_value(details["column_types"], "map<string,string>"))
     return _readable(parsed, "metadata").select(
         F.col("document_id").alias("entry_id"),
         "content.source_bucket",
@@ -109,7 +109,7 @@ def catalog_entries(parsed: DataFrame) -> DataFrame:
         F.col("content.format").alias("file_format"),
         _integer(F.col("content.rows")).alias("row_count"),
         columns.cast("array<struct<column_name string, data_type string>>").alias("column_types"),
-        F.from_json("body", tags).alias("tags"),
+        decode_value("body", tags).alias("tags"),
     )
 
 
@@ -178,7 +178,7 @@ def _runs_as_written(parsed: DataFrame) -> DataFrame:
             "content.dataset",
             _time(F.col("content.timestamp")).alias("checked_at"),
             _integer(F.col("content.row_count")).alias("row_count"),
-            F.from_json("content.checks", _CHECKS).cast(checks_type).alias("checks"),
+            decode_value("content.checks", _CHECKS).cast(checks_type).alias("checks"),
             "stored_at",
         )
     )
@@ -190,7 +190,7 @@ def _time(text: Column) -> Column:
 
 def _edge_names() -> list[Column]:
     return [
-        F.from_json(f"content.{end}", "bucket string, object string")[part].alias(f"{end}_{part}")
+        decode_value(f"content.{end}", "bucket string, object string")[part].alias(f"{end}_{part}")
         for end in ("source", "target")
         for part in ("bucket", "object")
     ]

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeward.functions.dates import time_slice
 from lakeward.functions.numbers import percent
-from lakeward.operators.history import DEFAULT_SLICE
 from lakeward.operators.relational import aggregate, all_present, latest, summarize
 
 RULE = ("dataset", "check_type", "column_name")
@@ -47,29 +47,26 @@ def failing_datasets(runs: DataFrame) -> DataFrame:
     return latest(outcomes, ["dataset"], RUN_ORDER).where("failed").select("dataset")
 
 
-def open_failures(runs: DataFrame) -> DataFrame:
+def open_failures(runs: DataFrame, slice_width: timedelta = timedelta(days=1)) -> DataFrame:
     """The rules that failed in their last run, since when and for how many runs in a row.
 
-    Each rule's history is summarised per slice of time first, and the slices are then summarised in
-    the same way, so a constantly checked dataset doesn't land on one task.
+    A rule fails in a run if any of its checks there does. Its history is summarised per slice of
+    time, and then the slices in the same way, so a much checked dataset doesn't land on one task.
     """
-    failing = _rules_with_outcome(False)
-    passing = F.array_except(_rules_with_outcome(True), failing)
-    run = F.struct(*RUN_ORDER)
-    failed = F.col("place") < F.col("failing_count")
-    outcomes = (
-        runs.withColumns({"failing_count": F.size(failing), "rules": F.concat(failing, passing)})
-        .select("*", F.posexplode("rules").alias("place", "rule"))
-        .select(
-            "dataset",
-            "rule.*",
-            time_slice(F.col("checked_at"), DEFAULT_SLICE).alias("slice"),
-            failed.cast("bigint").alias("failed_runs"),
-            F.when(failed, F.col("checked_at")).alias("failing_since"),
-            run.alias("last_run"),
-            F.when(~failed, run).alias("last_pass"),
-        )
-        .where(all_present(*RULE))
+    checks = (
+        checks_of(runs)
+        .where(all_present(*RULE, "passed"))
+        .withColumn("slice", time_slice(F.col("checked_at"), slice_width))
+        .repartition("slice", *RULE)
+    )
+    run, failed = F.struct(*RUN_ORDER), ~F.bool_and("passed")
+    outcomes = aggregate(
+        checks,
+        ["slice", *RULE, *RUN_ORDER],
+        failed_runs=failed.cast("bigint"),
+        failing_since=F.when(failed, F.col("checked_at")),
+        last_run=run,
+        last_pass=F.when(~failed, run),
     )
     return (
         _since_last_pass(_since_last_pass(outcomes, ["slice", *RULE]), RULE)
@@ -84,12 +81,6 @@ def open_failures(runs: DataFrame) -> DataFrame:
     )
 
 
-def _rules_with_outcome(passed: bool) -> Column:
-    """The distinct rules that have a check with this outcome in a run."""
-    matching = F.filter("checks", lambda check: check["passed"] == passed)
-    return F.array_distinct(F.transform(matching, lambda c: c.dropFields("passed", "details")))
-
-
 def _since_last_pass(periods: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Combine consecutive periods into one, counting only the failures after the last pass."""
     last_pass = F.max("last_pass").over(Window.partitionBy(*keys))

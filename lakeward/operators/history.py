@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 from lakeward.functions.dates import time_slice
 from lakeward.operators.relational import aggregate, all_present
 
-DEFAULT_SLICE = timedelta(hours=1)
-
 
 def with_preceding(
     rows: DataFrame,
@@ -28,7 +26,7 @@ def with_preceding(
     order: Sequence[str],
     value: str,
     count: int,
-    slice_width: timedelta = DEFAULT_SLICE,
+    slice_width: timedelta = timedelta(days=1),
 ) -> DataFrame:
     """Add ``preceding``: the ``value`` of up to ``count`` rows just before each row, oldest first.
 
@@ -61,7 +59,7 @@ def as_of_join(
     keys: Sequence[str],
     event_time: str,
     version_order: Sequence[str],
-    slice_width: timedelta = DEFAULT_SLICE,
+    slice_width: timedelta = timedelta(hours=1),
 ) -> DataFrame:
     """Add to each event the columns of the version in force at its time, or nulls.
 

@@ -19,7 +19,7 @@ from lakeward import Zone
 from lakeward.plans import deliveries
 from lakeward.queries import deliveries as jobs
 from lakeward.sources.tables import read_table
-from tests.support import assert_rows, at, rows_of, write_tables
+from tests.support import assert_rows, at, rows_of, table, write_tables
 
 HEADER = "transaction_id,customer_id,transaction_date,product_id,amount,payment_method"
 FILES = {
@@ -307,3 +307,16 @@ def test_a_folder_inventory_flags_empty_prefixes(lake):
     (sales / "a.csv").write_bytes("é".encode())
     found = deliveries.inventory_of_zone(lake).select(*columns)
     assert_rows(found, [("sales/", 2, 2, False), *nothing[1:]])
+
+
+def test_a_large_file_is_read_to_its_last_record(spark):
+    count = 100_000
+    bodies = {
+        deliveries.SALES_CSV: HEADER + '\n1,"C,1",2024-01-02,P,5,cash' * count,
+        deliveries.CUSTOMERS_JSON: '{"customer_id": "C"}\n' * count,
+        deliveries.PRODUCTS_XML: "<products>" + '<product id="P"/>' * count + "</products>",
+    }
+    for feed, body in bodies.items():
+        upload = (1, Zone.RAW, f"{feed.domain}/large.{feed.extension}", at("2024-01-01"), body)
+        records = feed.records(table(spark, "landing_files", [upload]))
+        assert records.where("problem IS NULL").count() == count

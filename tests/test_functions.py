@@ -200,3 +200,9 @@ def test_only_exactly_one_valid_json_object_is_decoded(apply):
     ]
     found = apply(lambda text: decode_object(text, "a string"), sound + corrupt)
     assert found == [(json.loads(text).get("a"),) for text in sound] + [None] * len(corrupt)
+
+
+def test_json_of_any_size_is_decoded(apply):
+    length = 21_000_000
+    text = f'{{"n": {"9" * 2000}, "deep": {"[" * 2000}{"]" * 2000}, "a": "{"x" * length}"}}'
+    assert apply(lambda body: F.length(decode_object(body, "a string")["a"]), [text]) == [length]

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from lakeward import Dataset, Zone
-from lakeward.governance import catalog, documents
+from lakeward.governance import catalog, documents, quality
 from lakeward.governance.checks import CheckResult, run_checks, with_broken_rules
 from lakeward.governance.masking import mask_columns, process_secret
 from lakeward.plans import govern, records, security, validation
@@ -202,3 +202,15 @@ def test_the_monitors_run_on_a_lakes_own_records(spark, lake):
     assert rows_of(catalog.sensitive_column_scan(entries)) == [
         (people.zone, people.name, ["email", "phone"], "internal", True)
     ]
+
+
+def test_very_long_lists_of_columns_and_checks_are_compared_whole(spark):
+    time, names = at("2024-01-01"), [f"column{number}" for number in range(20_000)]
+    columns = [(name, "int") for name in names]
+    writes = [(n, "zone", "wide", time, "csv", 1, columns[: 20_000 - n], None) for n in (0, 1)]
+    drift = catalog.schema_drift(table(spark, "catalog_entries", writes))
+    assert rows_of(drift, "column_name", "change_type") == [(names[-1], "removed")]
+
+    checks = [("unique", name, name != names[-1], "") for name in names]
+    failures = quality.open_failures(table(spark, "quality_runs", [(1, "wide", time, 1, checks)]))
+    assert rows_of(failures, "column_name") == [(names[-1],)]
