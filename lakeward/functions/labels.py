@@ -44,4 +44,6 @@ def segment_code(*labels: Column | str) -> Column:
 
 def labels_where(conditions: Mapping[str, Column]) -> Column:
     """An array of the labels whose condition holds, in the order given."""
-    return F.array_compact(F.array(*[F.when(holds, label) for label, holds in conditions.items()]))
+    # Unlike array_compact, array_remove is compiled, which keeps the whole stage in generated code.
+    candidates = [F.when(holds, label).otherwise("") for label, holds in conditions.items()]
+    return F.array_remove(F.array(*candidates), "")

@@ -34,7 +34,9 @@ def single_machine_settings(cores: int) -> dict[str, str]:
         "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "8g",
-        "spark.driver.extraJavaOptions": "-Xms2g -XX:+UseParallelGC -XX:+UseTransparentHugePages",
+        "spark.driver.extraJavaOptions": (
+            "-Xms2g -Xmn1g -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+        ),
     }
 
 

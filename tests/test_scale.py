@@ -101,6 +101,12 @@ def test_transactions_are_scanned_once_and_only_for_what_is_needed(spark, data_d
     assert not re.search("Python|CartesianProduct|NestedLoop", plan)
 
 
+@pytest.mark.parametrize(("splits", "is_shuffled"), [(1, True), (64, False)])
+def test_only_a_scan_with_too_few_splits_is_spread(spark, splits, is_shuffled):
+    spread = workspace.across_all_cores(spark.range(1000, numPartitions=splits))
+    assert ("Exchange" in plan_of(spread)) == is_shuffled
+
+
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(workspace, "CHECKPOINT_SETTING", "spark.lakeward.unset")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

@@ -1,5 +1,6 @@
 """The stages of the lake on a small regular shop, whose figures follow from arithmetic."""
 
+import hmac
 from datetime import timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -11,7 +12,7 @@ from pyspark.errors import PySparkException
 from lakeward import Lake
 from lakeward.cli import main
 from lakeward.governance import access
-from lakeward.plans import datasets, govern, reporting, security, sql, zones
+from lakeward.plans import datasets, deliveries, govern, reporting, security, sql, zones
 from lakeward.plans.datasets import source_reader
 from lakeward.plans.validation import QualityError
 from tests.support import assert_rows, at, customer, product, rows_of, sale, table, write_tables
@@ -230,3 +231,22 @@ def test_command_line(spark, shop_dir, tmp_path, capsys):
 
     main(["--output", str(tmp_path / "top"), "job", "top_products", shop_dir, "--set", "count=3"])
     assert spark.read.parquet(str(tmp_path / "top")).count() == 3
+
+
+def test_command_line_for_deliveries_and_security(spark, shop_dir, tmp_path, capsys):
+    root, folder = str(tmp_path / "lake"), tmp_path / "drops"
+    (folder / "crm").mkdir(parents=True)
+    (folder / "crm/a.jsonl").write_text('{"customer_id": "C1"}')
+    main(["load-drops", root, str(folder)])
+    assert Lake(spark, root).read(deliveries.CUSTOMERS_JSON.accepted).count() == 1
+
+    audited = security.AUDITED_REQUESTS
+    for earlier_writes in (0, 0, 1):
+        capsys.readouterr()
+        main(["superseded", root, audited.zone, audited.name])
+        assert len(capsys.readouterr().out.splitlines()) == earlier_writes
+        main(["audit", root, shop_dir])
+
+    # The secret is made up for this test.
+    main(["job", "mask_restricted", shop_dir, "--set", "secret=made-up"])
+    assert hmac.new(b"made-up", b"C001", "sha256").hexdigest() in capsys.readouterr().out
