@@ -1,0 +1,56 @@
+"""Connected components of an undirected graph that is held in a table."""
+
+from __future__ import annotations
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from lakeward.workspace import as_work_table
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Each ``node`` of the links ``(a, b)``, with a ``component`` that is one of its fellow nodes.
+
+    In each pass every node moves to its lowest neighbour, and the links between the places they
+    moved to form a smaller graph. Every other pass ranks the nodes in a scrambled order, so the
+    number of passes is logarithmic even for a long chain. Each pass is stored in the shared folder.
+    """
+    links = as_work_table(links.where("a != b").distinct())
+    moves = []
+    while not links.isEmpty():
+        moves.append(as_work_table(_lowest_neighbours(links, len(moves))))
+        links = as_work_table(_contract(links, moves[-1]))
+
+    found = (moves.pop() if moves else links).toDF("node", "component")
+    for earlier in reversed(moves):
+        found = earlier.join(found.toDF("target", "component"), "target", "left").select(
+            "node", F.coalesce("component", "target").alias("component")
+        )
+    return found
+
+
+def merge_roots(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Within one task: each item's lowest fellow, after linking the items ``left`` to ``right``."""
+    roots = roots.copy()
+    while (apart := roots[left] != roots[right]).any():
+        left, right = roots[left[apart]], roots[right[apart]]
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while ((higher := roots[roots]) != roots).any():
+            roots = higher
+    return roots
+
+
+def _lowest_neighbours(links: DataFrame, pass_number: int) -> DataFrame:
+    def rank(node: str) -> Column:
+        return F.xxhash64(node, F.lit(pass_number)) if pass_number % 2 else F.col(node)
+
+    lower_end = F.when(rank("a") < rank("b"), F.col("a")).otherwise(F.col("b"))
+    offers = links.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("target"))
+    return offers.groupBy("node").agg(F.min_by("target", rank("target")).alias("target"))
+
+
+def _contract(links: DataFrame, moves: DataFrame) -> DataFrame:
+    moved = links.join(moves.toDF("a", "new_a"), "a").join(moves.toDF("b", "new_b"), "b")
+    between = moved.where("new_a != new_b")
+    return between.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").distinct()
