@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeward.operators import graph
+from lakeward.operators.components import connected_components
 from lakeward.workspace import run_together, small_frame
 from tests.support import assert_rows
 
@@ -130,3 +131,10 @@ def test_strong_components(on_each_graph):
         assert found == sorted(map(sorted, cycle_groups(edges)))
 
     on_each_graph(check)
+
+
+def test_a_long_chain_and_a_hub_are_each_one_connected_component(spark):
+    links = [(n, n + 1) for n in range(60)] + [(n, 500) for n in range(100, 200)]
+    found = dict(connected_components(small_frame(spark, links, "a long, b long")).collect())
+    assert len(found) == 162 and len(set(found.values())) == 2
+    assert all(found[a] == found[b] for a, b in links)
