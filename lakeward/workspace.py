@@ -20,6 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+MAX_JOBS_TOGETHER = 8
 
 Result = TypeVar("Result")
 
@@ -58,15 +59,18 @@ def checkpoint_and_measure(frame: DataFrame, **metrics: Column) -> tuple[DataFra
     return checkpoint(frame.observe(observation, *named)), observation.get
 
 
-def as_work_table(frame: DataFrame) -> DataFrame:
+def as_work_table(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Write ``frame`` to the shared folder as Parquet and read it back.
 
     Unlike a checkpoint, the table can be read column by column and has a true size, from which
-    Spark decides whether it is small enough to broadcast.
+    Spark decides whether it is small enough to broadcast. Its folder is removed when the
+    application ends.
     """
     spark = frame.sparkSession
     folder = new_work_folder(spark, "table")
-    frame.write.parquet(folder)
+    frame.write.parquet(folder, partitionBy=partition_by)
+    written = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    written.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(written)
     return spark.read.schema(frame.schema).parquet(folder)
 
 
@@ -100,6 +104,6 @@ def run_together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Resul
 
     All of them have ended by the time the first failure, if there is one, is raised.
     """
-    with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=MAX_JOBS_TOGETHER) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in futures]
