@@ -1,7 +1,15 @@
 """Lakeward: a governed, multi-zone retail data lake on PySpark."""
 
+import sys
+
+from pyspark import cloudpickle
+
+from lakeward.operators.changes import Upsert
 from lakeward.sources.dataset import Dataset, Zone
 from lakeward.sources.lake import Lake
 from lakeward.sources.versions import Load
 
-__all__ = ["Dataset", "Lake", "Load", "Zone"]
+__all__ = ["Dataset", "Lake", "Load", "Upsert", "Zone"]
+
+# Task functions travel with the job, so executors need the third-party packages but not this one.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

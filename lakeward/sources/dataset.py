@@ -8,10 +8,14 @@ from dataclasses import KW_ONLY, dataclass, field
 from pathlib import PurePosixPath
 from typing import Any
 
+from lakeward.operators.changes import Upsert
 from lakeward.sources.formats import format_name
 
 # Folder names that Spark neither hides nor takes for a glob, and that can't leave the lake.
-_NAME_PART = r"[^\W_][\w .-]*"
+_NAME_PART = r"[^\W_][\w .,+&@()'-]*"
+
+# The data classes, from least to most strict.
+DATA_CLASSES = ("public", "internal", "confidential", "restricted")
 
 
 class Zone:
@@ -34,6 +38,7 @@ class Dataset:
         transformation: What those edges say was done.
         schema: DDL to read it with, instead of the schema it was written with.
         partition_by: A column with a bounded number of values, none of them empty text.
+        upsert: The rule by which ``Lake.upsert`` applies changes to it.
         file_format: One of ``FORMATS`` in any case; by default the name's extension.
     """
 
@@ -45,6 +50,7 @@ class Dataset:
     transformation: str | None = field(default=None, compare=False)
     schema: str | None = field(default=None, compare=False)
     partition_by: str | None = field(default=None, compare=False)
+    upsert: Upsert | None = field(default=None, compare=False)
     file_format: str = field(default="", compare=False)
 
     def __post_init__(self) -> None:
@@ -57,3 +63,21 @@ class Dataset:
     def path(self) -> str:
         """Where it lies, relative to the lake root."""
         return f"{self.zone}/{self.name}"
+
+    @property
+    def stewardship(self) -> dict[str, Any]:
+        """Its owner and data class: its own, or else those of its most strictly classed source."""
+        of_sources = [source.stewardship for source in self.sources]
+        inherited = max(of_sources, key=_strictness, default={})
+        own = self.tags.keys() & {"data_owner", "data_classification"}
+        return {**inherited, **{name: self.tags[name] for name in sorted(own)}}
+
+    @property
+    def catalog_tags(self) -> dict[str, Any]:
+        """The tags that are catalogued with each write."""
+        return {**self.tags, **self.stewardship}
+
+
+def _strictness(tags: Mapping[str, Any]) -> int:
+    name = str(tags.get("data_classification")).lower()
+    return DATA_CLASSES.index(name) if name in DATA_CLASSES else -1

@@ -1,36 +1,77 @@
 """Folders of text files as tables with the columns of ``landing_files`` or ``govern_documents``.
 
-These are Spark file scans. As with any such scan, empty files and names that start with ``_`` or
-``.`` are passed over; ``lakeward.sources.listing`` sees those too.
+The files come from a complete listing and are read by the executors, so empty files and names that
+start with ``_`` or ``.`` count like any other, and a file of records may have any size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lakeward.functions.dates import utc_clock_time
+from lakeward.sources.listing import dealt_to_tasks, list_files, task_file_system
 from lakeward.sources.storage import Storage
 
+# A file of records is passed on in pieces of about this size.
+PIECE_BYTES = 8 * 2**20
+# No single value is larger: a document beyond it is reported, and such a record is cut.
+MAX_VALUE_BYTES = 256 * 2**20
 
-def read_uploads(
-    spark: SparkSession, folder: str, name_pattern: str = "*", by_line: bool = False
-) -> DataFrame:
-    """The files of a bucket folder whose names match a glob, one row for each.
+Cutter = Callable[[pa.NativeFile, int], Iterator[bytes | None]]
+"""Given an open file and its size: its pieces, each of which parses like a file of its own."""
 
-    With ``by_line`` every line, with its line end, is a row of its own. That lets Spark split a
-    large file over many tasks, and suits formats whose records never span lines.
-    """
-    storage = Storage(spark, folder)
-    return _scan_text(spark, storage, [""], name_pattern, by_line).select(
-        F.xxhash64("path").alias("file_id"),
-        F.lit(storage.root.rpartition("/")[2]).alias("bucket_name"),
-        F.col("path").alias("object_name"),
-        F.col("modified_at").alias("uploaded_at"),
-        F.concat("body", F.lit("\n" if by_line else "")).alias("body"),
-    )
+
+def whole_document(stream: pa.NativeFile, size: int) -> Iterator[bytes | None]:
+    """The file as one piece, which is null if the file is too large for that."""
+    yield stream.read() if size <= MAX_VALUE_BYTES else None
+
+
+def in_pieces(end_of_records: Callable[[bytes], int], header: bytes = b"") -> Cutter:
+    """Cut a file where ``end_of_records`` says. Pieces after the first start with ``header``."""
+
+    def cut(stream: pa.NativeFile, size: int) -> Iterator[bytes]:
+        lead, rest = b"", stream.read(PIECE_BYTES)
+        while block := stream.read(PIECE_BYTES):
+            if end := end_of_records(rest) or _forced_end(rest):
+                yield lead + rest[:end]
+                lead = header if rest[:end].strip(b"\r\n") else lead
+            rest = rest[end:] + block
+        yield lead + rest
+
+    return cut
+
+
+def end_of_lines(text: bytes) -> int:
+    """The length of the complete lines that ``text`` starts with."""
+    return text.rfind(b"\n") + 1
+
+
+def with_bodies(files: DataFrame, folder: str, cutter: Cutter = whole_document) -> DataFrame:
+    """Rows of ``list_files`` for ``folder`` with their ``body``: one row for each piece."""
+    file_system, root = task_file_system(Storage(files.sparkSession, folder))
+
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, bodies, held = [], [], 0
+            for row, (name, size) in enumerate(zip(batch["object_name"], batch["file_size"])):
+                with file_system.open_input_stream(f"{root}/{name}", compression=None) as stream:
+                    for piece in cutter(stream, size.as_py()):
+                        rows.append(row)
+                        bodies.append(None if piece is None else piece.decode(errors="replace"))
+                        held += len(piece or b"")
+                        if held >= PIECE_BYTES:
+                            yield _with_texts(batch, rows, bodies)
+                            rows, bodies, held = [], [], 0
+            yield _with_texts(batch, rows, bodies)
+
+    schema = StructType(list(files.schema)).add("body", "string")
+    return dealt_to_tasks(files).mapInArrow(read, schema).drop("file_size")
 
 
 def read_documents(
@@ -40,32 +81,47 @@ def read_documents(
 
     A ``.json`` file is one document. A ``.jsonl`` or ``.txt`` file holds one document per line.
     """
-    storage = Storage(spark, folder)
-    present = [name for name in subfolders if storage.exists(name)]
-    single = _scan_text(spark, storage, present, "*.json", by_line=False)
-    bundled = _scan_text(spark, storage, present, "*.{jsonl,txt}", by_line=True)
-    return single.unionByName(bundled).select(
-        F.xxhash64("path", "body").alias("document_id"),
-        F.col("path").alias("doc_path"),
-        F.col("modified_at").alias("stored_at"),
-        "body",
-    )
+    files, name = list_files(spark, folder, subfolders), F.col("object_name")
+    single = with_bodies(files.where(name.endswith(".json")), folder)
+    bundles = files.where(name.rlike(r"\.(jsonl|txt)\z"))
+    lines = F.split(F.regexp_replace("body", r"\n\z", ""), "\n")
+    bundled = with_bodies(bundles, folder, in_pieces(end_of_lines))
+    return _as_documents(single.unionByName(bundled.withColumn("body", F.explode(lines))))
 
 
-def _scan_text(
-    spark: SparkSession, storage: Storage, folders: Sequence[str], pattern: str, by_line: bool
-) -> DataFrame:
-    texts = spark.read.text(
-        [storage.uri(folder) for folder in folders],
-        wholetext=not by_line,
-        lineSep="\n",
-        pathGlobFilter=pattern,
-        recursiveFileLookup=True,
-    )
+def scan_own_documents(spark: SparkSession, folder: str, subfolders: Sequence[str]) -> DataFrame:
+    """The ``.json`` documents that this library wrote, by a plain and much quicker file scan.
+
+    Such a scan passes over empty and hidden files, which the library never writes.
+    """
+    storage = Storage(spark, folder)
+    scan = partial(spark.read.text, wholetext=True, recursiveFileLookup=True)
+    texts = scan([storage.uri(n) for n in subfolders if storage.exists(n)], pathGlobFilter="*.json")
     escaped = F.regexp_replace("_metadata.file_path", r"^[^:/]+:(//[^/]*)?", "")
     path = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
-    return texts.select(
-        F.substr(path, F.lit(len(storage.root_path) + 2)).alias("path"),
-        utc_clock_time(F.col("_metadata.file_modification_time")).alias("modified_at"),
-        F.col("value").alias("body"),
+    return _as_documents(
+        texts.select(
+            F.substr(path, F.lit(len(storage.root_path) + 2)).alias("object_name"),
+            utc_clock_time(F.col("_metadata.file_modification_time")).alias("uploaded_at"),
+            F.col("value").alias("body"),
+        )
     )
+
+
+def _as_documents(files: DataFrame) -> DataFrame:
+    return files.select(
+        F.xxhash64("object_name", "body").alias("document_id"),
+        F.col("object_name").alias("doc_path"),
+        F.col("uploaded_at").alias("stored_at"),
+        "body",
+    )
+
+
+def _forced_end(text: bytes) -> int:
+    """Where to cut text that holds no complete record: nowhere, until it grows too large."""
+    return 0 if len(text) < MAX_VALUE_BYTES else end_of_lines(text) or len(text)
+
+
+def _with_texts(batch: pa.RecordBatch, rows: list[int], bodies: list[str | None]) -> pa.RecordBatch:
+    chosen = batch.take(pa.array(rows, pa.int32()))
+    return chosen.append_column("body", pa.array(bodies, pa.string()))

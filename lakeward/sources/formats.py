@@ -80,10 +80,14 @@ def scan_files(
 
     The ``schema`` of CSV is matched to the header by name. Without one the types are inferred,
     which costs an extra pass. ``options`` go to Spark's reader, for example ``rowTag`` for XML or
-    ``mode`` to tolerate bad records.
+    ``mode`` to tolerate bad records. A large CSV file is split over many tasks unless a quoted
+    field holds a line break; give ``multiLine`` to spare the pass that finds that out.
     """
     file_format = format_name(file_format)
-    settings = {**outside_options(file_format), **options}
+    settings = outside_options(file_format)
+    if file_format == "csv" and "multiLine" not in options and _can_split_by_line(spark, path):
+        settings["multiLine"] = "false"
+    settings |= options
     load = partial(spark.read.load, path, file_format, **settings)
     if schema is None:
         frame = load(inferSchema=True)
@@ -99,6 +103,20 @@ def scan_files(
     )
 
 
+def quoted_name(name: str) -> str:
+    """``name`` as an identifier in SQL, even if it holds dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column_named(name: str) -> Column:
-    """The column with exactly this name, even if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """The column with exactly this name."""
+    return F.col(quoted_name(name))
+
+
+def _can_split_by_line(spark: SparkSession, path: str) -> bool:
+    """Whether splitting would give more tasks than files, and every line is a whole record."""
+    lines = spark.read.text(path)
+    if lines.rdd.getNumPartitions() <= len(lines.inputFiles()):
+        return False
+    leaves_quote_open = F.regexp_count("value", F.lit('"')) % 2 == 1
+    return lines.where(leaves_quote_open).isEmpty()

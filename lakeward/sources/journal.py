@@ -17,6 +17,12 @@ from lakeward.sources.dataset import Dataset, Zone
 from lakeward.sources.storage import Storage, unique_name
 from lakeward.sources.versions import Version
 
+SECTIONS = ("metadata", "lineage", "quality")
+JOURNAL_FOLDERS = (
+    *[f"{Zone.METADATA}/{name}" for name in (*SECTIONS, "runs")],
+    f"{Zone.SECURITY}/access_records",
+)
+
 
 def utc_now() -> str:
     """The present time in UTC, as the documents spell it."""
@@ -32,6 +38,8 @@ class Journal:
     def record_write(self, dataset: Dataset, version: Version) -> None:
         """Catalog a version and log an edge from each source. Doing so twice adds nothing."""
         stem = f"{dataset.zone}/{_file_stem(dataset.name)}-{version.write_id}"
+        if self._storage.exists(f"{Zone.METADATA}/metadata/{stem}.json"):
+            return
         facts = {
             "source_bucket": dataset.zone,
             "object_name": dataset.name,
@@ -41,22 +49,28 @@ class Journal:
             "columns": version.schema.names,
             "column_types": {f.name: f.dataType.simpleString() for f in version.schema},
         }
-        self._store(f"{Zone.METADATA}/metadata/{stem}", {**dataset.tags, **facts})
-        for position, source in enumerate(dataset.sources, start=1):
+        for position, source in enumerate(version.source_writes, start=1):
             edge = {
                 "timestamp": version.written_at,
                 "source": _address(source),
-                "target": _address(dataset),
-                "transformation": dataset.transformation,
+                "target": _address(dataset.path),
+                "transformation": version.transformation,
             }
             self._store(f"{Zone.METADATA}/lineage/{stem}-{position}", edge)
+        self._store(f"{Zone.METADATA}/metadata/{stem}", {**version.tags, **facts})
 
     def record_quality_run(
-        self, dataset_name: str, row_count: int, checks: Sequence[Mapping[str, Any]]
+        self,
+        dataset_name: str,
+        row_count: int,
+        checks: Sequence[Mapping[str, Any]],
+        checked: Dataset | None = None,
     ) -> None:
-        """Add one validation run to the quality history."""
+        """Add one validation run to the quality history, tied to the ``checked`` dataset."""
         run = {
             "dataset": dataset_name,
+            "source_bucket": checked and checked.zone,
+            "object_name": checked and checked.name,
             "timestamp": utc_now(),
             "row_count": row_count,
             "checks": checks,
@@ -69,7 +83,7 @@ class Journal:
             **details,
             "timestamp": utc_now(),
             "user_name": user_name,
-            "dataset": _address(dataset),
+            "dataset": _address(dataset.path),
         }
         self._store(f"{Zone.SECURITY}/access_records/{unique_name()}", access)
 
@@ -85,8 +99,9 @@ class Journal:
         self._storage.create_text(f"{stem}.json", json.dumps(document, default=str))
 
 
-def _address(dataset: Dataset) -> dict[str, str]:
-    return {"bucket": dataset.zone, "object": dataset.name}
+def _address(path: str) -> dict[str, str]:
+    bucket, _, name = path.partition("/")
+    return {"bucket": bucket, "object": name}
 
 
 def _stage_stem(run_id: str, stage: str) -> str:

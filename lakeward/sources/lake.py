@@ -2,34 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping, Sequence
-from contextlib import AbstractContextManager, ExitStack
-from dataclasses import replace
+from collections.abc import Callable, Collection, Mapping
+from contextlib import ExitStack
+from dataclasses import asdict, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lakeward.operators.changes import Upsert
+from lakeward.operators.relational import stack
 from lakeward.sources.dataset import Dataset, Zone
-from lakeward.sources.folders import read_documents
+from lakeward.sources.folders import scan_own_documents
 from lakeward.sources.formats import READ_OPTIONS, WRITE_OPTIONS, column_named, scan_files
-from lakeward.sources.journal import Journal, utc_now
+from lakeward.sources.journal import SECTIONS, Journal, utc_now
 from lakeward.sources.storage import Storage
-from lakeward.sources.versions import (
-    Load,
-    Version,
-    current_version,
-    partition_of,
-    publish_version,
-)
+from lakeward.sources.versions import DatasetFiles, Load, Version, partition_of
 from lakeward.workspace import run_together
 
 Partitions = Collection[str | None]
 
-# Folders are named like partitions, so that Spark reads any choice of them as one table.
-_WRITE_PREFIX = "write="
-
 # After a merge, every task holds rows of every partition. Beyond this many, the rows are regrouped
 # before writing; Spark splits the partitions that are large.
 _MAX_FILES_PER_TASK = 8
@@ -44,53 +37,57 @@ def partitions_in(frame: DataFrame, dataset: Dataset) -> set[str | None]:
 class Lake:
     """Reads and writes the datasets under ``root``, which is any address that Spark can reach.
 
-    A write stores its rows first, then publishes them, and last records them in the govern zone.
-    Nothing published is changed or deleted. A dataset may have one writer at a time.
+    A write stages its rows first, then commits them and moves them into the dataset's folder, and
+    last records them in the govern zone. A dataset may have one writer at a time. A DataFrame that
+    was read before its dataset was replaced has to be read again.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.storage = Storage(spark, root)
         self.journal = Journal(self.storage)
+        self._handled: dict[Dataset, DatasetFiles] = {}
 
     def version(self, dataset: Dataset) -> Version:
         """The dataset's current version; its number is 0 before the first write."""
-        return current_version(self.storage, dataset)
+        return self._files(dataset).current_version()
 
     def exists(self, dataset: Dataset) -> bool:
         """Whether the dataset can be read."""
-        return self.storage.is_file(dataset.path) or self.version(dataset).number > 0
+        return self.storage.exists(dataset.path) or self.version(dataset).number > 0
+
+    def is_stale(self, dataset: Dataset) -> bool:
+        """Whether the dataset is missing, or the lake has written one of its sources since."""
+        version = self.version(dataset)
+        return not version.number or version.source_writes != self._source_writes(dataset)
 
     def partitions(self, dataset: Dataset) -> set[str | None]:
         """The values, as text, of the stored partitions."""
-        return {partition_of(folder) for folder in self.version(dataset).folders}
+        locations = self._files(dataset).locations(self.version(dataset))
+        return {partition_of(folder) for folders in locations.values() for folder in folders}
 
     def read(self, dataset: Dataset, partitions: Partitions | None = None) -> DataFrame:
         """The dataset's current rows, or only those of some ``partitions``.
 
-        A single file that another tool has put at the dataset's path is read as it is.
+        A file or a folder of part files that another tool has put at its path is read as it is.
         """
-        if self.storage.is_file(dataset.path):
-            uri = self.storage.uri(dataset.path)
-            return scan_files(self.spark, uri, dataset.file_format, dataset.schema)
         version = self.version(dataset)
-        if not version.number:
+        if version.number:
+            rows = self._scan(dataset, version, partitions)
+            return Upsert(**version.upsert).resolve(rows) if version.change_rows else rows
+        if not self.storage.exists(dataset.path):
             raise FileNotFoundError(f"{dataset.path} is not in the lake at {self.storage.root}")
-        return self._scan(dataset, version, partitions)
+        uri = self.storage.uri(dataset.path)
+        return scan_files(self.spark, uri, dataset.file_format, dataset.schema)
 
     def documents(self) -> DataFrame:
-        """The catalog, lineage and quality documents of the govern zone; none if it is absent."""
-        return read_documents(
-            self.spark, self.storage.uri(Zone.METADATA), ("metadata", "lineage", "quality")
-        )
+        """The catalog, lineage and quality documents that the lake has written about itself."""
+        return scan_own_documents(self.spark, self.storage.uri(Zone.METADATA), SECTIONS)
 
-    def write(self, frame: DataFrame, dataset: Dataset, load: Load | None = None) -> Version:
+    def write(self, frame: DataFrame, dataset: Dataset) -> Version:
         """Replace the dataset with ``frame``, creating its zone if need be."""
-        base = self.version(dataset)
-        if base.includes(load):
-            return self._record(dataset, base)
         self._refuse_own_input(frame, dataset)
-        return self._publish(dataset, self._stage(frame, dataset, base, load))
+        return self._publish(dataset, self._stage(frame, dataset, self.recover(dataset)))
 
     def write_all(self, frames: Mapping[Dataset, DataFrame]) -> list[Version]:
         """Replace several datasets at once. If writing any of them fails, none is kept."""
@@ -98,24 +95,26 @@ class Lake:
             writes = []
             for dataset, frame in frames.items():
                 self._refuse_own_input(frame, dataset)
-                folder = folders.enter_context(self._new_folder(dataset))
-                writes.append(partial(self._fill, folder, frame, dataset, self.version(dataset)))
+                base = self.recover(dataset)
+                place = folders.enter_context(self._files(dataset).staging())
+                writes.append(partial(self._fill, *place, frame, dataset, base))
             staged = run_together(self.spark, *writes)
         publishing = [partial(self._publish, *pair) for pair in zip(frames, staged)]
         return run_together(self.spark, *publishing)
 
-    def append(self, frame: DataFrame, dataset: Dataset, load: Load) -> Version:
-        """Add rows without touching the stored ones. A repeated load adds nothing."""
+    def append(self, frame: DataFrame, dataset: Dataset, load: Load | None = None) -> Version:
+        """Add rows without touching the stored ones. A repeated ``load`` adds nothing."""
         return self.replace_partitions(frame, dataset, (), load)
 
     def replace_partitions(
-        self, frame: DataFrame, dataset: Dataset, partitions: Partitions, load: Load
+        self, frame: DataFrame, dataset: Dataset, partitions: Partitions, load: Load | None = None
     ) -> Version:
-        """Put ``frame`` in the place of some partitions. A repeated load changes nothing."""
-        base = self.version(dataset)
+        """Put ``frame`` in the place of some partitions. A repeated ``load`` changes nothing."""
+        base = self.recover(dataset)
         if base.includes(load):
-            return self._record(dataset, base)
-        return self._amend(frame, dataset, base, partitions, load)
+            return base
+        amended = self._stage_beside(frame, dataset, base, partitions)
+        return self._publish(dataset, amended.with_load(load))
 
     def merge(
         self,
@@ -124,116 +123,143 @@ class Lake:
         combine: Callable[[DataFrame], DataFrame],
         load: Load | None = None,
     ) -> Version:
-        """Upsert: store ``combine`` of the stored rows and ``changes`` taken together.
+        """Store ``combine`` of the stored rows and ``changes`` taken together.
 
         Only the partitions that ``changes`` touches are read and rewritten, so ``combine`` must
         keep each row in its partition. A repeated ``load`` changes nothing; it can be left out
         if ``combine`` ignores repeated rows anyway.
         """
-        base = self.version(dataset)
+        base = self.recover(dataset)
         if base.includes(load):
-            return self._record(dataset, base)
+            return base
         touched = partitions_in(changes, dataset) if dataset.partition_by else None
         rows = self._scan(dataset, base, touched).unionByName(changes) if base.number else changes
         merged = combine(rows)
         if touched is None:
-            return self._publish(dataset, self._stage(merged, dataset, base, load))
+            return self._publish(dataset, self._stage(merged, dataset, base).with_load(load))
         if len(touched) > _MAX_FILES_PER_TASK:
             merged = merged.hint("rebalance", dataset.partition_by)
-        return self._amend(merged, dataset, base, touched, load)
+        amended = self._stage_beside(merged, dataset, base, touched)
+        return self._publish(dataset, amended.with_load(load))
 
-    def superseded_folders(self, dataset: Dataset) -> list[str]:
-        """The folders of earlier or failed writes, for an operator or lifecycle rule to clear.
+    def upsert(self, changes: DataFrame, dataset: Dataset, load: Load | None = None) -> Version:
+        """Apply ``changes`` by the dataset's ``upsert`` rule, at a cost that follows their size.
 
-        The folder of a write that is still running is listed too.
+        They are stored beside the earlier rows, and ``read`` resolves the two. Only when half of
+        the stored rows are such changes is the dataset written whole again, so over any number of
+        loads a row is written three times at most. Use ``compact`` before other tools read it.
+        """
+        base = self.recover(dataset)
+        if base.includes(load) or 2 * base.change_rows >= base.row_count:
+            return self.merge(changes, dataset, dataset.upsert.resolve, load)
+        grown = self._stage_beside(dataset.upsert.resolve(changes), dataset, base, ())
+        change_rows = base.change_rows + grown.row_count - base.row_count
+        return self._publish(dataset, replace(grown, change_rows=change_rows).with_load(load))
+
+    def compact(self, dataset: Dataset) -> Version:
+        """Write the current rows anew, which resolves pending upserts and joins small files."""
+        base = self.recover(dataset)
+        as_stored = replace(dataset, partition_by=base.partition_by, tags=base.tags)
+        packed = self._stage(self.read(dataset), as_stored, base)
+        lineage = {"source_writes": base.source_writes, "transformation": base.transformation}
+        return self._publish(dataset, replace(packed, **lineage))
+
+    def recover(self, dataset: Dataset) -> Version:
+        """Complete or discard a write that was stopped, and return the current version.
+
+        Every write begins with this. A job that reads a dataset in order to change it calls it
+        before reading.
         """
-        names = self.storage.subfolders(dataset.path)
-        folders = [name for name in names if name.startswith(_WRITE_PREFIX)]
-        if dataset.partition_by:
-            folders = [part for name in folders for part in self._partition_folders(dataset, name)]
-        in_use = set(self.version(dataset).folders)
-        return [self.storage.uri(f"{dataset.path}/{f}") for f in folders if f not in in_use]
+        files = self._files(dataset)
+        version = files.current_version()
+        if version.number:
+            files.put_in_place(version)
+            self.journal.record_write(dataset, version)
+        elif self.storage.exists(dataset.path):
+            raise FileExistsError(f"{dataset.path} is from another tool; it isn't replaced")
+        files.retire_abandoned()
+        return version
+
+    def superseded_folders(self, dataset: Dataset) -> list[str]:
+        """The archived folders of earlier runs, for an operator or lifecycle rule to clear."""
+        return self._files(dataset).archived()
+
+    def _files(self, dataset: Dataset) -> DatasetFiles:
+        return self._handled.setdefault(dataset, DatasetFiles(self.storage, dataset.path))
+
+    def _source_writes(self, dataset: Dataset) -> dict[str, str]:
+        return {source.path: self.version(source).write_id for source in dataset.sources}
 
     def _scan(self, dataset: Dataset, version: Version, partitions: Partitions | None) -> DataFrame:
         schema = StructType.fromDDL(dataset.schema) if dataset.schema else version.schema
-        base_path = self.storage.uri(dataset.path)
-        paths = [
-            f"{base_path}/{folder}"
-            for folder in version.folders
-            if partitions is None or partition_of(folder) in partitions
-        ]
-        options = {**READ_OPTIONS[dataset.file_format], "basePath": base_path}
-        rows = self.spark.read.load(paths, dataset.file_format, schema, **options)
-        return rows.select(*map(column_named, schema.names))
-
-    def _new_folder(self, dataset: Dataset) -> AbstractContextManager[str]:
-        if self.storage.is_file(dataset.path):
-            raise FileExistsError(f"{dataset.path} is a file from another tool; it isn't replaced")
-        return self.storage.new_folder(dataset.path, _WRITE_PREFIX)
-
-    def _stage(
-        self, frame: DataFrame, dataset: Dataset, base: Version, load: Load | None
+        scans = []
+        for base, folders in self._files(dataset).locations(version).items():
+            paths = [
+                self.storage.uri(folder)
+                for folder in folders
+                if partitions is None or partition_of(folder) in partitions
+            ]
+            options = {**READ_OPTIONS[dataset.file_format], "basePath": self.storage.uri(base)}
+            scans.append(self.spark.read.load(paths, dataset.file_format, schema, **options))
+        return stack(*scans).select(*map(column_named, schema.names))
+
+    def _stage(self, frame: DataFrame, dataset: Dataset, base: Version) -> Version:
+        with self._files(dataset).staging() as place:
+            return self._fill(*place, frame, dataset, base)
+
+    def _fill(
+        self, write_id: str, uri: str, frame: DataFrame, dataset: Dataset, base: Version
     ) -> Version:
-        with self._new_folder(dataset) as folder:
-            return self._fill(folder, frame, dataset, base).with_load(load)
-
-    def _fill(self, folder: str, frame: DataFrame, dataset: Dataset, base: Version) -> Version:
         """Write ``frame`` and describe the version after ``base`` that would hold just that."""
-        written = Observation()
+        source_writes, written = self._source_writes(dataset), Observation()
         frame.observe(written, F.count("*").alias("rows")).write.save(
-            self.storage.uri(f"{dataset.path}/{folder}"),
+            uri,
             dataset.file_format,
             partitionBy=dataset.partition_by,
             **WRITE_OPTIONS[dataset.file_format],
         )
         return Version(
             number=base.number + 1,
-            write_id=folder.removeprefix(_WRITE_PREFIX),
+            write_id=write_id,
             written_at=utc_now(),
             row_count=written.get["rows"],
             schema_json=frame.schema.jsonValue(),
-            folders=self._partition_folders(dataset, folder) if dataset.partition_by else [folder],
+            partition_by=dataset.partition_by,
+            tags=dataset.catalog_tags,
+            transformation=dataset.transformation,
             loads=base.loads,
+            source_writes=source_writes,
+            upsert=dataset.upsert and asdict(dataset.upsert),
         )
 
-    def _amend(
-        self,
-        frame: DataFrame,
-        dataset: Dataset,
-        base: Version,
-        replaced: Partitions,
-        load: Load | None,
+    def _stage_beside(
+        self, frame: DataFrame, dataset: Dataset, base: Version, replaced: Partitions
     ) -> Version:
-        """Publish ``frame`` together with all of ``base`` but its ``replaced`` partitions."""
-        if base.number and _column_types(frame.schema) != _column_types(base.schema):
+        """Write ``frame`` and describe it beside ``base``, less its ``replaced`` partitions."""
+        if not base.number:
+            return self._stage(frame, dataset, base)
+        if _column_types(frame.schema) != _column_types(base.schema):
             raise ValueError(
                 f"{dataset.path} holds {base.schema.simpleString()}, "
                 f"but the load has {frame.schema.simpleString()}"
             )
-        kept = [folder for folder in base.folders if partition_of(folder) not in replaced]
-
-        def count_kept() -> int:
-            if 0 < len(kept) < len(base.folders):
-                return base.row_count - self._scan(dataset, base, replaced).count()
-            return base.row_count if kept else 0
-
-        stage = partial(self._stage, frame, dataset, base, load)
-        new, kept_rows = run_together(self.spark, stage, count_kept)
-        whole = replace(new, folders=kept + new.folders, row_count=kept_rows + new.row_count)
-        return self._publish(dataset, whole)
+        stored = self.storage.subfolders(dataset.path) if replaced else []
+        folders = [name for name in stored if partition_of(name) in replaced]
+        in_stored_order = frame.select(*map(column_named, base.schema.names))
+        new, lost_rows = run_together(
+            self.spark,
+            partial(self._stage, in_stored_order, dataset, base),
+            lambda: self._scan(dataset, base, replaced).count() if folders else 0,
+        )
+        return replace(new, replaced=folders, row_count=base.row_count - lost_rows + new.row_count)
 
     def _publish(self, dataset: Dataset, version: Version) -> Version:
-        publish_version(self.storage, dataset, version)
-        return self._record(dataset, version)
-
-    def _record(self, dataset: Dataset, version: Version) -> Version:
-        """Also called for a repeated load, in case its first attempt stopped just before this."""
+        files = self._files(dataset)
+        files.commit(version)
+        files.put_in_place(version)
         self.journal.record_write(dataset, version)
         return version
 
-    def _partition_folders(self, dataset: Dataset, folder: str) -> Sequence[str]:
-        return [f"{folder}/{name}" for name in self.storage.subfolders(f"{dataset.path}/{folder}")]
-
     def _refuse_own_input(self, frame: DataFrame, dataset: Dataset) -> None:
         """A job that replaces its own input gives another result each time it is retried."""
         if any(self.storage.is_under(uri, dataset.path) for uri in frame.inputFiles()):

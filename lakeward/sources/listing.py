@@ -1,15 +1,14 @@
 """Complete listings and checksums of a folder, made by the executors.
 
 Spark's file scans pass over empty files and names that start with ``_`` or ``.``, and can't hold a
-file of more than 2 GB. An inventory must not, so these functions go through ``pyarrow.fs``. Their
-task code is nested, which lets it run on executors that don't have this package.
+file of more than 2 GB. An inventory must not, so these functions go through ``pyarrow.fs``.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
@@ -26,43 +25,53 @@ _BATCH_ROWS = 10_000
 _READ_BYTES = 8 * 1024 * 1024
 
 
+def list_files(spark: SparkSession, folder: str, subfolders: Sequence[str] = ("",)) -> DataFrame:
+    """Every file under a zone folder, or under some of its ``subfolders``, with its ``file_size``.
+
+    The other columns are those of ``landing_files``. A file that is written again gets a new id.
+    """
+    files, root = task_file_system(Storage(spark, folder))
+    modified = F.timestamp_micros(F.expr("modified_nanos div 1000"))
+    return _walk(spark, files, [f"{root}/{name}".rstrip("/") for name in subfolders]).select(
+        F.xxhash64("path", "modified_nanos", "file_size").alias("file_id"),
+        F.lit(root.rpartition("/")[2]).alias("bucket_name"),
+        F.substr("path", F.lit(len(root) + 2)).alias("object_name"),
+        utc_clock_time(modified).alias("uploaded_at"),
+        "file_size",
+    )
+
+
 def list_uploads(spark: SparkSession, folder: str) -> DataFrame:
     """Every file under a zone folder, in the form of ``inventory.describe_uploads``.
 
     ``file_hash`` is computed only if it is used, by streaming each file through a task.
     """
-    storage = Storage(spark, folder)
-    files, root = _open(storage)
+    files, root = task_file_system(Storage(spark, folder))
 
-    def checksum(path: str) -> str:
+    def checksum(name: str) -> str:
         digest = hashlib.sha256()
-        with files.open_input_stream(path, compression=None) as stream:
+        with files.open_input_stream(f"{root}/{name}", compression=None) as stream:
             while block := stream.read(_READ_BYTES):
                 digest.update(block)
         return digest.hexdigest()
 
-    modified = F.timestamp_micros(F.expr("modified_nanos div 1000"))
-    return (
-        _walk(spark, files, root)
-        .repartition(spark.sparkContext.defaultParallelism)
-        .select(
-            F.xxhash64("path").alias("file_id"),
-            F.lit(root.rpartition("/")[2]).alias("bucket_name"),
-            F.substr("path", F.lit(len(root) + 2)).alias("object_name"),
-            utc_clock_time(modified).alias("uploaded_at"),
-            "file_size",
-            F.udf(checksum, "string", useArrow=True)("path").alias("file_hash"),
-        )
-    )
+    file_hash = F.udf(checksum, "string", useArrow=True)("object_name")
+    return dealt_to_tasks(list_files(spark, folder)).withColumn("file_hash", file_hash)
+
+
+def dealt_to_tasks(files: DataFrame) -> DataFrame:
+    """Spread a listing over all cores, since its rows are small but reading their files is not."""
+    return files.repartition(files.sparkSession.sparkContext.defaultParallelism, "object_name")
 
 
-def _open(storage: Storage) -> tuple[FileSystem, str]:
+def task_file_system(storage: Storage) -> tuple[FileSystem, str]:
+    """A file system that tasks can use to reach ``storage``, and the root's path in it."""
     if storage.root.startswith("file:"):
         return LocalFileSystem(), storage.root_path
     return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", storage.root))
 
 
-def _walk(spark: SparkSession, files: FileSystem, root: str) -> DataFrame:
+def _walk(spark: SparkSession, files: FileSystem, roots: Sequence[str]) -> DataFrame:
     """List the tree level by level, with the folders of each level spread over the cluster."""
 
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,7 +85,7 @@ def _walk(spark: SparkSession, files: FileSystem, root: str) -> DataFrame:
             }
             yield from pa.table(columns).to_batches(_BATCH_ROWS)
 
-    folders, folder_count, levels = small_frame(spark, [(root,)], "path string"), 1, []
+    folders, folder_count, levels = small_frame(spark, zip(roots), "path string"), len(roots), []
     while folder_count:
         tasks = min(folder_count, spark.sparkContext.defaultParallelism)
         level, measured = checkpoint_and_measure(

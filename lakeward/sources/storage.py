@@ -7,8 +7,6 @@ by Spark itself.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 from datetime import UTC, datetime
 from urllib.parse import unquote, urlsplit
 
@@ -41,10 +39,6 @@ class Storage:
         """Whether there is a file or folder at ``path``."""
         return self._files.exists(self._resolve(path))
 
-    def is_file(self, path: str) -> bool:
-        """Whether ``path`` is a single file."""
-        return self._files.isFile(self._resolve(path))
-
     def holds_files(self, folder: str) -> bool:
         """Whether any file lies under ``folder``, at any depth."""
         return self.exists(folder) and self._files.listFiles(self._resolve(folder), True).hasNext()
@@ -55,10 +49,14 @@ class Storage:
         inside = f"{unquote(address.path)}/".startswith(f"{self.root_path}/{folder}/")
         return inside and address.netloc == self._authority
 
+    def entries(self, folder: str) -> dict[str, bool]:
+        """The sorted names in ``folder``, and whether each is a folder; none if it is absent."""
+        found = self._files.listStatus(self._resolve(folder)) if self.exists(folder) else []
+        return dict(sorted((entry.getPath().getName(), entry.isDirectory()) for entry in found))
+
     def subfolders(self, folder: str) -> list[str]:
-        """The names of the folders directly in ``folder``, sorted; none if it doesn't exist."""
-        entries = self._files.listStatus(self._resolve(folder)) if self.exists(folder) else []
-        return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+        """The names of the folders directly in ``folder``, sorted."""
+        return [name for name, is_folder in self.entries(folder).items() if is_folder]
 
     def last_match(self, pattern: str) -> str | None:
         """The name of the last file, in name order, that matches a glob ``pattern``."""
@@ -88,18 +86,18 @@ class Storage:
             raise OSError(f"Could not create {self.uri(path)}")
         return True
 
-    @contextmanager
-    def new_folder(self, parent: str, prefix: str) -> Iterator[str]:
-        """The name of a folder that doesn't exist yet, for the block to fill.
-
-        If the block fails, that folder and nothing else is removed again.
-        """
-        name = prefix + unique_name()
-        try:
-            yield name
-        except Exception:
-            self._files.delete(self._resolve(f"{parent}/{name}"), True)
-            raise
+    def move(self, source: str, target: str) -> None:
+        """Give a file or folder a path that is still free."""
+        destination = self._resolve(target)
+        self._files.mkdirs(destination.getParent())
+        if self._files.exists(destination):
+            raise FileExistsError(self.uri(target))
+        if not self._files.rename(self._resolve(source), destination):
+            raise OSError(f"Could not move {self.uri(source)} to {self.uri(target)}")
+
+    def remove(self, path: str) -> None:
+        """Delete a file or folder. Only for what the caller has made itself, in this run."""
+        self._files.delete(self._resolve(path), True)
 
     def _resolve(self, path: str) -> JavaObject:
         return self._path_type(self.uri(path))

@@ -1,20 +1,29 @@
-"""The record of which folders make up a dataset at present.
+"""The commit record of a dataset, and the moves that put a committed write in its folder.
 
-Spark writes each load to a new folder. The load takes effect only when a numbered JSON file under
-``_versions`` names that folder, so a job that stops halfway leaves the earlier content readable.
+A dataset's folder holds its current files and nothing else, so any tool can read it. Spark writes a
+load to a staging folder under ``_lake``. The load takes effect when a small record there names it,
+and its files are then moved in. If a job stops before the record, the earlier content stands; if it
+stops after, the next writer completes the moves.
+
+Files that a write replaces are removed only if the same run made them. Those of earlier runs are
+kept under ``_superseded``, outside every zone, and it is for the lake's operator to clear them.
 """
 
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql.types import StructType
 
-from lakeward.sources.dataset import Dataset
-from lakeward.sources.storage import Storage
+from lakeward.sources.storage import Storage, unique_name
+
+CONTROL_FOLDER = "_lake"
+ARCHIVE_FOLDER = "_superseded"
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -33,15 +42,30 @@ class Load:
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a dataset. Number 0 stands for a dataset that has never been written."""
+    """One state of a dataset. Number 0 stands for a dataset that the lake has never written.
+
+    Attributes:
+        row_count: The stored rows, which include any ``change_rows``.
+        loads: The last sequence number of each load that has been applied.
+        source_writes: For each source, the write of it that was current at the time.
+        replaced: The partition folders that this write replaces, or null for the whole dataset.
+        upsert: The rule by which rows of one key are resolved, if there is one.
+        change_rows: The rows that upserts have added since the dataset was last written whole.
+    """
 
     number: int = 0
     write_id: str = ""
     written_at: str = ""
     row_count: int = 0
     schema_json: dict[str, Any] = field(default_factory=dict)
-    folders: list[str] = field(default_factory=list)
+    partition_by: str | None = None
+    tags: dict[str, Any] = field(default_factory=dict)
+    transformation: str | None = None
     loads: dict[str, int] = field(default_factory=dict)
+    source_writes: dict[str, str] = field(default_factory=dict)
+    replaced: list[str] | None = None
+    upsert: dict[str, Any] | None = None
+    change_rows: int = 0
 
     @property
     def schema(self) -> StructType:
@@ -58,21 +82,125 @@ class Version:
 
 
 def partition_of(folder: str) -> str | None:
-    """The value, as text, that a folder such as ``write=x/month_year=2024-01`` stands for."""
+    """The value, as text, that a folder such as ``month_year=2024-01`` stands for."""
     value = folder.rpartition("=")[2]
     return None if value == _NULL_PARTITION else unquote(value)
 
 
-def current_version(storage: Storage, dataset: Dataset) -> Version:
-    """The dataset's latest version."""
-    latest = storage.last_match(f"{dataset.path}/_versions/*.json")
-    if latest is None:
-        return Version()
-    return Version(**json.loads(storage.read_text(f"{dataset.path}/_versions/{latest}")))
-
-
-def publish_version(storage: Storage, dataset: Dataset, version: Version) -> None:
-    """Make ``version`` the current one, unless another writer has taken its number."""
-    path = f"{dataset.path}/_versions/{version.number:012d}.json"
-    if not storage.create_text(path, json.dumps(asdict(version))):
-        raise RuntimeError(f"{dataset.path} was changed by another writer; run the job again")
+class DatasetFiles:
+    """The files of the dataset at ``path``, as one run of a job handles them."""
+
+    def __init__(self, storage: Storage, path: str) -> None:
+        self._storage = storage
+        self._path = path
+        self._control = f"{CONTROL_FOLDER}/{path}"
+        self._archive = f"{ARCHIVE_FOLDER}/{path}"
+        self._made_in_this_run: set[str] = set()
+
+    def current_version(self) -> Version:
+        """The latest committed version."""
+        latest = self._storage.last_match(f"{self._control}/version-*.json")
+        if latest is None:
+            return Version()
+        return Version(**json.loads(self._storage.read_text(f"{self._control}/{latest}")))
+
+    def locations(self, version: Version) -> dict[str, list[str]]:
+        """Where ``version`` lies: each base folder with its partition folders, or with itself.
+
+        That is the dataset's own folder alone, except while a committed write is being moved in.
+        """
+        staged, arriving = self._staged(version.write_id), self._arriving(version)
+        if not self._storage.exists(staged):
+            left_out = {self._path: [], arriving: []}
+        elif version.replaced is None:
+            left_out = {staged: []}
+        else:
+            left_out = {self._path: version.replaced, staged: []}
+
+        def folders(base: str) -> list[str]:
+            if not version.partition_by:
+                return [base]
+            names = self._storage.subfolders(base)
+            return [f"{base}/{name}" for name in names if name not in left_out[base]]
+
+        return {base: folders(base) for base in left_out if self._storage.exists(base)}
+
+    def archived(self) -> list[str]:
+        """The addresses of the folders with what earlier runs wrote and later ones replaced."""
+        names = self._storage.subfolders(self._archive)
+        return [self._storage.uri(f"{self._archive}/{name}") for name in names]
+
+    @contextmanager
+    def staging(self) -> Iterator[tuple[str, str]]:
+        """A new write's id and the address to write to. A block that fails leaves nothing."""
+        write_id = unique_name()
+        folder = self._staged(write_id)
+        self._made_in_this_run.add(folder)
+        try:
+            yield write_id, self._storage.uri(folder)
+        except Exception:
+            self._retire(folder, write_id)
+            raise
+
+    def commit(self, version: Version) -> None:
+        """Make ``version`` the current one, unless another writer has come in between."""
+        record, follows = self._record(version.number), self.current_version().number + 1
+        text = json.dumps(asdict(version), default=str)
+        if version.number != follows or not self._storage.create_text(record, text):
+            raise RuntimeError(f"{self._path} was changed by another writer; run the job again")
+        self._made_in_this_run.add(record)
+
+    def put_in_place(self, version: Version) -> None:
+        """Move the files of the committed ``version`` in. After a stop, call it again."""
+        if self._record(version.number) not in self._made_in_this_run:
+            self._made_in_this_run.clear()
+        staged, arriving = self._staged(version.write_id), self._arriving(version)
+        if self._storage.exists(staged):
+            if version.replaced is None:
+                self._retire(self._path, version.write_id)
+                self._move(staged, self._path)
+            else:
+                for name in version.replaced:
+                    self._retire(f"{self._path}/{name}", version.write_id)
+                self._move(staged, arriving)
+        if self._storage.exists(arriving):
+            self._move_contents(arriving, self._path)
+            self._retire(arriving, version.write_id)
+        self._retire(self._record(version.number - 1), version.write_id)
+
+    def retire_abandoned(self) -> None:
+        """Take away the staging folders of writes that stopped before their commit."""
+        for name in self._storage.subfolders(self._control):
+            if name.startswith("staged-"):
+                self._retire(f"{self._control}/{name}", name.removeprefix("staged-"))
+
+    def _move_contents(self, source: str, target: str) -> None:
+        for name, is_folder in self._storage.entries(source).items():
+            if is_folder and self._storage.exists(f"{target}/{name}"):
+                self._move_contents(f"{source}/{name}", f"{target}/{name}")
+            elif name != "_SUCCESS":
+                self._storage.move(f"{source}/{name}", f"{target}/{name}")
+
+    def _move(self, source: str, target: str) -> None:
+        self._storage.move(source, target)
+        if source in self._made_in_this_run:
+            self._made_in_this_run.remove(source)
+            self._made_in_this_run.add(target)
+
+    def _retire(self, path: str, write_id: str) -> None:
+        """Remove ``path`` if this run made it or its folder, and otherwise archive it."""
+        parent, _, name = path.rpartition("/")
+        if self._made_in_this_run & {path, parent}:
+            self._storage.remove(path)
+            self._made_in_this_run.discard(path)
+        elif self._storage.exists(path):
+            self._storage.move(path, f"{self._archive}/{write_id}/{name}")
+
+    def _record(self, number: int) -> str:
+        return f"{self._control}/version-{number:012d}.json"
+
+    def _staged(self, write_id: str) -> str:
+        return f"{self._control}/staged-{write_id}"
+
+    def _arriving(self, version: Version) -> str:
+        return f"{self._control}/arriving-{version.write_id}"

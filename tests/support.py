@@ -5,16 +5,19 @@ from collections.abc import Iterable, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
+from itertools import count
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lakeward.sources.tables import TABLE_SCHEMAS
+from lakeward.sources.versions import DatasetFiles
 from lakeward.workspace import small_frame
 
 at = datetime.fromisoformat
@@ -108,6 +111,35 @@ def settings(spark: SparkSession, changes: Mapping[str, str]):
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
+class Stopped(Exception):
+    """Stands for the job being killed."""
+
+
+def run_despite_stops(job, monkeypatch, points=("before", "after")) -> None:
+    """Restart a job until it ends, with one stop at these ``points`` of each dataset's commit."""
+    commit, stopped = DatasetFiles.commit, set()
+
+    def stop_once(files, point):
+        if point in points and (files._path, point) not in stopped:
+            stopped.add((files._path, point))
+            raise Stopped
+
+    def commit_with_stops(files, version):
+        stop_once(files, "before")
+        commit(files, version)
+        stop_once(files, "after")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(DatasetFiles, "commit", commit_with_stops)
+        for restarts in count():
+            try:
+                job()
+                break
+            except (Stopped, StreamingQueryException) as error:
+                assert "Stopped" in f"{error!r} {error}"
+    assert restarts >= 2
+
+
 def _plain(value):
     """Structs, which Spark gives as rows and DuckDB as dictionaries, as tuples."""
     if isinstance(value, tuple | dict):

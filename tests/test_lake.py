@@ -4,6 +4,7 @@ import csv
 import json
 from dataclasses import replace
 from decimal import Decimal
+from itertools import count
 from pathlib import Path
 from random import Random
 
@@ -12,13 +13,14 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from lakeward import Dataset, Load, Zone
+from lakeward import Dataset, Lake, Load, Upsert, Zone
 from lakeward.operators.relational import aggregate
 from lakeward.plans.govern import catalog_of
 from lakeward.sources.formats import scan_files
-from lakeward.sources.versions import publish_version
+from lakeward.sources.storage import Storage
+from lakeward.sources.versions import DatasetFiles
 from lakeward.workspace import small_frame
-from tests.support import assert_rows, at, rows_of
+from tests.support import Stopped, assert_rows, at, rows_of, settings
 
 PLAIN = Dataset(Zone.PROCESS, "sales/plain.parquet")
 BY_MONTH = Dataset(Zone.PROCESS, "sales/by_month.parquet", partition_by="month")
@@ -42,6 +44,12 @@ def data_files(lake, dataset):
     return sorted(Path(lake.storage.root_path, dataset.path).rglob("part-*"))
 
 
+def plain_read(lake, dataset):
+    """The rows that a tool finds which knows nothing about the lake."""
+    reader = lake.spark.read.schema("month string, amount bigint")
+    return reader.parquet(lake.storage.uri(dataset.path)).select("month", "amount")
+
+
 def test_csv_keeps_every_value(spark, lake):
     random = Random(11)
     pieces = [*'a ,"\\\n\r\t#\0﻿😀', "NA", "null", "NaN"]
@@ -155,7 +163,7 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(lake, sales):
     assert_rows(lake.read(BY_MONTH), [("01", 1), ("a/b=c %", 12), (None, 13), ("04", 10)])
     assert lake.read(BY_MONTH, ["01"]).inputFiles() == untouched
     assert version.row_count == 4
-    assert len(lake.superseded_folders(BY_MONTH)) == 2
+    assert_rows(plain_read(lake, BY_MONTH), rows_of(lake.read(BY_MONTH)))
 
 
 def test_a_merge_into_many_partitions_makes_few_files(lake, sales):
@@ -177,7 +185,7 @@ def test_a_repeated_load_makes_up_for_a_lost_catalog_record(lake, sales, monkeyp
 def test_a_second_writer_cannot_take_the_same_version(lake, sales):
     version = lake.write(sales(), PLAIN)
     with pytest.raises(RuntimeError, match="another writer"):
-        publish_version(lake.storage, PLAIN, version)
+        DatasetFiles(lake.storage, PLAIN.path).commit(version)
 
 
 def test_a_file_from_another_tool_is_read_but_never_replaced(lake, sales):
@@ -194,3 +202,60 @@ def test_outside_xml_is_read_by_its_row_tag(spark, tmp_path):
     (tmp_path / "a.xml").write_text('<all><item id="7"><name>A &amp; B</name></item></all>')
     items = scan_files(spark, str(tmp_path), "XML", "_id int, name string", rowTag="item")
     assert rows_of(items) == [(7, "A & B")]
+
+
+def test_other_tools_see_only_current_rows_and_earlier_runs_lose_no_file(spark, lake, sales):
+    for amount in (1, 2):
+        lake.write(sales(("01", amount)), PLAIN)
+    assert rows_of(spark.read.parquet(lake.storage.uri(PLAIN.path))) == [("01", 2)]
+    assert lake.superseded_folders(PLAIN) == []
+
+    Lake(spark, lake.storage.root).write(sales(("01", 3)), PLAIN)
+    assert rows_of(plain_read(lake, PLAIN)) == [("01", 3)]
+    lake.write(sales(("01", 4)), PLAIN)
+    archived = [f"{folder}/plain.parquet" for folder in lake.superseded_folders(PLAIN)]
+    assert_rows(spark.read.parquet(*archived), [("01", 2), ("01", 3)])
+
+
+def test_a_write_that_stops_between_any_two_moves_is_read_whole(spark, lake, sales, monkeypatch):
+    lake.write(sales(("01", 0), ("02", 0)), BY_MONTH)
+    move, expected = Storage.move, [("02", 0)]
+    for stop_at in range(1, 6):
+
+        def move_or_stop(storage, source, target, made=count(1), last=stop_at):
+            if next(made) == last:
+                raise Stopped
+            move(storage, source, target)
+
+        changes = sales(("01", stop_at), ("02", stop_at)).coalesce(1)
+        with monkeypatch.context() as patch, pytest.raises(Stopped):
+            patch.setattr(Storage, "move", move_or_stop)
+            Lake(spark, lake.storage.root).replace_partitions(changes, BY_MONTH, ["01"])
+        expected.append(("02", stop_at))
+        assert_rows(lake.read(BY_MONTH), [*expected, ("01", stop_at)])
+        lake.recover(BY_MONTH)
+        assert_rows(plain_read(lake, BY_MONTH), [*expected, ("01", stop_at)])
+
+
+def test_ten_equal_upserts_write_each_row_about_twice(lake, sales):
+    dataset = replace(PLAIN, upsert=Upsert(["month"], ["amount"]))
+    written, stored, expected = 0, 0, {}
+    for batch in range(10):
+        rows = [(str(key), batch) for key in range(95 * batch, 95 * batch + 100)]
+        version = lake.upsert(sales(*rows), dataset, Load("stream", batch))
+        written += version.row_count - (stored if version.change_rows else 0)
+        stored, expected = version.row_count, expected | dict(rows)
+    assert written <= 2 * 1000 and version.change_rows
+    assert_rows(lake.read(PLAIN), expected.items())
+    assert len(lake.storage.entries(f"_lake/{PLAIN.path}")) == len(version.loads) == 1
+    lake.compact(PLAIN)
+    assert_rows(plain_read(lake, PLAIN), expected.items())
+
+
+@pytest.mark.parametrize(("note", "is_split"), [('"a ""b"", c"', True), ('"two\nlines"', False)])
+def test_a_large_outside_csv_is_split_unless_a_field_spans_lines(spark, tmp_path, note, is_split):
+    (tmp_path / "a.csv").write_text("id,note,gap\n" + f'1,{note},\n2,x,""\n' * 5000)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "16k"}):
+        rows = scan_files(spark, str(tmp_path), "csv", "id int, note string, gap string")
+        assert (rows.rdd.getNumPartitions() > 1) == is_split
+        assert_rows(rows, [(1, note[1:-1].replace('""', '"'), None), (2, "x", "")] * 5000)
