@@ -3,10 +3,3 @@
 A table of documents has a ``doc_id`` and a ``text``. Operators that return the documents keep any
 other columns, and replace those that have the name of one of their results.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Task functions travel with the job, so executors need the third-party packages but not this one.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

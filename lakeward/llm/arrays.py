@@ -1,4 +1,4 @@
-"""NumPy helpers for tasks that stream sorted Arrow batches."""
+"""NumPy helpers for the work within a task."""
 
 from __future__ import annotations
 
@@ -31,3 +31,14 @@ def whole_runs(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Recor
             yield rows.slice(0, last_run)
         held = [rows.slice(last_run)]
     yield from held
+
+
+def merge_roots(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Each item's lowest fellow, after linking the items ``left`` to ``right``."""
+    roots = roots.copy()
+    while (apart := roots[left] != roots[right]).any():
+        left, right = roots[left[apart]], roots[right[apart]]
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while ((higher := roots[roots]) != roots).any():
+            roots = higher
+    return roots

@@ -21,8 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeward.llm.arrays import expand_ranges, run_starts, whole_runs
-from lakeward.llm.components import merge_roots
+from lakeward.llm.arrays import expand_ranges, merge_roots, run_starts, whole_runs
 from lakeward.workspace import as_work_table
 
 BYTES = 8
