@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import string
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -28,6 +28,8 @@ CHARACTER_KINDS = (
 )
 # A cue word needs this log-likelihood ratio against a label, which chance gives 1 word in 100,000.
 MIN_ASSOCIATION = 19.5
+# A text is described by this many of its strongest cues for a label, and as many against it.
+STRONGEST_CUES = 3
 RIDGE = 0.5
 NEWTON_STEPS = 25
 
@@ -35,13 +37,16 @@ _KIND_MEMBERS = np.array(
     [[chr(code) in kind for code in range(256)] for kind in CHARACTER_KINDS], float
 )
 
+Cues = Mapping[bytes, float]
+"""Words, and how far the presence of each moves the log-odds of one label."""
+
 
 @dataclass(frozen=True)
 class Classifier:
-    """For each of ``labels``: a row of ``weights``, and its base rate in the training rows."""
+    """For each of ``labels``: its cues, a row of ``weights`` and its rate in the training rows."""
 
     labels: tuple[str, ...]
-    cues: tuple[bytes, ...]
+    cues: tuple[Cues, ...]
     weights: np.ndarray
     base_rates: tuple[float, ...]
 
@@ -58,19 +63,22 @@ def fit_classifier(
     labels: Sequence[str],
     *,
     max_training_rows: int = 20_000,
-    max_cues: int = 64,
+    max_cues: int = 2000,
 ) -> Classifier:
     """Learn the 0/1 columns ``labels`` of ``labelled``, which names documents by ``doc_id``.
 
-    At most ``max_training_rows`` labelled documents are used, chosen by a hash of their id. A null
-    label or id teaches nothing. A label without examples gets even odds for every text.
+    At most ``max_training_rows`` labelled documents are used, chosen by a hash of their id, and the
+    model keeps at most ``max_cues`` words. A null label or id teaches nothing. A label without
+    examples gets even odds for every text.
     """
     answers = F.array(*[F.col(label).cast("double") for label in labels]).alias("answers")
     chosen = bounded_sample(labelled.select("doc_id", answers), "doc_id", max_training_rows)
     texts = docs.select("doc_id", text_or_empty().alias("text"))
     examples = as_work_table(texts.join(F.broadcast(chosen), "doc_id"))
 
-    cues = _cue_words(examples, len(labels), max_cues)
+    known = [F.col("answers")[at] for at in range(len(labels))]
+    rates = examples.agg(*[(F.zeroifnull(F.sum(a)) + 1) / (F.count(a) + 2) for a in known]).first()
+    cues = _cue_words(examples, rates, max_cues)
     describe = batch_udf(partial(_features, cues=cues), "array<double>")
     described = as_work_table(examples.select("doc_id", "answers", describe("text").alias("row")))
     # Ids that several documents share would otherwise take the sample beyond its bound.
@@ -80,52 +88,63 @@ def fit_classifier(
         values = sample[column].combine_chunks().flatten()
         return values.to_numpy(zero_copy_only=False).reshape(len(sample), width)
 
-    rows, weights, base_rates = matrix("row", len(_features("", cues))), [], []
-    for outcomes in matrix("answers", len(labels)).T:
-        known = ~np.isnan(outcomes)
-        weights.append(_logistic_regression(rows[known], outcomes[known]))
-        base_rates.append(float((outcomes[known].sum() + 1) / (known.sum() + 2)))
-    return Classifier(tuple(labels), cues, np.array(weights), tuple(base_rates))
+    rows = matrix("row", len(_features("", cues)))
+    weights = [
+        _logistic_regression(rows[~np.isnan(outcomes)], outcomes[~np.isnan(outcomes)])
+        for outcomes in matrix("answers", len(labels)).T
+    ]
+    return Classifier(tuple(labels), cues, np.array(weights), tuple(rates))
 
 
-def _cue_words(examples: DataFrame, label_count: int, max_cues: int) -> tuple[bytes, ...]:
-    """The words whose presence says most about any label, by a G-test."""
-    answers = [F.col("answers")[at] for at in range(label_count)]
-    rates = examples.agg(*map(F.avg, answers)).first()
+def _cue_words(examples: DataFrame, rates: Sequence[float], max_cues: int) -> tuple[Cues, ...]:
+    """For each label, the words whose presence is tied to it by a G-test."""
+    answers = [F.col("answers")[at] for at in range(len(rates))]
 
     def surprise(observed: Column, expected: Column) -> Column:
         return F.when(observed > 0, 2 * observed * F.log(observed / expected)).otherwise(0.0)
 
-    associations = [
-        surprise(F.sum(answer), F.count(answer) * rate)
-        + surprise(F.sum(1 - answer), F.count(answer) * (1 - rate))
-        for answer, rate in zip(answers, rates)
-    ]
+    def tie(answer: Column, rate: float) -> Column:
+        yes, no, seen = F.sum(answer), F.sum(1 - answer), F.count(answer)
+        association = surprise(yes, seen * rate) + surprise(no, seen * (1 - rate))
+        shift = F.log1p(yes / rate) - F.log1p(no / (1 - rate))
+        return F.struct(association.alias("association"), shift.alias("shift"))
+
     words = F.explode(F.array_distinct(normalised_words(F.col("text")))).alias("word")
     strongest = (
         examples.select(words, "answers")
         .groupBy("word")
-        .agg(F.array_max(F.array(*associations)).alias("association"))
-        .where(F.col("association") >= MIN_ASSOCIATION)
-        .orderBy(F.desc("association"), "word")
+        .agg(F.array(*map(tie, answers, rates)).alias("ties"))
+        .orderBy(F.array_max("ties.association").desc(), "word")
+        .take(max_cues)
+    )
+    return tuple(
+        {
+            word.encode(): ties[at].shift
+            for word, ties in strongest
+            if ties[at].association >= MIN_ASSOCIATION
+        }
+        for at in range(len(rates))
     )
-    return tuple(found.word.encode() for found in strongest.take(max_cues))
 
 
-def _features(text: str, cues: Sequence[bytes]) -> np.ndarray:
-    """A constant, statistics that are scaled to vary by about 1, and the presence of each cue."""
+def _features(text: str, cues: Sequence[Cues]) -> np.ndarray:
+    """A constant, statistics that are scaled to vary by about 1, and each label's extreme cues."""
     encoded, words, lines = text.encode(), split_normalised(text), text.split("\n")
     vocabulary = set(words)
     characters = _KIND_MEMBERS @ np.bincount(np.frombuffer(encoded, np.uint8), minlength=256)
-    shape = [
+    features = [
         1.0,
         math.log1p(len(words)) - 5,
         4 * math.log((len(encoded) + 6) / (len(words) + 1) / 6),
         5 * (1 - (len(vocabulary) + 1) / (len(words) + 1)) ** 2,
         5 * (1 - len(set(lines)) / len(lines)),
+        *10 * np.sqrt(characters / max(len(encoded), 1)),
     ]
-    shares = 10 * np.sqrt(characters / max(len(encoded), 1))
-    return np.concatenate([shape, shares, [cue in vocabulary for cue in cues]])
+    for shift_of in cues:
+        present = [shift_of[word] for word in vocabulary if word in shift_of]
+        shifts = sorted(present + [0.0] * STRONGEST_CUES)
+        features += shifts[:STRONGEST_CUES] + shifts[-STRONGEST_CUES:]
+    return np.array(features)
 
 
 def _logistic_regression(rows: np.ndarray, outcomes: np.ndarray) -> np.ndarray:
