@@ -7,6 +7,8 @@ however long a field is.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,6 +17,15 @@ _UNQUOTED = r"(?:[^,\r\n]++|\r(?!\n))*+"
 _FIELD = rf"(?:{_QUOTED})?+{_UNQUOTED}"
 _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 
+# In the start of a file, a quote that is still open may be closed further on.
+_CLOSED_FIELD = rf'(?:{_QUOTED}|(?!")){_UNQUOTED}'
+_COMPLETE_RECORDS = re.compile(rf"(?:{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\r?\n)*+".encode())
+
+
+def end_of_csv_records(start_of_file: bytes) -> int:
+    """The length of the complete records with which a file starts, where it can safely be cut."""
+    return _COMPLETE_RECORDS.match(start_of_file).end()
+
 
 def csv_records(body: Column) -> Column:
     """The records of a file with LF or CRLF line ends, without empty lines.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -14,6 +16,7 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "unparsed",
 }
+_SEAL = f"seal_{uuid.uuid4().hex}"
 _LOSSLESS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
@@ -24,10 +27,11 @@ def decode_object(text: Column, fields: str) -> Column:
     value that doesn't fit its declared type can't be told from broken JSON.
 
     ``from_json`` stops after the first value and would accept ``{"a": 1} and more``. The text is
-    therefore parsed inside an envelope, whose last key is reached only if nothing trails it.
+    therefore parsed as the first element of a list, whose second must be a seal. The list and the
+    seal have a random name, so no text can close the one or imitate the other.
     """
-    enveloped = F.concat(F.lit('{"objects":['), text, F.lit('],"envelope_closed":true}'))
-    schema = f"objects array<struct<{fields}>>, envelope_closed boolean, unparsed string"
+    enveloped = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
+    schema = f"{_SEAL} array<struct<{fields}, {_SEAL} boolean>>, unparsed string"
     # Passing the envelope as a lambda argument has it parsed once, not once for each use.
     return F.transform(F.array(F.from_json(enveloped, schema, _STRICT)), _sole_object)[0]
 
@@ -43,5 +47,6 @@ def encode_object(*fields: Column | str) -> Column:
 
 
 def _sole_object(envelope: Column) -> Column:
-    intact = envelope["envelope_closed"] & envelope["unparsed"].isNull()
-    return F.when(intact & (F.size(envelope["objects"]) == 1), F.get(envelope["objects"], 0))
+    objects = envelope[_SEAL]
+    is_sealed = (F.size(objects) == 2) & F.get(objects, 1)[_SEAL] & envelope["unparsed"].isNull()
+    return F.when(is_sealed, F.get(objects, 0).dropFields(_SEAL))

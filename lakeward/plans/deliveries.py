@@ -7,80 +7,172 @@ dataset, and the others with their file, their text and what is wrong with them.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeward.functions.csv_text import end_of_csv_records
+from lakeward.functions.dates import month_key
+from lakeward.operators.changes import Upsert
+from lakeward.plans.datasets import RAW_CUSTOMERS, RAW_PRODUCTS, RAW_TRANSACTIONS
 from lakeward.sources import drops, inventory, schemas
 from lakeward.sources.dataset import Dataset, Zone
-from lakeward.sources.folders import read_uploads
-from lakeward.sources.lake import Lake
-from lakeward.sources.listing import list_uploads
-from lakeward.workspace import across_all_cores, cached
+from lakeward.sources.folders import Cutter, end_of_lines, in_pieces, whole_document, with_bodies
+from lakeward.sources.lake import Lake, partitions_in
+from lakeward.sources.listing import list_files, list_uploads
+from lakeward.workspace import across_all_cores, as_work_table, cached, run_together
+
+Uploads = DataFrame | str
+
+FILE_NAME = ["bucket_name", "object_name"]
+UPLOAD_ORDER = ["uploaded_at", "file_id"]
 
 FILE_MANIFEST = Dataset(
     Zone.METADATA,
     "manifests/files.parquet",
     tags={"description": "Size and SHA-256 of every delivered file"},
 )
+LOADED_UPLOADS = Dataset(
+    Zone.METADATA,
+    "manifests/loaded_uploads.parquet",
+    upsert=Upsert(FILE_NAME, UPLOAD_ORDER),
+    tags={"description": "The upload of each delivered file whose records are stored"},
+)
 
 
 @dataclass(frozen=True)
 class Feed:
-    """A kind of delivered file: where it lies, its extension and how it is parsed."""
+    """Delivered files that hold the same kind of records as ``extract`` and lie in its folder."""
 
-    domain: str
+    extract: Dataset
     extension: str
     parse: Callable[[DataFrame], DataFrame]
-    one_record_per_line: bool = False
+    cutter: Cutter = whole_document
+
+    @property
+    def domain(self) -> str:
+        """The folder that its files lie under."""
+        return self.extract.name.partition("/")[0]
 
     @property
     def accepted(self) -> Dataset:
-        """Where its good records are stored."""
-        tags = {"description": f"Records delivered as {self.extension} files under {self.domain}/"}
-        return Dataset(Zone.PROCESS, f"{self.domain}/{self.extension}_drops.parquet", tags=tags)
+        """Where the good records of all its uploads are stored."""
+        return self._dataset(f"{self.domain}/{self.extension}", "Records delivered")
 
     @property
     def rejected(self) -> Dataset:
-        """Where its bad records are stored."""
-        tags = {"description": f"Bad records in {self.extension} files under {self.domain}/"}
-        name = f"quarantine/{self.domain}_{self.extension}_drops.parquet"
-        return Dataset(Zone.PROCESS, name, tags=tags)
+        """Where the bad records of all its uploads are stored."""
+        return self._dataset(f"quarantine/{self.domain}_{self.extension}", "Bad records")
+
+    def claims(self, name: Column) -> Column:
+        """Whether a file of this ``name`` belongs to the feed."""
+        return name.startswith(f"{self.domain}/") & name.endswith(f".{self.extension}")
+
+    def files(self, uploads: DataFrame) -> DataFrame:
+        """Those of ``uploads`` that belong to this feed."""
+        return uploads.where(self.claims(F.col("object_name")))
 
     def records(self, uploads: DataFrame) -> DataFrame:
         """The good and bad records in those of ``uploads`` that belong to this feed."""
-        return self.parse(drops.named_like(uploads, f"{self.domain}/", f".{self.extension}"))
+        return self.parse(self.files(uploads))
 
+    def records_of(self, files: DataFrame, uploads: Uploads) -> DataFrame:
+        """The same for only some ``listed`` files; no others are parsed."""
+        if isinstance(uploads, DataFrame):
+            return self.records(uploads.join(files.select("file_id"), "file_id", "semi"))
+        return self.parse(with_bodies(self.files(files), uploads, self.cutter))
 
-SALES_CSV = Feed("sales", "csv", partial(drops.parse_csv, schema=schemas.SALE))
-PRODUCTS_CSV = Feed("inventory", "csv", partial(drops.parse_csv, schema=schemas.PRODUCTS))
+    def _dataset(self, stem: str, holds: str) -> Dataset:
+        description = f"{holds} in {self.extension} files under {self.domain}/"
+        tags = {**self.extract.stewardship, "description": description}
+        return Dataset(Zone.PROCESS, f"{stem}_drops.parquet", tags=tags)
+
+
+_CSV_PIECES = in_pieces(end_of_csv_records, header=b"continued\n")
+
+SALES_CSV = Feed(
+    RAW_TRANSACTIONS, "csv", partial(drops.parse_csv, schema=schemas.SALE), _CSV_PIECES
+)
+PRODUCTS_CSV = Feed(
+    RAW_PRODUCTS, "csv", partial(drops.parse_csv, schema=schemas.PRODUCTS), _CSV_PIECES
+)
 PRODUCTS_XML = Feed(
-    "inventory", "xml", partial(drops.parse_xml, schema=schemas.PRODUCTS, row_tag="product")
+    RAW_PRODUCTS, "xml", partial(drops.parse_xml, schema=schemas.PRODUCTS, row_tag="product")
 )
 CUSTOMERS_JSON = Feed(
-    "crm",
+    RAW_CUSTOMERS,
     "jsonl",
     partial(drops.parse_json_lines, schema=schemas.CUSTOMERS),
-    one_record_per_line=True,
+    in_pieces(end_of_lines),
 )
 FEEDS = (SALES_CSV, PRODUCTS_CSV, PRODUCTS_XML, CUSTOMERS_JSON)
 
 
+def of_latest_uploads(dataset: Dataset) -> Dataset:
+    """The counterpart of a feed's dataset that ``load_new_drops`` keeps."""
+    name = dataset.name.replace("_drops.", "_latest_drops.")
+    return replace(dataset, name=name, partition_by="upload_month")
+
+
+def listed(spark: SparkSession, uploads: Uploads) -> DataFrame:
+    """The ids, names and times of the uploads, without reading any of their content."""
+    return uploads.drop("body") if isinstance(uploads, DataFrame) else list_files(spark, uploads)
+
+
+def route_to_feeds(uploads: DataFrame) -> dict[Feed, DataFrame]:
+    """Each feed's uploads, sorted out by name in a single scan of the table."""
+    claimed = [F.when(feed.claims(F.col("object_name")), n) for n, feed in enumerate(FEEDS)]
+    labelled = uploads.withColumn("feed", F.coalesce(*claimed)).where(F.isnotnull("feed"))
+    routed = as_work_table(labelled, partition_by="feed")
+    return {feed: routed.where(F.col("feed") == n).drop("feed") for n, feed in enumerate(FEEDS)}
+
+
+def accepted_records(records: DataFrame) -> DataFrame:
+    """The parsed records that have no problem, with their file."""
+    return records.where(F.isnull("problem")).drop("problem", "raw_text")
+
+
 def rejected_records(records: DataFrame) -> DataFrame:
     """The parsed records that have a problem, with their file and text."""
-    rejected = records.where(F.isnotnull("problem"))
-    return rejected.select("file_id", "object_name", "problem", "raw_text")
+    return records.where(F.isnotnull("problem")).select(*drops.ORIGIN, "problem", "raw_text")
 
 
-def load_drops(lake: Lake, feed: Feed, uploads: DataFrame | str) -> None:
-    """Parse the feed's files once, and replace its accepted and rejected datasets."""
-    if not isinstance(uploads, DataFrame):
-        uploads = read_uploads(lake.spark, uploads, f"*.{feed.extension}", feed.one_record_per_line)
-    with cached(feed.records(across_all_cores(uploads))) as records:
-        accepted = records.where(F.isnull("problem")).drop("problem", "raw_text")
-        lake.write_all({feed.accepted: accepted, feed.rejected: rejected_records(records)})
+def load_drops(lake: Lake, feed: Feed, uploads: Uploads) -> None:
+    """Parse all of the feed's uploads once, and replace its accepted and rejected datasets."""
+    if isinstance(uploads, DataFrame):
+        parsed = feed.records(across_all_cores(uploads))
+    else:
+        parsed = feed.records_of(listed(lake.spark, uploads), uploads)
+    with cached(parsed) as records:
+        lake.write_all(
+            {feed.accepted: accepted_records(records), feed.rejected: rejected_records(records)}
+        )
+
+
+def load_new_drops(lake: Lake, uploads: Uploads) -> None:
+    """Load, for every feed, the uploads that are newer than the last loaded one of their name.
+
+    Their records take the place of that upload's, and those of all other files stay. The uploads
+    are noted as loaded last, so a load that was stopped is done again, with the same outcome.
+    """
+    new = LOADED_UPLOADS.upsert.resolve(listed(lake.spark, uploads))
+    if lake.recover(LOADED_UPLOADS).number:
+        loaded = lake.read(LOADED_UPLOADS).select(*FILE_NAME, F.struct(*UPLOAD_ORDER).alias("last"))
+        is_newer = F.isnull("last") | (F.struct(*UPLOAD_ORDER) > F.col("last"))
+        new = new.join(loaded, FILE_NAME, "left").where(is_newer).drop("last")
+    new = as_work_table(new)
+    if lake.exists(LOADED_UPLOADS) and new.isEmpty():
+        return
+
+    def load(feed: Feed) -> None:
+        records = as_work_table(feed.records_of(new, uploads))
+        _replace_files(lake, of_latest_uploads(feed.accepted), new, accepted_records(records))
+        _replace_files(lake, of_latest_uploads(feed.rejected), new, rejected_records(records))
+
+    run_together(lake.spark, *[partial(load, feed) for feed in FEEDS])
+    lake.upsert(new.select(*FILE_NAME, *UPLOAD_ORDER), LOADED_UPLOADS)
 
 
 def inventory_of_zone(lake: Lake, zone: str = Zone.RAW) -> DataFrame:
@@ -89,10 +181,19 @@ def inventory_of_zone(lake: Lake, zone: str = Zone.RAW) -> DataFrame:
     return inventory.zone_inventory(files, buckets=[zone])
 
 
-def store_file_manifest(lake: Lake, uploads: DataFrame | str) -> None:
+def store_file_manifest(lake: Lake, uploads: Uploads) -> None:
     """Record the size and checksum of every file, whatever its format, in the govern zone."""
     if isinstance(uploads, DataFrame):
         described = inventory.describe_uploads(uploads)
     else:
         described = list_uploads(lake.spark, uploads)
     lake.write(inventory.file_manifest(described), FILE_MANIFEST)
+
+
+def _replace_files(lake: Lake, dataset: Dataset, files: DataFrame, records: DataFrame) -> None:
+    """Add ``records``, and rewrite only the months that hold earlier records of ``files``."""
+    rows, months = records.withColumn("upload_month", month_key(F.col("uploaded_at"))), ()
+    if lake.recover(dataset).number:
+        months = partitions_in(lake.read(dataset).join(files, FILE_NAME, "semi"), dataset)
+        rows = rows.unionByName(lake.read(dataset, months).join(files, FILE_NAME, "anti"))
+    lake.replace_partitions(rows, dataset, months)

@@ -9,7 +9,7 @@ from lakeward.operators.relational import aggregate, stack
 from lakeward.plans import deliveries
 from lakeward.plans.datasets import RAW_CUSTOMERS
 from lakeward.plans.deliveries import Feed
-from lakeward.queries.common import open_lake
+from lakeward.queries.common import in_two_loads, open_lake
 from lakeward.sources import drops, inventory
 from lakeward.sources.lake import Lake
 from lakeward.sources.tables import read_table
@@ -42,10 +42,18 @@ def load_json_drops(
     return sound.unionByName(corrupt, allowMissingColumns=True)
 
 
+def load_new_drops(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Load the uploads of all feeds that are new; return the sales of each file's latest upload."""
+    lake = open_lake(spark, lake_root)
+    for uploads in in_two_loads(read_table(spark, source_dir, "landing_files"), "file_id"):
+        deliveries.load_new_drops(lake, uploads)
+    return _typed_records(lake.read(deliveries.of_latest_uploads(deliveries.SALES_CSV.accepted)))
+
+
 def delivery_problems(spark: SparkSession, source_dir: str) -> DataFrame:
     """The number of bad records of each kind in each delivered file, to send back to its sender."""
-    uploads = read_table(spark, source_dir, "landing_files")
-    rejected = [deliveries.rejected_records(feed.records(uploads)) for feed in deliveries.FEEDS]
+    routed = deliveries.route_to_feeds(read_table(spark, source_dir, "landing_files"))
+    rejected = [deliveries.rejected_records(feed.parse(files)) for feed, files in routed.items()]
     keys = ["file_id", "object_name", "problem"]
     return aggregate(stack(*rejected), keys, record_count=F.count("*"))
 
@@ -53,7 +61,7 @@ def delivery_problems(spark: SparkSession, source_dir: str) -> DataFrame:
 def infer_csv_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     """The type and number of gaps of each column of each delivered CSV file."""
     uploads = read_table(spark, source_dir, "landing_files")
-    return drops.infer_csv_schema(drops.named_like(uploads, "", ".csv"))
+    return drops.infer_csv_schema(uploads.where(F.col("object_name").endswith(".csv")))
 
 
 def csv_round_trip(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
@@ -79,4 +87,9 @@ def file_manifest(spark: SparkSession, source_dir: str, lake_root: str | None =
 
 def _load(lake: Lake, source_dir: str, feed: Feed) -> DataFrame:
     deliveries.load_drops(lake, feed, read_table(lake.spark, source_dir, "landing_files"))
-    return lake.read(feed.accepted).drop("object_name")
+    return _typed_records(lake.read(feed.accepted))
+
+
+def _typed_records(accepted: DataFrame) -> DataFrame:
+    """The records' own columns, after the id of their file."""
+    return accepted.drop(*drops.ORIGIN[1:], "position", "upload_month")

@@ -1,15 +1,17 @@
 """Parsing delivered CSV, JSON Lines and XML files, so that a bad record never stops a load.
 
-The functions take uploads: rows with a ``file_id``, an ``object_name`` and a ``body``. The three
-parsers return ``file_id``, ``object_name``, the typed columns, and ``problem`` and ``raw_text``,
-which are null for a good record. They need no shuffle.
+The functions take uploads, with the columns of ``landing_files``. The three parsers return the
+``ORIGIN`` of each record, its typed columns, and ``problem`` and ``raw_text``, which are null for a
+good record. They need no shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from xml.etree import ElementTree
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
+from xml.parsers import expat
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, StructField, StructType, TimestampNTZType
@@ -32,13 +34,10 @@ NOT_A_NUMBER = "NaN"
 # The types that can be inferred, narrowest first, and how their values are written.
 INFERRED_TYPE_FORMS = {"bigint": r"-?[0-9]{1,18}", "double": NUMBER_FORM, "boolean": BOOLEAN_FORM}
 
-_FILE = ("file_id", "object_name")
+ORIGIN = ("file_id", "bucket_name", "object_name", "uploaded_at")
 
-
-def named_like(uploads: DataFrame, prefix: str, suffix: str) -> DataFrame:
-    """The uploads whose name has this prefix and suffix, in this case."""
-    name = F.col("object_name")
-    return uploads.where(name.startswith(prefix) & name.endswith(suffix))
+_XML_BATCH_ROWS = 10_000
+_XML_SPACE = " \t\r\n"
 
 
 def parse_csv(uploads: DataFrame, schema: str) -> DataFrame:
@@ -49,7 +48,7 @@ def parse_csv(uploads: DataFrame, schema: str) -> DataFrame:
     """
     fields = StructType.fromDDL(schema).fields
     records = (
-        uploads.select(*_FILE, F.posexplode(csv_records(F.col("body"))).alias("place", "raw_text"))
+        uploads.select(*ORIGIN, F.posexplode(csv_records(F.col("body"))).alias("place", "raw_text"))
         .where(F.col("place") > 0)
         .withColumn("texts", evaluated_once(csv_fields(F.col("raw_text"))))
     )
@@ -72,7 +71,7 @@ def parse_json_lines(uploads: DataFrame, schema: str) -> DataFrame:
     fields = StructType.fromDDL(schema).fields
     as_text = ", ".join(f"`{field.name}` string" for field in fields)
     lines = (
-        uploads.select(*_FILE, F.explode(F.split("body", r"\r?\n")).alias("raw_text"))
+        uploads.select(*ORIGIN, F.explode(F.split("body", r"\r?\n")).alias("raw_text"))
         .where(F.col("raw_text").rlike(r"[^ \t]"))
         .withColumn("texts", evaluated_once(decode_object(F.col("raw_text"), as_text)))
     )
@@ -86,19 +85,27 @@ def parse_xml(
     """One row per ``row_tag`` element under the root, or one problem row for a broken document.
 
     The first column of ``schema`` is the element's ``key_attribute``; the others are its children.
-    Values are trimmed, and null if they are empty or don't have their type's form.
+    Names match as they are written, prefixes included. Values are trimmed, and null if they are
+    empty or don't have their type's form. ``position`` counts a document's elements from 1.
+
+    Spark's own parser can't be used: it doesn't check what follows the root element, and it reads
+    names without their prefix. Tasks therefore pick out the texts, and Spark does the rest.
     """
     fields = StructType.fromDDL(schema).fields
-    elements = _element_reader(row_tag, key_attribute, [field.name for field in fields])
-    documents = uploads.withColumn("elements", evaluated_once(elements("body")))
-    is_broken = F.isnull("elements")
-    records = (
-        documents.where(is_broken | (F.size("elements") > 0))
-        .select(*_FILE, "elements", F.when(is_broken, F.col("body")).alias("raw_text"))
-        .select(*_FILE, "raw_text", F.explode_outer("elements").alias("texts"))
+    documents = uploads.select(*ORIGIN, "body")
+    picked = documents.selectExpr(*ORIGIN, "body AS raw_text", "int(NULL) AS position").withColumn(
+        "texts", F.lit(None).cast("array<string>")
     )
-    problem = F.when(F.isnull("texts"), "not well-formed XML")
-    return _with_problem(records.select("*", *_typed(F.col("texts"), fields)), fields, problem)
+    names = [key_attribute, *[field.name for field in fields[1:]]]
+    records = documents.mapInArrow(partial(_xml_rows, row_tag=row_tag, names=names), picked.schema)
+
+    texts = [
+        F.nullif(F.btrim(F.get("texts", at), F.lit(_XML_SPACE)), F.lit("")).alias(field.name)
+        for at, field in enumerate(fields)
+    ]
+    reason = F.when(F.isnull("raw_text"), "too large to read").otherwise("not well-formed XML")
+    typed = records.select("*", *_typed(F.struct(*texts), fields))
+    return _with_problem(typed, fields, F.when(F.isnull("texts"), reason), "position")
 
 
 def infer_csv_schema(uploads: DataFrame) -> DataFrame:
@@ -140,35 +147,61 @@ def _typed(texts: Column, fields: Sequence[StructField]) -> list[Column]:
     ]
 
 
-def _with_problem(records: DataFrame, fields: Sequence[StructField], problem: Column) -> DataFrame:
+def _with_problem(
+    records: DataFrame, fields: Sequence[StructField], problem: Column, *more: str
+) -> DataFrame:
     return records.withColumn("problem", problem).select(
-        *_FILE,
+        *ORIGIN,
         *[field.name for field in fields],
+        *more,
         "problem",
         F.when(F.isnotnull("problem"), F.col("raw_text")).alias("raw_text"),
     )
 
 
-def _element_reader(
-    row_tag: str, key_attribute: str, names: Sequence[str]
-) -> Callable[..., Column]:
-    """A function from a document to the texts of its rows, or to null if it isn't well-formed.
-
-    ``from_xml`` can't be used: it stops at the end of the root element without checking what
-    follows, and matches names in any case.
-    """
-
-    def read_elements(body: str) -> list[dict[str, str | None]] | None:
-        try:
-            root = ElementTree.fromstring(body)
-        except ElementTree.ParseError:
-            return None
+def _xml_rows(
+    batches: Iterable[pa.RecordBatch], row_tag: str, names: Sequence[str]
+) -> Iterator[pa.RecordBatch]:
+    """A flat row for each element of each document, or one with the text of a broken document."""
+    for batch in batches:
         rows = []
-        for element in root.iterfind(f"{{*}}{row_tag}"):
-            texts = {child.tag.rpartition("}")[2]: child.text for child in element}
-            texts[names[0]] = element.get(key_attribute)
-            rows.append({name: (texts.get(name) or "").strip(" \t\r\n") or None for name in names})
-        return rows
-
-    as_text = ", ".join(f"`{name}` string" for name in names)
-    return F.udf(read_elements, f"array<struct<{as_text}>>", useArrow=True)
+        for document, body in enumerate(value.as_py() for value in batch["body"]):
+            elements = None if body is None else _xml_elements(body, row_tag, names)
+            if elements is None:
+                rows.append((document, body, None, None))
+            else:
+                rows += [(document, None, *numbered) for numbered in enumerate(elements, start=1)]
+            if len(rows) >= _XML_BATCH_ROWS or (rows and document == len(batch) - 1):
+                documents, bodies, positions, texts = zip(*rows)
+                origins = batch.drop_columns("body").take(pa.array(documents))
+                yield (
+                    origins.append_column("raw_text", pa.array(bodies, pa.string()))
+                    .append_column("position", pa.array(positions, pa.int32()))
+                    .append_column("texts", pa.array(texts, pa.list_(pa.string())))
+                )
+                rows = []
+
+
+def _xml_elements(body: str, row_tag: str, names: Sequence[str]) -> list[list[str]] | None:
+    """Per row element, the attribute and children in ``names``; null if the document is broken."""
+    places = {name: at for at, name in enumerate(names) if at}
+    elements, path = [], []
+
+    def opened(name: str, attributes: dict[str, str]) -> None:
+        path.append(name)
+        if len(path) == 2 and name == row_tag:
+            elements.append([attributes.get(names[0], ""), *[""] * len(places)])
+
+    def read(text: str) -> None:
+        if len(path) == 3 and path[1] == row_tag and path[2] in places:
+            elements[-1][places[path[2]]] += text
+
+    parser = expat.ParserCreate()
+    parser.buffer_text = True
+    parser.StartElementHandler, parser.CharacterDataHandler = opened, read
+    parser.EndElementHandler = lambda _: path.pop()
+    try:
+        parser.Parse(body, True)
+    except expat.ExpatError:
+        return None
+    return elements

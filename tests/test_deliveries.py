@@ -18,6 +18,7 @@ import pytest
 from lakeward import Zone
 from lakeward.plans import deliveries
 from lakeward.queries import deliveries as jobs
+from lakeward.sources import folders
 from lakeward.sources.tables import read_table
 from tests.support import assert_rows, at, rows_of, table, write_tables
 
@@ -42,6 +43,7 @@ FILES = {
             "1,C,2024-01-02,P, 5,cash",
         ]
     ),
+    "sales/_hidden/.quiet.csv": f"{HEADER}\n8,,,,,",
     "sales/header.csv": HEADER + "\n",
     "sales/empty.csv": "",
     "sales/upper.CSV": f"{HEADER}\n1,,,,,",
@@ -68,6 +70,10 @@ FILES = {
           <product id=""><Category>x</Category><price>5,50</price><in_stock>yes</in_stock></product>
           <product/><Product id="other"/><group><product id="nested"/></group>
         </products>""",
+    "inventory/prefixed.xml": """<products xmlns="urn:a" xmlns:v="urn:b">
+        <product id="P" v:id="Q"><price>1.00</price><v:price>9.00</v:price></product>
+        <v:product id="R"/></products>""",
+    "inventory/empty.xml": "",
     "inventory/none.xml": "<products/>",
     "inventory/cut.xml": '<products><product id="P1"/><product id="P2">',
     "inventory/two_roots.xml": '<products><product id="P1"/></products><products/>',
@@ -268,16 +274,38 @@ def test_rejected_records_keep_their_text_and_say_what_is_wrong(lake, zone_folde
 
 
 @pytest.mark.parametrize("feed", deliveries.FEEDS, ids=lambda feed: feed.accepted.name)
-def test_a_folder_loads_like_a_table_of_the_same_files(spark, lake, made_up_dir, zone_folder, feed):
+def test_a_folder_read_in_small_pieces_loads_like_a_table(
+    spark, lake, made_up_dir, zone_folder, monkeypatch, feed
+):
     def load(uploads):
         deliveries.load_drops(lake, feed, uploads)
-        return [rows_of(lake.read(part).drop("file_id")) for part in (feed.accepted, feed.rejected)]
+        parts = (feed.accepted, feed.rejected)
+        return [rows_of(lake.read(part).drop("file_id", "uploaded_at")) for part in parts]
 
+    monkeypatch.setattr(folders, "PIECE_BYTES", 1)
     from_table = load(read_table(spark, str(made_up_dir), "landing_files"))
     for found, expected in zip(load(str(zone_folder)), from_table):
         assert_rows(found, expected)
 
 
+def test_an_oversized_document_is_reported_and_fails_nothing(lake, zone_folder, monkeypatch):
+    monkeypatch.setattr(folders, "MAX_VALUE_BYTES", 300)
+    feed = deliveries.PRODUCTS_XML
+    deliveries.load_drops(lake, feed, str(zone_folder))
+    problems = dict(rows_of(lake.read(feed.rejected), "object_name", "problem"))
+    assert problems["inventory/sound.xml"] == "too large to read"
+    assert rows_of(lake.read(feed.accepted), "product_id", "price") == [("P", 1)]
+
+
+def test_only_the_latest_upload_of_each_file_stays_loaded(spark, source_dir):
+    uploads = pq.read_table(source_dir / "landing_files.parquet").to_pylist()
+    uploads.sort(key=lambda file: (file["uploaded_at"], file["file_id"]))
+    latest = {*{(f["bucket_name"], f["object_name"]): f["file_id"] for f in uploads}.values()}
+    records = parsed(source_dir, r"sales/.*\.csv")
+    expected = [(n, *record) for n, record in records if record and n in latest]
+    assert_rows(jobs.load_new_drops(spark, str(source_dir)), expected)
+
+
 def test_a_folder_manifest_has_hidden_empty_and_binary_files(lake, zone_folder):
     (zone_folder / "sales/_done").touch()
     (zone_folder / ".photo.gz").write_bytes(bytes(range(256)))

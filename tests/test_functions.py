@@ -202,6 +202,23 @@ def test_only_exactly_one_valid_json_object_is_decoded(apply):
     assert found == [(json.loads(text).get("a"),) for text in sound] + [None] * len(corrupt)
 
 
+def test_spliced_and_cut_json_is_judged_as_a_strict_parser_does(apply):
+    # Pieces of deliberately corrupted text, made up for this test.
+    pieces = ['{"a":"x"}', '{"b":[1,{}]}', '],"x":[', '],"objects":[', '{"c":', '"', *"{}[],: "]
+    random = Random(8)
+    spliced = ["".join(random.choices(pieces, k=random.randint(1, 5))) for _ in range(3000)]
+    texts = sorted({text[:cut] for text in spliced for cut in (None, random.randrange(30))})
+    texts += [f'{{"a":"x"}}{middle}{{"a":"y"}}' for middle in pieces]
+
+    def strictly(text):
+        try:
+            return (json.loads(text).get("a"),)
+        except (ValueError, AttributeError):
+            return None
+
+    assert apply(lambda text: decode_object(text, "a string"), texts) == list(map(strictly, texts))
+
+
 def test_json_of_any_size_is_decoded(apply):
     length = 21_000_000
     text = f'{{"n": {"9" * 2000}, "deep": {"[" * 2000}{"]" * 2000}, "a": "{"x" * length}"}}'
