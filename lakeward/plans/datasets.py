@@ -12,11 +12,13 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakeward.operators.changes import Upsert
 from lakeward.operators.relational import sort_rows
-from lakeward.retail import cleaning, marts
+from lakeward.retail import cleaning, crm, marts
 from lakeward.sources import schemas
 from lakeward.sources.dataset import Dataset, Zone
 from lakeward.sources.tables import read_table
+from lakeward.workspace import checkpoint
 
 Reader = Callable[[Dataset], DataFrame]
 """Where a job gets its inputs: ``Lake.read``, or the result of ``source_reader``."""
@@ -59,6 +61,19 @@ RAW_PRODUCTS = Dataset(
     },
 )
 
+# The changes that arrive between two extracts.
+CRM_UPDATES = Dataset(
+    Zone.RAW,
+    "crm/updates.parquet",
+    tags={**RAW_CUSTOMERS.tags, "description": "Changes and erasures as the CRM delivered them"},
+)
+PRODUCT_UPDATES = Dataset(
+    Zone.PROCESS,
+    "inventory/product_updates.parquet",
+    upsert=Upsert(["product_id"], ["uploaded_at", "file_id", "position"]),
+    tags={**RAW_PRODUCTS.stewardship, "description": "The latest delivered record of each product"},
+)
+
 # The cleaned and integrated datasets, tagged with their keys.
 TRANSACTIONS = Dataset(
     Zone.PROCESS,
@@ -162,6 +177,19 @@ SOURCE_TABLES = {
     RAW_PRODUCTS: "raw_products",
 }
 
+# The change feeds that a cleaned dataset also takes in, once a lake holds them.
+CHANGE_FEEDS = {CUSTOMERS: CRM_UPDATES, PRODUCTS: PRODUCT_UPDATES}
+
+
+def _customers(extract: DataFrame, updates: DataFrame | None = None) -> DataFrame:
+    current = extract if updates is None else crm.updated_extract(extract, updates)
+    return cleaning.enrich_customers(current)
+
+
+def _products(extract: DataFrame, updates: DataFrame | None = None) -> DataFrame:
+    current = extract if updates is None else cleaning.with_replaced_products(extract, updates)
+    return cleaning.clean_products(current)
+
 
 def _sales_mart(view: DataFrame) -> DataFrame:
     mart = marts.sales_by_category(marts.category_lines_of_view(view))
@@ -173,13 +201,13 @@ def _customer_mart(transactions: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def _product_mart(view: DataFrame, products: DataFrame) -> DataFrame:
-    return marts.product_performance(marts.product_sales_of_view(view, products))
+    return marts.product_performance(checkpoint(marts.product_sales_of_view(view, products)))
 
 
 RECIPES: Mapping[Dataset, Callable[..., DataFrame]] = {
     TRANSACTIONS: cleaning.clean_transactions,
-    CUSTOMERS: cleaning.enrich_customers,
-    PRODUCTS: cleaning.clean_products,
+    CUSTOMERS: _customers,
+    PRODUCTS: _products,
     TRANSACTION_PRODUCT_VIEW: cleaning.transaction_product_view,
     SALES_BY_CATEGORY: _sales_mart,
     SALES_BY_CATEGORY_CSV: _sales_mart,
@@ -194,12 +222,15 @@ def derive(dataset: Dataset, read: Reader) -> DataFrame:
 
 
 def source_reader(spark: SparkSession, source_dir: str) -> Reader:
-    """A reader that derives any core dataset from the source tables, without storing the steps."""
+    """A reader that plans any core dataset from the source tables. It runs and stores nothing."""
 
     @cache
     def read(dataset: Dataset) -> DataFrame:
         if dataset in SOURCE_TABLES:
             return read_table(spark, source_dir, SOURCE_TABLES[dataset])
+        if dataset == PRODUCT_PERFORMANCE:
+            sales = marts.product_sales(read(TRANSACTIONS), read(PRODUCTS))
+            return marts.product_performance(sales)
         return derive(dataset, read)
 
     return read

@@ -6,21 +6,29 @@ full rebuild from all loads so far.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeward.operators.relational import all_present
-from lakeward.plans.datasets import PRODUCTS, RAW_CUSTOMERS, RAW_TRANSACTIONS
+from lakeward.operators.relational import all_present, stack
+from lakeward.plans.datasets import CRM_UPDATES, RAW_CUSTOMERS, RAW_TRANSACTIONS
+from lakeward.plans.increments import land_crm_updates
 from lakeward.retail import cleaning, crm, marts
 from lakeward.sources.dataset import Dataset, Zone
 from lakeward.sources.lake import Lake, partitions_in
 from lakeward.sources.versions import Load
+from lakeward.streaming.runner import inbox_named
+from lakeward.workspace import checkpoint_and_measure
+
+MONTHS_INBOX = inbox_named("month_partitions", RAW_TRANSACTIONS)
+CATEGORY_INBOX = inbox_named("category_months", RAW_TRANSACTIONS)
 
 TRANSACTIONS_BY_MONTH = Dataset(
     Zone.PROCESS,
     "sales/transactions_by_month.parquet",
     partition_by="month_year",
-    sources=(RAW_TRANSACTIONS,),
+    sources=(MONTHS_INBOX,),
     transformation="Cleaned a delivery and added it to its months",
     tags={"description": "Sales in standard form, stored by month", "update_frequency": "Daily"},
 )
@@ -28,7 +36,7 @@ CATEGORY_LINES_BY_MONTH = Dataset(
     Zone.PROCESS,
     "integrated/category_lines_by_month.parquet",
     partition_by="month_year",
-    sources=(RAW_TRANSACTIONS, PRODUCTS),
+    sources=(CATEGORY_INBOX,),
     transformation="Gave a delivery's sales their category and added them to their months",
     tags={"description": "What the category mart needs of each sale", "update_frequency": "Daily"},
 )
@@ -43,61 +51,103 @@ SALES_BY_CATEGORY_BY_MONTH = Dataset(
 MAINTAINED_CUSTOMERS = Dataset(
     Zone.PROCESS,
     "crm/maintained_customers.parquet",
-    sources=(RAW_CUSTOMERS,),
+    upsert=crm.LATEST_CHANGE,
+    sources=(RAW_CUSTOMERS, CRM_UPDATES),
     transformation="Applied the CRM's changes and erasures",
     tags={
         "description": "Customers after all CRM changes, with a bare marker for each erasure",
         "update_frequency": "Weekly",
-        "data_classification": "Confidential",
+    },
+)
+CUSTOMER_HISTORY = Dataset(
+    Zone.PROCESS,
+    "crm/customer_history.parquet",
+    sources=(RAW_CUSTOMERS, CRM_UPDATES),
+    transformation="Turned the CRM's changes into versions with validity periods",
+    tags={
+        "description": "Each customer's versions, with a bare marker for its last erasure",
+        "update_frequency": "Weekly",
     },
 )
 
 
-def add_transactions(lake: Lake, delivery: DataFrame, load_number: int) -> None:
+def add_transactions(lake: Lake, delivery: DataFrame, load: Load) -> None:
     """Clean a delivery of raw transactions and add it to the months that its sales belong to.
 
     Stored files are never rewritten, so a few late sales don't cost a whole old month.
     """
-    cleaned = cleaning.with_month(cleaning.clean_transactions(delivery))
-    lake.append(_stamped(cleaned, load_number), TRANSACTIONS_BY_MONTH, _load(load_number))
+    cleaned = cleaning.clean_transactions(delivery.withColumn("arrival", F.col("received_at")))
+    dated = cleaning.with_month(cleaned.withColumnRenamed("arrival", "received_at"))
+    lake.append(dated, TRANSACTIONS_BY_MONTH, load)
 
 
 def refresh_sales_by_category(
-    lake: Lake, delivery: DataFrame, products: DataFrame, load_number: int
+    lake: Lake, delivery: DataFrame, load: Load, products: DataFrame
 ) -> None:
     """Restate the months of the category mart that a delivery touches.
 
     Distinct counts can't be added up across loads. The few columns that the mart needs of each sale
     are therefore kept by month, and a touched month is worked out again from those.
     """
-    load = _load(load_number)
-    lines = (
-        marts.category_lines(delivery, products)
-        .where(all_present("month_year"))
-        .select(*marts.CATEGORY_MONTH, "transaction_id", "amount", "copies")
+    dated = delivery.where(all_present("transaction_date"))
+    lines = marts.category_lines(dated, products).select(
+        *marts.CATEGORY_MONTH, "transaction_id", "amount", "copies", "received_at"
     )
-    lake.append(_stamped(lines, load_number), CATEGORY_LINES_BY_MONTH, load)
-    stored_load = lake.read(CATEGORY_LINES_BY_MONTH).where(F.col("load_number") == load_number)
-    months = partitions_in(stored_load, CATEGORY_LINES_BY_MONTH)
+    lake.append(lines, CATEGORY_LINES_BY_MONTH, load)
+    months = partitions_in(cleaning.with_month(dated), CATEGORY_LINES_BY_MONTH)
     restated = marts.sales_by_category(
-        lake.read(CATEGORY_LINES_BY_MONTH, months), last_load=F.max("load_number")
+        lake.read(CATEGORY_LINES_BY_MONTH, months), last_received_at=F.max("received_at")
     )
     lake.replace_partitions(restated, SALES_BY_CATEGORY_BY_MONTH, months, load)
 
 
-def start_customers(lake: Lake, customers: DataFrame) -> None:
-    """Store a full CRM extract as the state that later changes are applied to."""
-    lake.write(crm.initial_state(customers), MAINTAINED_CUSTOMERS)
+def upsert_customers(lake: Lake, updates: DataFrame) -> None:
+    """Land a delivery of CRM updates, which may be late or repeated, and apply it to the extract.
 
+    Plain changes are stored beside the earlier rows. A delivery with a new erasure has the dataset
+    written whole, since no file of it may keep the erased attributes; so has a new extract.
+    """
+    land_crm_updates(lake, updates)
+    changes = crm.changes(updates)
+    if _has_new_extract(lake, MAINTAINED_CUSTOMERS):
+        _merge_with_extract(lake, changes, MAINTAINED_CUSTOMERS, crm.LATEST_CHANGE.resolve)
+        return
+    applied = lake.read(MAINTAINED_CUSTOMERS).select(
+        "customer_id", F.struct(*crm.CHANGE_ORDER).alias("applied")
+    )
+    newer = (
+        crm.LATEST_CHANGE.resolve(changes)
+        .join(applied.where(all_present("applied.update_id")), "customer_id", "left")
+        .where(F.isnull("applied") | (F.struct(*crm.CHANGE_ORDER) > F.col("applied")))
+    )
+    newer, found = checkpoint_and_measure(
+        newer.drop("applied"), rows=F.count("*"), erasures=F.count_if("is_deleted")
+    )
+    if found["erasures"]:
+        lake.merge(newer, MAINTAINED_CUSTOMERS, crm.LATEST_CHANGE.resolve)
+    elif found["rows"]:
+        lake.upsert(newer, MAINTAINED_CUSTOMERS)
 
-def upsert_customers(lake: Lake, updates: DataFrame) -> None:
-    """Apply a delivery of CRM changes and erasures, which may be late or repeated."""
-    lake.merge(crm.changes(updates), MAINTAINED_CUSTOMERS, crm.apply_changes)
 
+def extend_customer_history(lake: Lake, updates: DataFrame) -> None:
+    """Land a delivery of CRM updates and merge it into the history, which starts at the extract."""
+    land_crm_updates(lake, updates)
+    open_ended = crm.changes(updates).withColumn("valid_to", F.lit(None).cast("timestamp_ntz"))
+    _merge_with_extract(lake, open_ended, CUSTOMER_HISTORY, crm.with_validity)
 
-def _load(number: int) -> Load:
-    return Load(f"delivery-{number}")
 
+def _has_new_extract(lake: Lake, state: Dataset) -> bool:
+    built_on = lake.recover(state).source_writes.get(RAW_CUSTOMERS.path)
+    return built_on != lake.version(RAW_CUSTOMERS).write_id
+
+
+def _merge_with_extract(
+    lake: Lake, changes: DataFrame, state: Dataset, combine: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Store ``combine`` of the landed extract, the changes in ``state`` and the new ones."""
+    extract = crm.initial_state(lake.read(RAW_CUSTOMERS))
+
+    def with_extract(rows: DataFrame) -> DataFrame:
+        return combine(stack(rows.where(all_present("update_id")).select(extract.columns), extract))
 
-def _stamped(rows: DataFrame, load_number: int) -> DataFrame:
-    return rows.withColumn("load_number", F.lit(load_number))
+    lake.merge(changes, state, with_extract)

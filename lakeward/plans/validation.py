@@ -44,14 +44,19 @@ class QualityError(Exception):
 
 
 def validate(
-    lake: Lake, rows: DataFrame, name: str, rules: Rules, strict: bool = False
+    lake: Lake,
+    rows: DataFrame,
+    name: str,
+    rules: Rules,
+    strict: bool = False,
+    dataset: Dataset | None = None,
 ) -> QualityRun:
-    """Run the rules and add the outcome to the quality history.
+    """Run the rules and add the outcome to the quality history, tied to the rows' ``dataset``.
 
     Failed checks stop the job only if ``strict``, and then after they have been recorded.
     """
     run = run_checks(rows, rules)
-    lake.journal.record_quality_run(name, run.row_count, [asdict(check) for check in run.checks])
+    lake.journal.record_quality_run(name, run.row_count, list(map(asdict, run.checks)), dataset)
     if strict and run.failures:
         failures = "; ".join(f"{c.check} on {c.column}: {c.details}" for c in run.failures)
         raise QualityError(f"{name} failed {failures}")
@@ -67,7 +72,7 @@ def validate_datasets(
     """Validate several datasets at once, by default the three cleaned ones as they are stored."""
 
     def validate_one(dataset: Dataset) -> QualityRun:
-        return validate(lake, (read or lake.read)(dataset), *validations[dataset], strict)
+        return validate(lake, (read or lake.read)(dataset), *validations[dataset], strict, dataset)
 
     runs = run_together(lake.spark, *[partial(validate_one, dataset) for dataset in validations])
     return dict(zip(validations, runs))

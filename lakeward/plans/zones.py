@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from dataclasses import replace
+from functools import partial
+
 from lakeward.governance.checks import QualityRun
 from lakeward.operators.relational import sort_rows
 from lakeward.plans.datasets import (
+    CHANGE_FEEDS,
     CLEANED_DATASETS,
     CUSTOMER_SUMMARY,
     PRODUCT_PERFORMANCE,
     RAW_DATASETS,
+    RECIPES,
     SALES_BY_CATEGORY,
     SALES_BY_CATEGORY_CSV,
     TRANSACTION_PRODUCT_VIEW,
     Reader,
     derive,
 )
-from lakeward.plans.validation import validate_datasets
+from lakeward.plans.validation import VALIDATIONS, validate_datasets
 from lakeward.sources.dataset import Dataset, Zone
 from lakeward.sources.inventory import EXPECTED_PREFIXES
 from lakeward.sources.lake import Lake
@@ -32,37 +38,35 @@ def ingest_raw_zone(lake: Lake, extracts: Reader) -> None:
             raise OSError(f"Nothing was landed under {Zone.RAW}/{prefix}")
 
 
-def build_process_zone(
-    lake: Lake, read: Reader | None = None, strict: bool = False
-) -> dict[Dataset, QualityRun]:
-    """Clean the raw datasets, validate them and build the integrated view.
+def build_process_zone(lake: Lake, strict: bool = False) -> dict[Dataset, QualityRun]:
+    """Clean the raw datasets with all changes since, validate them and build the integrated view.
 
     If an input is missing or a value is unreadable, nothing is published. Failed checks block no
     write; with ``strict`` they fail the stage afterwards, so that no mart is built on them.
     """
-    lake.write_all({dataset: derive(dataset, read or lake.read) for dataset in CLEANED_DATASETS})
+    cleaned = [_with_change_feed(lake, dataset) for dataset in CLEANED_DATASETS]
+    lake.write_all({dataset: derive(dataset, lake.read) for dataset in cleaned})
     quality, _ = run_together(
         lake.spark,
         lambda: validate_datasets(lake, strict=strict),
-        lambda: _rebuild(lake, TRANSACTION_PRODUCT_VIEW, lake.read),
+        lambda: _rebuild(lake, TRANSACTION_PRODUCT_VIEW),
     )
     return quality
 
 
-def build_access_zone(lake: Lake, read: Reader | None = None) -> None:
+def build_access_zone(lake: Lake) -> None:
     """Publish the three marts from the process zone, and a CSV copy of the category mart."""
-    read = read or lake.read
 
     def publish_category_mart() -> None:
-        _rebuild(lake, SALES_BY_CATEGORY, read)
+        _rebuild(lake, SALES_BY_CATEGORY)
         stored = sort_rows(lake.read(SALES_BY_CATEGORY), "month_year", "product_category")
         lake.write(stored, SALES_BY_CATEGORY_CSV)
 
     run_together(
         lake.spark,
         publish_category_mart,
-        lambda: _rebuild(lake, CUSTOMER_SUMMARY, read),
-        lambda: _rebuild(lake, PRODUCT_PERFORMANCE, read),
+        lambda: _rebuild(lake, CUSTOMER_SUMMARY),
+        lambda: _rebuild(lake, PRODUCT_PERFORMANCE),
     )
 
 
@@ -87,5 +91,32 @@ def run_lake(
     return pending
 
 
-def _rebuild(lake: Lake, dataset: Dataset, read: Reader) -> None:
-    lake.write(derive(dataset, read), dataset)
+def bring_up_to_date(lake: Lake, datasets: Iterable[Dataset]) -> None:
+    """Rebuild those of ``datasets`` and their ancestors whose sources have been written since.
+
+    The cleaned datasets are validated before any mart is published from them.
+    """
+    levels, wanted = [], set(datasets)
+    while wanted:
+        levels.insert(0, [_with_change_feed(lake, dataset) for dataset in wanted])
+        wanted = {source for dataset in wanted for source in dataset.sources if source in RECIPES}
+
+    for level in levels:
+        for dataset in level:
+            lake.recover(dataset)
+        stale = [dataset for dataset in level if lake.is_stale(dataset)]
+        if stale and level is levels[-1]:
+            used = {d: VALIDATIONS[d] for below in levels[:-1] for d in below if d in VALIDATIONS}
+            validate_datasets(lake, validations=used)
+        run_together(lake.spark, *[partial(_rebuild, lake, dataset) for dataset in stale])
+
+
+def _with_change_feed(lake: Lake, dataset: Dataset) -> Dataset:
+    feed = CHANGE_FEEDS.get(dataset)
+    if feed is None or not lake.exists(feed):
+        return dataset
+    return replace(dataset, sources=(*dataset.sources, feed))
+
+
+def _rebuild(lake: Lake, dataset: Dataset) -> None:
+    lake.write(derive(dataset, lake.read), dataset)

@@ -9,7 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeward.governance.policy import Policy
+from lakeward.plans.datasets import source_reader
+from lakeward.plans.zones import run_lake
 from lakeward.sources.lake import Lake
+from lakeward.sources.storage import unique_name
 from lakeward.sources.tables import read_table
 from lakeward.workspace import new_work_folder
 
@@ -22,6 +25,13 @@ def open_lake(spark: SparkSession, lake_root: str | None) -> Lake:
     return Lake(spark, lake_root or new_work_folder(spark, "lake"))
 
 
+def published_lake(spark: SparkSession, source_dir: str, lake_root: str | None) -> Lake:
+    """The lake after a new run of its raw, process and access stages on the source tables."""
+    lake = open_lake(spark, lake_root)
+    run_lake(lake, source_reader(spark, source_dir), unique_name())
+    return lake
+
+
 def read_policy(spark: SparkSession, source_dir: str) -> Policy:
     """The policy that the source tables hold."""
     return Policy(
@@ -42,5 +52,5 @@ def in_two_loads(rows: DataFrame, arrival: str) -> list[DataFrame]:
     """All rows as an earlier and a later load, cut halfway between the first and last arrival."""
     first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
     if first is None:
-        return [rows]
+        return [rows, rows.limit(0)]
     return loads_between(rows, arrival, last - (last - first) // 2)

@@ -1,39 +1,42 @@
-"""Backfilling the streaming and incremental jobs from the history in the source tables.
+"""Feeding the streaming and incremental jobs from the history in the source tables.
 
-The history is applied in several loads, as live deliveries would be. Each function returns what the
-job has stored at the end.
+The history is applied in several loads, as live deliveries would be. Called again on the same lake,
+a job takes in only the rows that it hasn't seen. Each returns what is stored at the end.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime, timedelta
 from functools import partial
-from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeward.functions.dates import timestamp_literal
 from lakeward.functions.numbers import money_total
 from lakeward.operators.relational import aggregate
-from lakeward.plans import refresh
+from lakeward.plans import datasets, increments, refresh, zones
+from lakeward.plans.datasets import RAW_CUSTOMERS, RAW_PRODUCTS, RAW_TRANSACTIONS, source_reader
 from lakeward.queries.common import in_two_loads, loads_between, open_lake, read_policy
 from lakeward.queries.marts import clean_products
 from lakeward.retail import crm
+from lakeward.sources.dataset import Dataset
 from lakeward.sources.lake import Lake
-from lakeward.sources.tables import read_table, table_path
+from lakeward.sources.tables import read_table
 from lakeward.streaming import alerts, marts, quality, transactions
-from lakeward.streaming.runner import Job, arriving_files, replay
-
-_MAX_FILES_PER_BATCH = 50_000
+from lakeward.streaming.runner import Job, deliver, inbox_named, start_job, undelivered
+from lakeward.streaming.transactions import SALES_INBOX, land_transactions
 
 
 def stream_ingest_transactions(
     spark: SparkSession, source_dir: str, lake_root: str | None = None
 ) -> DataFrame:
     """Stream the transactions into the raw zone exactly once, with a stop and restart halfway."""
-    lake, history = open_lake(spark, lake_root), read_table(spark, source_dir, "raw_transactions")
-    replay(lake, "landing", transactions.land_transactions, in_two_loads(history, "received_at"))
-    return lake.read(transactions.STREAMED_TRANSACTIONS)
+    lake = open_lake(spark, lake_root)
+    for sales in in_two_loads(_unlanded_sales(lake, source_dir), "received_at"):
+        deliver(lake, SALES_INBOX, land_transactions, sales)
+    return lake.read(RAW_TRANSACTIONS)
 
 
 def stream_upsert_transactions(
@@ -41,8 +44,8 @@ def stream_upsert_transactions(
 ) -> DataFrame:
     """Stream the transactions into a table with the current version of each."""
     lake = open_lake(spark, lake_root)
-    _stream_table(lake, source_dir, "upserts", transactions.upsert_transactions)
-    return lake.read(transactions.CURRENT_TRANSACTIONS).drop("id_block")
+    _stream_sales(lake, source_dir, _sales_inbox("upserts"), transactions.upsert_transactions)
+    return lake.read(transactions.CURRENT_TRANSACTIONS)
 
 
 def stream_sales_by_category(
@@ -51,7 +54,7 @@ def stream_sales_by_category(
     """Stream the transactions into daily totals per product category."""
     lake, products = open_lake(spark, lake_root), clean_products(spark, source_dir)
     job = partial(marts.track_category_sales, products=products)
-    _stream_table(lake, source_dir, "category_sales", job)
+    _stream_sales(lake, source_dir, _sales_inbox("category_sales"), job)
     return lake.read(marts.DAILY_CATEGORY_SALES)
 
 
@@ -60,7 +63,7 @@ def stream_customer_rfm(
 ) -> DataFrame:
     """Stream the transactions into each buyer's running totals and RFM segment."""
     lake = open_lake(spark, lake_root)
-    _stream_table(lake, source_dir, "customer_rfm", marts.track_customer_rfm)
+    _stream_sales(lake, source_dir, _sales_inbox("customer_rfm"), marts.track_customer_rfm)
     return marts.current_rfm(lake)
 
 
@@ -69,7 +72,7 @@ def stream_quality_monitor(
 ) -> DataFrame:
     """Stream the transactions through the quality rules, into a result per delivery day."""
     lake = open_lake(spark, lake_root)
-    _stream_table(lake, source_dir, "quality_monitor", quality.monitor_quality)
+    _stream_sales(lake, source_dir, _sales_inbox("quality_monitor"), quality.monitor_quality)
     return lake.read(quality.DAILY_QUALITY)
 
 
@@ -77,10 +80,12 @@ def stream_denied_access_alerts(
     spark: SparkSession, source_dir: str, lake_root: str | None = None
 ) -> DataFrame:
     """Stream the request log into alerts on bursts of denied requests."""
-    lake = open_lake(spark, lake_root)
+    lake, requests = open_lake(spark, lake_root), read_table(spark, source_dir, "access_requests")
+    inbox = inbox_named("access_alerts")
     job = partial(alerts.alert_on_denied_bursts, policy=read_policy(spark, source_dir))
-    _stream_table(lake, source_dir, "access_alerts", job, "access_requests", "request_id")
-    return lake.read(alerts.ALERTS)
+    for rows in in_two_loads(undelivered(lake, inbox, job, requests, "requested_at"), "request_id"):
+        deliver(lake, inbox, job, rows)
+    return alerts.raised_alerts(lake)
 
 
 def refresh_month_partitions(
@@ -90,16 +95,15 @@ def refresh_month_partitions(
     new_since: datetime = datetime(2024, 1, 1),
 ) -> DataFrame:
     """Store the history by month and add the newer deliveries; return what each month holds."""
-    lake, history = open_lake(spark, lake_root), read_table(spark, source_dir, "raw_transactions")
-    deliveries = loads_between(history, "received_at", new_since)
-    for number, delivery in enumerate(deliveries, start=1):
-        refresh.add_transactions(lake, delivery, number)
+    lake = open_lake(spark, lake_root)
+    job = _as_job(refresh.TRANSACTIONS_BY_MONTH, refresh.add_transactions)
+    _stream_sales(lake, source_dir, refresh.MONTHS_INBOX, job, new_since)
     return aggregate(
         lake.read(refresh.TRANSACTIONS_BY_MONTH),
         ["month_year"],
         row_count=F.count("*"),
         total_amount=money_total("amount"),
-        added_rows=F.count_if(F.col("load_number") == len(deliveries)),
+        added_rows=F.count_if(F.col("received_at") >= timestamp_literal(new_since)),
     )
 
 
@@ -110,12 +114,14 @@ def refresh_sales_by_category(
     day: datetime = datetime(2024, 1, 31),
 ) -> DataFrame:
     """Build the category mart up to ``day``, then refresh it with that day and with the rest."""
-    lake, history = open_lake(spark, lake_root), read_table(spark, source_dir, "raw_transactions")
-    products = clean_products(spark, source_dir)
-    deliveries = loads_between(history, "received_at", day, day + timedelta(days=1))
-    for number, delivery in enumerate(deliveries, start=1):
-        refresh.refresh_sales_by_category(lake, delivery, products, number)
-    return lake.read(refresh.SALES_BY_CATEGORY_BY_MONTH)
+    lake, products = open_lake(spark, lake_root), clean_products(spark, source_dir)
+    restate = partial(refresh.refresh_sales_by_category, products=products)
+    job = _as_job(refresh.SALES_BY_CATEGORY_BY_MONTH, restate)
+    starts = (day, day + timedelta(days=1))
+    _stream_sales(lake, source_dir, refresh.CATEGORY_INBOX, job, *starts)
+    reached = [(F.col("last_received_at") >= timestamp_literal(at)).cast("int") for at in starts]
+    mart = lake.read(refresh.SALES_BY_CATEGORY_BY_MONTH)
+    return mart.withColumn("last_load", sum(reached, F.lit(1))).drop("last_received_at")
 
 
 def upsert_customers(
@@ -123,31 +129,73 @@ def upsert_customers(
 ) -> DataFrame:
     """Apply the CRM's changes and erasures to the stored customers; return those that remain."""
     lake = open_lake(spark, lake_root)
-    refresh.start_customers(lake, read_table(spark, source_dir, "raw_customers"))
-    for updates in in_two_loads(read_table(spark, source_dir, "crm_updates"), "received_at"):
+    increments.land_changed_extracts(lake, source_reader(spark, source_dir), [RAW_CUSTOMERS])
+    for updates in _crm_loads(spark, source_dir):
         refresh.upsert_customers(lake, updates)
     return crm.current_customers(lake.read(refresh.MAINTAINED_CUSTOMERS))
 
 
-def _stream_table(
-    lake: Lake,
-    source_dir: str,
-    inbox: str,
-    job: Job,
-    table: str = "raw_transactions",
-    arrival: str = "received_at",
-) -> None:
-    """Run a job over a table in two or more batches.
-
-    A table of several files is streamed where it lies. Only a single file, which a stream can't
-    divide, is first copied to ``inbox`` in two deliveries.
-    """
-    history = read_table(lake.spark, source_dir, table)
-    file_count = len(history.inputFiles())
-    if file_count < 2:
-        replay(lake, inbox, job, in_two_loads(history, arrival))
-        return
-    batch_files = str(min(ceil(file_count / 2), _MAX_FILES_PER_BATCH))
-    path = table_path(source_dir, table)
-    stream = arriving_files(lake.spark, path, history.schema, maxFilesPerTrigger=batch_files)
-    job(lake, stream).awaitTermination()
+def customer_history(
+    spark: SparkSession, source_dir: str, lake_root: str | None = None
+) -> DataFrame:
+    """Keep every version of each customer since its last erasure; return them as periods."""
+    lake = open_lake(spark, lake_root)
+    increments.land_changed_extracts(lake, source_reader(spark, source_dir), [RAW_CUSTOMERS])
+    for updates in _crm_loads(spark, source_dir):
+        refresh.extend_customer_history(lake, updates)
+    return crm.history(lake.read(refresh.CUSTOMER_HISTORY))
+
+
+def run_lake_incrementally(
+    spark: SparkSession, source_dir: str, lake_root: str | None = None
+) -> DataFrame:
+    """Carry new sales and CRM changes through to all marts; return the customer mart."""
+    lake, extracts = open_lake(spark, lake_root), source_reader(spark, source_dir)
+    increments.land_changed_extracts(lake, extracts, [RAW_CUSTOMERS, RAW_PRODUCTS])
+    sales = in_two_loads(_unlanded_sales(lake, source_dir), "received_at")
+    updates = _crm_loads(spark, source_dir)
+    for new_sales, new_updates in zip(sales, updates, strict=True):
+        increments.take_in(lake, new_sales, new_updates)
+    return lake.read(datasets.CUSTOMER_SUMMARY).select(
+        "customer_id",
+        *("transaction_count", "total_spend", "last_purchase_date"),
+        *("first_name", "last_name", "email", "customer_segment"),
+    )
+
+
+def restate_product_marts(
+    spark: SparkSession, source_dir: str, lake_root: str | None = None
+) -> DataFrame:
+    """Publish the product marts and apply the delivered XML files; return the category mart."""
+    lake, extracts = open_lake(spark, lake_root), source_reader(spark, source_dir)
+    increments.land_changed_extracts(lake, extracts, [RAW_TRANSACTIONS, RAW_PRODUCTS])
+    zones.bring_up_to_date(lake, increments.PRODUCT_MARTS)
+    for uploads in in_two_loads(read_table(spark, source_dir, "landing_files"), "file_id"):
+        increments.restate_products(lake, uploads)
+    return lake.read(datasets.SALES_BY_CATEGORY).drop("average_sale")
+
+
+def _sales_inbox(name: str) -> Dataset:
+    return inbox_named(name, RAW_TRANSACTIONS)
+
+
+def _stream_sales(lake: Lake, source_dir: str, inbox: Dataset, job: Job, *starts: datetime) -> None:
+    """Give a job the sales it hasn't seen, in loads that begin at ``starts`` or else in two."""
+    history = read_table(lake.spark, source_dir, "raw_transactions")
+    new = undelivered(lake, inbox, job, history, "received_at")
+    cut = loads_between if starts else in_two_loads
+    for sales in cut(new, "received_at", *starts):
+        deliver(lake, inbox, job, sales)
+
+
+def _unlanded_sales(lake: Lake, source_dir: str) -> DataFrame:
+    sales = read_table(lake.spark, source_dir, "raw_transactions")
+    return undelivered(lake, SALES_INBOX, land_transactions, sales, "received_at", RAW_TRANSACTIONS)
+
+
+def _crm_loads(spark: SparkSession, source_dir: str) -> list[DataFrame]:
+    return in_two_loads(read_table(spark, source_dir, "crm_updates"), "received_at")
+
+
+def _as_job(dataset: Dataset, apply_load: Callable[..., None]) -> Job:
+    return lambda lake, stream: start_job(lake, dataset, stream, partial(apply_load, lake))

@@ -4,6 +4,7 @@ from lakeward.queries.marts_sql import (
     BUYER_TOTALS,
     CATEGORY_LINES,
     CATEGORY_MEASURES,
+    CUSTOMER_SUMMARY,
     PAYMENT_METHOD,
     RFM_SCORES,
 )
@@ -103,3 +104,28 @@ WHERE customer_id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY changed_at DESC, update_id DESC) = 1
     AND NOT is_deleted
 """
+
+RUN_LAKE_INCREMENTALLY = f"""
+WITH current_customers AS ({UPSERT_CUSTOMERS})
+SELECT customer_id, transaction_count, total_spend, last_purchase_date,
+       first_name, last_name, email, customer_segment
+FROM ({CUSTOMER_SUMMARY.replace("raw_customers", "current_customers")})
+"""
+
+CUSTOMER_HISTORY = """
+WITH updates AS (SELECT DISTINCT * FROM crm_updates WHERE customer_id IS NOT NULL),
+versions AS (
+    SELECT DISTINCT *, NULL::BIGINT AS update_id, NULL::TIMESTAMP AS valid_from,
+           (SELECT min(changed_at) FROM updates WHERE customer_id = own.customer_id) AS valid_to
+    FROM raw_customers AS own
+    WHERE customer_id IS NOT NULL
+      AND customer_id NOT IN (SELECT customer_id FROM updates WHERE is_deleted)
+    UNION ALL
+    SELECT customer_id, first_name, last_name, email, signup_date, country,
+           update_id, changed_at, lag(changed_at) OVER newest_first
+    FROM updates
+    WINDOW newest_first AS (PARTITION BY customer_id ORDER BY changed_at DESC, update_id DESC)
+    QUALIFY NOT bool_or(is_deleted) OVER newest_first
+)
+SELECT *, valid_to IS NULL AS is_current FROM versions WHERE (valid_from = valid_to) IS NOT TRUE
+"""

@@ -14,6 +14,7 @@ from lakeward.plans.datasets import (
     source_reader,
 )
 from lakeward.retail import marts
+from lakeward.workspace import checkpoint
 
 
 def clean_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -65,4 +66,4 @@ def product_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def product_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """The product mart: sales, revenue, and rank and revenue share within the category."""
-    return marts.product_performance(product_sales(spark, source_dir))
+    return marts.product_performance(checkpoint(product_sales(spark, source_dir)))

@@ -62,6 +62,12 @@ def clean_products(products: DataFrame, price_tiers: Bands = rules.PRICE_TIERS)
     )
 
 
+def with_replaced_products(products: DataFrame, records: DataFrame) -> DataFrame:
+    """The extract, where the one delivered record of an id replaces all of its rows or is added."""
+    delivered = records.where(F.isnotnull("product_id")).select(*products.columns)
+    return delivered.unionByName(products.join(delivered, "product_id", "anti"))
+
+
 def transaction_product_view(transactions: DataFrame, products: DataFrame) -> DataFrame:
     """Cleaned transactions with their product's name, category and price tier, and their month.
 

@@ -1,6 +1,6 @@
-"""Applying the CRM's change feed to the customer extract.
+"""The CRM's change feed: current customers, their history, erasures and duplicates.
 
-The state has the customer columns, then ``changed_at``, ``update_id`` and ``is_deleted``. An erased
+A state has the customer columns, then ``changed_at``, ``update_id`` and ``is_deleted``. An erased
 customer stays in it as a bare id, so that an older change that arrives late can't bring it back.
 """
 
@@ -9,12 +9,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeward.operators.relational import all_present, latest
-from lakeward.workspace import checkpoint
+from lakeward.operators.changes import Upsert
+from lakeward.operators.components import connected_components
+from lakeward.operators.ranking import with_row_number
+from lakeward.operators.relational import aggregate, all_present, latest, stack, summarize
+from lakeward.workspace import as_work_table
 
 PERSONAL_COLUMNS = ("first_name", "last_name", "email", "signup_date", "country")
 CHANGE_ORDER = ("changed_at", "update_id")
 
+# A customer's latest change replaces all of its rows. Rows without one stay, repeats included.
+LATEST_CHANGE = Upsert(["customer_id"], CHANGE_ORDER, has_extract=True)
+
+_ID_IN_BROKEN_JSON = r'"customer_id" *: *"([^"]*)"'
+
 
 def initial_state(customers: DataFrame) -> DataFrame:
     """The rows of a full extract, none of which has been changed yet."""
@@ -35,17 +43,118 @@ def changes(updates: DataFrame) -> DataFrame:
     )
 
 
-def apply_changes(rows: DataFrame) -> DataFrame:
-    """The new state, from the old one and its changes taken together.
+def current_customers(state: DataFrame) -> DataFrame:
+    """The customers that haven't been erased, with the time of their last change."""
+    return state.where(~F.col("is_deleted")).drop("update_id", "is_deleted")
+
+
+def updated_extract(customers: DataFrame, updates: DataFrame) -> DataFrame:
+    """The extract as it would be after all ``updates``."""
+    state = LATEST_CHANGE.resolve(stack(initial_state(customers), changes(updates)))
+    return current_customers(state).select(*customers.columns)
+
 
-    A customer's latest change replaces all of its rows. Rows without one stay, repeats included.
+def not_erased(state: DataFrame) -> DataFrame:
+    """The rows that no erasure of their customer comes after."""
+    order = F.struct(*CHANGE_ORDER)
+    erasures = summarize(state.where("is_deleted"), ["customer_id"], last=F.max(order))
+    marked = state.join(as_work_table(erasures), "customer_id", "left")
+    return marked.where(F.isnull("last") | (order >= F.col("last"))).drop("last")
+
+
+def with_validity(state: DataFrame) -> DataFrame:
+    """Each customer's versions since its last erasure, with the time they were ``valid_to``.
+
+    Of the changes at one moment, only the last is a version. The successor is found by numbering
+    the moments in a range sort, so a customer with very many changes isn't left to one task.
     """
-    tracked = rows.where(F.isnotnull("update_id"))
-    changed = checkpoint(latest(tracked, ["customer_id"], CHANGE_ORDER))
-    untouched = rows.where(F.isnull("update_id")).join(changed, "customer_id", "anti")
-    return untouched.unionByName(changed)
+    rows = not_erased(state.where(all_present("customer_id")))
+    moment = ["customer_id", "changed_at"]
+    is_change = F.isnotnull("update_id") & ~F.col("is_deleted")
+    last_changes = latest(rows.where(is_change), moment, ["update_id"])
+    versions = as_work_table(stack(last_changes, rows.where(~is_change).distinct()))
+    moments = with_row_number(versions.select(moment).distinct(), "customer_id", moment[1:], "step")
+    following = moments.selectExpr("customer_id", "step - 1 AS step", "changed_at AS valid_to")
+    ends = moments.join(following, ["customer_id", "step"]).select(
+        F.struct(*moment).alias("moment"), "valid_to"
+    )
+    return versions.join(ends, F.struct(*moment) == F.col("moment"), "left").drop("moment")
 
 
-def current_customers(state: DataFrame) -> DataFrame:
-    """The customers that haven't been erased, with the time of their last change."""
-    return state.where(~F.col("is_deleted")).drop("update_id", "is_deleted")
+def history(versions: DataFrame) -> DataFrame:
+    """The result of ``with_validity`` as periods, without the markers of erasures."""
+    return versions.where(~F.col("is_deleted")).select(
+        "customer_id",
+        *PERSONAL_COLUMNS,
+        "update_id",
+        F.col("changed_at").alias("valid_from"),
+        "valid_to",
+        F.isnull("valid_to").alias("is_current"),
+    )
+
+
+def erasure_audit(updates: DataFrame, customers: DataFrame, lines: DataFrame) -> DataFrame:
+    """The customers whose latest change erased them, but who are still in the extract or in files.
+
+    ``lines`` are the parsed records of delivered CRM files. A corrupt one still holds personal
+    data, and counts for the first id that can be made out in its text.
+    """
+    last_changes = latest(changes(updates).drop(*PERSONAL_COLUMNS), ["customer_id"], CHANGE_ORDER)
+    erased = last_changes.where("is_deleted").selectExpr("customer_id", "changed_at AS erased_at")
+
+    made_out = F.get(F.regexp_extract_all("raw_text", F.lit(_ID_IN_BROKEN_JSON), 1), 0)
+    per_file = summarize(
+        lines.withColumn("customer_id", F.coalesce("customer_id", made_out)),
+        ["customer_id", "file_id", "uploaded_at"],
+        line_count=F.count("*"),
+    )
+    delivered = aggregate(
+        per_file.join(erased, "customer_id", "semi"),
+        ["customer_id"],
+        line_count=F.sum("line_count"),
+        file_ids=F.sort_array(F.collect_set("file_id")),
+        last_upload=F.max("uploaded_at"),
+    )
+    in_extract = summarize(customers, ["customer_id"], row_count=F.count("*"))
+    return (
+        erased.join(in_extract, "customer_id", "left")
+        .join(delivered, "customer_id", "left")
+        .where("row_count > 0 OR line_count > 0")
+        .selectExpr(
+            "customer_id",
+            "erased_at",
+            "zeroifnull(row_count) AS extract_rows",
+            "zeroifnull(line_count) AS delivered_lines",
+            "coalesce(file_ids, array()) AS file_ids",
+            "(last_upload > erased_at) IS TRUE AS delivered_after_erasure",
+        )
+    )
+
+
+def duplicate_groups(customers: DataFrame) -> DataFrame:
+    """The ids that are repeated or share an email, in groups that shared emails join to any depth.
+
+    Each id is linked only to the first holder of its email, so a common one makes no more links
+    than it has rows.
+    """
+    ids = summarize(customers, ["customer_id"], id_rows=F.count("*"))
+    holders = customers.where(all_present("customer_id") & (F.col("email") != ""))
+    first_holders = as_work_table(summarize(holders, ["email"], a=F.min("customer_id")))
+    links = holders.join(first_holders, "email").select("a", F.col("customer_id").alias("b"))
+
+    reached = connected_components(links).toDF("customer_id", "component")
+    members = as_work_table(
+        ids.join(reached, "customer_id", "left").withColumn(
+            "component", F.coalesce("component", "customer_id")
+        )
+    )
+    groups = aggregate(
+        members,
+        ["component"],
+        group_id=F.min("customer_id"),
+        group_size=F.count("*"),
+        group_rows=F.sum("id_rows"),
+    )
+    return members.join(as_work_table(groups.where("group_rows > 1")), "component").select(
+        "customer_id", "group_id", "id_rows", "group_size", "group_rows"
+    )

@@ -21,7 +21,6 @@ from lakeward.operators.ranking import with_rank_and_share
 from lakeward.operators.relational import aggregate, enrich, summarize
 from lakeward.retail.cleaning import with_month
 from lakeward.retail.rules import RECENCY_AS_OF, RFM_BANDS, RfmBands
-from lakeward.workspace import checkpoint
 
 CATEGORY_MONTH = ("product_category", "month_year")
 CUSTOMER_ATTRIBUTES = ("first_name", "last_name", "email", "country", "region", "customer_segment")
@@ -154,8 +153,11 @@ def product_sales(transactions: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def product_performance(sales: DataFrame) -> DataFrame:
-    """Add to product sales their rank by count and share of revenue within the category."""
-    ranked = with_rank_and_share(checkpoint(sales), "category", "sales_count", "total_revenue")
+    """Add to product sales their rank by count and share of revenue within the category.
+
+    ``sales`` is read twice, so checkpoint it if it is costly.
+    """
+    ranked = with_rank_and_share(sales, "category", "sales_count", "total_revenue")
     return ranked.withColumnsRenamed(
         {"rank": "sales_rank_in_category", "share": "percent_of_category_sales"}
     )

@@ -4,8 +4,8 @@ Spark's session windows need a watermark to emit anything but their whole state,
 drop late requests. This job instead stores all bursts, however short, and merges each batch into
 them, so that a late request can still lengthen a burst or join two.
 
-Bursts are stored by the month they end in. A batch can only change those that end no earlier than
-one gap before its first request, so older months are neither read nor rewritten.
+Bursts and alerts are stored by the month they end in. A batch can only change those that end no
+earlier than one gap before its first request, so older months are neither read nor rewritten.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ from lakeward.workspace import checkpoint_and_measure, run_together
 ALERTS = Dataset(
     Zone.SECURITY,
     "alerts/denied_access.parquet",
+    partition_by="month_year",
     tags={"description": "Bursts of denied requests that are long enough to look into"},
 )
 DENIED_BURSTS = Dataset(
@@ -73,18 +74,30 @@ def alert_on_denied_bursts(
         def update_alerts() -> None:
             spans = event_spans(fresh, "user_name", "requested_at", gap)
             _merge_into_bursts(lake, spans, seen["first_month"], gap, load)
-            lake.write(_alerts(lake.read(DENIED_BURSTS), min_requests), ALERTS, load)
+            months = _months_since(lake, seen["first_month"], DENIED_BURSTS, ALERTS)
+            raised = _alerts(lake.read(DENIED_BURSTS, months), min_requests)
+            lake.replace_partitions(raised, ALERTS, months, load)
 
         run_together(lake.spark, update_alerts, lambda: lake.append(ledger, COUNTED_REQUESTS, load))
 
     return start_job(lake, ALERTS, denied, apply_batch, interval)
 
 
+def raised_alerts(lake: Lake) -> DataFrame:
+    """All alerts so far, each with its user, its period and the number of denials."""
+    return lake.read(ALERTS).drop("month_year")
+
+
+def _months_since(lake: Lake, first_month: str | None, *datasets: Dataset) -> set[str]:
+    stored = {month for dataset in datasets for month in lake.partitions(dataset)}
+    return {month for month in stored if first_month and month >= first_month}
+
+
 def _not_counted_before(
     lake: Lake, requests: DataFrame, months: Partitions, load: Load
 ) -> DataFrame:
     """Leave out copies of requests from earlier batches. A copy lies in its original's month."""
-    if not lake.exists(COUNTED_REQUESTS):
+    if not lake.recover(COUNTED_REQUESTS).number:
         return requests
     counted = lake.read(COUNTED_REQUESTS, months).where(F.col("batch") < load.sequence)
     return requests.join(counted.select("request_id"), "request_id", "anti")
@@ -93,8 +106,8 @@ def _not_counted_before(
 def _merge_into_bursts(
     lake: Lake, spans: DataFrame, first_month: str | None, gap: timedelta, load: Load
 ) -> None:
-    months = [m for m in lake.partitions(DENIED_BURSTS) if first_month and m >= first_month]
-    if months:
+    lake.recover(DENIED_BURSTS)
+    if months := _months_since(lake, first_month, DENIED_BURSTS):
         spans = lake.read(DENIED_BURSTS, months).drop("month_year").unionByName(spans)
     bursts = merge_spans(spans, "user_name", gap)
     by_month = bursts.withColumn("month_year", month_key(F.col("ended_at")))
@@ -102,6 +115,7 @@ def _merge_into_bursts(
 
 
 def _alerts(bursts: DataFrame, min_requests: int) -> DataFrame:
-    return bursts.where(F.col("event_count") >= min_requests).select(
-        "user_name", "started_at", "ended_at", F.col("event_count").alias("denied_count")
+    long_enough = bursts.where(F.col("event_count") >= min_requests)
+    return long_enough.selectExpr(
+        "user_name", "started_at", "ended_at", "event_count AS denied_count", "month_year"
     )

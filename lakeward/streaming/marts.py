@@ -13,27 +13,48 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakeward.functions.numbers import money_total
-from lakeward.operators.relational import aggregate, latest
+from lakeward.operators.changes import Upsert
+from lakeward.operators.relational import aggregate
+from lakeward.plans.datasets import RAW_TRANSACTIONS
 from lakeward.retail import marts
 from lakeward.retail.rules import RECENCY_AS_OF
 from lakeward.sources.dataset import Dataset, Zone
 from lakeward.sources.lake import Lake
 from lakeward.sources.versions import Load
 from lakeward.streaming.runner import start_job
+from lakeward.workspace import checkpoint
 
 DAILY_CATEGORY_SALES = Dataset(
     Zone.ACCESS,
     "analytics/daily_sales_by_category.parquet",
-    tags={"description": "Sales per day and category, kept current from the stream"},
+    tags={
+        **RAW_TRANSACTIONS.stewardship,
+        "description": "Sales per day and category, kept current from the stream",
+    },
 )
 RFM_CHANGES = Dataset(
     Zone.ACCESS,
     "analytics/rfm_changes.parquet",
-    tags={"description": "For each batch, the totals and RFM segment of the buyers it changed"},
+    tags={
+        **RAW_TRANSACTIONS.stewardship,
+        "description": "For each batch, the totals and RFM segment of the buyers it changed",
+    },
+)
+CURRENT_RFM = Dataset(
+    Zone.ACCESS,
+    "analytics/current_rfm.parquet",
+    upsert=Upsert(["customer_id"], ["batch"]),
+    sources=(RFM_CHANGES,),
+    transformation="Kept the last change of each buyer",
+    tags={"description": "The totals and RFM segment of each buyer, kept current from the stream"},
 )
 
-# After this many batches, the published changes are reduced to the latest row of each buyer.
-RFM_BATCHES_KEPT = 100
+# A row of state per buyer doesn't fit the heap. These apply unless the session names a store.
+_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_STATE_ON_DISK = {
+    _STORE_SETTING: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 _RFM_COLUMNS = ("last_purchase_date", "transaction_count", "total_spend", "rfm_segment")
 
@@ -69,20 +90,20 @@ def track_customer_rfm(
 ) -> StreamingQuery:
     """After each batch, publish the buyers that it changed, with their segment at ``as_of``.
 
-    The running totals are a streaming aggregation with a row of state per buyer. For many buyers,
-    use Spark's RocksDB state store.
+    The feed of changes only ever grows, so a reader that is behind misses none; ``current_rfm`` has
+    the latest of each buyer. The running totals are a streaming aggregation, kept in RocksDB.
     """
+    settings = stream.sparkSession.conf
+    if settings.get(_STORE_SETTING, None) is None:
+        for name, value in _STATE_ON_DISK.items():
+            settings.set(name, value)
     buyers = marts.with_rfm_scores(marts.buyer_totals(stream, as_of))
 
     def apply_batch(changed: DataFrame, load: Load) -> None:
-        if lake.version(RFM_CHANGES).includes(load):
-            # Spark saves a batch's state while its rows are read, so a repeated one is still read.
-            changed.write.format("noop").mode("append").save()
-        stamped = changed.withColumn("batch", F.lit(load.sequence).cast("bigint"))
-        if (load.sequence + 1) % RFM_BATCHES_KEPT:
-            lake.append(stamped, RFM_CHANGES, load)
-        else:
-            lake.merge(stamped, RFM_CHANGES, _last_published, load)
+        # Spark saves a batch's state while its rows are read, so even a repeated one is read once.
+        stamped = checkpoint(changed.withColumn("batch", F.lit(load.sequence).cast("bigint")))
+        lake.append(stamped, RFM_CHANGES, load)
+        lake.upsert(stamped, CURRENT_RFM, load)
 
     changes = buyers.select("customer_id", *_RFM_COLUMNS)
     return start_job(lake, RFM_CHANGES, changes, apply_batch, interval, "update")
@@ -90,8 +111,4 @@ def track_customer_rfm(
 
 def current_rfm(lake: Lake) -> DataFrame:
     """Each buyer as it was last published."""
-    return _last_published(lake.read(RFM_CHANGES)).drop("batch")
-
-
-def _last_published(changes: DataFrame) -> DataFrame:
-    return latest(changes, ["customer_id"], ["batch"])
+    return lake.read(CURRENT_RFM).drop("batch")

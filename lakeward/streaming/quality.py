@@ -7,8 +7,6 @@ on it; if an earlier row turns up late, its id moves from one day to the other.
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,7 +19,12 @@ from lakeward.sources.dataset import Dataset, Zone
 from lakeward.sources.lake import Lake
 from lakeward.sources.versions import Load
 from lakeward.streaming.runner import start_job
-from lakeward.streaming.transactions import id_block
+from lakeward.workspace import checkpoint_and_measure
+
+# First days are stored in blocks of consecutive ids. A batch holds mostly recent ids, so it reads
+# few blocks. Block numbers wrap around, which bounds the partitions.
+IDS_PER_BLOCK = 10_000_000
+BLOCK_COUNT = 4096
 
 DAILY_QUALITY = Dataset(
     Zone.METADATA,
@@ -32,7 +35,7 @@ FIRST_DELIVERIES = Dataset(
     Zone.METADATA,
     "monitors/first_deliveries.parquet",
     partition_by="id_block",
-    tags={"description": "The first day on which each transaction id was delivered"},
+    tags={"description": "Each transaction id's first day, and any earlier one found later"},
 )
 
 _NULL_COUNTS = {f"null_{name}s": name for name in TRANSACTION_RULES["no_nulls"]}
@@ -46,19 +49,25 @@ def monitor_quality(lake: Lake, stream: DataFrame, interval: str | None = None)
         {
             "received_date": F.col("received_at").cast("date"),
             "payment_method": lookup(F.col("payment_method"), PAYMENT_METHODS),
-            "id_block": id_block(F.col("transaction_id")),
+            "id_block": F.expr(f"pmod(transaction_id div {IDS_PER_BLOCK}, {BLOCK_COUNT})"),
         }
     )
 
     def apply_batch(batch: DataFrame, load: Load) -> None:
-        sightings = batch.where(F.isnotnull("transaction_id")).select(
-            *_ID,
-            F.col("received_date").alias("first_day"),
-            F.lit(None).cast("date").alias("former_first_day"),
-            F.lit(load.sequence).cast("bigint").alias("batch"),
+        sightings, ids = checkpoint_and_measure(
+            summarize(batch, _ID, first_day=F.min("received_date")),
+            blocks=F.collect_set(F.col("id_block").cast("string")),
+            lowest=F.min("transaction_id"),
+            highest=F.max("transaction_id"),
         )
-        lake.merge(sightings, FIRST_DELIVERIES, partial(_first_days, batch=load.sequence), load)
-        moved = lake.read(FIRST_DELIVERIES).where(F.col("batch") == load.sequence)
+
+        def stored() -> DataFrame:
+            in_range = F.col("transaction_id").between(F.lit(ids["lowest"]), F.lit(ids["highest"]))
+            return lake.read(FIRST_DELIVERIES, ids["blocks"]).where(in_range)
+
+        known = stored() if lake.recover(FIRST_DELIVERIES).number else sightings.limit(0)
+        lake.append(_moves(sightings, known, load.sequence), FIRST_DELIVERIES, load)
+        moved = stored().where(F.col("batch") == load.sequence)
         changes = _daily_counts(batch).unionByName(_corrections(moved), allowMissingColumns=True)
         lake.merge(changes, DAILY_QUALITY, _add_up_days, load)
 
@@ -76,20 +85,16 @@ def _daily_counts(batch: DataFrame) -> DataFrame:
     ).withColumn("passed", _passed())
 
 
-def _first_days(sightings: DataFrame, batch: int) -> DataFrame:
-    """Each id's first day. Where ``batch`` has changed it, also that number and the day before.
+def _moves(sightings: DataFrame, known: DataFrame, batch: int) -> DataFrame:
+    """The ids that are new or now have an earlier first day, with the day they had before.
 
-    Keeping the change with the row lets a batch that is run again find it without the old table.
+    Only these are stored, under the number of their ``batch``, by which a repeat finds them again.
     """
-    first_day = F.min("first_day")
-    former = F.min(F.when(~F.col("batch").eqNullSafe(batch), F.col("first_day")))
-    moved = ~first_day.eqNullSafe(former)
-    return aggregate(
-        sightings,
-        _ID,
-        first_day=first_day,
-        former_first_day=F.when(moved, former),
-        batch=F.when(moved, F.lit(batch).cast("bigint")),
+    former = summarize(known, ["transaction_id"], former_first_day=F.min("first_day"))
+    return (
+        sightings.join(former, "transaction_id", "left")
+        .where("former_first_day IS NULL OR first_day < former_first_day")
+        .withColumn("batch", F.lit(batch).cast("bigint"))
     )
 
 

@@ -1,23 +1,25 @@
 """Starting a streaming job on a lake, and feeding one from files.
 
-Spark keeps each job's offsets and state beside the dataset it maintains, and hands a batch over
-again after a stop. The job passes the batch's ``Load`` to the lake, which takes it only once.
+Spark keeps each job's offsets and state with the lake's control files, and hands a batch over again
+after a stop. The job passes the batch's ``Load`` to the lake, which takes it only once.
 
 No job has a watermark: tills deliver sales weeks late, and all of them must count.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from lakeward.operators.changes import unseen_rows
 from lakeward.sources.dataset import Dataset, Zone
 from lakeward.sources.formats import format_name, outside_options
 from lakeward.sources.lake import Lake
-from lakeward.sources.versions import Load
+from lakeward.sources.versions import CONTROL_FOLDER, Load
 
 _LOAD_NAME = "stream"
 
@@ -62,19 +64,45 @@ def start_job(
         stream.writeStream.outputMode(output_mode)
         .foreachBatch(handle)
         .trigger(**trigger)
-        .start(checkpointLocation=lake.storage.uri(f"{dataset.path}/_progress"))
+        .start(checkpointLocation=lake.storage.uri(f"{CONTROL_FOLDER}/{dataset.path}/progress"))
     )
 
 
-def replay(lake: Lake, name: str, job: Job, deliveries: Iterable[DataFrame]) -> None:
-    """Backfill a job from stored history, running it to a stop after each delivery.
+def inbox_named(name: str, extract: Dataset | None = None) -> Dataset:
+    """The raw dataset through which tables of rows like those of ``extract`` reach one job."""
+    tags = {**(extract.stewardship if extract else {}), "description": f"Rows for the {name} job"}
+    return Dataset(Zone.RAW, f"inbox/{name}.parquet", tags=tags)
 
-    The deliveries go to the inbox ``name`` in the lake. Those that are already there aren't
-    delivered again, so a backfill can be repeated or resumed.
+
+def deliver(lake: Lake, inbox: Dataset, job: Job, rows: DataFrame) -> None:
+    """Put ``rows`` in the job's ``inbox``, all of them or none, and run the job to a stop."""
+    if not (lake.exists(inbox) and rows.isEmpty()):
+        lake.append(rows, inbox)
+        _work_off(lake, inbox, job)
+
+
+def undelivered(
+    lake: Lake,
+    inbox: Dataset,
+    job: Job,
+    history: DataFrame,
+    time: str,
+    kept_in: Dataset | None = None,
+) -> DataFrame:
+    """The rows of ``history`` that the job hasn't been given, compared day by day of ``time``.
+
+    Rows are known by their content, so it doesn't matter how the history's files have grown or been
+    cut. A job that was stopped first finishes its inbox. ``kept_in`` is where the job keeps all its
+    rows unchanged, if that is filled in other ways too.
     """
-    inbox = f"{Zone.RAW}/inbox/{name}"
-    for number, delivery in enumerate(deliveries, start=1):
-        if not lake.storage.exists(f"{inbox}/{number}/_SUCCESS"):
-            delivery.write.mode("append").parquet(lake.storage.uri(f"{inbox}/{number}"))
-        stream = arriving_files(lake.spark, lake.storage.uri(f"{inbox}/*"), delivery.schema)
-        job(lake, stream).awaitTermination()
+    if lake.exists(inbox):
+        _work_off(lake, inbox, job)
+    taken = kept_in or inbox
+    if not lake.exists(taken):
+        return history
+    return unseen_rows(history, lake.read(taken), F.col(time).cast("date").cast("string"))
+
+
+def _work_off(lake: Lake, inbox: Dataset, job: Job) -> None:
+    schema = lake.recover(inbox).schema
+    job(lake, arriving_files(lake.spark, lake.storage.uri(inbox.path), schema)).awaitTermination()

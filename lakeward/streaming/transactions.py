@@ -2,22 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lakeward.operators.relational import aggregate
-from lakeward.plans.datasets import RAW_TRANSACTIONS
+from lakeward.operators.changes import Upsert
+from lakeward.plans.datasets import (
+    PRODUCTS,
+    RAW_TRANSACTIONS,
+    TRANSACTION_PRODUCT_VIEW,
+    TRANSACTIONS,
+)
+from lakeward.retail import cleaning
 from lakeward.sources.dataset import Dataset, Zone
 from lakeward.sources.lake import Lake
 from lakeward.sources.versions import Load
-from lakeward.streaming.runner import start_job
-from lakeward.workspace import run_together
-
-# Tables with a row per transaction are stored in blocks of consecutive ids. A batch holds mostly
-# recent ids, so it touches few blocks. Block numbers wrap around, which bounds the partitions.
-IDS_PER_BLOCK = 100_000_000
-BLOCK_COUNT = 4096
+from lakeward.streaming.runner import inbox_named, start_job
+from lakeward.workspace import across_all_cores, run_together
 
 # What decides, in this order, which of two rows with the same id is the current one.
 VERSION_ORDER = (
@@ -29,61 +30,60 @@ VERSION_ORDER = (
     "payment_method",
 )
 
-STREAMED_TRANSACTIONS = Dataset(
-    Zone.RAW, "sales/streamed_transactions.parquet", tags=RAW_TRANSACTIONS.tags
-)
+SALES_INBOX = inbox_named("landing", RAW_TRANSACTIONS)
 CURRENT_TRANSACTIONS = Dataset(
     Zone.PROCESS,
     "sales/current_transactions.parquet",
-    partition_by="id_block",
-    tags={"description": "The current version of each sale", "primary_keys": ["transaction_id"]},
+    upsert=Upsert(["transaction_id"], VERSION_ORDER, summed=["delivery_count"]),
+    tags={
+        **RAW_TRANSACTIONS.stewardship,
+        "description": "The current version of each sale",
+        "primary_keys": ["transaction_id"],
+    },
 )
 TRANSACTIONS_WITHOUT_ID = Dataset(
     Zone.PROCESS,
     "quarantine/transactions_without_id.parquet",
-    tags={"description": "Streamed sales that can't be upserted because they have no id"},
+    tags={
+        **RAW_TRANSACTIONS.stewardship,
+        "description": "Streamed sales that can't be upserted because they have no id",
+    },
 )
 
 
-def id_block(transaction_id: Column) -> Column:
-    """The partition that an id is stored in."""
-    return F.pmod(F.floor(transaction_id / IDS_PER_BLOCK), F.lit(BLOCK_COUNT))
-
-
 def land_transactions(lake: Lake, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Append every arriving row to the raw zone, unchanged and exactly once."""
+    """Append every arriving row to the raw transactions, unchanged and exactly once.
+
+    While the process zone is up to date, the rows are also cleaned and appended there, so the next
+    access stage sees them. Otherwise, and after a stop in between, the process stage takes them in.
+    """
+    processed = (TRANSACTIONS, TRANSACTION_PRODUCT_VIEW)
 
     def apply_batch(batch: DataFrame, load: Load) -> None:
-        lake.append(batch, STREAMED_TRANSACTIONS, load)
+        is_repeat = lake.version(RAW_TRANSACTIONS).includes(load)
+        in_step = not is_repeat and not any(map(lake.is_stale, processed))
+        lake.append(across_all_cores(batch), RAW_TRANSACTIONS, load)
+        if in_step:
+            cleaned = cleaning.clean_transactions(batch)
+            lake.append(cleaned, TRANSACTIONS)
+            integrated = cleaning.transaction_product_view(cleaned, lake.read(PRODUCTS))
+            lake.append(integrated, TRANSACTION_PRODUCT_VIEW)
 
-    return start_job(lake, STREAMED_TRANSACTIONS, stream, apply_batch, interval)
+    return start_job(lake, RAW_TRANSACTIONS, stream, apply_batch, interval)
 
 
 def upsert_transactions(
     lake: Lake, stream: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
     """Keep one row per id, the greatest in ``VERSION_ORDER``, with its ``delivery_count``."""
-    transaction_id = F.col("transaction_id")
+    has_id = F.col("transaction_id").isNotNull()
 
     def apply_batch(batch: DataFrame, load: Load) -> None:
-        versions = batch.where(transaction_id.isNotNull()).withColumns(
-            {"delivery_count": F.lit(1).cast("bigint"), "id_block": id_block(transaction_id)}
-        )
-        without_id = batch.where(transaction_id.isNull())
+        versions = batch.where(has_id).withColumn("delivery_count", F.lit(1).cast("bigint"))
         run_together(
             lake.spark,
-            lambda: lake.merge(versions, CURRENT_TRANSACTIONS, _current_versions, load),
-            lambda: lake.append(without_id, TRANSACTIONS_WITHOUT_ID, load),
+            lambda: lake.upsert(versions, CURRENT_TRANSACTIONS, load),
+            lambda: lake.append(batch.where(~has_id), TRANSACTIONS_WITHOUT_ID, load),
         )
 
     return start_job(lake, CURRENT_TRANSACTIONS, stream, apply_batch, interval)
-
-
-def _current_versions(versions: DataFrame) -> DataFrame:
-    winners = aggregate(
-        versions,
-        ["transaction_id", "id_block"],
-        version=F.max(F.struct(*VERSION_ORDER)),
-        delivery_count=F.sum("delivery_count"),
-    )
-    return winners.select("*", "version.*").select(*versions.columns)

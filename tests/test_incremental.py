@@ -1,30 +1,35 @@
 """Streams and incremental loads end up like a full rebuild, whatever the order and the stops."""
 
 from functools import partial
-from itertools import count
 from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from lakeward import Load, Zone
+from lakeward import Load
 from lakeward.plans import govern, records, refresh
-from lakeward.queries import catalog_sql, incremental_sql, lineage_sql
+from lakeward.plans.datasets import RAW_CUSTOMERS, RAW_TRANSACTIONS
+from lakeward.queries import catalog_sql, incremental_sql, lineage_sql, marts_sql
 from lakeward.queries.common import loads_between, read_policy
 from lakeward.queries.incremental import stream_upsert_transactions
 from lakeward.queries.marts import clean_products
 from lakeward.retail import cleaning, crm
-from lakeward.sources import lake as lake_module
 from lakeward.sources import schemas
 from lakeward.sources.tables import read_table, table_path
+from lakeward.sources.versions import CONTROL_FOLDER
 from lakeward.streaming import alerts, marts, quality, transactions
-from lakeward.streaming.runner import arriving_files, replay
+from lakeward.streaming.runner import arriving_files, deliver, inbox_named
 from tests.awkward_tables import AWKWARD_TABLES
-from tests.support import assert_matches_sql, assert_rows, at, rows_of, sale, table, write_tables
-
-
-class Stopped(Exception):
-    """Stands for the job being killed."""
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    at,
+    rows_of,
+    run_despite_stops,
+    sale,
+    table,
+    write_tables,
+)
 
 
 @pytest.fixture(scope="module")
@@ -38,33 +43,9 @@ def shuffled_loads(spark, name, parts=3):
     return [table(spark, name, rows[start::parts]).coalesce(1) for start in range(parts)]
 
 
-def stop_around_each_publication(patch):
-    """Make a job stop once just before, and once just after, each dataset is published."""
-    publish, stopped = lake_module.publish_version, set()
-
-    def stop_once(*point):
-        if point not in stopped:
-            stopped.add(point)
-            raise Stopped
-
-    def publish_with_stops(storage, dataset, version):
-        stop_once(dataset, "before")
-        publish(storage, dataset, version)
-        stop_once(dataset, "after")
-
-    patch.setattr(lake_module, "publish_version", publish_with_stops)
-
-
-def run_despite_stops(job, monkeypatch):
-    with monkeypatch.context() as patch:
-        stop_around_each_publication(patch)
-        for restarts in count():
-            try:
-                job()
-                break
-            except (Stopped, StreamingQueryException) as error:
-                assert "Stopped" in f"{error!r} {error}"
-    assert restarts >= 2
+def replay(lake, job, deliveries):
+    for rows in deliveries:
+        deliver(lake, inbox_named("test"), job, rows)
 
 
 @pytest.fixture
@@ -87,13 +68,13 @@ def run_stream(spark, lake, tmp_path, monkeypatch):
 
 def test_streamed_rows_land_exactly_once(lake, run_stream):
     run_stream(transactions.land_transactions)
-    assert_rows(lake.read(transactions.STREAMED_TRANSACTIONS), AWKWARD_TABLES["raw_transactions"])
+    assert_rows(lake.read(RAW_TRANSACTIONS), AWKWARD_TABLES["raw_transactions"])
     assert govern.catalog_of(lake).first().row_count == len(AWKWARD_TABLES["raw_transactions"])
 
 
 def test_streamed_versions_are_upserted(lake, source_dir, run_stream):
     run_stream(transactions.upsert_transactions)
-    current = lake.read(transactions.CURRENT_TRANSACTIONS).drop("id_block")
+    current = lake.read(transactions.CURRENT_TRANSACTIONS)
     assert_matches_sql(current, incremental_sql.STREAM_UPSERT_TRANSACTIONS, source_dir)
     without_id = [row for row in AWKWARD_TABLES["raw_transactions"] if row[0] is None]
     assert_rows(lake.read(transactions.TRANSACTIONS_WITHOUT_ID), without_id)
@@ -105,9 +86,7 @@ def test_streamed_category_totals(spark, lake, source_dir, run_stream):
     assert_matches_sql(totals, incremental_sql.STREAM_SALES_BY_CATEGORY, source_dir)
 
 
-@pytest.mark.parametrize("batches_kept", [2, 100])
-def test_streamed_rfm_segments(lake, source_dir, run_stream, monkeypatch, batches_kept):
-    monkeypatch.setattr(marts, "RFM_BATCHES_KEPT", batches_kept)
+def test_streamed_rfm_segments(lake, source_dir, run_stream):
     run_stream(marts.track_customer_rfm)
     assert_matches_sql(marts.current_rfm(lake), incremental_sql.STREAM_CUSTOMER_RFM, source_dir)
 
@@ -121,7 +100,7 @@ def test_streamed_quality_counts(lake, source_dir, run_stream):
 def test_streamed_alerts(spark, lake, source_dir, run_stream):
     policy = read_policy(spark, str(source_dir))
     run_stream(partial(alerts.alert_on_denied_bursts, policy=policy), "access_requests")
-    raised = lake.read(alerts.ALERTS)
+    raised = alerts.raised_alerts(lake)
     assert not raised.isEmpty()
     assert_matches_sql(raised, incremental_sql.STREAM_DENIED_ACCESS_ALERTS, source_dir)
 
@@ -135,24 +114,25 @@ def test_a_late_request_joins_two_bursts_across_a_month_end(spark, lake, source_
     short_bursts = denied(start, "2024-01-31 23:51", "2024-02-01 00:11", end)
     late = denied("2024-02-01 00:01", end, "2024-02-01 00:31:01")
     job = partial(alerts.alert_on_denied_bursts, policy=read_policy(spark, str(source_dir)))
-    replay(lake, "requests", job, [short_bursts, late])
-    assert rows_of(lake.read(alerts.ALERTS)) == [("ann", at(start), at(end), 5)]
+    replay(lake, job, [short_bursts, late])
+    assert rows_of(alerts.raised_alerts(lake)) == [("ann", at(start), at(end), 5)]
 
 
 def test_a_batch_publishes_only_the_buyers_it_changed(spark, lake):
     first, second = [sale(1, "ann"), sale(2, "bo")], [sale(3, "bo")]
     deliveries = [table(spark, "raw_transactions", rows) for rows in (first, second)]
-    for _ in range(2):
-        replay(lake, "sales", marts.track_customer_rfm, deliveries)
+    replay(lake, marts.track_customer_rfm, deliveries)
     published = lake.read(marts.RFM_CHANGES).select("batch", "customer_id", "transaction_count")
     assert_rows(published, [(0, "ann", 1), (0, "bo", 1), (1, "bo", 2)])
+    progress = f"{CONTROL_FOLDER}/{marts.RFM_CHANGES.path}/progress"
+    assert "RocksDBStateStoreProvider" in lake.storage.read_text(f"{progress}/offsets/0")
 
 
 def test_a_job_that_lost_its_progress_fails_instead_of_skipping_rows(spark, lake):
     delivery = table(spark, "raw_transactions", [sale()])
-    lake.append(delivery, transactions.STREAMED_TRANSACTIONS, Load("stream", 7))
+    lake.append(delivery, RAW_TRANSACTIONS, Load("stream", 7))
     with pytest.raises(StreamingQueryException, match="later batches"):
-        replay(lake, "sales", transactions.land_transactions, [delivery])
+        replay(lake, transactions.land_transactions, [delivery])
 
 
 def test_a_job_can_keep_running_on_csv_files(spark, lake, tmp_path):
@@ -165,26 +145,26 @@ def test_a_job_can_keep_running_on_csv_files(spark, lake, tmp_path):
     query.processAllAvailable()
     assert query.isActive
     query.stop()
-    assert rows_of(lake.read(transactions.STREAMED_TRANSACTIONS)) == [sale()]
+    assert rows_of(lake.read(RAW_TRANSACTIONS)) == [sale()]
 
 
-def test_a_table_of_several_files_is_streamed_where_it_lies(spark, lake, source_dir, tmp_path):
+def test_a_table_of_several_files_is_taken_in_once(spark, lake, source_dir, tmp_path):
     for load in shuffled_loads(spark, "raw_transactions"):
         load.write.mode("append").parquet(table_path(str(tmp_path), "raw_transactions"))
     for _ in range(2):
         current = stream_upsert_transactions(spark, str(tmp_path), lake.storage.root)
     assert_matches_sql(current, incremental_sql.STREAM_UPSERT_TRANSACTIONS, source_dir)
     assert lake.version(transactions.CURRENT_TRANSACTIONS).number == 2
-    assert not lake.storage.exists(Zone.RAW)
 
 
 def test_a_delivery_touches_only_its_months(spark, lake, monkeypatch):
     history = [sale(1, sold="2023-11-05"), sale(2, sold="2023-12-05")]
     delivery = [sale(3, sold="2023-12-31"), sale(3, sold="2023-12-31"), sale(4, sold=None)]
-    refresh.add_transactions(lake, table(spark, "raw_transactions", history), 1)
+    refresh.add_transactions(lake, table(spark, "raw_transactions", history), Load("history"))
     november = lake.read(refresh.TRANSACTIONS_BY_MONTH, ["2023-11"]).inputFiles()
 
-    add = partial(refresh.add_transactions, lake, table(spark, "raw_transactions", delivery), 2)
+    late = table(spark, "raw_transactions", delivery)
+    add = partial(refresh.add_transactions, lake, late, Load("late"))
     run_despite_stops(add, monkeypatch)
     add()
     rebuilt = cleaning.clean_transactions(table(spark, "raw_transactions", history + delivery))
@@ -199,21 +179,22 @@ def test_the_category_mart_takes_loads_in_any_order(spark, lake, source_dir, mon
     products = clean_products(spark, str(source_dir))
 
     def apply(number):
-        refresh.refresh_sales_by_category(lake, loads[number - 1], products, number)
+        refresh.refresh_sales_by_category(lake, loads[number - 1], Load(str(number)), products)
 
     apply(3)
     run_despite_stops(partial(apply, 1), monkeypatch)
     for number in (2, 3, 1):
         apply(number)
-    mart = lake.read(refresh.SALES_BY_CATEGORY_BY_MONTH)
-    assert_matches_sql(mart, incremental_sql.REFRESH_SALES_BY_CATEGORY, source_dir)
+    mart = lake.read(refresh.SALES_BY_CATEGORY_BY_MONTH).drop("last_received_at")
+    assert_matches_sql(mart, marts_sql.SALES_BY_CATEGORY, source_dir)
 
 
 def test_customer_changes_in_any_order(spark, lake, source_dir, monkeypatch):
-    refresh.start_customers(lake, read_table(spark, str(source_dir), "raw_customers"))
+    lake.write(read_table(spark, str(source_dir), "raw_customers"), RAW_CUSTOMERS)
     loads = shuffled_loads(spark, "crm_updates")
-    for updates in (*loads, loads[0]):
+    for updates in loads:
         run_despite_stops(partial(refresh.upsert_customers, lake, updates), monkeypatch)
+    refresh.upsert_customers(lake, loads[0])
     state = lake.read(refresh.MAINTAINED_CUSTOMERS)
     assert_matches_sql(crm.current_customers(state), incremental_sql.UPSERT_CUSTOMERS, source_dir)
     assert set(rows_of(state.where("is_deleted"), *crm.PERSONAL_COLUMNS)) == {(None,) * 5}
