@@ -1,22 +1,18 @@
-"""Turning a long table into a matrix, and a matrix back into its cells."""
+"""Turning a long table into a matrix, or into all the cells of that matrix."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType
 
 from lakeward.operators.relational import all_present, sort_rows, summarize
 
 
-def pivot_fill(
-    rows: DataFrame, index: str, heading: str, value: str, fill: int = 0, sort: bool = True
-) -> DataFrame:
+def pivot_fill(rows: DataFrame, index: str, heading: str, value: str, fill: int = 0) -> DataFrame:
     """A matrix with a row per ``index`` and a column per ``heading``.
 
-    The columns are sorted, and so are the rows unless ``sort`` is off. Empty cells hold ``fill``.
-    Two rows for one cell fail the job instead of being added up unnoticed. ``rows`` is read twice,
-    so checkpoint it if it is costly.
+    Rows and columns are sorted, and empty cells hold ``fill``. Two rows for one cell fail the job
+    instead of being added up unnoticed. ``rows`` is read twice, so checkpoint it if it is costly.
     """
     headings = _distinct_headings(rows.where(all_present(index, heading)), heading)
     cells = {
@@ -25,24 +21,24 @@ def pivot_fill(
     }
     matrix = summarize(rows, [index], **cells) if cells else rows.select(index).limit(0)
     # The headings come from the data and may be any text, so they become names only at the end.
-    return (sort_rows(matrix, index) if sort else matrix).toDF(index, *map(str, headings))
-
-
-def matrix_cells(matrix: DataFrame, heading: str, value: str, value_type: DataType) -> DataFrame:
-    """One row per cell of a matrix, with ``column_position`` counted from 1."""
-    index, *headings = matrix.columns
-    slots = [f"_{position}" for position in range(len(headings))]
-    values = F.array(*slots).cast(ArrayType(value_type))
-    return (
-        matrix.toDF(index, *slots)
-        .select(index, F.posexplode(values).alias("offset", value))
-        .select(
-            index,
-            F.get(F.lit(headings).cast(ArrayType(StringType())), "offset").alias(heading),
-            (F.col("offset") + 1).alias("column_position"),
-            value,
-        )
+    return sort_rows(matrix, index).toDF(index, *map(str, headings))
+
+
+def matrix_cells(rows: DataFrame, index: str, heading: str, value: str, fill: int = 0) -> DataFrame:
+    """The cells that ``pivot_fill`` would give, with ``column_position`` counted from 1.
+
+    No column is made for a heading, so there may be any number of them. The values of ``index``,
+    such as months, must fit in a list. ``rows`` is read twice, so checkpoint it if it is costly.
+    """
+    known = rows.where(all_present(index, heading))
+    every_index = known.agg(F.collect_set(index)).scalar()
+    filled = F.map_from_entries(F.collect_list(F.struct(index, value)))
+    columns = summarize(known, [heading], _cells=filled).withColumns(
+        {"column_position": F.row_number().over(Window.orderBy(heading)), "_all": every_index}
     )
+    cell = F.coalesce(F.try_element_at("_cells", index), F.lit(fill)).alias(value)
+    cells = columns.withColumn(index, F.explode("_all"))
+    return cells.select(index, heading, "column_position", cell)
 
 
 def _distinct_headings(rows: DataFrame, heading: str) -> list:

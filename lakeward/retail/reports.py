@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeward.functions.numbers import MONEY_TOTAL, money_mean, money_total, ratio
+from lakeward.functions.numbers import money_mean, money_total, ratio
 from lakeward.operators.pivot import matrix_cells, pivot_fill
 from lakeward.operators.ranking import share_of_total
 from lakeward.operators.relational import aggregate, arg_max, summarize, top_k
@@ -18,8 +18,7 @@ def category_matrix(monthly_sales: DataFrame) -> DataFrame:
 
 def category_trends(monthly_sales: DataFrame) -> DataFrame:
     """The category matrix cell by cell, for readers that need a fixed set of columns."""
-    matrix = pivot_fill(monthly_sales, "month_year", "product_category", "total_sales", sort=False)
-    return matrix_cells(matrix, "product_category", "total_sales", MONEY_TOTAL)
+    return matrix_cells(monthly_sales, "month_year", "product_category", "total_sales")
 
 
 def segment_analysis(customer_summary: DataFrame) -> DataFrame:

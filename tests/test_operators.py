@@ -5,9 +5,10 @@ from random import Random
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql.types import IntegerType
+from pyspark.sql import functions as F
 
 from lakeward.operators import bursts, history, pivot, ranking, relational
+from lakeward.operators.changes import same_rows, unseen_rows
 from lakeward.workspace import small_frame
 from tests.support import assert_rows, at, rows_of, settings
 
@@ -140,9 +141,10 @@ def test_a_matrix_has_sorted_columns_of_any_name_and_no_holes(spark):
     matrix = pivot.pivot_fill(small_frame(spark, rows, CELLS), "month", "heading", "sales")
     assert matrix.columns == ["month", "", "B", "b.`c"]
     assert rows_of(matrix) == [("01", 2, 3, 0), ("02", 0, 0, 1)]
-    cells = pivot.matrix_cells(matrix, "heading", "sales", IntegerType())
     february = [("02", "", 1, 0), ("02", "B", 2, 0), ("02", "b.`c", 3, 1)]
-    assert_rows(cells.where("month = '02'"), february)
+    with settings(spark, {"spark.sql.pivotMaxValues": "1"}):
+        cells = pivot.matrix_cells(small_frame(spark, rows, CELLS), "month", "heading", "sales")
+        assert_rows(cells.where("month = '02'"), february)
 
 
 def test_a_matrix_refuses_a_repeated_cell_and_too_many_columns(spark):
@@ -152,3 +154,17 @@ def test_a_matrix_refuses_a_repeated_cell_and_too_many_columns(spark):
     one_column = settings(spark, {"spark.sql.pivotMaxValues": "1"})
     with one_column, pytest.raises(ValueError, match="more"):
         pivot.pivot_fill(frame, "month", "heading", "sales")
+
+
+def test_unseen_rows_are_known_by_content_and_an_altered_delivery_is_refused(spark):
+    def rows(*values):
+        return small_frame(spark, values, "day int, a string, b string")
+
+    taken = [(1, "x", None), (2, "x", None), (2, "y", None)]
+    new = [(1, None, "x"), (2, "x", None), (2, "x", None), (3, None, None)]
+    assert_rows(unseen_rows(rows(*new, *taken), rows(*taken), F.col("day")), new)
+    assert_rows(unseen_rows(rows(new[0]), rows(*taken), F.col("day")), new[:1])
+    assert same_rows(rows(*taken), rows(*reversed(taken)))
+    assert not same_rows(rows(taken[0]), rows(new[0]))
+    with pytest.raises(ValueError, match="other rows"):
+        unseen_rows(rows(*taken[:2], (2, "z", None)), rows(*taken), F.col("day"))
