@@ -11,8 +11,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeward.plans import deliveries, govern, reporting, security, sql, zones
-from lakeward.plans.datasets import CORE_DATASETS, source_reader
+from lakeward.plans import crawl, deliveries, govern, reporting, security, zones
+from lakeward.plans.datasets import ACCESS_DATASETS, source_reader
 from lakeward.queries import JOB_MODULES
 from lakeward.session import build_session
 from lakeward.sources.dataset import Dataset, Zone
@@ -91,6 +91,11 @@ def _load_drops(spark: SparkSession, arguments: Arguments) -> None:
     deliveries.store_file_manifest(lake, arguments.folder)
 
 
+def _load_new_drops(spark: SparkSession, arguments: Arguments) -> None:
+    """Load only the files of a folder that are new or were uploaded again."""
+    deliveries.load_new_drops(Lake(spark, arguments.lake), arguments.folder)
+
+
 def _audit(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Check the request log against the lake's policy and count the denials."""
     lake = Lake(spark, arguments.lake)
@@ -100,17 +105,31 @@ def _audit(spark: SparkSession, arguments: Arguments) -> DataFrame:
 
 
 def _superseded(spark: SparkSession, arguments: Arguments) -> None:
-    """Print the folders of a dataset that its current version no longer uses."""
+    """Print the archived folders that hold what earlier runs wrote to a dataset."""
     dataset = Dataset(arguments.zone, arguments.name)
     for folder in Lake(spark, arguments.lake).superseded_folders(dataset):
         print(folder)
 
 
+def _compact(spark: SparkSession, arguments: Arguments) -> None:
+    """Write a dataset anew, with its pending upserts resolved and its small files joined."""
+    Lake(spark, arguments.lake).compact(Dataset(arguments.zone, arguments.name))
+
+
+def _update(spark: SparkSession, arguments: Arguments) -> None:
+    """Rebuild what is out of date, up to the marts, after sales or changes have been landed."""
+    zones.bring_up_to_date(Lake(spark, arguments.lake), ACCESS_DATASETS)
+
+
+def _crawl(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Catalog the datasets that other tools wrote, and profile the columns of all."""
+    lake = Lake(spark, arguments.lake)
+    return crawl.profile_columns(lake, crawl.crawl_lake(lake))
+
+
 def _sql(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Run a SQL statement over the stored datasets."""
-    lake = Lake(spark, arguments.lake)
-    sql.register_tables(lake.read, filter(lake.exists, CORE_DATASETS))
-    return spark.sql(arguments.statement)
+    return crawl.query_lake(Lake(spark, arguments.lake), arguments.statement)
 
 
 def _job(spark: SparkSession, arguments: Arguments) -> DataFrame:
@@ -152,6 +171,10 @@ def _parser() -> argparse.ArgumentParser:
     add("report", _report, "lake")
     add("inventory", _inventory, "lake").add_argument("--zone", default=Zone.RAW)
     add("load-drops", _load_drops, "lake", "folder")
+    add("load-new-drops", _load_new_drops, "lake", "folder")
+    add("update", _update, "lake")
+    add("crawl", _crawl, "lake")
+    add("compact", _compact, "lake", "zone", "name")
     add("audit", _audit, "lake", "sources")
     add("superseded", _superseded, "lake", "zone", "name")
     add("sql", _sql, "lake", "statement")

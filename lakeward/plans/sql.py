@@ -7,6 +7,7 @@ zone is ``process_sales_transactions``.
 from __future__ import annotations
 
 import re
+import threading
 import uuid
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
@@ -18,6 +19,9 @@ from lakeward.plans.datasets import CORE_DATASETS, Reader
 from lakeward.sources.dataset import Dataset, Zone
 from lakeward.workspace import new_work_folder
 
+# Temporary views belong to the whole session, so its threads take turns to bind them.
+_BINDING = threading.Lock()
+
 SALES_BY_PAYMENT = """
 SELECT payment_method,
        count(*) AS transaction_count,
@@ -96,10 +100,24 @@ def table_name(dataset: Dataset) -> str:
     return re.sub(r"\W", "_", f"{zone}_{dataset.name.removesuffix(usual_extension)}").lower()
 
 
-def register_tables(read: Reader, datasets: Iterable[Dataset]) -> None:
-    """Make the current rows of ``datasets`` available to the session's SQL as temporary views."""
-    for dataset in datasets:
-        read(dataset).createOrReplaceTempView(f"`{table_name(dataset)}`")
+def run_over_tables(
+    spark: SparkSession,
+    tables: Mapping[str, DataFrame],
+    statement: str,
+    parameters: Mapping[str, Any] | None = None,
+) -> DataFrame:
+    """Run any statement, with ``:name`` parameters. One without a result gives no rows.
+
+    The ``tables`` are bound for this statement only, so no later one can meet them out of date.
+    """
+    with _BINDING:
+        try:
+            for name, rows in tables.items():
+                rows.createOrReplaceTempView(f"`{name}`")
+            return spark.sql(statement, args=dict(parameters or {}))
+        finally:
+            for name in tables:
+                spark.catalog.dropTempView(name)
 
 
 def run_sql(
@@ -109,17 +127,19 @@ def run_sql(
     parameters: Mapping[str, Any] | None = None,
     datasets: Iterable[Dataset] = CORE_DATASETS,
 ) -> DataFrame:
-    """Run any statement, with ``:name`` parameters. One without a result gives no rows.
-
-    Only the datasets that the statement mentions are opened, as that means listing their files.
-    """
-    words = set(re.findall(r"\w+", statement.lower()))
-    register_tables(read, [dataset for dataset in datasets if table_name(dataset) in words])
-    return spark.sql(statement, args=dict(parameters or {}))
+    """Run a statement over all of ``datasets``, as ``read`` gives them at this moment."""
+    tables = {table_name(dataset): read(dataset) for dataset in datasets}
+    return run_over_tables(spark, tables, statement, parameters)
 
 
 @contextmanager
-def stored_table(spark: SparkSession, read: Reader, name: str, query: str) -> Iterator[DataFrame]:
+def stored_table(
+    spark: SparkSession,
+    read: Reader,
+    name: str,
+    query: str,
+    datasets: Iterable[Dataset] = CORE_DATASETS,
+) -> Iterator[DataFrame]:
     """Store the result of ``query`` as the table ``name``, which is dropped when the block ends.
 
     The table lives in a database of its own, so it can't collide with one that already exists.
@@ -129,7 +149,7 @@ def stored_table(spark: SparkSession, read: Reader, name: str, query: str) -> It
     folder = new_work_folder(spark, "sql")
     spark.sql(f"CREATE DATABASE {database} LOCATION :folder", {"folder": folder})
     try:
-        run_sql(spark, read, f"CREATE TABLE {table} USING parquet AS {query}")
+        run_sql(spark, read, f"CREATE TABLE {table} USING parquet AS {query}", datasets=datasets)
         yield spark.table(table)
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {table}")

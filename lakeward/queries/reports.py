@@ -8,11 +8,13 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeward.operators.relational import sort_rows
-from lakeward.plans import sql
-from lakeward.plans.datasets import source_reader
+from lakeward.plans import crawl, sql
+from lakeward.plans.datasets import CUSTOMERS, PRODUCTS, TRANSACTIONS, source_reader
 from lakeward.queries.analyses import monthly_category_sales
 from lakeward.queries.marts import customer_summary, product_sales, rfm_segments
 from lakeward.retail import reports
+from lakeward.sources.dataset import Dataset
+from lakeward.sources.lake import Lake
 from lakeward.workspace import checkpoint
 
 
@@ -56,33 +58,48 @@ def adhoc_lake_sql(
     source_dir: str,
     statement: str = sql.REVENUE_THROUGH_THE_ZONES,
     parameters: Mapping[str, Any] | None = None,
+    lake_root: str | None = None,
 ) -> DataFrame:
-    """Any statement over the core datasets; by default, monthly revenue in each of the zones."""
+    """Any statement; by default, monthly revenue in each of the zones.
+
+    It runs over every dataset stored at ``lake_root``, or else over the core datasets as the source
+    tables give them.
+    """
+    if lake_root:
+        return crawl.query_lake(Lake(spark, lake_root), statement, parameters)
     return sql.run_sql(spark, source_reader(spark, source_dir), statement, parameters)
 
 
 def sql_sales_by_payment(spark: SparkSession, source_dir: str) -> DataFrame:
     """Number, total and mean of sales per payment method, highest total first."""
-    return adhoc_lake_sql(spark, source_dir, sql.SALES_BY_PAYMENT)
+    return _over_sales(spark, source_dir, sql.SALES_BY_PAYMENT)
 
 
 def sql_payment_method_usage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Number, total and mean of sales per payment method, most used first."""
-    return adhoc_lake_sql(spark, source_dir, sql.PAYMENT_METHOD_USAGE)
+    return _over_sales(spark, source_dir, sql.PAYMENT_METHOD_USAGE)
 
 
 def sql_region_segment_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Buyers, revenue and mean spend per region and tenure segment."""
-    return adhoc_lake_sql(spark, source_dir, sql.REGION_SEGMENT_REVENUE)
+    return _over_sales(spark, source_dir, sql.REGION_SEGMENT_REVENUE, CUSTOMERS)
 
 
 def sql_transaction_details(spark: SparkSession, source_dir: str, count: int = 20) -> DataFrame:
     """A preview of any ``count`` transactions with their product's name and category."""
-    return adhoc_lake_sql(spark, source_dir, sql.TRANSACTION_DETAILS, {"row_count": count})
+    return _over_sales(spark, source_dir, sql.TRANSACTION_DETAILS, PRODUCTS, row_count=count)
 
 
 def sql_monthly_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Transactions and their total per month, read from a stored table that is then dropped."""
     read = source_reader(spark, source_dir)
-    with sql.stored_table(spark, read, "monthly_summary", sql.MONTHLY_SUMMARY) as table:
+    summary = sql.stored_table(spark, read, "monthly_summary", sql.MONTHLY_SUMMARY, [TRANSACTIONS])
+    with summary as table:
         return sort_rows(checkpoint(table), "year", "month")
+
+
+def _over_sales(
+    spark: SparkSession, source_dir: str, statement: str, *joined: Dataset, **parameters: Any
+) -> DataFrame:
+    read = source_reader(spark, source_dir)
+    return sql.run_sql(spark, read, statement, parameters, [TRANSACTIONS, *joined])
