@@ -129,6 +129,30 @@ def dataset_freshness(
     )
 
 
+def required_controls(entries: DataFrame, classes: DataFrame, zones: DataFrame) -> DataFrame:
+    """The access restriction, encryption, masking and auditing that each dataset needs.
+
+    They follow from its current class, if ``classes`` knows it. A zone that requires encryption
+    does so for every dataset in it.
+    """
+    current = current_entries(entries, F.lower("tags.data_classification").alias("tagged"))
+    encrypted = zones.where("encryption = 'required'").selectExpr(
+        "bucket_name AS source_bucket", "encryption AS zone_encryption"
+    )
+    return (
+        current.join(classes, F.col("tagged") == F.col("classification"), "left")
+        .join(encrypted, "source_bucket", "left")
+        .selectExpr(
+            *DATASET,
+            "classification",
+            "access_restriction",
+            "coalesce(zone_encryption, encryption) AS encryption",
+            "coalesce(mask_fields, array()) AS mask_fields",
+            "audit_required IS TRUE AS audit_required",
+        )
+    )
+
+
 def sensitive_column_scan(entries: DataFrame) -> DataFrame:
     """Datasets that now hold contact fields, flagged if their class would leave those unmasked."""
     names = F.transform("column_types.column_name", lambda name: F.lower(name))

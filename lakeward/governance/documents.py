@@ -17,8 +17,8 @@ from lakeward.functions.text import DATE_FORM, FRACTION_FORM, TIME_FORM, parse_v
 from lakeward.governance.quality import checks_of
 from lakeward.operators.relational import all_present, latest
 from lakeward.sources import schemas
+from lakeward.sources.journal import SECTIONS
 
-SECTIONS = ("metadata", "lineage", "quality")
 UNKNOWN = "unknown"
 EDGE_NAMES = ("source_bucket", "source_object", "target_bucket", "target_object")
 
@@ -72,8 +72,7 @@ def rejected_documents(parsed: DataFrame) -> DataFrame:
 
 
 def catalog_records(parsed: DataFrame) -> DataFrame:
-    """One row per metadata document, with its free-form ``tags``. A missing name reads unknown."""
-    every_key = decode_value("body", "map<string,string>")
+    """One row per metadata document, with its ``body``. A missing name reads unknown."""
     return _readable(parsed, "metadata").select(
         F.coalesce("content.source_bucket", F.lit(UNKNOWN)).alias("source_bucket"),
         F.coalesce("content.object_name", F.lit(UNKNOWN)).alias("object_name"),
@@ -84,13 +83,16 @@ def catalog_records(parsed: DataFrame) -> DataFrame:
         F.col("content.format").alias("file_format"),
         _integer(F.col("content.rows")).alias("row_count"),
         decode_value("content.columns", "array<string>").alias("column_names"),
-        F.map_filter(every_key, lambda key, _: ~key.isin(*_SYSTEM_KEYS)).alias("tags"),
+        "body",
     )
 
 
 def current_catalog(records: DataFrame) -> DataFrame:
-    """Each dataset's most recently stored catalog record."""
-    return latest(records, ["source_bucket", "object_name"], ["stored_at", "document_id"])
+    """Each dataset's most recently stored record. Only these have their ``tags`` decoded."""
+    winners = latest(records, ["source_bucket", "object_name"], ["stored_at", "document_id"])
+    every_key = decode_value("body", "map<string,string>")
+    tags = F.map_filter(every_key, lambda key, _: ~key.isin(*_SYSTEM_KEYS))
+    return winners.withColumn("tags", tags).drop("body")
 
 
 def catalog_entries(parsed: DataFrame) -> DataFrame:
@@ -130,10 +132,14 @@ def lineage_records(parsed: DataFrame) -> DataFrame:
 def quality_runs(parsed: DataFrame) -> DataFrame:
     """Complete quality documents with the columns of the table ``quality_runs``.
 
-    A document whose time is unreadable is dated by when it was stored.
+    A run that names the object it checked goes by that name, as the catalog and the lineage do. One
+    whose time is unreadable is dated by when it was stored.
     """
-    dated = _runs_as_written(parsed).withColumn("checked_at", F.coalesce("checked_at", "stored_at"))
-    return dated.drop("stored_at")
+    completed = {
+        "dataset": F.coalesce("object_name", "dataset"),
+        "checked_at": F.coalesce("checked_at", "stored_at"),
+    }
+    return _runs_as_written(parsed).withColumns(completed).drop("object_name", "stored_at")
 
 
 def quality_report(parsed: DataFrame) -> DataFrame:
@@ -179,6 +185,7 @@ def _runs_as_written(parsed: DataFrame) -> DataFrame:
             _time(F.col("content.timestamp")).alias("checked_at"),
             _integer(F.col("content.row_count")).alias("row_count"),
             decode_value("content.checks", _CHECKS).cast(checks_type).alias("checks"),
+            "content.object_name",
             "stored_at",
         )
     )

@@ -7,14 +7,18 @@ The functions take edge records: the four names of ``EDGE_NAMES``, all non-null,
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeward.functions.dates import timestamp_literal
 from lakeward.governance.catalog import DATASET, current_entries, last_writes
 from lakeward.governance.documents import EDGE_NAMES
 from lakeward.governance.policy import CLASSIFICATIONS
+from lakeward.governance.quality import RUN_ORDER
 from lakeward.operators import graph
-from lakeward.operators.relational import aggregate, all_present, latest
+from lakeward.operators.relational import aggregate, all_present, latest, summarize
 from lakeward.sources.dataset import Zone
 from lakeward.workspace import checkpoint
 
@@ -62,8 +66,11 @@ def impact(records: DataFrame, entries: DataFrame, bucket: str, name: str) -> Da
 
 
 def origins(records: DataFrame, zone: str = Zone.ACCESS) -> DataFrame:
-    """Each dataset of ``zone`` with every origin it derives from: a dataset that nothing feeds."""
-    edges = _graph_of(records)
+    """Each dataset of ``zone`` with every origin it derives from: a dataset that nothing feeds.
+
+    The graph is first cut down to the zone's ancestors, so origins travel only where they count.
+    """
+    edges = _leading_to(_graph_of(records), zone)
     roots = _source_counts(edges).where(F.col("source_count") == 0)
     reached = graph.distances(edges, roots.select("node", F.col("node").alias("origin")))
     return reached.where(_reached_in(zone)).select(
@@ -147,6 +154,64 @@ def stale_datasets(records: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
+def dataset_standing(records: DataFrame, entries: DataFrame, runs: DataFrame) -> DataFrame:
+    """Each catalogued dataset's owner, class, ``checks_failed`` and sorted ``failing_sources``.
+
+    The checks are those of its latest run, and null if it has none. A source may be any ancestor.
+    """
+    failed = F.size(F.filter("checks", lambda check: ~check["passed"])).alias("checks_failed")
+    checked = runs.where(all_present("dataset")).select(
+        _node(F.lit(Zone.PROCESS), "dataset"), *RUN_ORDER, failed
+    )
+    outcomes = checkpoint(latest(checked, ["node"], RUN_ORDER))
+    failing = outcomes.where("checks_failed > 0").selectExpr("node", "node.object_name AS source")
+    affected = graph.distances(_graph_of(records), failing).where("distance > 0")
+    sources = aggregate(affected, ["node"], sources=F.sort_array(F.collect_list("source")))
+
+    stewards = ("data_owner", "data_classification")
+    current = current_entries(entries, *[f"tags.{name}" for name in stewards])
+    return (
+        current.select(_node(*DATASET), *stewards)
+        .join(outcomes, "node", "left")
+        .join(sources, "node", "left")
+        .select(
+            *_catalog_names(),
+            *stewards,
+            "checks_failed",
+            F.coalesce("sources", F.array()).alias("failing_sources"),
+        )
+    )
+
+
+def unused_datasets(
+    records: DataFrame, entries: DataFrame, requests: DataFrame, as_of: datetime, idle_days: int
+) -> DataFrame:
+    """Catalogued datasets that weren't read in ``idle_days``, and feed nothing that was."""
+    is_read = (F.col("action_name") == "read") & (F.col("requested_at") < timestamp_literal(as_of))
+    names = ("bucket_name", "object_name")
+    last_reads = summarize(requests.where(is_read), names, last_read_at=F.max("requested_at"))
+    reads = checkpoint(last_reads.select(_node(*names), "last_read_at"))
+    upstream = graph.reverse(_graph_of(records))
+    needs = graph.spread(upstream, reads.toDF("node", "last_needed_at"), {"last_needed_at": F.max})
+
+    idle_since = timestamp_literal(as_of - timedelta(days=idle_days))
+    return (
+        current_entries(entries, "row_count", "tags.data_owner")
+        .select("*", _node(*DATASET))
+        .join(reads, "node", "left")
+        .join(needs, "node", "left")
+        .where(F.isnull("last_needed_at") | (F.col("last_needed_at") < idle_since))
+        .drop("node", "entry_id")
+    )
+
+
+def _leading_to(edges: DataFrame, zone: str) -> DataFrame:
+    """The edges on any path into ``zone``."""
+    targets = edges.select(F.col("dst").alias("node")).where(F.col("node.bucket_name") == zone)
+    ancestors = graph.distances(graph.reverse(edges), targets.distinct())
+    return graph.store_edges(edges.join(ancestors, F.col("dst") == F.col("node"), "semi"))
+
+
 def _graph_of(records: DataFrame) -> DataFrame:
     return graph.store_edges(records.select(*_ends()).distinct())
 

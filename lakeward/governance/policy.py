@@ -19,23 +19,54 @@ REGULATED_TAGS = ("personal_identifiers", "financial_data", "health_data")
 
 @dataclass(frozen=True)
 class Classification:
-    """What a data class asks of a published copy.
+    """What a data class asks for.
 
     Attributes:
-        masks: The column names and column tags that are masked.
+        access_restriction: Who may be given access.
+        encryption: Whether encryption at rest is ``required`` or ``optional``.
+        mask_fields: The column names and column tags that this class has masked.
+        also_masked: Those that it takes over from the class below.
         audited: Whether each access must leave a record.
     """
 
-    masks: tuple[str, ...] = ()
+    description: str
+    access_restriction: str
+    encryption: str = "required"
+    mask_fields: tuple[str, ...] = ()
+    also_masked: tuple[str, ...] = ()
     audited: bool = False
 
+    @property
+    def masks(self) -> tuple[str, ...]:
+        """All that is masked in a published copy."""
+        return self.also_masked + self.mask_fields
+
 
 # The data classes, from least to most strict.
 CLASSIFICATIONS = {
-    "public": Classification(),
-    "internal": Classification(),
-    "confidential": Classification(masks=CONTACT_FIELDS),
-    "restricted": Classification(masks=CONTACT_FIELDS + REGULATED_TAGS, audited=True),
+    "public": Classification("May be shared with anyone", "none", encryption="optional"),
+    "internal": Classification("For use within the company", "authenticated_users"),
+    "confidential": Classification(
+        "Sensitive, and only for the roles that need it",
+        "authorized_roles",
+        mask_fields=CONTACT_FIELDS,
+    ),
+    "restricted": Classification(
+        "Regulated, and only for people who are named",
+        "explicit_grants",
+        mask_fields=REGULATED_TAGS,
+        also_masked=CONTACT_FIELDS,
+        audited=True,
+    ),
+}
+
+# What each zone is for. All that lies in any of them must be encrypted, whatever its class.
+ZONE_DESCRIPTIONS = {
+    Zone.RAW: "Data exactly as it was delivered",
+    Zone.PROCESS: "Cleaned, validated and integrated data",
+    Zone.ACCESS: "Marts and reports that are ready for use",
+    Zone.METADATA: "The catalog, the lineage and the quality history",
+    Zone.SECURITY: "The policy, audit records and alerts",
 }
 
 # How many days the zones that hold transactions keep each row.
@@ -91,6 +122,17 @@ STANDARD_ROLE_MEMBERS = {
     "security_team": ["security_analysts", "compliance_officers"],
 }
 
+# What the standard roles are for.
+ROLE_DESCRIPTIONS = {
+    "admin": "Runs the lake and may do anything in it",
+    "data_engineer": "Builds and operates the pipelines",
+    "data_scientist": "Explores data and trains models",
+    "data_analyst": "Answers business questions from cleaned data",
+    "business_user": "Reads the published marts and reports",
+    "governance_team": "Looks after the catalog and data quality",
+    "security_team": "Looks after the policy and audits access",
+}
+
 
 @dataclass(frozen=True)
 class Policy:

@@ -75,9 +75,23 @@ def spread(
 def distances(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """The ``distance`` in edges from the nearest start to each ``node`` it reaches, itself at 0.
 
-    Other columns of ``starts`` are labels, each of which is measured separately.
+    Other columns of ``starts`` are labels, each of which is measured separately. The first distance
+    found is final, so each pass stores only the nodes that it is the first to reach.
     """
-    return spread(edges, starts.withColumn("distance", F.lit(0)), {"distance": F.min}, "distance")
+    keys, distance = starts.columns, F.col("distance")
+    front, depth, settled = starts, 0, []
+    while True:
+        levels = [] if settled else [starts.withColumn("distance", F.lit(0))]
+        for _ in range(HOPS_PER_PASS):
+            front, depth = follow(front, edges).distinct(), depth + 1
+            levels.append(front.withColumn("distance", F.lit(depth)))
+        nearest = aggregate(stack(*levels), keys, distance=F.min(distance))
+        new = nearest.join(stack(*settled), keys, "anti") if settled else nearest
+        reached, measured = checkpoint_and_measure(new, front=F.count_if(distance == depth))
+        settled.append(reached)
+        if not measured["front"]:
+            return stack(*settled)
+        front = reached.where(distance == depth).drop("distance")
 
 
 def count_reaching(edges: DataFrame, starts: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,14 @@ from lakeward.workspace import across_all_cores, as_work_table, cached, run_toge
 Documents = DataFrame | str | None
 
 
+class Records(NamedTuple):
+    """Catalog entries, lineage edge records and quality runs."""
+
+    entries: DataFrame
+    edges: DataFrame
+    runs: DataFrame
+
+
 def _report(name: str, description: str) -> Dataset:
     return Dataset(Zone.METADATA, f"reports/{name}.parquet", tags={"description": description})
 
@@ -45,11 +54,18 @@ _COUNTS = ("document_count", "unreadable_count", "record_count", "finding_count"
 
 def parsed_documents(lake: Lake, stored: Documents, *sections: str) -> DataFrame:
     """The documents of some or all sections, decoded."""
-    if stored is None:
-        stored = lake.documents()
-    elif not isinstance(stored, DataFrame):
-        stored = read_documents(lake.spark, stored, documents.SECTIONS)
-    return documents.parse_documents(across_all_cores(stored), *sections)
+    if isinstance(stored, DataFrame):
+        return documents.parse_documents(across_all_cores(stored), *sections)
+    folder = stored or lake.storage.uri(Zone.METADATA)
+    found = read_documents(lake.spark, folder, sections or documents.SECTIONS)
+    return documents.parse_documents(found, *sections)
+
+
+def own_records(lake: Lake) -> Records:
+    """What the lake has recorded about itself, in the form that the governance reports take."""
+    parsed = as_work_table(documents.parse_documents(lake.documents()))
+    tables = (documents.catalog_entries, documents.lineage_records, documents.quality_runs)
+    return Records(*[table(parsed) for table in tables])
 
 
 def catalog_of(lake: Lake) -> DataFrame:

@@ -2,33 +2,47 @@
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Iterable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeward.governance import catalog, documents, lineage
-from lakeward.operators.relational import latest
+from lakeward.operators.changes import Upsert
 from lakeward.plans.govern import Documents, parsed_documents
 from lakeward.sources.dataset import Dataset, Zone
 from lakeward.sources.lake import Lake
-from lakeward.sources.storage import unique_name
-from lakeward.workspace import cached, run_together
+from lakeward.sources.listing import task_file_system
+from lakeward.workspace import across_all_cores, as_work_table, cached, run_together
 
 
-def _table(name: str, description: str) -> Dataset:
-    return Dataset(Zone.METADATA, f"tables/{name}.parquet", tags={"description": description})
+def _table(name: str, description: str, rule: Upsert) -> Dataset:
+    tags = {"description": description}
+    return Dataset(Zone.METADATA, f"tables/{name}.parquet", upsert=rule, tags=tags)
 
 
-CURRENT_CATALOG = _table("current_catalog", "Each dataset's current catalog entry")
-CURRENT_EDGES = _table("current_edges", "The latest record of each lineage edge")
-REJECTED_LINEAGE = _table("rejected_lineage", "Lineage documents that gave no edge")
+CURRENT_CATALOG = _table(
+    "current_catalog",
+    "Each dataset's current catalog entry",
+    Upsert(catalog.DATASET, catalog.WRITE_ORDER),
+)
+# The latest record of a pair wins. At equal times a document beats a row of the log.
+CURRENT_EDGES = _table(
+    "current_edges",
+    "The latest record of each lineage edge",
+    Upsert(documents.EDGE_NAMES, ["logged_at", "from_document", "record_id"]),
+)
+REJECTED_LINEAGE = _table(
+    "rejected_lineage",
+    "Lineage documents that gave no edge",
+    Upsert(["document_id", "doc_path"], ["stored_at"]),
+)
 
 
 def upsert_catalog(lake: Lake, entries: DataFrame) -> None:
     """Merge new entries into the current catalog. An older or repeated entry replaces nothing."""
-    newest = partial(latest, keys=catalog.DATASET, order=catalog.WRITE_ORDER)
-    lake.merge(catalog.entry_summaries(entries), CURRENT_CATALOG, newest)
+    lake.upsert(catalog.entry_summaries(entries), CURRENT_CATALOG)
 
 
 def upsert_logged_edges(lake: Lake, edge_log: DataFrame) -> None:
@@ -39,31 +53,38 @@ def upsert_logged_edges(lake: Lake, edge_log: DataFrame) -> None:
 def upsert_lineage_documents(lake: Lake, stored: Documents = None) -> None:
     """Merge lineage documents into the current edges, and list those that can't be used."""
     with cached(parsed_documents(lake, stored, "lineage")) as parsed:
-        rejected = documents.rejected_documents(parsed)
         run_together(
             lake.spark,
             lambda: _upsert_edges(lake, documents.lineage_records(parsed), from_document=True),
-            lambda: lake.merge(rejected, REJECTED_LINEAGE, lambda rows: rows.distinct()),
+            lambda: lake.upsert(documents.rejected_documents(parsed), REJECTED_LINEAGE),
         )
 
 
-def export_quality_runs(lake: Lake, runs: DataFrame, file_per_run: bool = False) -> str:
-    """Write runs as JSON documents to a new folder under ``quality/``, and return the folder.
+def export_quality_runs(lake: Lake, runs: DataFrame) -> DataFrame:
+    """Write each run as ``quality/run-ID.json`` in the govern zone, and return what was written.
 
-    Each line of a file is one document. ``file_per_run`` is for tools that can't read such
-    bundles; it makes as many small files as there are runs.
+    The executors write the files. A run has one name, so neither a repeated export nor a retried
+    task leaves a second document.
     """
-    folder = lake.storage.uri(f"{Zone.METADATA}/quality/export-{unique_name()}")
-    exported = documents.quality_documents(runs)
-    if file_per_run:
-        exported.select("run_id", "body").write.partitionBy("run_id").text(folder)
-    else:
-        exported.select("body").write.text(folder)
-    return folder
+    files, root = task_file_system(lake.storage)
+    folder = f"{root}/{Zone.METADATA}/quality"
+
+    def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files.create_dir(folder)
+        for batch in batches:
+            for run_id, body in zip(batch["run_id"], batch["body"]):
+                with files.open_output_stream(f"{folder}/run-{run_id}.json") as stream:
+                    stream.write(body.as_buffer())
+            yield batch
+
+    exported = documents.quality_documents(across_all_cores(runs))
+    return as_work_table(exported.mapInArrow(write, exported.schema))
+
+
+def export_quality_bundles(runs: DataFrame, folder: str) -> None:
+    """Write the same documents to a new ``folder``, one per line, to spare many small files."""
+    documents.quality_documents(runs).select("body").write.text(folder)
 
 
 def _upsert_edges(lake: Lake, records: DataFrame, from_document: bool) -> None:
-    """The latest record of a pair wins. At equal times a document beats a row of the log."""
-    order = ["logged_at", "from_document", "record_id"]
-    marked = records.withColumn("from_document", F.lit(from_document))
-    lake.merge(marked, CURRENT_EDGES, partial(latest, keys=documents.EDGE_NAMES, order=order))
+    lake.upsert(records.withColumn("from_document", F.lit(from_document)), CURRENT_EDGES)

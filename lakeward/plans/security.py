@@ -3,13 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import astuple
 from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from lakeward.governance import access
+from lakeward.functions.labels import lookup
+from lakeward.governance import access, catalog
 from lakeward.governance.masking import classification_named, mask_columns
-from lakeward.governance.policy import CLASSIFICATIONS, Policy, standard_policy
+from lakeward.governance.policy import (
+    CLASSIFICATIONS,
+    ROLE_DESCRIPTIONS,
+    ZONE_DESCRIPTIONS,
+    Policy,
+    standard_policy,
+)
 from lakeward.plans.datasets import Reader
 from lakeward.sources.dataset import Dataset, Zone
 from lakeward.sources.lake import Lake
@@ -22,7 +31,10 @@ POLICY_ROLES = Dataset(
     Zone.SECURITY, "policies/roles.json", tags={"description": "The groups that hold each role"}
 )
 DATA_CLASSES = Dataset(
-    Zone.SECURITY, "policies/classes.json", tags={"description": "What each data class masks"}
+    Zone.SECURITY, "policies/classes.json", tags={"description": "What each data class asks for"}
+)
+ZONE_CONTROLS = Dataset(
+    Zone.SECURITY, "policies/zone_controls.json", tags={"description": "What each zone asks for"}
 )
 AUDITED_REQUESTS = Dataset(
     Zone.SECURITY,
@@ -35,10 +47,31 @@ def store_policy(lake: Lake, policy: Policy) -> None:
     """Keep the policy and the data classes in the security zone, in a form that people can read."""
     classes = small_frame(
         lake.spark,
-        [(name, rule.masks, rule.audited) for name, rule in CLASSIFICATIONS.items()],
-        "class_name string, masks array<string>, audited boolean",
+        [(name, *astuple(rule)) for name, rule in CLASSIFICATIONS.items()],
+        "classification string, description string, access_restriction string, encryption string, "
+        "mask_fields array<string>, also_masked array<string>, audit_required boolean",
+    )
+    zone_controls = small_frame(
+        lake.spark,
+        [(zone, description, "required") for zone, description in ZONE_DESCRIPTIONS.items()],
+        "bucket_name string, description string, encryption string",
     )
-    lake.write_all({ZONE_POLICIES: policy.zones, POLICY_ROLES: policy.roles, DATA_CLASSES: classes})
+    roles = policy.roles
+    if "description" not in roles.columns:
+        roles = roles.withColumn("description", lookup(F.col("role_name"), ROLE_DESCRIPTIONS))
+    lake.write_all(
+        {
+            ZONE_POLICIES: policy.zones,
+            ZONE_CONTROLS: zone_controls,
+            POLICY_ROLES: roles,
+            DATA_CLASSES: classes,
+        }
+    )
+
+
+def dataset_controls(lake: Lake, entries: DataFrame) -> DataFrame:
+    """What the lake's stored policy requires of each dataset in the catalog ``entries``."""
+    return catalog.required_controls(entries, lake.read(DATA_CLASSES), lake.read(ZONE_CONTROLS))
 
 
 def policy_of(lake: Lake) -> Policy:

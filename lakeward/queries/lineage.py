@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeward.governance import lineage
 from lakeward.governance.quality import failing_datasets
 from lakeward.plans import records
 from lakeward.plans.datasets import CUSTOMER_SUMMARY, RAW_CUSTOMERS
-from lakeward.queries.common import open_lake
+from lakeward.queries.common import GOVERNANCE_AS_OF, open_lake
 from lakeward.sources.tables import read_table
 
 
@@ -74,5 +76,14 @@ def stale_datasets(spark: SparkSession, source_dir: str) -> DataFrame:
     return lineage.stale_datasets(_edges(spark, source_dir), entries)
 
 
+def unused_datasets(
+    spark: SparkSession, source_dir: str, as_of: datetime = GOVERNANCE_AS_OF, idle_days: int = 90
+) -> DataFrame:
+    """Candidates for retirement: datasets that nobody has needed, directly or not, for a while."""
+    entries = read_table(spark, source_dir, "catalog_entries")
+    requests = read_table(spark, source_dir, "access_requests")
+    return lineage.unused_datasets(_edges(spark, source_dir), entries, requests, as_of, idle_days)
+
+
 def _edges(spark: SparkSession, source_dir: str) -> DataFrame:
     return lineage.edge_records(read_table(spark, source_dir, "lineage_edges"))

@@ -141,3 +141,22 @@ JOIN catalogued AS upstream ON upstream.node = src
 WHERE upstream.uploaded_at > own.uploaded_at
 GROUP BY ALL
 """
+
+UNUSED_DATASETS = f"""
+{_PATHS},
+reads AS (
+    SELECT [bucket_name, object_name] AS node, max(requested_at) AS last_read_at
+    FROM access_requests
+    WHERE action_name = 'read' AND requested_at < TIMESTAMP '2024-02-01'
+    GROUP BY ALL
+),
+below AS (
+    SELECT src AS node, max(last_read_at) AS read_below_at
+    FROM paths JOIN reads ON reads.node = dst
+    GROUP BY src
+)
+SELECT source_bucket, object_name, uploaded_at, row_count, tags.data_owner AS data_owner,
+       last_read_at, greatest(last_read_at, read_below_at) AS last_needed_at
+FROM ({_CATALOGUED}) LEFT JOIN reads USING (node) LEFT JOIN below USING (node)
+WHERE (last_needed_at >= TIMESTAMP '2023-11-03') IS NOT TRUE
+"""

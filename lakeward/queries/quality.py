@@ -9,9 +9,9 @@ from lakeward.functions.numbers import money_total
 from lakeward.governance import checks, documents, quality
 from lakeward.operators.relational import stack
 from lakeward.plans import govern, records, validation
-from lakeward.plans.datasets import CLEANED_DATASETS, SOURCE_TABLES, source_reader
-from lakeward.queries.common import open_lake
-from lakeward.retail import marts, reconciliation
+from lakeward.plans.datasets import CLEANED_DATASETS, MARTS, SOURCE_TABLES, source_reader
+from lakeward.queries.common import open_lake, published_lake
+from lakeward.retail import crm, reconciliation
 from lakeward.sources.tables import read_table
 from lakeward.workspace import small_frame
 
@@ -60,16 +60,23 @@ def foreign_key_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
-    """For each mart, the revenue that it drops and repeats on the way from the raw total."""
-    transactions, customers, products = map(source_reader(spark, source_dir), CLEANED_DATASETS)
+def duplicate_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customer ids that are repeated or share emails, grouped for the CRM's owner to merge."""
+    return crm.duplicate_groups(read_table(spark, source_dir, "raw_customers"))
+
+
+def revenue_reconciliation(
+    spark: SparkSession, source_dir: str, lake_root: str | None = None
+) -> DataFrame:
+    """For each published mart, its revenue beside what it should drop and repeat of the raw total.
+
+    The marts are measured as they lie in the lake. One that has none is run first.
+    """
+    lake = open_lake(spark, lake_root)
+    if not all(map(lake.exists, MARTS)):
+        lake = published_lake(spark, source_dir, lake.storage.root)
     return reconciliation.revenue_reconciliation(
-        transactions,
-        customers,
-        products,
-        sales_by_category=marts.sales_by_category(marts.category_lines(transactions, products)),
-        customer_summary=marts.customer_summary(transactions, customers),
-        product_performance=marts.product_sales(transactions, products),
+        *map(source_reader(spark, source_dir), CLEANED_DATASETS), *map(lake.read, MARTS)
     )
 
 
@@ -117,5 +124,4 @@ def export_quality_documents(
 ) -> DataFrame:
     """Write every quality run as a JSON document in the govern zone, and return the documents."""
     runs = read_table(spark, source_dir, "quality_runs")
-    records.export_quality_runs(open_lake(spark, lake_root), runs)
-    return documents.quality_documents(runs)
+    return records.export_quality_runs(open_lake(spark, lake_root), runs)

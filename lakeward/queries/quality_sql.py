@@ -183,3 +183,21 @@ FROM marked
 GROUP BY ALL
 HAVING failed_runs > 0
 """
+
+DUPLICATE_CUSTOMERS = """
+WITH RECURSIVE named AS (SELECT * FROM raw_customers WHERE customer_id IS NOT NULL),
+reach(customer_id, other) AS (
+    SELECT customer_id, customer_id FROM named
+    UNION
+    SELECT reach.customer_id, sharer.customer_id
+    FROM reach
+    JOIN named AS holder ON holder.customer_id = other AND holder.email <> ''
+    JOIN named AS sharer ON sharer.email = holder.email
+)
+SELECT customer_id, group_id, id_rows,
+       count(*) OVER (PARTITION BY group_id) AS group_size,
+       sum(id_rows) OVER (PARTITION BY group_id)::BIGINT AS group_rows
+FROM (SELECT customer_id, min(other) AS group_id FROM reach GROUP BY ALL)
+JOIN (SELECT customer_id, count(*) AS id_rows FROM named GROUP BY ALL) USING (customer_id)
+QUALIFY group_rows > 1
+"""

@@ -10,7 +10,9 @@ from lakeward.governance import access, retention
 from lakeward.governance.masking import process_secret
 from lakeward.plans import security
 from lakeward.plans.datasets import RAW_CUSTOMERS, RAW_TRANSACTIONS, source_reader
+from lakeward.plans.deliveries import CUSTOMERS_JSON
 from lakeward.queries.common import GOVERNANCE_AS_OF, open_lake, read_policy
+from lakeward.retail import crm
 from lakeward.retail.rules import TRANSACTION_COLUMN_TAGS
 from lakeward.sources.tables import read_table
 
@@ -31,17 +33,39 @@ def mask_restricted(
 ) -> DataFrame:
     """Publish and return the transactions without financial data and with tokens for buyers.
 
-    The secret is ``secret``, or else the session's ``SECRET_SETTING``. With neither, a random one
-    is used that ends with this process, so the tokens can't be linked to any made later.
+    The secret is ``secret``, or else the session's ``SECRET_SETTING``. A lake that is kept needs
+    one, so that its tokens stay the same. A trial run without ``lake_root`` falls back on a random
+    one.
     """
+    secret = secret or spark.conf.get(SECRET_SETTING, "")
+    if lake_root and not secret:
+        raise ValueError(f"Give a secret or set {SECRET_SETTING}, or tokens would change each run")
     lake, read = open_lake(spark, lake_root), source_reader(spark, source_dir)
-    key = (secret or spark.conf.get(SECRET_SETTING, "") or process_secret()).encode()
+    key = (secret or process_secret()).encode()
     copy = security.publish_masked(
         lake, RAW_TRANSACTIONS, "Restricted", TRANSACTION_COLUMN_TAGS, key, read
     )
     return lake.read(copy).drop("received_at")
 
 
+def dataset_controls(
+    spark: SparkSession, source_dir: str, lake_root: str | None = None
+) -> DataFrame:
+    """Store the full policy, and state what it requires of each catalogued dataset."""
+    lake = open_lake(spark, lake_root)
+    security.store_policy(lake, read_policy(spark, source_dir))
+    return security.dataset_controls(lake, read_table(spark, source_dir, "catalog_entries"))
+
+
+def erasure_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The erased customers whose data still lies in the extract or in delivered CRM files."""
+    return crm.erasure_audit(
+        read_table(spark, source_dir, "crm_updates"),
+        read_table(spark, source_dir, "raw_customers"),
+        CUSTOMERS_JSON.records(read_table(spark, source_dir, "landing_files")),
+    )
+
+
 def dataset_retention(
     spark: SparkSession, source_dir: str, as_of: datetime = GOVERNANCE_AS_OF
 ) -> DataFrame:

@@ -110,3 +110,50 @@ FROM (
     GROUP BY ALL
 )
 """
+
+DATASET_CONTROLS = f"""
+SELECT source_bucket, object_name, classification, access_restriction,
+       CASE WHEN classification <> 'public' OR source_bucket IN (
+                'raw-ingestion-zone', 'process-zone', 'access-zone',
+                'govern-zone-metadata', 'govern-zone-security'
+            ) THEN 'required'
+            WHEN classification = 'public' THEN 'optional'
+       END AS encryption,
+       coalesce(fields, []) AS mask_fields,
+       (classification = 'restricted') IS TRUE AS audit_required
+FROM ({CURRENT_ENTRIES})
+LEFT JOIN (
+    VALUES ('public', 'none', []),
+           ('internal', 'authenticated_users', []),
+           ('confidential', 'authorized_roles', ['email', 'phone', 'address']),
+           ('restricted', 'explicit_grants',
+            ['personal_identifiers', 'financial_data', 'health_data'])
+) AS classes(classification, access_restriction, fields)
+    ON classification = lower(tags.data_classification)
+"""
+
+ERASURE_AUDIT = """
+WITH erased AS (
+    SELECT customer_id, changed_at AS erased_at
+    FROM crm_updates
+    WINDOW newest_first AS (PARTITION BY customer_id ORDER BY changed_at DESC, update_id DESC)
+    QUALIFY is_deleted AND row_number() OVER newest_first = 1
+),
+lines AS (
+    SELECT file_id, uploaded_at,
+           CASE WHEN json_type(TRY_CAST(line AS JSON)) = 'OBJECT'
+                THEN TRY_CAST(line AS JSON) ->> 'customer_id'
+                ELSE regexp_extract_all(line, '"customer_id" *: *"([^"]*)"', 1)[1]
+           END AS customer_id
+    FROM landing_files, unnest(string_split(body, chr(10))) AS split(line)
+    WHERE object_name LIKE 'crm/%.jsonl'
+)
+SELECT customer_id, erased_at,
+       (SELECT count(*) FROM raw_customers WHERE customer_id = erased.customer_id) AS extract_rows,
+       count(file_id) AS delivered_lines,
+       list_sort(list_distinct(list(file_id))) AS file_ids,
+       (max(uploaded_at) > erased_at) IS TRUE AS delivered_after_erasure
+FROM erased LEFT JOIN lines USING (customer_id)
+GROUP BY erased.customer_id, erased_at
+HAVING count(file_id) > 0 OR customer_id IN (SELECT customer_id FROM raw_customers)
+"""

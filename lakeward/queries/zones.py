@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from lakeward.functions.numbers import money_total
 from lakeward.governance import documents, lineage
+from lakeward.governance.catalog import DATASET
 from lakeward.operators.relational import aggregate, stack
 from lakeward.plans import datasets, govern, reporting, zones
 from lakeward.plans.datasets import source_reader
-from lakeward.queries.common import open_lake, read_policy
+from lakeward.queries.common import open_lake, published_lake, read_policy
 from lakeward.sources.lake import Lake
 from lakeward.sources.storage import unique_name
 from lakeward.sources.tables import read_table
@@ -67,10 +68,8 @@ def build_process_zone(
 def build_access_zone(
     spark: SparkSession, source_dir: str, lake_root: str | None = None
 ) -> DataFrame:
-    """Build the process zone and publish the marts; return the rows and revenue of each copy."""
-    lake = open_lake(spark, lake_root)
-    zones.build_process_zone(lake, source_reader(spark, source_dir))
-    zones.build_access_zone(lake)
+    """Build the zones and publish the marts; return the rows and revenue of each copy."""
+    lake = published_lake(spark, source_dir, lake_root)
     published = [
         aggregate(
             lake.read(dataset),
@@ -98,9 +97,17 @@ def business_insights(
     spark: SparkSession, source_dir: str, lake_root: str | None = None
 ) -> DataFrame:
     """Publish the marts and their reports; name the best categories and customer segment."""
-    lake = open_lake(spark, lake_root)
-    zones.build_access_zone(lake, source_reader(spark, source_dir))
-    return reporting.run_reporting_stage(lake)
+    return reporting.run_reporting_stage(published_lake(spark, source_dir, lake_root))
+
+
+def govern_lake_run(
+    spark: SparkSession, source_dir: str, lake_root: str | None = None
+) -> DataFrame:
+    """Run the lake; from its own records, give each dataset's owner, class and quality problems."""
+    entries, edges, runs = govern.own_records(published_lake(spark, source_dir, lake_root))
+    core = [dataset.path for dataset in datasets.CORE_DATASETS]
+    standing = lineage.dataset_standing(edges, entries, runs)
+    return standing.where(F.concat_ws("/", *DATASET).isin(core)).drop("source_bucket")
 
 
 def run_lake_end_to_end(
@@ -113,7 +120,7 @@ def run_lake_end_to_end(
     zones.run_lake(Lake(spark, lake.storage.root), extracts, run_id)
 
     parsed = documents.parse_documents(lake.documents())
-    sources = documents.current_catalog(documents.catalog_records(parsed).drop("tags")).select(
+    sources = documents.current_catalog(documents.catalog_records(parsed)).select(
         "source_bucket",
         F.col("object_name").alias("source_object"),
         F.col("row_count").alias("source_rows"),

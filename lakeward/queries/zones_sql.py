@@ -124,3 +124,29 @@ SELECT 'process-zone', stem || '.parquet',
        if(target_object LIKE 'analytics/%', 'access-zone', 'process-zone'), target_object, row_count
 FROM feeds JOIN sizes USING (stem)
 """
+
+GOVERN_LAKE_RUN = f"""
+WITH RECURSIVE edges AS ({RUN_LAKE_END_TO_END}),
+feeds(source_object, object_name) AS (
+    SELECT source_object, target_object FROM edges
+    UNION
+    SELECT feeds.source_object, target_object
+    FROM feeds JOIN edges ON edges.source_object = feeds.object_name
+),
+checked AS (SELECT object_name, checks_failed FROM ({BUILD_PROCESS_ZONE}) WHERE checks_run > 0),
+affected AS (
+    SELECT feeds.object_name, list(source_object ORDER BY source_object) AS sources
+    FROM feeds JOIN checked ON checked.object_name = source_object AND checks_failed > 0
+    GROUP BY ALL
+)
+SELECT object_name,
+       CASE WHEN object_name LIKE '%customer%' THEN 'Marketing Department'
+            WHEN object_name LIKE 'inventory/%' THEN 'Product Management'
+            ELSE 'Sales Department'
+       END AS data_owner,
+       if(object_name LIKE '%customer%', 'Confidential', 'Internal') AS data_classification,
+       checks_failed, coalesce(sources, []) AS failing_sources
+FROM (SELECT DISTINCT unnest([source_object, target_object]) AS object_name FROM edges)
+LEFT JOIN checked USING (object_name)
+LEFT JOIN affected USING (object_name)
+"""

@@ -19,7 +19,6 @@ def revenue_reconciliation(
     transactions: DataFrame,
     customers: DataFrame,
     products: DataFrame,
-    *,
     sales_by_category: DataFrame,
     customer_summary: DataFrame,
     product_performance: DataFrame,

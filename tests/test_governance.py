@@ -152,19 +152,30 @@ def test_exported_documents_decode_to_their_runs(spark, lake, source_dir):
     assert_rows(lake.documents().select("body"), [(body,) for _, _, body in exported])
 
 
-def test_runs_can_be_exported_to_a_file_each(spark, lake):
-    runs = [(run_id, "sales", at("2024-01-01"), 5, []) for run_id in (1, 2)]
-    records.export_quality_runs(lake, table(spark, "quality_runs", runs), file_per_run=True)
-    files = Path(lake.storage.root_path, Zone.METADATA, "quality").rglob("part-*")
+def test_two_exports_leave_one_document_per_run(spark, lake, tmp_path):
+    runs = table(spark, "quality_runs", [(n, "sales", at("2024-01-01"), 5, []) for n in (1, 2)])
+    for _ in range(2):
+        records.export_quality_runs(lake, runs)
+    files = sorted(Path(lake.storage.root_path, Zone.METADATA, "quality").iterdir())
+    assert [file.name for file in files] == ["run-1.json", "run-2.json"]
     assert [json.loads(file.read_text())["row_count"] for file in files] == [5, 5]
 
+    records.export_quality_bundles(runs, str(tmp_path / "bundled/quality"))
+    assert govern.parsed_documents(lake, str(tmp_path / "bundled")).count() == 2
+
+
+def test_a_lake_that_is_kept_needs_a_secret_for_its_tokens(spark, lake, source_dir):
+    with pytest.raises(ValueError, match="secret"):
+        mask_restricted(spark, str(source_dir), lake.storage.root)
+
 
 def test_a_folder_of_documents_is_read_at_any_depth(lake, tmp_path):
     sound = json.dumps({"object_name": "x", "owner": {"team": 1}}, indent=2)
     files = {
-        "metadata/a/b/c é+%41.json": sound,
+        "metadata/_a/.b/c é+%41.json": sound,
         # Deliberately cut off, made up for this test.
         "metadata/cut.json": '{"object_name": "x"',
+        "metadata/empty.json": "",
         "metadata/readme.md": "not a document",
         "notes/other.json": "{}",
     }
@@ -172,8 +183,8 @@ def test_a_folder_of_documents_is_read_at_any_depth(lake, tmp_path):
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / name).write_text(text)
     govern.publish_catalog(lake, str(tmp_path))
-    assert_rows(govern.parsed_documents(lake, str(tmp_path)).select("doc_path"), zip([*files][:2]))
-    assert rows_of(lake.read(govern.REJECTED_METADATA), "doc_path") == [("metadata/cut.json",)]
+    assert_rows(govern.parsed_documents(lake, str(tmp_path)).select("doc_path"), zip([*files][:3]))
+    assert_rows(lake.read(govern.REJECTED_METADATA).select("doc_path"), zip([*files][1:3]))
     assert rows_of(lake.read(govern.CATALOG_LISTING), "source_bucket", "object_name", "tags") == [
         ("unknown", "x", {"owner": '{"team":1}'})
     ]

@@ -9,12 +9,15 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from lakeward import Lake
+from lakeward import Dataset, Lake, Zone
 from lakeward.cli import main
-from lakeward.governance import access
-from lakeward.plans import datasets, deliveries, govern, reporting, security, sql, zones
+from lakeward.governance import access, gaps, lineage
+from lakeward.governance.quality import failing_datasets
+from lakeward.plans import crawl, datasets, deliveries, govern, reporting, security, sql, zones
 from lakeward.plans.datasets import source_reader
 from lakeward.plans.validation import QualityError
+from lakeward.queries.quality import revenue_reconciliation
+from lakeward.queries.reports import adhoc_lake_sql
 from tests.support import assert_rows, at, customer, product, rows_of, sale, table, write_tables
 
 PAYMENTS = ["credit_card", "debit_card", "cash", "digital_wallet"]
@@ -138,10 +141,10 @@ def test_govern_stage_reads_the_lakes_own_documents(spark, lake, shop_dir):
     ]
     assert tally(lake.read(govern.PASS_RATES), "pass_rate") == {100: 6}
 
-    gaps = access.policy_gaps(security.policy_of(lake), table(spark, "access_requests", []))
+    found = access.policy_gaps(security.policy_of(lake), table(spark, "access_requests", []))
     undefined = ("compliance_officer", "system", "system_integrator")
     assert lake.exists(security.ZONE_POLICIES)
-    assert_rows(gaps, [("undefined_role", role, None) for role in undefined])
+    assert_rows(found, [("undefined_role", role, None) for role in undefined])
 
 
 def test_govern_stage_on_an_absent_store_gives_empty_reports(lake):
@@ -222,6 +225,57 @@ def test_failed_checks_stop_only_a_strict_run(lake):
         zones.build_process_zone(lake, strict=True)
 
 
+def test_governance_reports_work_on_the_lakes_own_records(lake):
+    put_extracts(lake)
+    zones.build_process_zone(lake)
+    zones.build_access_zone(lake)
+    entries, edges, runs = govern.own_records(lake)
+    affected = lineage.failure_impact(edges, failing_datasets(runs))
+    assert rows_of(affected, "object_name") == [(datasets.CUSTOMER_SUMMARY.name,)]
+    found = gaps.governance_gaps(entries, edges, runs).where(f"bucket_name != '{Zone.RAW}'")
+    assert_rows(found, [(Zone.PROCESS, datasets.TRANSACTION_PRODUCT_VIEW.name, "never_checked")])
+
+
+def test_the_reconciliation_shows_a_damaged_mart(spark, lake, shop, shop_dir):
+    lake.write_all({mart: shop.read(mart) for mart in datasets.MARTS})
+    damaged = datasets.PRODUCT_PERFORMANCE
+    lake.write(shop.read(damaged).where("product_id != 'P01'"), damaged)
+    report = revenue_reconciliation(spark, shop_dir, lake.storage.root)
+    unexplained = report.where("mart_revenue != raw_revenue")
+    assert rows_of(unexplained, "mart") == [("product_performance",)]
+
+
+def test_sql_binds_every_table_anew_for_each_statement(spark, shop_dir, tmp_path):
+    names = {row.tableName for row in adhoc_lake_sql(spark, shop_dir, "SHOW TABLES").collect()}
+    assert names >= set(map(sql.table_name, datasets.CORE_DATASETS))
+    count = ("SELECT count(*) FROM IDENTIFIER(:name)", {"name": "raw_crm_customers"})
+    folders = (shop_dir, str(write_tables(tmp_path, {})))
+    assert [adhoc_lake_sql(spark, folder, *count).first()[0] for folder in folders] == [100, 0]
+
+
+def test_folders_from_other_tools_are_found_catalogued_and_processed(spark, lake, shop):
+    for dataset in datasets.RAW_DATASETS:
+        shop.read(dataset).repartition(2).write.csv(lake.storage.uri(dataset.path), header=True)
+    numbers = spark.range(6).selectExpr("id", "id % 2 AS odd")
+    numbers.write.parquet(lake.storage.uri("sandbox/team/numbers"), partitionBy="odd")
+    put_file(lake, Dataset("sandbox", "team_numbers", file_format="csv"), "no known format")
+    put_file(lake, Dataset("sandbox", "notes.json"), '{"a.b": 1}\n{}')
+
+    found = crawl.crawl_lake(lake)
+    sizes = dict(rows_of(govern.catalog_of(lake), "object_name", "row_count"))
+    assert len(found) == len(sizes) == 5
+    assert (sizes["sales/transactions.csv"], sizes["team/numbers"]) == (1000, 6)
+    notes = crawl.profile_columns(lake, {"notes": found["sandbox_notes_json"]})
+    assert rows_of(notes) == [("sandbox", "notes.json", "a.b", 1, "json", 2, 1, 1)]
+
+    zones.build_process_zone(lake)
+    counts = """
+        SELECT (SELECT sum(odd) FROM sandbox_team_numbers), (SELECT count(*) FROM lake_lineage),
+               (SELECT count(*) FROM process_sales_transactions)
+    """
+    assert rows_of(crawl.query_lake(lake, counts)) == [(3, 5, 1000)]
+
+
 def test_command_line(spark, shop_dir, tmp_path, capsys):
     root = str(tmp_path / "lake")
     for command in (["ingest", root, shop_dir], ["process", root], ["access", root]):
