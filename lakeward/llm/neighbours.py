@@ -15,17 +15,18 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from lakeward.llm.arrays import expand_ranges
-from lakeward.llm.frames import batch_udf, bounded_sample
+from lakeward.llm.frames import bounded_sample
 from lakeward.llm.stable_hashing import HashTables
 from lakeward.workspace import as_work_table
 
-VECTORS_PER_STEP = 4096
+# A task hashes this many vectors, or works out the probes of this many queries, at a time.
+ROWS_PER_STEP = 256
 
-Candidates = Callable[[np.ndarray, pa.Table], Iterator[np.ndarray]]
+Candidates = Callable[[np.ndarray, np.ndarray], Iterator[np.ndarray]]
 """Given a shard's vectors and a block of queries: for each query, the rows to measure."""
 
 
@@ -43,7 +44,7 @@ class SearchSettings:
     recall: float = 0.98
     sample_rows: int = 8192
     shard_rows: int = 65_536
-    block_queries: int = 2048
+    block_queries: int = 32_768
     seed: int = 0
 
 
@@ -69,9 +70,7 @@ def nearest_neighbours(
     tables = HashTables.draw(
         length, settings.tables, settings.functions, settings.probes, settings.seed
     ).calibrated(_matrix(sample), k, settings.recall)
-    probe = batch_udf(lambda row: tables.probe_sequences(np.array([row])).ravel(), "array<long>")
-    asked = queries.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
-    asked = as_work_table(asked.withColumn("probes", probe("embedding")))
+    asked = as_work_table(queries.groupBy("vec_id").agg(F.min("embedding").alias("embedding")))
 
     cores = vectors.sparkSession.sparkContext.defaultParallelism
     shards = max(math.ceil(count / settings.shard_rows), cores)
@@ -79,7 +78,7 @@ def nearest_neighbours(
     found = as_work_table(search(asked, partial(_probed_rows, tables)))
 
     served = found.where(F.col("rank") == k).select("query_id")
-    short = as_work_table(asked.drop("probes").join(served.toDF("vec_id"), "vec_id", "anti"))
+    short = as_work_table(asked.join(served.toDF("vec_id"), "vec_id", "anti"))
     if short.isEmpty():
         return found
     return found.join(served, "query_id", "semi").unionByName(search(short, _all_rows))
@@ -104,7 +103,7 @@ def _search(
     """Let every block of queries meet every shard, and merge each query's best of all shards."""
     counts = {"shard": shards, "block": max(math.ceil(queries.count() / block_queries), 1)}
 
-    def dealt(rows: DataFrame, own: str, other: str):
+    def dealt(rows: DataFrame, own: str, other: str) -> GroupedData:
         return rows.select(
             "*",
             F.pmod(F.hash("vec_id"), F.lit(counts[own])).alias(own),
@@ -121,33 +120,39 @@ def _search(
 
 
 def _best_in_shard(shard: pa.Table, block: pa.Table, candidates: Candidates, k: int) -> pa.Table:
-    ids, vectors = shard["vec_id"].to_numpy(), _matrix(shard)
+    ids, vectors, queries = shard["vec_id"].to_numpy(), _matrix(shard), _matrix(block)
     found = [(ids[:0], ids[:0], np.empty(0))]
-    asked = zip(block["vec_id"].to_numpy(), _matrix(block), candidates(vectors, block))
+    asked = zip(block["vec_id"].to_numpy(), queries, candidates(vectors, queries))
     for query_id, query, rows in asked if len(shard) else ():
         rows = rows[ids[rows] != query_id]
         scores = np.sqrt(np.square(vectors[rows] - query).sum(axis=1))
-        best = np.lexsort((ids[rows], scores))[:k]
+        near = np.flatnonzero(scores <= np.sort(scores)[:k].max(initial=0))
+        best = near[np.lexsort((ids[rows[near]], scores[near]))[:k]]
         found.append((np.full(len(best), query_id), ids[rows[best]], scores[best]))
     return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
 
 
-def _probed_rows(tables: HashTables, vectors: np.ndarray, block: pa.Table) -> Iterator[np.ndarray]:
+def _probed_rows(
+    tables: HashTables, vectors: np.ndarray, queries: np.ndarray
+) -> Iterator[np.ndarray]:
     """Index ``vectors``, and merge for each query the rows in its probed buckets of all tables."""
-    steps = np.array_split(vectors, math.ceil(len(vectors) / VECTORS_PER_STEP))
-    buckets = np.concatenate([tables.buckets(step) for step in steps])
+    buckets = np.concatenate([tables.buckets(step) for step in _steps(vectors)])
     order = np.argsort(buckets, axis=None)
     keys, members = buckets.ravel()[order], order // buckets.shape[1]
-    for sequence in block["probes"]:
-        probes = sequence.values.to_numpy()
-        starts = np.searchsorted(keys, probes)
-        met = np.zeros(len(vectors), bool)
-        met[members[expand_ranges(starts, np.searchsorted(keys, probes, "right") - starts)]] = True
-        yield np.flatnonzero(met)
+    for step in _steps(queries):
+        for probes in tables.probe_sequences(step).reshape(len(step), -1):
+            starts, ends = (np.searchsorted(keys, probes, side) for side in ("left", "right"))
+            met = np.zeros(len(vectors), bool)
+            met[members[expand_ranges(starts, ends - starts)]] = True
+            yield np.flatnonzero(met)
 
 
-def _all_rows(vectors: np.ndarray, block: pa.Table) -> Iterator[np.ndarray]:
-    return repeat(np.arange(len(vectors)), len(block))
+def _all_rows(vectors: np.ndarray, queries: np.ndarray) -> Iterator[np.ndarray]:
+    return repeat(np.arange(len(vectors)), len(queries))
+
+
+def _steps(matrix: np.ndarray) -> Iterator[np.ndarray]:
+    return (matrix[at : at + ROWS_PER_STEP] for at in range(0, len(matrix), ROWS_PER_STEP))
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:
