@@ -7,52 +7,62 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import ArrayType, StructType
 
 from lakeward.llm.frames import unused_name
+from lakeward.sources.formats import column_named
 
 
-def borders_reached(value: Column, borders: Sequence[str], kind: DataType) -> Column:
-    """How many of the ascending ``borders``, given as text, are at most ``value``; 0 for null."""
+def borders_reached(keys: StructType, borders: Sequence[Sequence[str | None]]) -> Column:
+    """How many of the ascending ``borders`` are at most a row's values in the columns ``keys``.
+
+    A border gives each of its values as text. Null is less than any other value.
+    """
     if not borders:
         return F.lit(0)
-    table = F.lit(list(borders)).cast(ArrayType(kind))
+    texts = F.arrays_zip(*[F.lit(list(column)) for column in zip(*borders)])
+    table = texts.cast(ArrayType(keys.toNullable()))
+    values = F.struct(*map(column_named, keys.names))
     halving_steps = [1 << bit for bit in reversed(range(len(borders).bit_length()))]
 
     def advance(found: Column, step: Column) -> Column:
-        return F.when(F.get(table, found + step - 1) <= value, found + step).otherwise(found)
+        return F.when(F.get(table, found + step - 1) <= values, found + step).otherwise(found)
 
     return F.aggregate(F.lit(halving_steps), F.lit(0), advance)
 
 
 def with_running_totals(
-    rows: DataFrame, key: str, measures: Mapping[str, Column], ties: Sequence[Column | str] = ()
+    rows: DataFrame,
+    keys: Sequence[str],
+    measures: Mapping[str, Column],
+    ties: Sequence[Column | str] = (),
 ) -> tuple[DataFrame, dict[str, int]]:
     """Add each integer measure's sum over all earlier rows, and return the grand totals too.
 
-    The order is by the non-null ``key``, then ``ties``. A first pass over only the key and the
-    measures finds even slices and their totals, one row per shuffle partition. The borders are then
-    constants, so the full rows are shuffled once, and a task that is run again gets the same rows.
+    The order is by ``keys``, then ``ties``. A first pass over only the keys and the measures finds
+    even slices and their totals, one row per shuffle partition. The borders are then constants, so
+    the full rows are shuffled once, and a task that is run again gets the same rows.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    number = unused_name(rows, "slice")
+    lowest = F.min(F.struct(*keys))
     slices = sorted(
-        rows.select(key, *[measure.alias(name) for name, measure in measures.items()])
-        .repartitionByRange(partitions, key)
-        .groupBy(F.spark_partition_id().alias(number))
-        .agg(F.min(key).cast("string").alias(key), *[F.sum(name).alias(name) for name in measures])
+        rows.select(*keys, *[measure.alias(name) for name, measure in measures.items()])
+        .repartitionByRange(partitions, *keys)
+        .groupBy(F.spark_partition_id())
+        .agg(
+            F.array(*[lowest[key].cast("string") for key in keys]).alias("border"),
+            F.struct(*[F.sum(name).alias(name) for name in measures]).alias("sums"),
+        )
         .collect()
     )
-    borders = [found[key] for found in slices[1:]]
-    sliced = rows.withColumn(
-        number, borders_reached(F.col(key), borders, rows.schema[key].dataType)
-    ).repartitionById(len(borders) + 1, number)
+    number, borders = unused_name(rows, "slice"), [found.border for found in slices[1:]]
+    sliced = rows.withColumn(number, borders_reached(rows.select(*keys).schema, borders))
 
-    in_order = Window.partitionBy(number).orderBy(key, *ties)
+    in_order = Window.partitionBy(number).orderBy(*keys, *ties)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before, totals = {}, {}
     for name, measure in measures.items():
-        offsets = list(accumulate((found[name] for found in slices), initial=0))
+        offsets = list(accumulate((found.sums[name] for found in slices), initial=0))
         before[name] = F.get(F.lit(offsets), F.col(number)) + F.sum(measure).over(so_far) - measure
         totals[name] = offsets[-1]
-    return sliced.withColumns(before).drop(number), totals
+    return sliced.repartitionById(len(borders) + 1, number).withColumns(before).drop(number), totals

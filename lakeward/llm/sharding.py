@@ -7,7 +7,6 @@ compact in every dimension, so the minimum and maximum that Parquet keeps per fi
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +15,7 @@ from pyspark.sql import functions as F
 
 from lakeward.llm.frames import unused_name
 from lakeward.llm.ordering import borders_reached, with_running_totals
-from lakeward.operators.relational import summarize
-from lakeward.workspace import run_together
+from lakeward.operators.relational import aggregate
 
 # The rest of a 63-bit sort key is a hash of the id, which splits a crowded cell over many tasks.
 MAX_CURVE_BITS = 40
@@ -44,23 +42,26 @@ def assign_shards(
     curve_bits = bits * len(dimensions)
     if shards < 1 or not 0 < curve_bits <= MAX_CURVE_BITS:
         raise ValueError(f"Give at least one shard and 1 to {MAX_CURVE_BITS} bits in all")
-    weight = F.lit(1) if weight is None else F.greatest(weight.cast("long"), F.lit(1))
+    measure = F.lit(1) if weight is None else F.greatest(weight.cast("long"), F.lit(1))
     key, position, filled = (unused_name(docs, name) for name in ("key", "position", "filled"))
 
-    cells = run_together(docs.sparkSession, *[partial(_cell, docs, d, bits) for d in dimensions])
+    cells = _cells(docs, dimensions, bits)
     sort_key = F.shiftleft("curve_index", 63 - curve_bits) + F.shiftrightunsigned(
         F.xxhash64("doc_id"), curve_bits + 1
     )
     placed, totals = with_running_totals(
         docs.withColumn("curve_index", _curve_index(cells, bits)).withColumn(key, sort_key),
-        key,
-        {position: F.lit(1), filled: weight},
-        ties=["doc_id", weight],
+        [key],
+        {position: F.lit(1), filled: measure},
+        ties=["doc_id", measure],
     )
     run = f"int(CAST({filled} AS decimal(19)) * {shards} div {max(totals[filled], 1)})"
     sharded = placed.withColumn("shard", F.expr(run))
 
-    starts = dict(sharded.groupBy("shard").agg(F.min(position)).collect())
+    if weight is None:
+        starts = {n: (n * totals[position] + shards - 1) // shards for n in range(shards)}
+    else:
+        starts = dict(sharded.groupBy("shard").agg(F.min(position)).collect())
     start = F.get(F.lit([starts.get(shard, 0) for shard in range(shards)]), F.col("shard"))
     return sharded.withColumn("slot", F.col(position) - start).drop(key, position, filled)
 
@@ -112,12 +113,26 @@ def _curve_index(cells: Sequence[Column], bits: int) -> Column:
     return along_curve(*cells)
 
 
-def _cell(docs: DataFrame, dimension: str, bits: int) -> Column:
-    """The cell of a value: the one in which the middle of its rows falls when all are sorted."""
-    counts = summarize(docs.select(F.col(dimension).alias("value")), ["value"], n=F.count("*"))
-    ranked, totals = with_running_totals(counts, "value", {"before": F.col("n")})
-    cell = F.floor((F.col("before") + F.col("n") / 2) / max(totals["before"], 1) * 2**bits)
-    lowest = sorted(ranked.groupBy(cell).agg(F.min("value").cast("string")).collect())
-    kind = counts.schema["value"].dataType
-    reached = borders_reached(F.col(dimension), [value for _, value in lowest], kind)
-    return F.get(F.lit([0, *[number for number, _ in lowest]]), reached)
+def _cells(docs: DataFrame, dimensions: Sequence[str], bits: int) -> list[Column]:
+    """For each dimension, the cell of a value: where the middle of its rows falls in sorted order.
+
+    One histogram holds the values of all dimensions, one ``axis`` after the other.
+    """
+    axes = range(len(dimensions))
+    names = [f"value_{axis}" for axis in axes]
+    per_axis = docs.select(*dimensions).toDF(*names).withColumn("axis", F.explode(F.lit([*axes])))
+    own_value = [F.expr(f"if(axis = {axis}, {names[axis]}, NULL) {names[axis]}") for axis in axes]
+    counts = aggregate(per_axis, ["axis", *own_value], n=F.count("*"))
+    ranked, totals = with_running_totals(counts, ["axis", *names], {"before": F.col("n")})
+
+    row_count = max(totals["before"] // len(dimensions), 1)
+    cell = F.floor((F.col("before") % row_count + F.col("n") / 2) / row_count * 2**bits)
+    first_value = F.coalesce(*[F.min(name).cast("string") for name in names])
+    starts = sorted(ranked.groupBy("axis", cell).agg(first_value).collect())
+
+    def cell_of(axis: int) -> Column:
+        own = [(cell, value) for at, cell, value in starts if at == axis and value is not None]
+        reached = borders_reached(docs.select(dimensions[axis]).schema, [[v] for _, v in own])
+        return F.get(F.lit([0, *[cell for cell, _ in own]]), reached)
+
+    return [cell_of(axis) for axis in axes]
