@@ -1,17 +1,21 @@
 """Finds benchmark questions and answers in documents, with one Aho-Corasick automaton.
 
 Every window of consecutive benchmark words is a pattern. A document is normalised in the same way
-and scanned once, however many patterns there are, and nothing is shuffled.
+and scanned once, however many patterns there are, and nothing is shuffled. The automaton reads one
+symbol per word, a byte of its hash, which keeps it several times smaller than one over letters.
+Each match is then confirmed by its words.
 """
 
 from __future__ import annotations
 
 import math
 import re
+import zlib
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 
 import ahocorasick
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +27,11 @@ OVERLAP = """
     n_words long, n_hit long, item_ids array<string>,
     spans array<struct<first_word long, end_word long, start long, end long>>
 """
-# A byte of benchmark text takes up to about 600 bytes in an automaton of 13-word windows.
-MAX_BENCHMARK_BYTES = 2**20
+# A byte of benchmark text takes about 120 bytes in the automaton of each Python worker.
+MAX_BENCHMARK_BYTES = 2 * 2**20
+
+Owners = dict[bytes, tuple[str, ...]]
+"""For each window, as its words joined by spaces, the ids of the items that hold it."""
 
 
 def find_overlaps(
@@ -80,54 +87,54 @@ def _scan(
     found = unused_name(docs, "overlap")
     scanned = docs.withColumn(found, F.lit(None).cast(f"struct<{OVERLAP}>"))
     for part in range(parts):
-        items = texts.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == part)
+        items = texts.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
         earlier = as_work_table(scanned) if part else scanned
         scanned = earlier.withColumn(found, _add_overlaps(items, window, F.col(found)))
     return scanned, found
 
 
 def _add_overlaps(items: DataFrame, window: int, earlier: Column) -> Column:
-    shared = items.sparkSession.sparkContext.broadcast(_build_automaton(items.collect(), window))
-    scan = batch_udf(lambda text, known: _overlap(text, shared.value, known), OVERLAP)
+    patterns = _build_automaton(items.distinct().collect(), window)
+    shared = items.sparkSession.sparkContext.broadcast(patterns)
+    scan = batch_udf(lambda text, known: _overlap(text, *shared.value, known), OVERLAP)
     return scan(text_or_empty(), earlier)
 
 
-def _spaced(words: Sequence[bytes]) -> str:
-    """Words with a space around each, so that a pattern matches whole words only."""
-    return f" {b' '.join(words).decode('latin-1')} "
+def _symbols(words: Sequence[bytes]) -> str:
+    hashes = np.fromiter(map(zlib.crc32, words), np.uint32, len(words))
+    return hashes.astype(np.uint8).tobytes().decode("latin-1")
 
 
-def _build_automaton(items: Iterable[tuple[str | None, str]], window: int) -> ahocorasick.Automaton:
-    """An automaton whose patterns carry their length in words and the ids of their items."""
-    owners = defaultdict(set)
+def _build_automaton(
+    items: Iterable[tuple[str | None, str]], window: int
+) -> tuple[ahocorasick.Automaton, Owners]:
+    automaton, owners = ahocorasick.Automaton(ahocorasick.STORE_LENGTH), defaultdict(list)
     for item_id, text in items:
         words = split_normalised(text)
+        symbols = _symbols(words)
         for start in range(max(len(words) - window + 1, 1) if words else 0):
-            owners[_spaced(words[start : start + window])].add(item_id)
-
-    automaton = ahocorasick.Automaton()
-    for pattern, item_ids in owners.items():
-        automaton.add_word(pattern, (pattern.count(" ") - 1, frozenset(item_ids - {None})))
+            automaton.add_word(symbols[start : start + window])
+            owners[b" ".join(words[start : start + window])] += [] if item_id is None else [item_id]
     automaton.make_automaton()
-    return automaton
+    return automaton, {words: tuple(item_ids) for words, item_ids in owners.items()}
 
 
-def _overlap(text: str, automaton: ahocorasick.Automaton, known: dict | None) -> tuple:
+def _overlap(
+    text: str, automaton: ahocorasick.Automaton, owners: Owners, known: dict | None
+) -> tuple:
     """What ``automaton`` finds in ``text``, merged with what is ``known`` from earlier parts."""
-    words = split_normalised(text)
+    words, windows = split_normalised(text), set()
     stretches = [(span["first_word"], span["end_word"]) for span in known["spans"]] if known else []
-    owners = {frozenset(known["item_ids"])} if known else set()
-
-    spaced, words_passed, counted_to = _spaced(words), 0, 0
-    for last_space, (length, item_ids) in automaton.iter(spaced) if len(automaton) else ():
-        words_passed += spaced.count(" ", counted_to, last_space)
-        counted_to = last_space
-        stretches.append((words_passed - length, words_passed))
-        owners.add(item_ids)
+    for last, length in automaton.iter(_symbols(words)) if owners else ():
+        first, end = last + 1 - length, last + 1
+        if (window := b" ".join(words[first:end])) in owners:
+            stretches.append((first, end))
+            windows.add(window)
 
     merged = _merge(stretches)
     hit_words = sum(end - first for first, end in merged)
-    return len(words), hit_words, sorted(set().union(*owners)), _locate(merged, text)
+    item_ids = set(known["item_ids"] if known else ()).union(*map(owners.get, windows))
+    return len(words), hit_words, sorted(item_ids), _locate(merged, text)
 
 
 def _merge(stretches: Iterable[tuple[int, int]]) -> list[list[int]]:
