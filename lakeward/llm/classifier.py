@@ -114,6 +114,7 @@ def _cue_words(examples: DataFrame, rates: Sequence[float], max_cues: int) -> tu
         examples.select(words, "answers")
         .groupBy("word")
         .agg(F.array(*map(tie, answers, rates)).alias("ties"))
+        .where(F.array_max("ties.association") >= MIN_ASSOCIATION)
         .orderBy(F.array_max("ties.association").desc(), "word")
         .take(max_cues)
     )
