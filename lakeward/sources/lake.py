@@ -188,7 +188,9 @@ class Lake:
         return self._handled.setdefault(dataset, DatasetFiles(self.storage, dataset.path))
 
     def _source_writes(self, dataset: Dataset) -> dict[str, str]:
-        return {source.path: self.version(source).write_id for source in dataset.sources}
+        """The current write of each source. One that isn't in this lake gets no lineage."""
+        stored = filter(self.exists, dataset.sources)
+        return {source.path: self.version(source).write_id for source in stored}
 
     def _scan(self, dataset: Dataset, version: Version, partitions: Partitions | None) -> DataFrame:
         schema = StructType.fromDDL(dataset.schema) if dataset.schema else version.schema
