@@ -6,7 +6,8 @@ that was stopped at any point is simply run again, and one that finds nothing ne
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
@@ -17,10 +18,12 @@ from lakeward.plans.datasets import (
     CRM_UPDATES,
     PRODUCT_PERFORMANCE,
     PRODUCT_UPDATES,
+    RAW_PRODUCTS,
     SALES_BY_CATEGORY,
     SALES_BY_CATEGORY_CSV,
     Reader,
 )
+from lakeward.retail.marts import product_categories
 from lakeward.sources.dataset import Dataset, Zone
 from lakeward.sources.lake import Lake
 from lakeward.streaming.runner import deliver
@@ -74,6 +77,25 @@ def take_in(lake: Lake, new_sales: DataFrame, updates: DataFrame) -> None:
     zones.bring_up_to_date(lake, ACCESS_DATASETS)
 
 
+@contextmanager
+def following_categories(
+    lake: Lake, mart: Dataset, products: DataFrame, restate: Callable[[], None]
+) -> Iterator[None]:
+    """After a block that adds sales to ``mart``, ``restate`` it if the categories have changed.
+
+    Earlier sales were counted under the categories of their day, which are kept for comparison.
+    """
+    tags = {**RAW_PRODUCTS.stewardship, "description": f"The categories behind {mart.name}"}
+    used = Dataset(Zone.PROCESS, f"inventory/categories/{mart.name}", tags=tags)
+    categories = product_categories(products)
+    if not lake.exists(used):
+        lake.write(categories, used)
+    yield
+    if not same_rows(categories, lake.read(used)):
+        restate()
+        lake.write(categories, used)
+
+
 def restate_products(lake: Lake, uploads: DataFrame | str) -> None:
     """Apply the product XML files that are new, and restate the marts that depend on products."""
     feed = deliveries.PRODUCTS_XML

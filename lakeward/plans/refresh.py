@@ -16,7 +16,7 @@ from lakeward.plans.datasets import CRM_UPDATES, RAW_CUSTOMERS, RAW_TRANSACTIONS
 from lakeward.plans.increments import land_crm_updates
 from lakeward.retail import cleaning, crm, marts
 from lakeward.sources.dataset import Dataset, Zone
-from lakeward.sources.lake import Lake, partitions_in
+from lakeward.sources.lake import Lake, Partitions, partitions_in
 from lakeward.sources.versions import Load
 from lakeward.streaming.runner import inbox_named
 from lakeward.workspace import checkpoint_and_measure
@@ -89,16 +89,15 @@ def refresh_sales_by_category(
     Distinct counts can't be added up across loads. The few columns that the mart needs of each sale
     are therefore kept by month, and a touched month is worked out again from those.
     """
-    dated = delivery.where(all_present("transaction_date"))
-    lines = marts.category_lines(dated, products).select(
-        *marts.CATEGORY_MONTH, "transaction_id", "amount", "copies", "received_at"
-    )
-    lake.append(lines, CATEGORY_LINES_BY_MONTH, load)
-    months = partitions_in(cleaning.with_month(dated), CATEGORY_LINES_BY_MONTH)
-    restated = marts.sales_by_category(
-        lake.read(CATEGORY_LINES_BY_MONTH, months), last_received_at=F.max("received_at")
-    )
-    lake.replace_partitions(restated, SALES_BY_CATEGORY_BY_MONTH, months, load)
+    lake.append(_category_lines(delivery, products), CATEGORY_LINES_BY_MONTH, load)
+    months = partitions_in(cleaning.with_month(delivery), CATEGORY_LINES_BY_MONTH)
+    lake.replace_partitions(_category_mart(lake, months), SALES_BY_CATEGORY_BY_MONTH, months, load)
+
+
+def restate_sales_by_category(lake: Lake, history: DataFrame, products: DataFrame) -> None:
+    """Work every month out again from all sales so far, after ``products`` changed category."""
+    lake.write(_category_lines(history, products), CATEGORY_LINES_BY_MONTH)
+    lake.write(_category_mart(lake), SALES_BY_CATEGORY_BY_MONTH)
 
 
 def upsert_customers(lake: Lake, updates: DataFrame) -> None:
@@ -136,6 +135,16 @@ def extend_customer_history(lake: Lake, updates: DataFrame) -> None:
     _merge_with_extract(lake, open_ended, CUSTOMER_HISTORY, crm.with_validity)
 
 
+def _category_lines(sales: DataFrame, products: DataFrame) -> DataFrame:
+    lines = marts.category_lines(sales.where(all_present("transaction_date")), products)
+    return lines.select(*marts.CATEGORY_MONTH, "transaction_id", "amount", "copies", "received_at")
+
+
+def _category_mart(lake: Lake, months: Partitions | None = None) -> DataFrame:
+    lines = lake.read(CATEGORY_LINES_BY_MONTH, months)
+    return marts.sales_by_category(lines, last_received_at=F.max("received_at"))
+
+
 def _has_new_extract(lake: Lake, state: Dataset) -> bool:
     built_on = lake.recover(state).source_writes.get(RAW_CUSTOMERS.path)
     return built_on != lake.version(RAW_CUSTOMERS).write_id

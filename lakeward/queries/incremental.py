@@ -53,9 +53,15 @@ def stream_sales_by_category(
 ) -> DataFrame:
     """Stream the transactions into daily totals per product category."""
     lake, products = open_lake(spark, lake_root), clean_products(spark, source_dir)
+    inbox, mart = _sales_inbox("category_sales"), marts.DAILY_CATEGORY_SALES
+
+    def restate() -> None:
+        marts.restate_category_sales(lake, lake.read(inbox), products)
+
     job = partial(marts.track_category_sales, products=products)
-    _stream_sales(lake, source_dir, _sales_inbox("category_sales"), job)
-    return lake.read(marts.DAILY_CATEGORY_SALES)
+    with increments.following_categories(lake, mart, products, restate):
+        _stream_sales(lake, source_dir, inbox, job)
+    return lake.read(mart)
 
 
 def stream_customer_rfm(
@@ -115,23 +121,32 @@ def refresh_sales_by_category(
 ) -> DataFrame:
     """Build the category mart up to ``day``, then refresh it with that day and with the rest."""
     lake, products = open_lake(spark, lake_root), clean_products(spark, source_dir)
-    restate = partial(refresh.refresh_sales_by_category, products=products)
-    job = _as_job(refresh.SALES_BY_CATEGORY_BY_MONTH, restate)
+    inbox, mart = refresh.CATEGORY_INBOX, refresh.SALES_BY_CATEGORY_BY_MONTH
+
+    def restate() -> None:
+        refresh.restate_sales_by_category(lake, lake.read(inbox), products)
+
+    job = _as_job(mart, partial(refresh.refresh_sales_by_category, products=products))
     starts = (day, day + timedelta(days=1))
-    _stream_sales(lake, source_dir, refresh.CATEGORY_INBOX, job, *starts)
+    with increments.following_categories(lake, mart, products, restate):
+        _stream_sales(lake, source_dir, inbox, job, *starts)
     reached = [(F.col("last_received_at") >= timestamp_literal(at)).cast("int") for at in starts]
-    mart = lake.read(refresh.SALES_BY_CATEGORY_BY_MONTH)
-    return mart.withColumn("last_load", sum(reached, F.lit(1))).drop("last_received_at")
+    return lake.read(mart).withColumn("last_load", sum(reached, F.lit(1))).drop("last_received_at")
 
 
 def upsert_customers(
     spark: SparkSession, source_dir: str, lake_root: str | None = None
 ) -> DataFrame:
-    """Apply the CRM's changes and erasures to the stored customers; return those that remain."""
+    """Apply the CRM's changes and erasures to the stored customers; return those that remain.
+
+    If the lake has the cleaned customers and their mart, those follow at once.
+    """
     lake = open_lake(spark, lake_root)
     increments.land_changed_extracts(lake, source_reader(spark, source_dir), [RAW_CUSTOMERS])
     for updates in _crm_loads(spark, source_dir):
         refresh.upsert_customers(lake, updates)
+    derived = (datasets.CUSTOMERS, datasets.CUSTOMER_SUMMARY)
+    zones.bring_up_to_date(lake, filter(lake.exists, derived))
     return crm.current_customers(lake.read(refresh.MAINTAINED_CUSTOMERS))
 
 

@@ -157,8 +157,13 @@ class Lake:
         return self._publish(dataset, replace(grown, change_rows=change_rows).with_load(load))
 
     def compact(self, dataset: Dataset) -> Version:
-        """Write the current rows anew, which resolves pending upserts and joins small files."""
+        """Write the current rows anew, which resolves pending upserts and joins small files.
+
+        A dataset tagged ``append_only`` is refused, as streams would take its rows for new ones.
+        """
         base = self.recover(dataset)
+        if base.tags.get("append_only"):
+            raise ValueError(f"{dataset.path} is read as a stream, so its files must stay")
         as_stored = replace(dataset, partition_by=base.partition_by, tags=base.tags)
         packed = self._stage(self.read(dataset), as_stored, base)
         lineage = {"source_writes": base.source_writes, "transformation": base.transformation}
@@ -203,6 +208,8 @@ class Lake:
             ]
             options = {**READ_OPTIONS[dataset.file_format], "basePath": self.storage.uri(base)}
             scans.append(self.spark.read.load(paths, dataset.file_format, schema, **options))
+        if not scans:
+            raise FileNotFoundError(f"The files of {dataset.path} have been taken out of the lake")
         return stack(*scans).select(*map(column_named, schema.names))
 
     def _stage(self, frame: DataFrame, dataset: Dataset, base: Version) -> Version:

@@ -38,6 +38,7 @@ RFM_CHANGES = Dataset(
     tags={
         **RAW_TRANSACTIONS.stewardship,
         "description": "For each batch, the totals and RFM segment of the buyers it changed",
+        "append_only": True,
     },
 )
 CURRENT_RFM = Dataset(
@@ -78,13 +79,16 @@ def track_category_sales(
         )
 
     def apply_batch(batch: DataFrame, load: Load) -> None:
-        totals = marts.category_totals(batch, products, F.col("transaction_date").cast("date"))
-        by_day = totals.withColumnRenamed("period", "sale_date")
-        lake.merge(by_day, DAILY_CATEGORY_SALES, add_up, load)
+        lake.merge(_daily_totals(batch, products), DAILY_CATEGORY_SALES, add_up, load)
 
     return start_job(lake, DAILY_CATEGORY_SALES, stream, apply_batch, interval)
 
 
+def restate_category_sales(lake: Lake, history: DataFrame, products: DataFrame) -> None:
+    """Work the totals out again from all sales so far, after ``products`` changed category."""
+    lake.write(_daily_totals(history, products), DAILY_CATEGORY_SALES)
+
+
 def track_customer_rfm(
     lake: Lake, stream: DataFrame, as_of: datetime = RECENCY_AS_OF, interval: str | None = None
 ) -> StreamingQuery:
@@ -112,3 +116,8 @@ def track_customer_rfm(
 def current_rfm(lake: Lake) -> DataFrame:
     """Each buyer as it was last published."""
     return lake.read(CURRENT_RFM).drop("batch")
+
+
+def _daily_totals(sales: DataFrame, products: DataFrame) -> DataFrame:
+    totals = marts.category_totals(sales, products, F.col("transaction_date").cast("date"))
+    return totals.withColumnRenamed("period", "sale_date")

@@ -70,7 +70,8 @@ def start_job(
 
 def inbox_named(name: str, extract: Dataset | None = None) -> Dataset:
     """The raw dataset through which tables of rows like those of ``extract`` reach one job."""
-    tags = {**(extract.stewardship if extract else {}), "description": f"Rows for the {name} job"}
+    stewardship = extract.stewardship if extract else {}
+    tags = {**stewardship, "description": f"Rows for the {name} job", "append_only": True}
     return Dataset(Zone.RAW, f"inbox/{name}.parquet", tags=tags)
 
 

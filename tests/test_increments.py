@@ -68,7 +68,7 @@ def version_numbers(lake, watched):
 @pytest.fixture(scope="module")
 def second_runs(spark, tmp_path_factory):
     """Each job on a part of the tables, and then on all of them, cut into other files."""
-    grown = ("raw_transactions", "access_requests", "crm_updates", "raw_customers")
+    grown = ("raw_transactions", "access_requests", "crm_updates", "raw_customers", "raw_products")
     earlier = {**AWKWARD_TABLES, **{name: AWKWARD_TABLES[name][::2] for name in grown}}
     before = write_tables(tmp_path_factory.mktemp("before"), earlier)
     whole = write_tables(tmp_path_factory.mktemp("whole"), AWKWARD_TABLES)

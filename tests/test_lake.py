@@ -259,3 +259,9 @@ def test_a_large_outside_csv_is_split_unless_a_field_spans_lines(spark, tmp_path
         rows = scan_files(spark, str(tmp_path), "csv", "id int, note string, gap string")
         assert (rows.rdd.getNumPartitions() > 1) == is_split
         assert_rows(rows, [(1, note[1:-1].replace('""', '"'), None), (2, "x", "")] * 5000)
+
+
+def test_a_dataset_that_streams_read_is_not_compacted(lake, sales):
+    lake.append(sales(("01", 1)), replace(PLAIN, tags={"append_only": True}))
+    with pytest.raises(ValueError, match="stream"):
+        lake.compact(PLAIN)
