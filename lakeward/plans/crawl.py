@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import warnings
+from collections.abc import Callable, Mapping
 from functools import partial
-from itertools import count
+from itertools import chain, count
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,17 +40,15 @@ def stored_datasets(lake: Lake) -> dict[str, Dataset]:
     declared, named = {dataset: dataset for dataset in CORE_DATASETS}, {}
     for found in find_datasets(lake.storage):
         name = sql.table_name(found)
-        free = next(n for k in count(1) if (n := name if k == 1 else f"{name}_{k}") not in named)
-        named[free] = declared.get(found, found)
+        choices = chain([name], (f"{name}_{number}" for number in count(2)))
+        named[next(free for free in choices if free not in named)] = declared.get(found, found)
     return named
 
 
 def crawl_lake(lake: Lake) -> dict[str, Dataset]:
-    """Catalog the datasets that other tools wrote, changing none, and return all datasets."""
+    """Catalog the datasets that other tools wrote, changing none, and return all readable ones."""
     datasets = stored_datasets(lake)
-    outside = [dataset for dataset in datasets.values() if not lake.version(dataset).number]
-    run_together(lake.spark, *[partial(_catalog, lake, dataset) for dataset in outside])
-    return datasets
+    return {name: datasets[name] for name in _for_each_readable(lake, datasets, _catalog)}
 
 
 def query_lake(
@@ -62,7 +63,7 @@ def query_lake(
         "lake_catalog": documents.catalog_entries(parsed),
         "lake_lineage": documents.lineage_records(parsed),
         "lake_quality": documents.quality_runs(parsed),
-        **{name: lake.read(dataset) for name, dataset in stored_datasets(lake).items()},
+        **_for_each_readable(lake, stored_datasets(lake), Lake.read),
     }
     return sql.run_over_tables(lake.spark, tables, statement, parameters)
 
@@ -91,8 +92,26 @@ def profile_columns(lake: Lake, datasets: Mapping[str, Dataset]) -> DataFrame:
     return stack(*profiles)
 
 
+def _for_each_readable(
+    lake: Lake, datasets: Mapping[str, Dataset], action: Callable[[Lake, Dataset], Any]
+) -> dict[str, Any]:
+    """The results of ``action``. A damaged dataset gives a warning and holds up no other."""
+    results = {}
+
+    def attempt(name: str) -> None:
+        try:
+            results[name] = action(lake, datasets[name])
+        except (PySparkException, Py4JJavaError) as error:
+            warnings.warn(f"{datasets[name].path} can't be read: {error!s:.300}", stacklevel=1)
+
+    run_together(lake.spark, *[partial(attempt, name) for name in datasets])
+    return {name: results[name] for name in datasets if name in results}
+
+
 def _catalog(lake: Lake, dataset: Dataset) -> None:
-    """Record what the dataset holds. Where it came from is unknown, so it gets no lineage."""
+    """Record what an outside dataset holds. Its sources are unknown, so it gets no lineage."""
+    if lake.version(dataset).number:
+        return
     rows = lake.read(dataset)
     found = Version(
         write_id=unique_name(),

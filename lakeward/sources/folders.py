@@ -23,6 +23,8 @@ PIECE_BYTES = 8 * 2**20
 # No single value is larger: a document beyond it is reported, and such a record is cut.
 MAX_VALUE_BYTES = 256 * 2**20
 
+_CONTROL_FILE = r"(^|/)(\.[^/]+\.crc|_SUCCESS|_[^/]+\.draft)\z"
+
 Cutter = Callable[[pa.NativeFile, int], Iterator[bytes | None]]
 """Given an open file and its size: its pieces, each of which parses like a file of its own."""
 
@@ -79,13 +81,14 @@ def read_documents(
 ) -> DataFrame:
     """The JSON documents at any depth of a govern zone folder; none if it doesn't exist.
 
-    A ``.json`` file is one document. A ``.jsonl`` or ``.txt`` file holds one document per line.
+    A ``.jsonl`` or ``.txt`` file holds one document per line. Any other file is one document,
+    except for the checksums, markers and drafts that writing leaves behind.
     """
-    files, name = list_files(spark, folder, subfolders), F.col("object_name")
-    single = with_bodies(files.where(name.endswith(".json")), folder)
-    bundles = files.where(name.rlike(r"\.(jsonl|txt)\z"))
+    files = list_files(spark, folder, subfolders).where(~F.col("object_name").rlike(_CONTROL_FILE))
+    is_bundle = F.col("object_name").rlike(r"\.(jsonl|txt)\z")
+    single = with_bodies(files.where(~is_bundle), folder)
     lines = F.split(F.regexp_replace("body", r"\n\z", ""), "\n")
-    bundled = with_bodies(bundles, folder, in_pieces(end_of_lines))
+    bundled = with_bodies(files.where(is_bundle), folder, in_pieces(end_of_lines))
     return _as_documents(single.unionByName(bundled.withColumn("body", F.explode(lines))))
 
 

@@ -177,14 +177,15 @@ def test_a_folder_of_documents_is_read_at_any_depth(lake, tmp_path):
         "metadata/cut.json": '{"object_name": "x"',
         "metadata/empty.json": "",
         "metadata/readme.md": "not a document",
+        "metadata/_SUCCESS": "",
         "notes/other.json": "{}",
     }
     for name, text in files.items():
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / name).write_text(text)
     govern.publish_catalog(lake, str(tmp_path))
-    assert_rows(govern.parsed_documents(lake, str(tmp_path)).select("doc_path"), zip([*files][:3]))
-    assert_rows(lake.read(govern.REJECTED_METADATA).select("doc_path"), zip([*files][1:3]))
+    assert_rows(govern.parsed_documents(lake, str(tmp_path)).select("doc_path"), zip([*files][:4]))
+    assert_rows(lake.read(govern.REJECTED_METADATA).select("doc_path"), zip([*files][1:4]))
     assert rows_of(lake.read(govern.CATALOG_LISTING), "source_bucket", "object_name", "tags") == [
         ("unknown", "x", {"owner": '{"team":1}'})
     ]

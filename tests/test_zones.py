@@ -276,6 +276,15 @@ def test_folders_from_other_tools_are_found_catalogued_and_processed(spark, lake
     assert rows_of(crawl.query_lake(lake, counts)) == [(3, 5, 1000)]
 
 
+def test_a_damaged_file_and_similar_names_hide_no_other_table(lake):
+    # The third file is deliberately corrupt, made up for this test.
+    for name, text in {"a/b.csv": "n\n1", "a_b.csv": "n\n2", "broken.parquet": "PAR1"}.items():
+        put_file(lake, Dataset(Zone.RAW, name), text)
+    with pytest.warns(UserWarning, match="broken.parquet"):
+        both = crawl.query_lake(lake, "TABLE raw_a_b UNION TABLE raw_a_b_2")
+    assert_rows(both, [(1,), (2,)])
+
+
 def test_command_line(spark, shop_dir, tmp_path, capsys):
     root = str(tmp_path / "lake")
     for command in (["ingest", root, shop_dir], ["process", root], ["access", root]):
