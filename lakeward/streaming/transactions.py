@@ -18,7 +18,7 @@ from lakeward.sources.dataset import Dataset, Zone
 from lakeward.sources.lake import Lake
 from lakeward.sources.versions import Load
 from lakeward.streaming.runner import inbox_named, start_job
-from lakeward.workspace import across_all_cores, run_together
+from lakeward.workspace import run_together
 
 # What decides, in this order, which of two rows with the same id is the current one.
 VERSION_ORDER = (
@@ -62,7 +62,7 @@ def land_transactions(lake: Lake, stream: DataFrame, interval: str | None = None
     def apply_batch(batch: DataFrame, load: Load) -> None:
         is_repeat = lake.version(RAW_TRANSACTIONS).includes(load)
         in_step = not is_repeat and not any(map(lake.is_stale, processed))
-        lake.append(across_all_cores(batch), RAW_TRANSACTIONS, load)
+        lake.append(batch, RAW_TRANSACTIONS, load)
         if in_step:
             cleaned = cleaning.clean_transactions(batch)
             lake.append(cleaned, TRANSACTIONS)
