@@ -20,7 +20,8 @@ def borders_reached(keys: StructType, borders: Sequence[Sequence[str | None]]) -
     """
     if not borders:
         return F.lit(0)
-    texts = F.arrays_zip(*[F.lit(list(column)) for column in zip(*borders)])
+    # Spark folds an array of structs into one constant, but would zip arrays anew for every row.
+    texts = F.array(*[F.struct(*map(F.lit, border)) for border in borders])
     table = texts.cast(ArrayType(keys.toNullable()))
     values = F.struct(*map(column_named, keys.names))
     halving_steps = [1 << bit for bit in reversed(range(len(borders).bit_length()))]
