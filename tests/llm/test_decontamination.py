@@ -34,8 +34,8 @@ def test_hits_match_a_lookup_of_every_window(spark, corpus):
                     hit.update(range(start, start + length))
                     items |= found
         digest = sha256(",".join(sorted(items)).encode()).hexdigest()
-        verdict = bool(hit) and 20 * len(hit) >= len(words)
-        expected.append((row["doc_id"], len(words), len(hit), len(items), digest, verdict))
+        is_dirty = bool(hit) and 20 * len(hit) >= len(words)
+        expected.append((row["doc_id"], len(words), len(hit), len(items), digest, is_dirty))
     assert_rows(queries.benchmark_contamination(spark, corpus), expected)
 
 
