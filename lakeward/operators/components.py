@@ -19,7 +19,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     moves = []
     while not links.isEmpty():
         moves.append(as_work_table(_lowest_neighbours(links, len(moves))))
-        links = as_work_table(_contract(links, moves[-1]))
+        links = as_work_table(_after_moves(links, moves[-1]))
 
     found = (moves.pop() if moves else links).toDF("node", "component")
     for earlier in reversed(moves):
@@ -38,7 +38,7 @@ def _lowest_neighbours(links: DataFrame, pass_number: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min_by("target", rank("target")).alias("target"))
 
 
-def _contract(links: DataFrame, moves: DataFrame) -> DataFrame:
+def _after_moves(links: DataFrame, moves: DataFrame) -> DataFrame:
     moved = links.join(moves.toDF("a", "new_a"), "a").join(moves.toDF("b", "new_b"), "b")
     between = moved.where("new_a != new_b")
     return between.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").distinct()

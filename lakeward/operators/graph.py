@@ -75,23 +75,19 @@ def spread(
 def distances(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """The ``distance`` in edges from the nearest start to each ``node`` it reaches, itself at 0.
 
-    Other columns of ``starts`` are labels, each of which is measured separately. The first distance
-    found is final, so each pass stores only the nodes that it is the first to reach.
+    Other columns of ``starts`` are labels, each of which is measured separately. The nodes are
+    numbered once, so that the many hops shuffle two integers per edge instead of its names.
     """
-    keys, distance = starts.columns, F.col("distance")
-    front, depth, settled = starts, 0, []
-    while True:
-        levels = [] if settled else [starts.withColumn("distance", F.lit(0))]
-        for _ in range(HOPS_PER_PASS):
-            front, depth = follow(front, edges).distinct(), depth + 1
-            levels.append(front.withColumn("distance", F.lit(depth)))
-        nearest = aggregate(stack(*levels), keys, distance=F.min(distance))
-        new = nearest.join(stack(*settled), keys, "anti") if settled else nearest
-        reached, measured = checkpoint_and_measure(new, front=F.count_if(distance == depth))
-        settled.append(reached)
-        if not measured["front"]:
-            return stack(*settled)
-        front = reached.where(distance == depth).drop("distance")
+    nodes = stack(edges.selectExpr("explode(array(src, dst)) AS node"), starts.select("node"))
+    numbers = as_work_table(nodes.distinct().withColumn("id", F.monotonically_increasing_id()))
+
+    def numbered(rows: DataFrame, column: str) -> DataFrame:
+        found = rows.join(numbers.toDF(column, "_id"), column)
+        return found.drop(column).withColumnRenamed("_id", column)
+
+    links = store_edges(numbered(numbered(edges.select("src", "dst"), "src"), "dst"))
+    reached = _breadth_first(links, numbered(starts, "node")).withColumnRenamed("node", "_id")
+    return reached.join(numbers.toDF("node", "_id"), "_id").select(*starts.columns, "distance")
 
 
 def count_reaching(edges: DataFrame, starts: DataFrame) -> DataFrame:
@@ -157,6 +153,24 @@ def strong_components(edges: DataFrame) -> DataFrame:
             return stack(*found).distinct()
 
 
+def _breadth_first(edges: DataFrame, starts: DataFrame) -> DataFrame:
+    """The first distance found is final, so a pass stores only the nodes that it reaches first."""
+    keys, distance = starts.columns, F.col("distance")
+    front, depth, settled = starts, 0, []
+    while True:
+        levels = [] if settled else [starts.withColumn("distance", F.lit(0))]
+        for _ in range(HOPS_PER_PASS):
+            front, depth = follow(front, edges).distinct(), depth + 1
+            levels.append(front.withColumn("distance", F.lit(depth)))
+        nearest = aggregate(stack(*levels), keys, distance=F.min(distance))
+        new = nearest.join(stack(*settled), keys, "anti") if settled else nearest
+        reached, measured = checkpoint_and_measure(new, front=F.count_if(distance == depth))
+        settled.append(reached)
+        if not measured["front"]:
+            return stack(*settled)
+        front = reached.where(distance == depth).drop("distance")
+
+
 def _both_ways(edges: DataFrame) -> DataFrame:
     """The graph beside its reverse, so that one traversal covers both directions."""
 
