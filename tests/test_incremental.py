@@ -118,6 +118,29 @@ def test_a_late_request_joins_two_bursts_across_a_month_end(spark, lake, source_
     assert rows_of(alerts.raised_alerts(lake)) == [("ann", at(start), at(end), 5)]
 
 
+def test_a_batch_leaves_the_alerts_of_earlier_months_alone(spark, lake, source_dir):
+    def burst(month):
+        times = [at(f"2023-{month}-15 10:0{minute}") for minute in range(5)]
+        rows = [(int(t.timestamp()), t, "ann", None, None, None, "read", 0) for t in times]
+        return table(spark, "access_requests", rows)
+
+    job = partial(alerts.alert_on_denied_bursts, policy=read_policy(spark, str(source_dir)))
+    replay(lake, job, [burst(10)])
+    october = set(lake.read(alerts.ALERTS).inputFiles())
+    replay(lake, job, [burst(11)])
+    assert october < set(lake.read(alerts.ALERTS).inputFiles())
+
+
+def test_the_quality_monitor_stores_only_new_and_moved_ids(spark, lake):
+    first = [sale(number, received="2024-01-10") for number in range(20)]
+    second = [sale(1, received="2024-01-05"), sale(2), sale(99)]
+    deliveries = [table(spark, "raw_transactions", rows) for rows in (first, second)]
+    replay(lake, quality.monitor_quality, deliveries)
+    stored = lake.read(quality.FIRST_DELIVERIES)
+    assert_rows(stored.where("batch = 1").select("transaction_id"), [(1,), (99,)])
+    assert stored.count() == 22
+
+
 def test_a_batch_publishes_only_the_buyers_it_changed(spark, lake):
     first, second = [sale(1, "ann"), sale(2, "bo")], [sale(3, "bo")]
     deliveries = [table(spark, "raw_transactions", rows) for rows in (first, second)]

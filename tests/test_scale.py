@@ -113,3 +113,9 @@ def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match="all executors share"):
         workspace.new_work_folder(spark, "table")
+
+
+def test_delivery_problems_read_the_uploads_only_to_sort_them_out(spark, data_dir):
+    problems = ready_made_jobs()["delivery_problems"](spark, str(data_dir / "sf0.001"))
+    assert not any("landing_files" in file for file in problems.inputFiles())
+    assert len(re.findall(r"PartitionFilters: \[isnotnull\(feed", plan_of(problems))) == 4
