@@ -12,15 +12,18 @@ from pathlib import Path
 from xml.dom import minidom
 from xml.parsers.expat import ExpatError
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from lakeward import Zone
 from lakeward.plans import deliveries
 from lakeward.queries import deliveries as jobs
+from lakeward.queries.incremental import restate_product_marts
+from lakeward.queries.marts_sql import SALES_BY_CATEGORY
 from lakeward.sources import folders
 from lakeward.sources.tables import read_table
-from tests.support import assert_rows, at, rows_of, table, write_tables
+from tests.support import assert_rows, at, duckdb_over, rows_of, table, write_tables
 
 HEADER = "transaction_id,customer_id,transaction_date,product_id,amount,payment_method"
 FILES = {
@@ -306,6 +309,22 @@ def test_only_the_latest_upload_of_each_file_stays_loaded(spark, source_dir):
     assert_rows(jobs.load_new_drops(spark, str(source_dir)), expected)
 
 
+def test_restated_marts_equal_a_rebuild_on_the_latest_product_records(spark, data_dir):
+    folder = data_dir / "sf0.01"
+    uploads = pq.read_table(folder / "landing_files.parquet").to_pylist()
+    order = {file["file_id"]: (file["uploaded_at"], file["file_id"]) for file in uploads}
+    records = sorted(parsed(folder, r"inventory/.*\.xml"), key=lambda found: order[found[0]])
+    latest = {record[0]: record for _, record in records if record and record[0]}
+    extract = pq.read_table(folder / "raw_products.parquet")
+    products = [row for row in extract.to_pylist() if row["product_id"] not in latest]
+    products += [dict(zip(extract.column_names, record)) for record in latest.values()]
+
+    with duckdb_over(folder) as connection:
+        connection.from_arrow(pa.Table.from_pylist(products)).create_view("raw_products")
+        rebuilt = connection.sql(f"SELECT * EXCLUDE average_sale FROM ({SALES_BY_CATEGORY})")
+        assert_rows(restate_product_marts(spark, str(folder)), rebuilt.fetchall())
+
+
 def test_a_folder_manifest_has_hidden_empty_and_binary_files(lake, zone_folder):
     (zone_folder / "sales/_done").touch()
     (zone_folder / ".photo.gz").write_bytes(bytes(range(256)))
