@@ -1,7 +1,7 @@
 """Turns raw documents into training shards, in five stages that each reread the one before.
 
-Every stage but the last returns rows of its input unchanged, extra columns included. An empty
-table stays empty. The operators' docstrings say what becomes of nulls, ties and repeated rows.
+Every stage but the last returns rows of its input unchanged, extra columns included. Texts of any
+length are judged whole, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -22,30 +22,46 @@ from lakeward.workspace import as_work_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the corpus's languages, and drop texts that are null, without letters or in none."""
+    """Learn the corpus's languages, and drop texts that are null, without letters or in none.
+
+    A text needs no ``lang`` or id of its own to stay, and repeated rows stay or go together. If no
+    row has a ``lang``, only the texts without letters go.
+    """
     return language.drop_unidentified(docs, language.fit_languages(docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, of the smallest id, from each group of exact and near copies."""
+    """Keep one row, of the smallest id, from each group of exact and near copies.
+
+    Repeated rows are copies too, and so are all texts without words. A null id comes last.
+    """
     return simhash.drop_near_duplicates(
         docs, shingle_words=SHINGLE_WORDS, max_distance=MAX_BIT_DISTANCE
     )
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that take a twentieth of their words or more from the benchmark."""
+    """Drop the documents that take a twentieth of their words or more from the benchmark.
+
+    Null and empty texts stay, and repeated rows stay or go together.
+    """
     return decontamination.drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document up to three times, or not at all, so that sources get their weights."""
+    """Take each document up to three times, or not at all, so that sources get their weights.
+
+    Null is the last source. A text without words isn't taken, and repeated rows are taken alike.
+    """
     weights = mixing.cycled_weights(docs, SOURCE_WEIGHTS)
     return mixing.mix(docs, weights, word_count(text_or_empty()))
 
 
 def cut_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each row's ``curve_index``, ``shard`` and ``slot``. Every copy has a slot of its own."""
+    """Add each row's ``curve_index``, ``shard`` and ``slot``. Every copy has a slot of its own.
+
+    Null metadata sorts first, ties go by a hash of the id, and columns of these names are replaced.
+    """
     return sharding.assign_shards(docs, SHARD_DIMENSIONS, SHARDS)
 
 
