@@ -56,7 +56,8 @@ def find_overlaps(
     broadcast and scanned for one after the other, with the same result.
 
     Null and empty texts have no words, on either side. An item without an id hits words but isn't
-    listed. Each row is judged alone, whatever its id. An empty benchmark hits nothing.
+    listed. Each row is judged alone and whole, whatever its id and length. An empty benchmark hits
+    nothing. Other columns stay, except those named like a result, and no rows give none.
     """
     scanned, found = _scan(docs, benchmark, text_columns, window, max_benchmark_bytes)
     judged = F.col(found).withField("contaminated", _contaminated(F.col(found), min_percent))

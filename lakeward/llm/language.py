@@ -86,7 +86,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, *, penalty: float
     unknown script scores near 0. A tie goes to the language that sorts first.
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if the model has
-    no languages. Each row is judged by its whole text alone, and no rows give none.
+    no languages. Each row is judged by its whole text alone, whatever its id and length. Other
+    columns stay, except those named like a result, and no rows give none.
     """
     return with_fields(docs, _prediction(docs, model, penalty))
 

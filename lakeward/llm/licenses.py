@@ -38,9 +38,9 @@ def find_licenses(
     template's words may be changed, added or lost, as long as a run of ``gram_words`` is sure to
     survive. So short names match only exactly, and then at every place where they stand.
 
-    A null text has no words. Each row is scanned alone, whatever its id, so repeated rows repeat
-    their result. Other columns are ignored, and no rows give none. The text is read once, and only
-    the surroundings of votes are shuffled.
+    A null or empty text has no words. Each row is scanned alone and whole, whatever its id and
+    length, so repeated rows repeat their result. Other columns are ignored, and no rows give none.
+    The text is read once, and only the surroundings of votes are shuffled.
     """
     patterns, lengths = _patterns(docs.sparkSession, templates, gram_words, words_per_edit)
     votes = as_work_table(_cast_votes(docs, patterns, lengths))

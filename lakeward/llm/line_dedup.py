@@ -34,7 +34,8 @@ def keep_bitmaps(docs: DataFrame, *, min_length: int = 40, min_documents: int =
     deflated, has a bit per line, and ends with the last dropped one.
 
     Rows with one id count as one document, and null is the smallest id. A null or empty text is one
-    empty line. Other columns are ignored, and no rows give none.
+    empty line, and lines of any length are compared whole. Other columns are ignored, and no rows
+    give none.
     """
     hash_lines = batch_udf(
         partial(_hash_lines, min_length=min_length), "array<struct<hash binary, lines array<int>>>"
@@ -60,6 +61,7 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     """Cut each ``text`` to its kept lines, and add ``n_lines``, counted before, and ``n_dropped``.
 
     A document without a bitmap is unchanged, null included. One that loses every line is empty.
+    Repeated rows are cut alike. Other columns stay, except those named like a result.
     """
     name = unused_name(docs, "cut")
     cut = F.col(name)

@@ -52,8 +52,8 @@ def allocate_copies(
 
     Null is a source like any other, and a source without a weight gives nothing. A size that is
     null or not positive gets no copies, and a null preference is 0. Draws depend only on the seed,
-    id, source and size: reruns agree, and rows that tie in these share their fate. No rows give
-    none.
+    id, source and size: reruns agree, and rows that tie in these share their fate. Other columns
+    stay, except those named like a result, and no rows give none.
 
     Only a narrow table is sorted, in ranges that split a large source. It yields a cut-off for each
     stratum, and the documents meet those cut-offs without any sort.

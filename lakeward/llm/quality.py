@@ -46,8 +46,9 @@ def score_documents(docs: DataFrame, classifier: Classifier, site: Sequence[Colu
     ``path`` from the other documents there, and ``posterior`` from all together. A document is left
     out of its own path's rate, and a path out of its host's, so no evidence counts twice.
 
-    A null text is scored as empty. Null is a host or path like any other. Every row counts and gets
-    a result, whatever its id. Other columns are ignored, and no rows give none.
+    A text of any length is scored whole, and a null one as empty. Null is a host or path like any
+    other. Every row counts and gets a result, whatever its id. Other columns are ignored, and no
+    rows give none.
     """
     host, path = site
     place = F.struct(F.struct(host.alias("name")).alias("host"), path.alias("path"))

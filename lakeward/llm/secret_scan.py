@@ -33,7 +33,8 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = STANDARD_RULES) -> Dat
     are. Matches of one kind are leftmost and don't overlap; one that is too short or fails its
     checksum is dropped, and the search goes on after it. Spans of different kinds may overlap.
 
-    Null and empty texts have none. Each row is scanned whole and alone, and no rows give none.
+    Null and empty texts have none. Each row is scanned alone and whole, whatever its id and length.
+    Other columns stay, except one named like the result, and no rows give none.
     """
     return docs.withColumn("secrets", batch_udf(_scanner(rules), SPANS)(text_or_empty()))
 

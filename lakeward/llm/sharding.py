@@ -37,7 +37,8 @@ def assign_shards(
     instead within one document of the mean. A weight that is null or below 1 counts as 1.
 
     A null in a dimension falls in its first cell. Rows of one cell are ordered by a hash of their
-    id, null included. Repeated rows each get a slot. The text isn't read, and no rows give none.
+    id, null included. Repeated rows each get a slot. The text isn't looked at, whatever it is.
+    Other columns stay, except those named like a result, and no rows give none.
     """
     curve_bits = bits * len(dimensions)
     if shards < 1 or not 0 < curve_bits <= MAX_CURVE_BITS:
