@@ -38,9 +38,10 @@ def near_duplicate_groups(
     is all that links reach, and is named by its smallest id; that document ``is_first``. Equal
     fingerprints are merged before the search, so a large group of copies costs it one entry.
 
-    Null and empty texts have the fingerprint 0 and are linked like any other. A null id is first
-    only where the component has no other; a tie in ids goes by the hash of the text. Repeated rows
-    get the same result each. Other columns are ignored, and no rows give none.
+    A text of any length counts whole. Null and empty ones have the fingerprint 0 and are linked
+    like any other. A null id is first only where the component has no other; a tie in ids goes by
+    the hash of the text. Repeated rows get the same result each. Other columns are ignored, and no
+    rows give none.
     """
     prints = as_work_table(
         docs.select(
@@ -75,7 +76,9 @@ def drop_near_duplicates(
     key, copy = unused_name(docs, "key"), unused_name(docs, "copy")
     groups = near_duplicate_groups(docs, shingle_words=shingle_words, max_distance=max_distance)
     firsts = groups.where("is_first").select(F.struct("doc_id", "text_hash").alias(key))
-    kept = docs.withColumn(key, document_key()).join(firsts, key, "semi")
+    # With keys of exactly one type the join adds no cast, and the window can reuse its shuffle.
+    keyed = docs.withColumn(key, document_key().cast(firsts.schema[key].dataType))
+    kept = keyed.join(firsts.distinct(), key)
     # Rows that share an id and a text may still differ elsewhere, which then decides among them.
     rest = F.to_json(F.struct(kept.colRegex("`(?!text$).*`")))
     numbered = kept.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(rest)))

@@ -18,7 +18,7 @@ from tests.llm.corpus import (
     stored,
     with_clashing_columns,
 )
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, plan_of, rows_of, settings
 
 
 def fingerprint_of(text):
@@ -70,6 +70,9 @@ def test_one_row_of_each_group_stays(spark):
     text, other = prose(1, 3000), prose(2, 50)
     rows = [(None, text), (9, text), (4, f"{text} more"), (4, f"{text} more"), (9, other)]
     rows += [(None, "no id at all"), (7, None), (8, "")]
-    kept = drop_near_duplicates(with_clashing_columns(documents(spark, rows))).collect()
+    distinct = drop_near_duplicates(with_clashing_columns(documents(spark, rows)))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert "Exchange" not in plan_of(distinct).partition("SortMergeJoin")[0]
+    kept = distinct.collect()
     assert_rows([row[:2] for row in kept], [rows[2], (9, other), (None, "no id at all"), (7, None)])
     assert keeps_clashing_columns(kept)
