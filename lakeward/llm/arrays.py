@@ -6,6 +6,13 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+
+
+def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Lists of numbers, all of one length, as the rows of a matrix of doubles."""
+    values = np.asarray(pc.list_flatten(lists), float)
+    return values.reshape(len(lists), len(values) // max(len(lists), 1))
 
 
 def run_starts(values: np.ndarray) -> np.ndarray:

@@ -1,34 +1,24 @@
 """Approximate nearest neighbours by multiprobe hashing, reranked by exact Euclidean distance.
 
-The vectors are dealt into shards by id, so a crowded bucket is spread over all of them. A task
-indexes one shard and looks up one block of queries in it, and passes on only each query's best.
-Neither side is broadcast, and both are bounded in a task.
+Every vector is hashed once into a bucket of each table, and every query once into the buckets to
+probe. ``bucket_search`` brings the two together, and the candidates of all tables are merged.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import repeat
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeward.llm.arrays import expand_ranges
+from lakeward.llm.arrays import as_matrix
+from lakeward.llm.bucket_search import in_one_bucket, nearest_in_buckets, with_visits
 from lakeward.llm.frames import bounded_sample
 from lakeward.llm.stable_hashing import HashTables
 from lakeward.workspace import as_work_table
 
-# A task hashes this many vectors, or works out the probes of this many queries, at a time.
-ROWS_PER_STEP = 256
-
-Candidates = Callable[[np.ndarray, np.ndarray], Iterator[np.ndarray]]
-"""Given a shard's vectors and a block of queries: for each query, the rows to measure."""
-
 
 @dataclass(frozen=True)
 class SearchSettings:
@@ -48,6 +38,18 @@ class SearchSettings:
     seed: int = 0
 
 
+@dataclass(frozen=True)
+class VectorIndex:
+    """``count`` stored ``rows`` of ``length`` components, with their buckets in ``tables``."""
+
+    rows: DataFrame
+    count: int
+    length: int
+    zones: int
+    tables: HashTables
+    settings: SearchSettings
+
+
 def nearest_neighbours(
     vectors: DataFrame, queries: DataFrame, k: int, settings: SearchSettings = SearchSettings()
 ) -> DataFrame:
@@ -61,27 +63,50 @@ def nearest_neighbours(
     component, or isn't of the table's most common length. Repeated vectors are each a neighbour; of
     queries with one id, the smallest vector is asked. Other columns are ignored. No rows give none.
     """
-    vectors, queries = _usable(vectors), _usable(queries)
+    return search(build_index(vectors, k, settings), queries, k)
+
+
+def build_index(
+    vectors: DataFrame, k: int, settings: SearchSettings = SearchSettings()
+) -> VectorIndex:
+    """Hash all usable ``vectors`` for searches of about ``k`` neighbours, as many as are wanted."""
+    vectors = _usable(vectors)
     lengths = vectors.groupBy(F.size("embedding").alias("length")).count()
     length, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
-    vectors, queries = (side.where(F.size("embedding") == length) for side in (vectors, queries))
+    vectors = vectors.where(F.size("embedding") == length)
 
     sample = bounded_sample(vectors, "vec_id", settings.sample_rows).toArrow()
     tables = HashTables.draw(
         length, settings.tables, settings.functions, settings.probes, settings.seed
-    ).calibrated(_matrix(sample), k, settings.recall)
-    asked = as_work_table(queries.groupBy("vec_id").agg(F.min("embedding").alias("embedding")))
+    ).calibrated(as_matrix(sample["embedding"]), k, settings.recall)
+
+    zones = _zone_count(count, settings)
+    numbered = vectors.withColumn("row", F.monotonically_increasing_id())
+    rows = as_work_table(with_visits(numbered, tables.buckets, zones))
+    return VectorIndex(rows, count, length, zones, tables, settings)
+
+
+def search(index: VectorIndex, queries: DataFrame, k: int) -> DataFrame:
+    """What ``nearest_neighbours`` returns, from an index that is already built."""
+    usable = _usable(queries).where(F.size("embedding") == index.length)
+    distinct = usable.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+    asked = as_work_table(with_visits(distinct, index.tables.probe_sequences, index.zones))
 
-    cores = vectors.sparkSession.sparkContext.defaultParallelism
-    shards = max(math.ceil(count / settings.shard_rows), cores)
-    search = partial(_search, vectors, k=k, shards=shards, block_queries=settings.block_queries)
-    found = as_work_table(search(asked, partial(_probed_rows, tables)))
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    nearest = partial(
+        nearest_in_buckets,
+        k=k,
+        shard_rows=min(index.settings.shard_rows, index.count // cores + 1),
+        block_queries=index.settings.block_queries,
+    )
+    found = as_work_table(nearest(index.rows, asked))
 
     served = found.where(F.col("rank") == k).select("query_id")
-    short = as_work_table(asked.join(served.toDF("vec_id"), "vec_id", "anti"))
+    short = as_work_table(asked.drop("visits").join(served.toDF("vec_id"), "vec_id", "anti"))
     if short.isEmpty():
         return found
-    return found.join(served, "query_id", "semi").unionByName(search(short, _all_rows))
+    exact = nearest(in_one_bucket(index.rows), in_one_bucket(short))
+    return found.join(served, "query_id", "semi").unionByName(exact)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -91,70 +116,11 @@ def _usable(rows: DataFrame) -> DataFrame:
     return usable.select(F.col("vec_id").cast("long"), "embedding")
 
 
-def _search(
-    vectors: DataFrame,
-    queries: DataFrame,
-    candidates: Candidates,
-    *,
-    k: int,
-    shards: int,
-    block_queries: int,
-) -> DataFrame:
-    """Let every block of queries meet every shard, and merge each query's best of all shards."""
-    counts = {"shard": shards, "block": max(math.ceil(queries.count() / block_queries), 1)}
-
-    def dealt(rows: DataFrame, own: str, other: str) -> GroupedData:
-        return rows.select(
-            "*",
-            F.pmod(F.hash("vec_id"), F.lit(counts[own])).alias(own),
-            F.explode(F.sequence(F.lit(0), F.lit(counts[other] - 1))).alias(other),
-        ).groupBy("shard", "block")
-
-    def rerank(shard: pa.Table, block: pa.Table) -> pa.Table:
-        return _best_in_shard(shard, block, candidates, k)
-
-    tiles = dealt(vectors, "shard", "block").cogroup(dealt(queries, "block", "shard"))
-    best = tiles.applyInArrow(rerank, "query_id long, vec_id long, score double")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-    return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
-
-
-def _best_in_shard(shard: pa.Table, block: pa.Table, candidates: Candidates, k: int) -> pa.Table:
-    ids, vectors, queries = shard["vec_id"].to_numpy(), _matrix(shard), _matrix(block)
-    found = [(ids[:0], ids[:0], np.empty(0))]
-    asked = zip(block["vec_id"].to_numpy(), queries, candidates(vectors, queries))
-    for query_id, query, rows in asked if len(shard) else ():
-        rows = rows[ids[rows] != query_id]
-        scores = np.sqrt(np.square(vectors[rows] - query).sum(axis=1))
-        near = np.flatnonzero(scores <= np.sort(scores)[:k].max(initial=0))
-        best = near[np.lexsort((ids[rows[near]], scores[near]))[:k]]
-        found.append((np.full(len(best), query_id), ids[rows[best]], scores[best]))
-    return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
-
-
-def _probed_rows(
-    tables: HashTables, vectors: np.ndarray, queries: np.ndarray
-) -> Iterator[np.ndarray]:
-    """Index ``vectors``, and merge for each query the rows in its probed buckets of all tables."""
-    buckets = np.concatenate([tables.buckets(step) for step in _steps(vectors)])
-    order = np.argsort(buckets, axis=None)
-    keys, members = buckets.ravel()[order], order // buckets.shape[1]
-    for step in _steps(queries):
-        for probes in tables.probe_sequences(step).reshape(len(step), -1):
-            starts, ends = (np.searchsorted(keys, probes, side) for side in ("left", "right"))
-            met = np.zeros(len(vectors), bool)
-            met[members[expand_ranges(starts, ends - starts)]] = True
-            yield np.flatnonzero(met)
-
-
-def _all_rows(vectors: np.ndarray, queries: np.ndarray) -> Iterator[np.ndarray]:
-    return repeat(np.arange(len(vectors)), len(queries))
-
-
-def _steps(matrix: np.ndarray) -> Iterator[np.ndarray]:
-    return (matrix[at : at + ROWS_PER_STEP] for at in range(0, len(matrix), ROWS_PER_STEP))
-
-
-def _matrix(rows: pa.Table) -> np.ndarray:
-    components = rows["embedding"].combine_chunks().flatten().to_numpy().astype(float)
-    return components.reshape(len(rows), len(components) // max(len(rows), 1))
+def _zone_count(count: int, settings: SearchSettings) -> int:
+    """So many zones that the average one half fills a shard.
+
+    Zones copy a vector once per table. With no more shards than tables, it is cheaper to keep one
+    zone, and send each query to all of its shards.
+    """
+    shards = math.ceil(count / settings.shard_rows)
+    return 2 * shards * settings.tables if shards > settings.tables else 1

@@ -7,14 +7,17 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from lakeward.llm import queries
-from lakeward.llm.neighbours import SearchSettings, nearest_neighbours
+from lakeward.llm import bucket_search, queries
+from lakeward.llm.neighbours import SearchSettings, build_index, nearest_neighbours, search
 from lakeward.llm.stable_hashing import HashTables
 from lakeward.workspace import small_frame
 from tests.llm.corpus import stored, with_clashing_columns
 from tests.support import assert_rows, rows_of
 
+VECTORS = "vec_id int, embedding array<double>"
+
 
 def assert_recall(spark, folder):
     vectors = {
@@ -75,9 +78,35 @@ def test_clustered_vectors_need_few_candidates():
 
 def test_shards_and_blocks_do_not_change_the_result(spark):
     rows = [*enumerate(clusters(20, 10).tolist()), (None, [1.0] * 16), (900, [1.0])]
-    frame = small_frame(spark, rows + rows[:2], "vec_id int, embedding array<double>")
+    frame = small_frame(spark, rows + rows[:2], VECTORS)
     vectors, settings = with_clashing_columns(frame), SearchSettings(tables=8, probes=8)
     whole = rows_of(nearest_neighbours(vectors, vectors, 3, settings))
     assert len(whole) == 600
     tiled = replace(settings, shard_rows=15, block_queries=70)
     assert_rows(nearest_neighbours(vectors, vectors, 3, tiled), whole)
+
+
+def test_a_large_index_sends_a_vector_to_one_zone_per_table(spark):
+    frame = small_frame(spark, enumerate(clusters(50, 20).tolist()), VECTORS)
+    index = build_index(frame, 3, SearchSettings(tables=4, probes=8, shard_rows=50))
+    assert index.zones > 100
+    assert index.rows.agg(F.count("*"), F.max(F.size("visits"))).first() == (1000, 4)
+
+    more_than_a_cluster = search(index, frame.where("vec_id = 7"), 500).collect()
+    vectors = clusters(50, 20)
+    exact = np.argsort(np.linalg.norm(vectors - vectors[7], axis=1))[1:501]
+    assert [row.vec_id for row in sorted(more_than_a_cluster)] == exact.tolist()
+
+
+def test_a_crowded_bucket_is_cut_into_bounded_shards(spark, monkeypatch):
+    rerank = bucket_search._best_in_shard
+
+    def bounded(shard, block, k):
+        assert len(shard) <= 2 * 40
+        return rerank(shard, block, k)
+
+    monkeypatch.setattr(bucket_search, "_best_in_shard", bounded)
+    frame = small_frame(spark, enumerate([[1.0] * 16] * 200 + clusters(20, 20).tolist()), VECTORS)
+    settings = SearchSettings(tables=4, probes=8, shard_rows=40)
+    found = nearest_neighbours(frame, frame.where("vec_id = 1"), 3, settings)
+    assert_rows(found, [(1, 1, 0, 0.0), (1, 2, 2, 0.0), (1, 3, 3, 0.0)])
