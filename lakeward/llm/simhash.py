@@ -7,7 +7,7 @@ from itertools import islice, repeat
 
 import numpy as np
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeward.llm.byte_index import spanning_links
@@ -72,17 +72,28 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, *, shingle_words: int = 3, max_distance: int = 3
 ) -> DataFrame:
-    """The first document of each of the ``near_duplicate_groups``, once, with all its columns."""
-    key, copy = unused_name(docs, "key"), unused_name(docs, "copy")
+    """The first document of each of the ``near_duplicate_groups``, once, with all its columns.
+
+    The texts are joined only to the keys of documents that go or are repeated, which are often few
+    enough for Spark to broadcast. Of rows that share an id and a text, the other columns decide
+    which stays, and each task passes on only one of them.
+    """
+    key = unused_name(docs, "key")
     groups = near_duplicate_groups(docs, shingle_words=shingle_words, max_distance=max_distance)
-    firsts = groups.where("is_first").select(F.struct("doc_id", "text_hash").alias(key))
-    # With keys of exactly one type the join adds no cast, and the window can reuse its shuffle.
-    keyed = docs.withColumn(key, document_key().cast(firsts.schema[key].dataType))
-    kept = keyed.join(firsts.distinct(), key)
-    # Rows that share an id and a text may still differ elsewhere, which then decides among them.
-    rest = F.to_json(F.struct(kept.colRegex("`(?!text$).*`")))
-    numbered = kept.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(rest)))
-    return numbered.where(F.col(copy) == 1).drop(key, copy)
+    counted = groups.groupBy(F.struct("doc_id", "text_hash").alias(key), "is_first").count()
+    surplus = as_work_table(counted.where("NOT is_first OR count > 1"))
+
+    keyed = docs.withColumn(key, document_key().cast(surplus.schema[key].dataType))
+    single, repeated = keyed.join(surplus, key, "anti").drop(key), surplus.where("is_first")
+    if repeated.isEmpty():
+        return single
+    return single.union(_one_of_each(keyed.join(as_work_table(repeated), key, "semi").drop(key)))
+
+
+def _one_of_each(rows: DataFrame) -> DataFrame:
+    rest = F.to_json(F.struct(rows.colRegex("`(?!text$).*`")))
+    chosen = rows.groupBy(document_key()).agg(F.min_by(F.struct("*"), rest).alias("row"))
+    return chosen.select("row.*")
 
 
 def _simhash(text: bytes, shingle_words: int) -> int:

@@ -76,3 +76,13 @@ def test_one_row_of_each_group_stays(spark):
     kept = distinct.collect()
     assert_rows([row[:2] for row in kept], [rows[2], (9, other), (None, "no id at all"), (7, None)])
     assert keeps_clashing_columns(kept)
+
+
+def test_a_much_repeated_row_is_reduced_in_each_task_before_it_is_shuffled(spark):
+    docs = spark.range(3000, numPartitions=6).selectExpr(
+        "if(id % 3 = 0, NULL, id) AS doc_id", "string(if(id % 3 = 0, 0, id)) AS text", "id AS row"
+    )
+    distinct = drop_near_duplicates(docs)
+    plan = plan_of(distinct)
+    assert "Window" not in plan and "partial_min_by" in plan.partition("Exchange hash")[2]
+    assert_rows(distinct, [(None, "0", 0), *[(n, str(n), n) for n in range(3000) if n % 3]])
