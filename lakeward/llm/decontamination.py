@@ -19,8 +19,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeward.functions.evaluation import evaluated_once
 from lakeward.llm.frames import batch_udf, unused_name, with_fields
 from lakeward.llm.words import BETWEEN_PUNCTUATION, split_normalised, text_or_empty
+from lakeward.operators.relational import aggregate, stack
 from lakeward.workspace import as_work_table
 
 OVERLAP = """
@@ -53,7 +55,8 @@ def find_overlaps(
     its words.
 
     A benchmark above ``max_benchmark_bytes`` is cut into parts of about that size, which are
-    broadcast and scanned for one after the other, with the same result.
+    broadcast and scanned for one after the other, with the same result. Only the hits are stored
+    between those scans, and they are joined to the texts once.
 
     Null and empty texts have no words, on either side. An item without an id hits words but isn't
     listed. Each row is judged alone and whole, whatever its id and length. An empty benchmark hits
@@ -83,22 +86,40 @@ def _scan(
         F.col("item_id").cast("string"), F.explode(F.array(*text_columns)).alias("text")
     ).where("text IS NOT NULL")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0]
-    parts = math.ceil((size or 1) / max_bytes)
+    count = math.ceil((size or 1) / max_bytes)
+    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(count))
+    *earlier, last = (texts.where(part == number) for number in range(count))
 
     found = unused_name(docs, "overlap")
-    scanned = docs.withColumn(found, F.lit(None).cast(f"struct<{OVERLAP}>"))
-    for part in range(parts):
-        items = texts.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
-        earlier = as_work_table(scanned) if part else scanned
-        scanned = earlier.withColumn(found, _add_overlaps(items, window, F.col(found)))
-    return scanned, found
+    if not earlier:
+        return docs.withColumn(found, _overlaps(last, window)), found
+    hits = stack(*[_texts_with_hits(docs, items, window) for items in earlier])
+    known = aggregate(hits, ["digest"], overlaps=F.collect_set("overlap"))
+    joined = docs.join(
+        as_work_table(known.select(F.struct("*").alias(found))),
+        _text_digest() == F.col(found)["digest"],
+        "left",
+    )
+    return joined.withColumn(found, _overlaps(last, window, F.col(found)["overlaps"])), found
 
 
-def _add_overlaps(items: DataFrame, window: int, earlier: Column) -> Column:
+def _text_digest() -> Column:
+    return F.unhex(F.sha2(text_or_empty(), 256))
+
+
+def _texts_with_hits(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
+    """The ``digest`` and ``overlap`` of each text that holds a window of ``items``."""
+    scanned = docs.select("text", evaluated_once(_overlaps(items, window)).alias("overlap"))
+    hit = scanned.where("overlap.n_hit > 0")
+    return as_work_table(hit.select(_text_digest().alias("digest"), "overlap"))
+
+
+def _overlaps(items: DataFrame, window: int, earlier: Column | None = None) -> Column:
+    """A text's overlap with ``items``, merged with the array of its ``earlier`` ones."""
     patterns = _build_automaton(items.distinct().collect(), window)
     shared = items.sparkSession.sparkContext.broadcast(patterns)
-    scan = batch_udf(lambda text, known: _overlap(text, *shared.value, known), OVERLAP)
-    return scan(text_or_empty(), earlier)
+    scan = batch_udf(lambda text, known=(): _overlap(text, *shared.value, known or ()), OVERLAP)
+    return scan(text_or_empty()) if earlier is None else scan(text_or_empty(), earlier)
 
 
 def _symbols(words: Sequence[bytes]) -> str:
@@ -121,11 +142,11 @@ def _build_automaton(
 
 
 def _overlap(
-    text: str, automaton: ahocorasick.Automaton, owners: Owners, known: dict | None
+    text: str, automaton: ahocorasick.Automaton, owners: Owners, known: Sequence[dict]
 ) -> tuple:
     """What ``automaton`` finds in ``text``, merged with what is ``known`` from earlier parts."""
     words, windows = split_normalised(text), set()
-    stretches = [(span["first_word"], span["end_word"]) for span in known["spans"]] if known else []
+    stretches = [(span["first_word"], span["end_word"]) for part in known for span in part["spans"]]
     for last, length in automaton.iter(_symbols(words)) if owners else ():
         first, end = last + 1 - length, last + 1
         if (window := b" ".join(words[first:end])) in owners:
@@ -134,7 +155,7 @@ def _overlap(
 
     merged = _merge(stretches)
     hit_words = sum(end - first for first, end in merged)
-    item_ids = set(known["item_ids"] if known else ()).union(*map(owners.get, windows))
+    item_ids = set().union(*map(owners.get, windows), *[part["item_ids"] for part in known])
     return len(words), hit_words, sorted(item_ids), _locate(merged, text)
 
 
