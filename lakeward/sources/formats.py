@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import uuid
-from functools import partial
+from collections.abc import Sequence
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StructType
+from pyspark.sql.types import BinaryType, DoubleType, FloatType, StringType, StructField, StructType
 
 FORMATS = ("csv", "json", "parquet", "xml")
 
@@ -15,6 +17,9 @@ FORMATS = ("csv", "json", "parquet", "xml")
 # records in each file keeps those tasks short, whatever the size of the dataset.
 UNSPLITTABLE_FILE_RECORDS = 1_000_000
 
+# The CSV parser drops this character from the start of a task's first line, even within a file.
+_BYTE_ORDER_MARK = "\ufeff"
+
 # Quotes are doubled. Without the second escape setting, a NUL next to a quote is lost on reading.
 _CSV_DIALECT = {"header": "true", "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
 _ISO_TIMESTAMPS = {
@@ -103,6 +108,21 @@ def scan_files(
     )
 
 
+def is_one_line(fields: Sequence[StructField], file_format: str) -> Column:
+    """Whether a row of these ``fields`` is CSV that a reader of single lines gets back.
+
+    No name or value may hold a line break or a byte order mark. A single field may give a blank
+    line, which such a reader skips.
+    """
+    if file_format != "csv" or len(fields) < 2:
+        return F.lit(False)
+    names = F.lit("".join(field.name for field in fields))
+    texts = [f.name for f in fields if isinstance(f.dataType, StringType | BinaryType)]
+    values = F.concat_ws("", *[column_named(name).cast("string") for name in texts])
+    marks = ("\n", "\r", _BYTE_ORDER_MARK)
+    return ~reduce(or_, [text.contains(mark) for text in (names, values) for mark in marks])
+
+
 def quoted_name(name: str) -> str:
     """``name`` as an identifier in SQL, even if it holds dots or backticks."""
     return "`" + name.replace("`", "``") + "`"
@@ -119,4 +139,4 @@ def _can_split_by_line(spark: SparkSession, path: str) -> bool:
     if lines.rdd.getNumPartitions() <= len(lines.inputFiles()):
         return False
     leaves_quote_open = F.regexp_count("value", F.lit('"')) % 2 == 1
-    return lines.where(leaves_quote_open).isEmpty()
+    return lines.where(leaves_quote_open | F.col("value").startswith(_BYTE_ORDER_MARK)).isEmpty()

@@ -15,7 +15,13 @@ from lakeward.operators.changes import Upsert
 from lakeward.operators.relational import stack
 from lakeward.sources.dataset import Dataset, Zone
 from lakeward.sources.folders import scan_own_documents
-from lakeward.sources.formats import READ_OPTIONS, WRITE_OPTIONS, column_named, scan_files
+from lakeward.sources.formats import (
+    READ_OPTIONS,
+    WRITE_OPTIONS,
+    column_named,
+    is_one_line,
+    scan_files,
+)
 from lakeward.sources.journal import SECTIONS, Journal, utc_now
 from lakeward.sources.storage import Storage
 from lakeward.sources.versions import DatasetFiles, Load, Version, partition_of
@@ -207,6 +213,8 @@ class Lake:
                 if partitions is None or partition_of(folder) in partitions
             ]
             options = {**READ_OPTIONS[dataset.file_format], "basePath": self.storage.uri(base)}
+            if version.splits_by_line:
+                options["multiLine"] = "false"
             scans.append(self.spark.read.load(paths, dataset.file_format, schema, **options))
         if not scans:
             raise FileNotFoundError(f"The files of {dataset.path} have been taken out of the lake")
@@ -221,17 +229,20 @@ class Lake:
     ) -> Version:
         """Write ``frame`` and describe the version after ``base`` that would hold just that."""
         source_writes, written = self._source_writes(dataset), Observation()
-        frame.observe(written, F.count("*").alias("rows")).write.save(
+        in_files = [field for field in frame.schema if field.name != dataset.partition_by]
+        lines = F.count_if(is_one_line(in_files, dataset.file_format)).alias("lines")
+        frame.observe(written, F.count("*").alias("rows"), lines).write.save(
             uri,
             dataset.file_format,
             partitionBy=dataset.partition_by,
             **WRITE_OPTIONS[dataset.file_format],
         )
+        counts = written.get
         return Version(
             number=base.number + 1,
             write_id=write_id,
             written_at=utc_now(),
-            row_count=written.get["rows"],
+            row_count=counts["rows"],
             schema_json=frame.schema.jsonValue(),
             partition_by=dataset.partition_by,
             tags=dataset.catalog_tags,
@@ -239,6 +250,7 @@ class Lake:
             loads=base.loads,
             source_writes=source_writes,
             upsert=dataset.upsert and asdict(dataset.upsert),
+            splits_by_line=dataset.file_format == "csv" and counts["lines"] == counts["rows"],
         )
 
     def _stage_beside(
@@ -260,7 +272,12 @@ class Lake:
             partial(self._stage, in_stored_order, dataset, base),
             lambda: self._scan(dataset, base, replaced).count() if folders else 0,
         )
-        return replace(new, replaced=folders, row_count=base.row_count - lost_rows + new.row_count)
+        return replace(
+            new,
+            replaced=folders,
+            row_count=base.row_count - lost_rows + new.row_count,
+            splits_by_line=base.splits_by_line and new.splits_by_line,
+        )
 
     def _publish(self, dataset: Dataset, version: Version) -> Version:
         files = self._files(dataset)

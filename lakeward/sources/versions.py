@@ -51,6 +51,7 @@ class Version:
         replaced: The partition folders that this write replaces, or null for the whole dataset.
         upsert: The rule by which rows of one key are resolved, if there is one.
         change_rows: The rows that upserts have added since the dataset was last written whole.
+        splits_by_line: Whether it is CSV with one line per record, so that tasks can share a file.
     """
 
     number: int = 0
@@ -66,6 +67,7 @@ class Version:
     replaced: list[str] | None = None
     upsert: dict[str, Any] | None = None
     change_rows: int = 0
+    splits_by_line: bool = False
 
     @property
     def schema(self) -> StructType:

@@ -50,9 +50,10 @@ def plain_read(lake, dataset):
     return reader.parquet(lake.storage.uri(dataset.path)).select("month", "amount")
 
 
-def test_csv_keeps_every_value(spark, lake):
+@pytest.mark.parametrize("unsplittable", ["\n\r\ufeff", "\ufeff", ""])
+def test_csv_keeps_every_value(spark, lake, unsplittable):
     random = Random(11)
-    pieces = [*'a ,"\\\n\r\t#\0﻿😀', "NA", "null", "NaN"]
+    pieces = [*'a ,"\\\t#\0😀', *unsplittable, "NA", "null", "NaN"]
 
     def text():
         return random.choice([None, "".join(random.choices(pieces, k=random.randrange(4)))])
@@ -64,8 +65,28 @@ def test_csv_keeps_every_value(spark, lake):
     ]
     dataset = Dataset(Zone.RAW, "crm/anything.csv")
     schema = "first string, time timestamp_ntz, money decimal(18,2), last string"
-    lake.write(small_frame(spark, rows, schema), dataset)
-    assert_rows(lake.read(dataset), rows)
+    version = lake.write(small_frame(spark, rows, schema), dataset)
+    assert version.splits_by_line == (not unsplittable)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+        assert_rows(lake.read(dataset), rows)
+
+
+def test_a_stored_csv_is_split_until_a_load_brings_a_line_break(spark, lake, sales):
+    dataset, rows = Dataset(Zone.RAW, "sales/large.csv"), [("01", n) for n in range(9000)]
+    lake.write(sales(*rows).coalesce(1), dataset)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "16k"}):
+        assert lake.read(dataset).rdd.getNumPartitions() > 3
+        for row in [("two\nlines", 1), ("02", 2)]:
+            lake.append(sales(row), dataset)
+            rows.append(row)
+            assert_rows(lake.read(dataset), rows)
+
+
+def test_a_csv_of_one_column_is_never_read_by_line(spark, lake):
+    names = small_frame(spark, zip(["a", " "]), "name string")
+    dataset = Dataset(Zone.RAW, "crm/names.csv")
+    assert not lake.write(names, dataset).splits_by_line
+    assert_rows(lake.read(dataset), rows_of(names))
 
 
 def test_csv_is_headed_and_doubles_its_quotes(spark, lake):
@@ -261,6 +282,13 @@ def test_a_large_outside_csv_is_split_unless_a_field_spans_lines(spark, tmp_path
         assert_rows(rows, [(1, note[1:-1].replace('""', '"'), None), (2, "x", "")] * 5000)
 
 
+def test_a_byte_order_mark_in_a_large_outside_csv_is_kept(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("name,id\n" + "\ufeffx,1\n" * 9000)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "16k"}):
+        rows = scan_files(spark, str(tmp_path), "csv", "name string, id int")
+        assert_rows(rows, [("\ufeffx", 1)] * 9000)
+
+
 def test_a_dataset_that_streams_read_is_not_compacted(lake, sales):
     lake.append(sales(("01", 1)), replace(PLAIN, tags={"append_only": True}))
     with pytest.raises(ValueError, match="stream"):
