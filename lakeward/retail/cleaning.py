@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lakeward.functions.dates import date_parts, days_since, month_key, parse_timestamp
 from lakeward.functions.labels import Bands, band, lookup
 from lakeward.functions.text import title_case
-from lakeward.operators.relational import enrich
+from lakeward.operators.skew import enrich_from_extract
 from lakeward.retail import rules
 
 
@@ -74,7 +74,7 @@ def transaction_product_view(transactions: DataFrame, products: DataFrame) -> Da
     A transaction appears once for each product row with its id, and once if there is none.
     """
     columns = ["product_name", "category", "price_tier"]
-    return with_month(enrich(transactions, products, "product_id", columns))
+    return with_month(enrich_from_extract(transactions, products, "product_id", columns))
 
 
 def with_month(transactions: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from lakeward.functions.labels import band, segment_code
 from lakeward.functions.numbers import as_total, count_total, money_mean, money_total
 from lakeward.operators.ranking import with_rank_and_share
 from lakeward.operators.relational import aggregate, enrich, summarize
+from lakeward.operators.skew import enrich_from_extract
 from lakeward.retail.cleaning import with_month
 from lakeward.retail.rules import RECENCY_AS_OF, RFM_BANDS, RfmBands
 
@@ -99,7 +100,8 @@ def customer_summary(
     transactions: DataFrame, customers: DataFrame, as_of: datetime = RECENCY_AS_OF
 ) -> DataFrame:
     """Each buyer's totals with its CRM attributes. Customers who never bought are absent."""
-    return enrich(buyer_totals(transactions, as_of), customers, "customer_id", CUSTOMER_ATTRIBUTES)
+    buyers = buyer_totals(transactions, as_of)
+    return enrich_from_extract(buyers, customers, "customer_id", CUSTOMER_ATTRIBUTES)
 
 
 def rfm_scores(
@@ -133,7 +135,7 @@ def product_totals(sales: DataFrame) -> DataFrame:
 
 def product_sales_of_view(view: DataFrame, products: DataFrame) -> DataFrame:
     """The totals of each product in the integrated view, with its catalog attributes."""
-    return enrich(product_totals(view), products, "product_id", PRODUCT_ATTRIBUTES)
+    return enrich_from_extract(product_totals(view), products, "product_id", PRODUCT_ATTRIBUTES)
 
 
 def product_sales(transactions: DataFrame, products: DataFrame) -> DataFrame:
@@ -149,7 +151,7 @@ def product_sales(transactions: DataFrame, products: DataFrame) -> DataFrame:
         .withColumn("total_revenue", as_total(F.col("total_revenue") * copies))
         .drop("copies")
     )
-    return enrich(totals, products, "product_id", PRODUCT_ATTRIBUTES)
+    return enrich_from_extract(totals, products, "product_id", PRODUCT_ATTRIBUTES)
 
 
 def product_performance(sales: DataFrame) -> DataFrame:

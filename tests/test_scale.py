@@ -10,21 +10,12 @@ from lakeward import workspace
 from lakeward.cli import ready_made_jobs
 from lakeward.functions.dates import timestamp_literal
 from lakeward.governance.checks import with_broken_rules
-from lakeward.operators import graph, history, ranking, relational
+from lakeward.operators import graph, history, ranking, relational, skew
 from lakeward.retail import marts
-from tests.support import at, plan_of, settings
+from tests.support import LIKE_A_LARGE_CLUSTER, assert_rows, at, plan_of, rows_of, settings
 
 ROWS = 120_000
 
-# Nothing fits a broadcast, and the limits of adaptive execution are scaled down with the data.
-LIKE_A_LARGE_CLUSTER = {
-    "spark.sql.shuffle.partitions": "32",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "128k",
-}
-
 # Jobs that are a single plan, and the only columns that they may read of the transactions.
 TRANSACTION_COLUMNS_READ = {
     "sales_by_category": "transaction_id transaction_date product_id amount",
@@ -66,6 +57,23 @@ def test_a_hot_key_is_split_in_a_join(spark, skewed):
     assert_balanced(relational.enrich(skewed, dimension, "key", ["label"]))
 
 
+def test_a_hot_key_of_the_dimension_is_split_in_a_join(spark, skewed):
+    totals = spark.range(5000).toDF("key")
+    assert_balanced(skew.enrich_from_extract(totals, skewed, "key", ["id", "time"]))
+
+
+@pytest.mark.parametrize(("limit", "joins"), [(1, 2), (3, 1)])
+def test_only_a_hot_dimension_costs_a_second_join(spark, monkeypatch, limit, joins):
+    monkeypatch.setattr(skew, "MAX_ROWS_PER_KEY", limit)
+    facts = workspace.small_frame(spark, zip(["a", "a", "b", "unknown", None]), "key string")
+    rows = [("a", 1), ("a", 1), ("a", None), ("b", 2), ("unsold", 3), (None, 4)]
+    sides = (facts, workspace.small_frame(spark, rows, "key string, label int"), "key", ["label"])
+    with settings(spark, LIKE_A_LARGE_CLUSTER):
+        enriched = skew.enrich_from_extract(*sides)
+        assert plan_of(enriched).count("Join") == joins
+        assert_rows(enriched, rows_of(relational.enrich(*sides)))
+
+
 def test_a_much_repeated_value_is_split_in_the_row_checks(skewed):
     assert_balanced(with_broken_rules(skewed, {"unique": ["key"]}))
 
