@@ -42,7 +42,9 @@ def keep_bitmaps(docs: DataFrame, *, min_length: int = 40, min_documents: int =
     )
     occurrences = as_work_table(
         docs.select(
-            document_key().alias("document"), F.inline(hash_lines(text_or_empty().cast("binary")))
+            document_key().alias("document"),
+            F.spark_partition_id().alias("origin"),
+            F.inline(hash_lines(text_or_empty().cast("binary"))),
         )
     )
     dropped = aggregate(
@@ -79,48 +81,44 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
 def _later_occurrences(occurrences: DataFrame, min_documents: int) -> DataFrame:
     """The occurrences of frequent hashes outside their first document.
 
-    The document is part of the range key, so a very common line is split over many tasks. A task
-    can't tell how its first and last hash go on in other ranges. It leaves their first few
-    documents open, and those alone are settled afterwards.
+    The document and the task that read it are part of the range key, so a very common line is split
+    over many tasks, even within one much repeated id. A batch can't tell how its first and last
+    hash go on in others. It leaves their first few documents open, and those alone are settled
+    afterwards, by an aggregate.
     """
     newest_first = F.desc_nulls_last("document.doc_id")
     in_order = (
-        occurrences.repartitionByRange("hash", newest_first)
+        occurrences.repartitionByRange("hash", newest_first, "origin")
+        .drop("origin")
         .sortWithinPartitions("hash", newest_first, F.col("lines")[0])
         .withColumns({"holder": F.xxhash64("document.doc_id"), "open": F.lit(False)})
     )
     stream = partial(_stream_range, min_documents=min_documents)
     marked = as_work_table(in_order.mapInArrow(stream, in_order.schema))
 
-    same_hash = Window.partitionBy("hash")
-    settled = (
-        marked.where("open")
-        .withColumn("place", F.dense_rank().over(same_hash.orderBy(newest_first)))
-        .withColumn("holders", F.max("place").over(same_hash))
-        .where((F.col("place") > 1) & (F.col("holders") >= min_documents))
+    left_open = marked.where("open")
+    counted = aggregate(
+        left_open, ["hash"], holders=F.count_distinct("holder"), keeper=F.max("document.doc_id")
     )
+    frequent = as_work_table(counted.where(F.col("holders") >= min_documents))
+    settled = left_open.join(frequent, "hash").where("document.doc_id IS DISTINCT FROM keeper")
     return marked.where("NOT open").unionByName(settled.select(*marked.columns))
 
 
 def _stream_range(
     batches: Iterable[pa.RecordBatch], min_documents: int
 ) -> Iterator[pa.RecordBatch]:
-    """Yield the rows that are dropped for certain, and at the end those that are ``open``."""
-    held = []
-    for batch in batches:
-        rows = pa.concat_batches([*held, batch])
+    """Yield the rows that are dropped for certain, and those that are ``open``."""
+    for rows in batches:
         new_hash = run_starts(rows["hash"].to_numpy(zero_copy_only=False))
         new_holder = new_hash | run_starts(rows["holder"].to_numpy())
         run, holders_passed = np.cumsum(new_hash) - 1, np.cumsum(new_holder)
         place = holders_passed - holders_passed[new_hash][run]
         frequent = np.bincount(run[new_holder])[run] >= min_documents
 
-        waits = ((run == 0) | (run == run[-1])) & (place < min_documents)
-        yield rows.filter(frequent & (place > 0) & ~waits)
-        held = [rows.filter(waits)]
-    for rows in held:
-        flag = rows.schema.field("open")
-        yield rows.drop_columns("open").append_column(flag, pa.repeat(True, len(rows)))
+        is_open = ((run == 0) | (run == run[-1])) & (place < min_documents)
+        flagged = rows.drop_columns("open").append_column(rows.schema.field("open"), is_open)
+        yield flagged.filter(is_open | (frequent & (place > 0)))
 
 
 def _hash_lines(text: bytes, min_length: int) -> list[tuple[bytes, list[int]]]:

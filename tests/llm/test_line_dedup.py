@@ -6,7 +6,7 @@ from random import Random
 
 import pytest
 
-from lakeward.llm import queries
+from lakeward.llm import line_dedup, queries
 from lakeward.llm.line_dedup import apply_bitmaps, keep_bitmaps
 from tests.llm.corpus import (
     documents,
@@ -15,7 +15,7 @@ from tests.llm.corpus import (
     stored,
     with_clashing_columns,
 )
-from tests.support import assert_rows, settings
+from tests.support import LIKE_A_LARGE_CLUSTER, assert_rows, settings
 
 
 def without_shared_lines(rows, min_length=40, min_documents=5):
@@ -64,3 +64,20 @@ def test_bitmaps_are_small_and_find_rows_with_null_or_shared_ids(spark):
     cut = apply_bitmaps(docs, bitmaps).collect()
     assert_rows([row[:2] for row in cut], [(None, "end"), (1, ""), (1, "a"), *rows[3:]])
     assert keeps_clashing_columns(cut)
+
+
+def test_a_much_repeated_row_is_streamed_by_many_tasks(spark, monkeypatch):
+    stream = line_dedup._stream_range
+
+    def bounded(batches, min_documents):
+        batches = list(batches)
+        assert sum(map(len, batches)) < 900
+        return stream(batches, min_documents)
+
+    monkeypatch.setattr(line_dedup, "_stream_range", bounded)
+    docs = spark.range(9000, numPartitions=12).selectExpr(
+        "if(id % 3 = 0, 0, id) AS doc_id", "if(id % 3 = 0 OR id < 8, 'menu', string(id)) AS text"
+    )
+    with settings(spark, LIKE_A_LARGE_CLUSTER):
+        bitmaps = keep_bitmaps(docs, min_length=1)
+    assert_rows(bitmaps.select("document.doc_id", "n_dropped"), [(n, 1) for n in (0, 1, 2, 4, 5)])
