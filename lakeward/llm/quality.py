@@ -9,6 +9,7 @@ rate of its path, and the classifier's likelihood ratio updates that prior.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -57,14 +58,16 @@ def score_documents(docs: DataFrame, classifier: Classifier, site: Sequence[Colu
             "doc_id", place.alias("site"), classifier.log_odds(text_or_empty()).alias("log_odds")
         )
     )
-    scored, scores = evidence, []
+    companies, scores = [], []
     for number, (label, base_rate) in enumerate(zip(classifier.labels, classifier.base_rates)):
         log_odds, company = F.col("log_odds")[label], f"company_{number}"
         paths = as_work_table(_path_totals(evidence, _probability(log_odds)))
         priors = estimate_priors(paths)
-        sites = as_work_table(_with_host_rates(paths, priors))
-        scored = scored.join(sites.toDF("site", company), "site", "left")
+        companies.append(_with_host_rates(paths, priors).toDF("site", company))
         scores.append(_scores(log_odds, base_rate, F.col(company), priors).alias(label))
+    # Spark splits a hot site in a single join, but not in a chain of joins on the same key.
+    sites = as_work_table(reduce(lambda left, right: left.join(right, "site"), companies))
+    scored = evidence.join(sites, "site", "left")
     return scored.select("doc_id", F.col("site.host.name").alias("host"), "site.path", *scores)
 
 

@@ -10,6 +10,7 @@ from lakeward.llm import queries
 from lakeward.llm.quality import estimate_priors, score_documents, url_site
 from lakeward.workspace import small_frame
 from tests.llm.corpus import stored, with_clashing_columns
+from tests.support import LIKE_A_LARGE_CLUSTER, settings
 
 # Stands in for a classifier: a text is its own log-odds.
 STATED_ODDS = SimpleNamespace(
@@ -74,3 +75,22 @@ def test_a_doubtful_text_follows_its_site_as_far_as_the_site_is_known(spark):
     assert chance[1] > chance[2] > 0.5 and chance[3] > 0.55 and chance[4] < 0.45
     assert chance[5] == pytest.approx(chance[6]) and abs(chance[5] - 0.5) < 0.03
     assert chance[7] > 0.99
+
+
+def test_a_hot_site_is_split_however_many_labels_there_are(spark):
+    two_labels = SimpleNamespace(
+        labels=("good", "rude"),
+        base_rates=(0.5, 0.5),
+        log_odds=lambda text: F.struct(*[text.cast("double").alias(n) for n in ("good", "rude")]),
+    )
+    docs = spark.range(90_000, numPartitions=24).selectExpr("id AS doc_id", "sin(id) AS text")
+    host = F.expr("if(doc_id % 3 = 0, 0, doc_id % 5000)")
+    unforced = {
+        **LIKE_A_LARGE_CLUSTER,
+        "spark.sql.files.minPartitionNum": "24",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    }
+    with settings(spark, unforced):
+        scored = score_documents(docs, two_labels, [host, F.lit("")])
+        sizes = scored.withColumn("task", F.spark_partition_id()).toPandas().task.value_counts()
+    assert sizes.sum() == 90_000 and sizes.max() < 9000
