@@ -77,6 +77,9 @@ def distances(edges: DataFrame, starts: DataFrame) -> DataFrame:
 
     Other columns of ``starts`` are labels, each of which is measured separately. The nodes are
     numbered once, so that the many hops shuffle two integers per edge instead of its names.
+
+    The starts are stored as well. If they stayed partitioned by a label, Spark would need no
+    shuffle between hops, and a few tasks would each hold every hop of their labels.
     """
     nodes = stack(edges.selectExpr("explode(array(src, dst)) AS node"), starts.select("node"))
     numbers = as_work_table(nodes.distinct().withColumn("id", F.monotonically_increasing_id()))
@@ -86,7 +89,8 @@ def distances(edges: DataFrame, starts: DataFrame) -> DataFrame:
         return found.drop(column).withColumnRenamed("_id", column)
 
     links = store_edges(numbered(numbered(edges.select("src", "dst"), "src"), "dst"))
-    reached = _breadth_first(links, numbered(starts, "node")).withColumnRenamed("node", "_id")
+    seeds = as_work_table(numbered(starts, "node"))
+    reached = _breadth_first(links, seeds).withColumnRenamed("node", "_id")
     return reached.join(numbers.toDF("node", "_id"), "_id").select(*starts.columns, "distance")
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lakeward import workspace
 from lakeward.cli import ready_made_jobs
 from lakeward.functions.dates import timestamp_literal
+from lakeward.governance import lineage
 from lakeward.governance.checks import with_broken_rules
 from lakeward.operators import graph, history, ranking, relational, skew
 from lakeward.retail import marts
@@ -90,6 +91,25 @@ def test_the_edges_of_a_hub_are_split(spark, skewed):
     assert_balanced(graph.follow(front, skewed.selectExpr("key AS src", "id AS dst")))
 
 
+def test_all_that_one_origin_feeds_is_split(spark, monkeypatch):
+    passes = []
+
+    def keep_pass(frame, **metrics):
+        passes.append(workspace.checkpoint_and_measure(frame, **metrics))
+        return passes[-1]
+
+    monkeypatch.setattr(graph, "checkpoint_and_measure", keep_pass)
+    records = spark.range(1, ROWS).selectExpr(
+        "'raw-ingestion-zone' AS source_bucket",
+        "'hub' AS source_object",
+        "'access-zone' AS target_bucket",
+        "md5(string(id)) AS target_object",
+    )
+    with settings(spark, {**LIKE_A_LARGE_CLUSTER, "spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        assert lineage.origins(records).where("distance = 1").count() == ROWS - 1
+        assert_balanced(passes[-1][0])
+
+
 def test_the_sales_of_a_best_seller_are_split(spark, skewed):
     sales = skewed.toDF("transaction_id", "product_id", "transaction_date")
     products = spark.range(5000).selectExpr("id AS product_id", "id % 7 AS category")
