@@ -30,7 +30,7 @@ def band(value: Column, bands: Bands) -> Column:
     return label.otherwise(bands.otherwise)
 
 
-def lookup(value: Column, mapping: Mapping[str, str], keep_unknown: bool = False) -> Column:
+def lookup(value: Column, mapping: Mapping[str, str | int], keep_unknown: bool = False) -> Column:
     """Translate exact spellings. Other values become null, or stay with ``keep_unknown``."""
     dictionary = F.map_from_arrays(F.lit(list(mapping)), F.lit(list(mapping.values())))
     found = F.try_element_at(dictionary, value)

@@ -191,8 +191,9 @@ def _products(extract: DataFrame, updates: DataFrame | None = None) -> DataFrame
     return cleaning.clean_products(current)
 
 
-def _sales_mart(view: DataFrame) -> DataFrame:
-    mart = marts.sales_by_category(marts.category_lines_of_view(view))
+def _sales_mart(view: DataFrame, is_stored: bool = True) -> DataFrame:
+    line_count = view.count() if is_stored else None
+    mart = marts.sales_by_category(marts.category_lines_of_view(view), line_count)
     return sort_rows(mart, "month_year", "product_category")
 
 
@@ -231,6 +232,8 @@ def source_reader(spark: SparkSession, source_dir: str) -> Reader:
         if dataset == PRODUCT_PERFORMANCE:
             sales = marts.product_sales(read(TRANSACTIONS), read(PRODUCTS))
             return marts.product_performance(sales)
+        if dataset in (SALES_BY_CATEGORY, SALES_BY_CATEGORY_CSV):
+            return _sales_mart(read(TRANSACTION_PRODUCT_VIEW), is_stored=False)
         return derive(dataset, read)
 
     return read

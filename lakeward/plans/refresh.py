@@ -11,12 +11,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeward.operators.relational import all_present, stack
+from lakeward.operators import slices
+from lakeward.operators.relational import all_present, stack, summarize
 from lakeward.plans.datasets import CRM_UPDATES, RAW_CUSTOMERS, RAW_TRANSACTIONS
 from lakeward.plans.increments import land_crm_updates
 from lakeward.retail import cleaning, crm, marts
 from lakeward.sources.dataset import Dataset, Zone
-from lakeward.sources.lake import Lake, Partitions, partitions_in
+from lakeward.sources.lake import Lake, Partitions
 from lakeward.sources.versions import Load
 from lakeward.streaming.runner import inbox_named
 from lakeward.workspace import checkpoint_and_measure
@@ -89,14 +90,15 @@ def refresh_sales_by_category(
     Distinct counts can't be added up across loads. The few columns that the mart needs of each sale
     are therefore kept by month, and a touched month is worked out again from those.
     """
-    lake.append(_category_lines(delivery, products), CATEGORY_LINES_BY_MONTH, load)
-    months = partitions_in(cleaning.with_month(delivery), CATEGORY_LINES_BY_MONTH)
+    months = _sales_per_month(delivery)
+    lake.append(_category_lines(delivery, products, months), CATEGORY_LINES_BY_MONTH, load)
     lake.replace_partitions(_category_mart(lake, months), SALES_BY_CATEGORY_BY_MONTH, months, load)
 
 
 def restate_sales_by_category(lake: Lake, history: DataFrame, products: DataFrame) -> None:
     """Work every month out again from all sales so far, after ``products`` changed category."""
-    lake.write(_category_lines(history, products), CATEGORY_LINES_BY_MONTH)
+    months = _sales_per_month(history)
+    lake.write(_category_lines(history, products, months), CATEGORY_LINES_BY_MONTH)
     lake.write(_category_mart(lake), SALES_BY_CATEGORY_BY_MONTH)
 
 
@@ -135,14 +137,21 @@ def extend_customer_history(lake: Lake, updates: DataFrame) -> None:
     _merge_with_extract(lake, open_ended, CUSTOMER_HISTORY, crm.with_validity)
 
 
-def _category_lines(sales: DataFrame, products: DataFrame) -> DataFrame:
+def _sales_per_month(sales: DataFrame) -> dict[str, int]:
+    counts = summarize(cleaning.with_month(sales), ["month_year"], sales=F.count("*"))
+    return dict(sorted(counts.collect()))
+
+
+def _category_lines(sales: DataFrame, products: DataFrame, months: dict[str, int]) -> DataFrame:
+    """The lines in slices of bounded size, since a task sorts all that it writes by month."""
     lines = marts.category_lines(sales.where(all_present("transaction_date")), products)
-    return lines.select(*marts.CATEGORY_MONTH, "transaction_id", "amount", "copies", "received_at")
+    kept = lines.select(*marts.CATEGORY_MONTH, "transaction_id", "amount", "copies", "received_at")
+    return slices.by_large_groups(kept, "month_year", months)
 
 
 def _category_mart(lake: Lake, months: Partitions | None = None) -> DataFrame:
     lines = lake.read(CATEGORY_LINES_BY_MONTH, months)
-    return marts.sales_by_category(lines, last_received_at=F.max("received_at"))
+    return marts.sales_by_category(lines, lines.count(), last_received_at=F.max("received_at"))
 
 
 def _has_new_extract(lake: Lake, state: Dataset) -> bool:

@@ -41,7 +41,8 @@ def sales_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """The category mart: sales per product category and month, in order of month."""
     read = source_reader(spark, source_dir)
     lines = marts.category_lines(read(TRANSACTIONS), read(PRODUCTS))
-    return sort_rows(marts.sales_by_category(lines), "month_year", "product_category")
+    mart = marts.sales_by_category(lines, read(TRANSACTIONS).count())
+    return sort_rows(mart, "month_year", "product_category")
 
 
 def customer_summary(spark: SparkSession, source_dir: str) -> DataFrame:

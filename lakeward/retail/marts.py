@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from lakeward.functions.dates import days_since
 from lakeward.functions.labels import band, segment_code
 from lakeward.functions.numbers import as_total, count_total, money_mean, money_total
+from lakeward.operators import slices
 from lakeward.operators.ranking import with_rank_and_share
 from lakeward.operators.relational import aggregate, enrich, summarize
 from lakeward.operators.skew import enrich_from_extract
@@ -27,6 +28,9 @@ CATEGORY_MONTH = ("product_category", "month_year")
 CUSTOMER_ATTRIBUTES = ("first_name", "last_name", "email", "country", "region", "customer_segment")
 PRODUCT_ATTRIBUTES = ("product_name", "category", "price_tier", "availability")
 
+# So many neighbouring transaction ids are counted by one task, as they compress well together.
+IDS_PER_BLOCK = 4096
+
 
 def product_categories(products: DataFrame) -> DataFrame:
     """Each distinct ``product_id`` and ``product_category``, with its number of ``copies``."""
@@ -47,8 +51,17 @@ def category_lines_of_view(view: DataFrame) -> DataFrame:
     return view.withColumnRenamed("category", "product_category").withColumn("copies", F.lit(1))
 
 
-def sales_by_category(lines: DataFrame, **more_measures: Column) -> DataFrame:
-    """Total, mean and number of sales, and distinct transactions, per category and month."""
+def sales_by_category(
+    lines: DataFrame, line_count: int | None = None, **more_measures: Column
+) -> DataFrame:
+    """Total, mean and number of sales, and distinct transactions, per category and month.
+
+    A task holds every transaction id that it counts. Given a rough ``line_count``, the lines are
+    dealt out to enough tasks first, in place of the shuffle that the distinct count would need.
+    """
+    lines = lines.withColumn("id_block", F.expr(f"transaction_id div {IDS_PER_BLOCK}"))
+    if line_count:
+        lines = slices.by_small_groups(lines, line_count, *CATEGORY_MONTH, "id_block")
     total = money_total(F.col("amount") * F.col("copies"))
     count = count_total(F.when(F.isnotnull("amount"), F.col("copies")))
     return summarize(
@@ -57,7 +70,7 @@ def sales_by_category(lines: DataFrame, **more_measures: Column) -> DataFrame:
         total_sales=total,
         average_sale=money_mean(total, count),
         transaction_count=count,
-        unique_transaction_count=F.count_distinct("transaction_id"),
+        unique_transaction_count=F.count_distinct("id_block", "transaction_id"),
         **more_measures,
     )
 

@@ -11,8 +11,10 @@ from lakeward.cli import ready_made_jobs
 from lakeward.functions.dates import timestamp_literal
 from lakeward.governance import lineage
 from lakeward.governance.checks import with_broken_rules
-from lakeward.operators import graph, history, ranking, relational, skew
+from lakeward.operators import graph, history, ranking, relational, skew, slices
+from lakeward.plans import refresh
 from lakeward.retail import marts
+from lakeward.sources.versions import Load
 from tests.support import LIKE_A_LARGE_CLUSTER, assert_rows, at, plan_of, rows_of, settings
 
 ROWS = 120_000
@@ -116,6 +118,41 @@ def test_the_sales_of_a_best_seller_are_split(spark, skewed):
     assert_balanced(marts.category_lines(sales, products))
 
 
+def test_a_large_month_is_written_in_slices_of_bounded_size(spark, lake, monkeypatch):
+    monkeypatch.setattr(slices, "ROWS_PER_TASK", ROWS // 20)
+    delivery = spark.range(ROWS, numPartitions=1).selectExpr(
+        "id div 2 AS transaction_id",
+        "if(id < 100, timestamp_ntz'2023-12-05', timestamp_ntz'2024-01-05') AS transaction_date",
+        "'P1' AS product_id",
+        "2.00 AS amount",
+        "timestamp_ntz'2024-01-06' AS received_at",
+    )
+    products = workspace.small_frame(spark, [("P1", "Toys")], "product_id string, category string")
+    refresh.refresh_sales_by_category(lake, delivery, Load("history"), products)
+
+    files = lake.read(refresh.CATEGORY_LINES_BY_MONTH).groupBy(F.input_file_name()).count()
+    sizes = [size for _, size in files.collect()]
+    assert max(sizes) < ROWS / 15 and len(sizes) == 21
+    mart = lake.read(refresh.SALES_BY_CATEGORY_BY_MONTH)
+    counts = mart.select("month_year", "transaction_count", "unique_transaction_count")
+    assert_rows(counts, [("2023-12", 100, 50), ("2024-01", ROWS - 100, ROWS // 2 - 50)])
+
+
+def test_transaction_ids_are_dealt_out_once_and_before_any_task_holds_them(spark, monkeypatch):
+    monkeypatch.setattr(slices, "ROWS_PER_TASK", ROWS // 20)
+    lines = spark.range(ROWS, numPartitions=1).selectExpr(
+        "'Toys' AS product_category",
+        "'2024-01' AS month_year",
+        "nullif(id % 50000 - 9000, 7) AS transaction_id",
+        "2.00 AS amount",
+        "1 AS copies",
+    )
+    mart = marts.sales_by_category(workspace.as_work_table(lines), ROWS)
+    _, _, dealt = plan_of(mart).split("Exchange")
+    assert ", 20)" in dealt and "Aggregate" not in dealt
+    assert_rows(mart, [("Toys", "2024-01", 2 * ROWS, 2.0, ROWS, 49_999)])
+
+
 def test_a_large_group_is_numbered_by_many_tasks(skewed):
     assert_balanced(ranking.with_row_number(skewed, "key", ["id"], "number"))
 
