@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from dataclasses import replace
 from functools import partial
 
 from lakeward.governance.checks import QualityRun
 from lakeward.operators.relational import sort_rows
 from lakeward.plans.datasets import (
+    ACCESS_DATASETS,
     CHANGE_FEEDS,
     CLEANED_DATASETS,
-    CUSTOMER_SUMMARY,
-    PRODUCT_PERFORMANCE,
     RAW_DATASETS,
     RECIPES,
     SALES_BY_CATEGORY,
@@ -56,18 +55,7 @@ def build_process_zone(lake: Lake, strict: bool = False) -> dict[Dataset, Qualit
 
 def build_access_zone(lake: Lake) -> None:
     """Publish the three marts from the process zone, and a CSV copy of the category mart."""
-
-    def publish_category_mart() -> None:
-        _rebuild(lake, SALES_BY_CATEGORY)
-        stored = sort_rows(lake.read(SALES_BY_CATEGORY), "month_year", "product_category")
-        lake.write(stored, SALES_BY_CATEGORY_CSV)
-
-    run_together(
-        lake.spark,
-        publish_category_mart,
-        lambda: _rebuild(lake, CUSTOMER_SUMMARY),
-        lambda: _rebuild(lake, PRODUCT_PERFORMANCE),
-    )
+    _rebuild_together(lake, ACCESS_DATASETS)
 
 
 def run_lake(
@@ -108,7 +96,7 @@ def bring_up_to_date(lake: Lake, datasets: Iterable[Dataset]) -> None:
         if stale and level is levels[-1]:
             used = {d: VALIDATIONS[d] for below in levels[:-1] for d in below if d in VALIDATIONS}
             validate_datasets(lake, validations=used)
-        run_together(lake.spark, *[partial(_rebuild, lake, dataset) for dataset in stale])
+        _rebuild_together(lake, stale)
 
 
 def _with_change_feed(lake: Lake, dataset: Dataset) -> Dataset:
@@ -118,5 +106,18 @@ def _with_change_feed(lake: Lake, dataset: Dataset) -> Dataset:
     return replace(dataset, sources=(*dataset.sources, feed))
 
 
-def _rebuild(lake: Lake, dataset: Dataset) -> None:
-    lake.write(derive(dataset, lake.read), dataset)
+def _rebuild_together(lake: Lake, datasets: Collection[Dataset]) -> None:
+    """Rebuild ``datasets`` at the same time, except that the CSV copy waits for its mart."""
+    in_turn = [d for d in (SALES_BY_CATEGORY, SALES_BY_CATEGORY_CSV) if d in datasets]
+    others = [partial(_rebuild, lake, d) for d in datasets if d not in in_turn]
+    run_together(lake.spark, partial(_rebuild, lake, *in_turn), *others)
+
+
+def _rebuild(lake: Lake, *datasets: Dataset) -> None:
+    """Write each in turn. A current category mart is copied to CSV, not worked out again."""
+    for dataset in datasets:
+        if dataset == SALES_BY_CATEGORY_CSV and not lake.is_stale(SALES_BY_CATEGORY):
+            rows = sort_rows(lake.read(SALES_BY_CATEGORY), "month_year", "product_category")
+        else:
+            rows = derive(dataset, lake.read)
+        lake.write(rows, dataset)

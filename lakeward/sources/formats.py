@@ -37,7 +37,8 @@ WRITE_OPTIONS = {
         "maxRecordsPerFile": str(UNSPLITTABLE_FILE_RECORDS),
     },
     "json": _ISO_TIMESTAMPS,
-    "parquet": {},
+    # The ids and names of a large table outgrow Parquet's dictionaries, where Snappy does little.
+    "parquet": {"compression": "zstd"},
     "xml": {
         **_ISO_TIMESTAMPS,
         "rowTag": "row",

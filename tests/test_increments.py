@@ -158,6 +158,31 @@ def test_product_files_restate_past_sales(spark, lake, tmp_path):
     assert version_numbers(lake, datasets.CORE_DATASETS) == settled
 
 
+def test_the_csv_copy_is_taken_from_the_mart_if_that_is_current(spark, lake, tmp_path, monkeypatch):
+    derived = []
+
+    def derive(dataset, read):
+        derived.append(dataset)
+        return datasets.derive(dataset, read)
+
+    monkeypatch.setattr(zones, "derive", derive)
+    mart, copy = datasets.SALES_BY_CATEGORY, datasets.SALES_BY_CATEGORY_CSV
+    zones.ingest_raw_zone(lake, datasets.source_reader(spark, str(write_tables(tmp_path, SHOP))))
+    zones.bring_up_to_date(lake, [copy, mart])
+    assert mart in derived and copy not in derived
+    assert_rows(lake.read(copy), rows_of(lake.read(mart)))
+
+    lake.write(table(spark, "raw_products", [product("P1", "garden")]), datasets.RAW_PRODUCTS)
+    zones.bring_up_to_date(lake, [copy])
+    assert rows_of(lake.read(copy), "product_category") == [("Garden",)]
+
+
+def test_parquet_datasets_are_compressed_with_zstandard(spark, tmp_path):
+    Lake(spark, str(tmp_path)).write(spark.range(3, numPartitions=1), datasets.TRANSACTIONS)
+    (file,) = (tmp_path / datasets.TRANSACTIONS.path).glob("part-*")
+    assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
+
+
 def test_a_file_uploaded_again_replaces_only_its_own_records(lake, tmp_path):
     def put(name, day, *lines):
         file = tmp_path / "drops/sales" / name
